@@ -1,0 +1,76 @@
+"""Predict with every smaller forest that lies inside a fitted one.
+
+The trees of a random forest are independent, so its first k trees are a forest of k trees. Each
+tree is grown greedily from the root, so its top d levels are the tree that a depth limit of d
+gives. One fit of the largest setting therefore answers for a whole grid of depths and sizes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rostrum.operators.lookups import lookup
+from rostrum.sources.scratch import scratch_path, stage
+
+
+def leaf_votes(
+    spark: SparkSession, forest: RandomForestClassificationModel, depths: Sequence[int]
+) -> DataFrame:
+    """Per `tree` and `leaf`: `vote_<d>`, the positive share where its path stands at depth d."""
+    # The saved form is the only public view of a forest's inner nodes.
+    path = scratch_path(spark, "forest")
+    forest.write().save(path)
+    classes = F.col("nodeData.impurityStats")
+    share = F.zeroifnull(F.try_divide(classes[1], classes[0] + classes[1]))
+    stored = spark.read.parquet(f"{path}/data").select(
+        "treeID", "nodeData.id", "nodeData.leftChild", "nodeData.rightChild", share
+    )
+    nodes = stored.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    tree, node, left, right, vote = (column.to_numpy() for column in nodes.columns)
+
+    row = np.arange(len(node))
+    root, is_leaf = row - node, left < 0
+    depth = np.zeros_like(node)
+    parents = row[(node == 0) & ~is_leaf]
+    while parents.size:
+        children = np.concatenate([(root + left)[parents], (root + right)[parents]])
+        depth[children] = depth[parents[0]] + 1
+        parents = children[~is_leaf[children]]
+
+    # Nodes and leaves are numbered in preorder, so a leaf's ancestor at some depth is the last
+    # node up to that leaf which lies no deeper.
+    leaves_before = np.cumsum(is_leaf) - is_leaf
+    columns = {"tree": tree, "leaf": (leaves_before - leaves_before[root]).astype(np.int32)}
+    for limit in depths:
+        columns[f"vote_{limit}"] = vote[np.maximum.accumulate(np.where(depth <= limit, row, 0))]
+    table = pa.table({name: values[is_leaf] for name, values in columns.items()})
+    return stage(spark.createDataFrame(table), "leaf-votes")
+
+
+def predict_subforests(
+    examples: DataFrame,
+    forest: RandomForestClassificationModel,
+    votes: DataFrame,
+    shapes: Mapping[str, tuple[int, int]],
+) -> DataFrame:
+    """Each example's `label`, and a 0/1 column for every named `(depth, trees)` in `shapes`."""
+    unused = dict.fromkeys([forest.predictionCol, forest.rawPredictionCol, forest.probabilityCol], "")
+    reached = (
+        forest.transform(examples, {**unused, forest.leafCol: "leaves"})
+        .withColumn("example", F.monotonically_increasing_id())
+        .select("example", "label", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+        .withColumn("leaf", F.col("leaf").cast("int"))
+    )
+    verdicts = [
+        (F.avg(F.when(F.col("tree") < trees, F.col(f"vote_{depth}"))) > 0.5).cast("double").alias(name)
+        for name, (depth, trees) in shapes.items()
+    ]
+    voted = lookup(reached, votes, ["tree", "leaf"])
+    return voted.groupBy("example", "label").agg(*verdicts).drop("example")
