@@ -75,6 +75,8 @@ class Logistic(Family):
     threshold = 0.5
 
     def fit(self, examples: DataFrame, penalty: float = 0.01, l1_share: float = 0.0) -> Model:
+        # Told of two classes but shown only negative rows, this learner would predict positives.
+        examples = examples.withMetadata("label", {})
         return mllib.LogisticRegression(regParam=penalty, elasticNetParam=l1_share).fit(examples)
 
 

@@ -60,7 +60,7 @@ class SlotCorrelations:
         moments = means.groupBy(F.col("index_b").alias("slot")).agg(
             mean.alias("mean"), (square - mean * mean).alias("variance")
         )
-        slots = layout.slots().join(moments, "slot").select("slot", "slot_name", "mean", "variance")
+        slots = layout.slots().drop("column_name").join(moments, "slot", "left")
         return cls(means.where(F.col("index_a") != _ONES), stage(slots, "slots"), layout.width)
 
     def pairs(self) -> DataFrame:

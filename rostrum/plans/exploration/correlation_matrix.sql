@@ -43,6 +43,10 @@ WITH complete AS (
   SELECT slot::INTEGER AS slot, slot_name, min(value) < max(value) AS varies,
     list(deviation ORDER BY result_id) AS deviations
   FROM centred GROUP BY slot, slot_name
+  UNION ALL -- The numeric slots exist even without rows.
+  SELECT unnest([0, 1, 2, 3, 4]), unnest(['race_year', 'grid', 'alt', 'q1_millsec', 'race_month']),
+    false, NULL
+  WHERE NOT EXISTS (SELECT * FROM complete)
 )
 SELECT a.slot AS index_a, b.slot AS index_b, a.slot_name AS slot_a, b.slot_name AS slot_b,
   CASE WHEN a.varies AND b.varies THEN list_cosine_similarity(a.deviations, b.deviations) END AS r

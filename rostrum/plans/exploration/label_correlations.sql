@@ -19,6 +19,8 @@ WITH complete AS (
   JOIN (SELECT DISTINCT column_name, category FROM categories) v USING (column_name)
   UNION ALL
   SELECT top_3, column_name, value FROM numbers
+  UNION ALL -- The numeric slots exist even without rows.
+  SELECT NULL, unnest(['race_year', 'grid', 'alt', 'q1_millsec', 'race_month']), NULL
 ), correlated AS (
   SELECT slot_name,
     CASE WHEN min(value) < max(value) AND min(top_3 = 'yes') < max(top_3 = 'yes')

@@ -35,6 +35,12 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder with nothing in it but the hidden files that Spark skips."""
+    system, target = _locate(spark, path)
+    return system.isDirectory(target) and not holds(spark, path, "[!_.]*")
+
+
 def describe(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """The number of files at or below `path`, their bytes, and when `path` itself last changed."""
     system, target = _locate(spark, path)

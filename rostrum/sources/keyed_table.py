@@ -25,6 +25,7 @@ class Changes:
     added: DataFrame
     replaced: DataFrame
     stale_files: list[str]
+    is_empty: bool = False
 
 
 @dataclass(frozen=True)
@@ -77,12 +78,15 @@ class KeyedTable:
         )
         is_newer = F.col(_FILE).isNull() | (F.col(self.version) > F.col("_stored_version"))
         added = stage(incoming.join(stored, self.key, "left").where(is_newer), "changes")
-        stale = [self._relative(uri) for (uri,) in added.select(_FILE).dropna().distinct().collect()]
+        homes = [uri for (uri,) in added.select(_FILE).distinct().collect()]
+        stale = [self._relative(uri) for uri in homes if uri is not None]
         replaced = self._read(stale).join(added, self.key, "left_semi")
-        return Changes(added.select(self.schema.names), replaced, stale)
+        return Changes(added.select(self.schema.names), replaced, stale, is_empty=not homes)
 
     def apply(self, changes: Changes, delivery: str | None = None) -> None:
         """Store changes that were worked out against the table as it is now."""
+        if changes.is_empty:
+            return
         carried = self._read(changes.stale_files).join(changes.added, self.key, "left_anti")
         kept = sorted(set(self.files()) - set(changes.stale_files))
         deliveries = self.deliveries() + ([delivery] if delivery else [])

@@ -65,6 +65,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         frame = read_snapshot(spark, snapshot)
     elif _holds_csv(spark, path):
         frame = csv_files.read_csv(spark, path, declared, tables.csv_multi_line)
+    elif filesystem.is_empty_folder(spark, path):
+        frame = spark.read.schema(declared).parquet(path)
     else:
         frame = spark.read.parquet(path)
     return require_columns(frame, declared, name)
