@@ -17,7 +17,8 @@ CLASSES = (0, 1)
 
 
 def _cell(label: int, prediction: int) -> str:
-    return f"_{label}_as_{prediction}"
+    verdict = "true" if label == prediction else "false"
+    return f"{verdict}_{'positives' if prediction else 'negatives'}"
 
 
 def confusion_counts() -> dict[str, Column]:

@@ -19,7 +19,7 @@ from rostrum.sources import filesystem
 
 @dataclass(frozen=True)
 class Classifier:
-    """Scores rows in the cleaned layout, in batch or in a stream."""
+    """Scores rows in the cleaned layout, and explains its scores by slot name."""
 
     family: Family
     layout: FeatureLayout
@@ -37,9 +37,9 @@ class Classifier:
         with training_examples(frame, roles, layout) as examples:
             return cls.fit(examples, family, **setting)
 
-    def predict(self, frame: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-        """Add `score` and a 0/1 `prediction`. A stream needs a `profile`, as for any `lookup`."""
-        scored = with_scores(self.layout.with_vectors(frame, profile), self.family, self.model)
+    def predict(self, frame: DataFrame) -> DataFrame:
+        """Add `score` and a 0/1 `prediction`."""
+        scored = with_scores(self.layout.with_vectors(frame), self.family, self.model)
         return scored.drop("features")
 
     def ranked_weights(self) -> DataFrame:

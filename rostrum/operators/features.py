@@ -67,7 +67,7 @@ class FeatureLayout:
         schema = "slot int, slot_name string, column_name string"
         return indicators.unionByName(small_table(indicators.sparkSession, numerics, schema))
 
-    def with_vectors(self, frame: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    def with_vectors(self, frame: DataFrame) -> DataFrame:
         """Add the MLlib vector `features`. A baseline, null or unseen category sets no slot.
 
         A gap in a numeric column is an error unless the layout was fitted to fill gaps.
@@ -82,7 +82,7 @@ class FeatureLayout:
         ]
         scaled = {f"_{name}_scaled": self.scaling.scaled(name) for name in self.scaling.columns}
         blocks = [f"_{name}_block" for name in widths]
-        coded = self.vocabulary.with_indexes(frame, profile).select("*", *codes).withColumns(scaled)
+        coded = self.vocabulary.with_indexes(frame).select("*", *codes).withColumns(scaled)
         if widths:
             encoder = OneHotEncoder(inputCols=[f"_{name}_code" for name in widths], outputCols=blocks)
             coded = encoder.fit(coded).transform(coded)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.operators.sizing import fits_broadcast, shuffle_partitions
@@ -21,19 +21,24 @@ def lookup(
     how: str = "inner",
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `table` that has one row per key.
+    """Join `rows` to a `table` in which each of them finds one row, or at most a few.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, with the hot keys
     of `rows` spread over all tasks. Those keys are found in one narrow pass over `profile`, which
-    should be a cheap batch table with the same key frequencies and defaults to `rows` itself.
+    should be a cheap table with like key frequencies and defaults to `rows` itself.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    hot = hot_keys(rows if profile is None else profile, on)
-    rows, table = spread_hot_keys(rows, table, on, hot, shuffle_partitions(rows.sparkSession))
-    return rows.join(table, [*on, SALT], how).drop(SALT)
+    # Rows of a hot key are dealt into shares by their content, and its table rows are copied to
+    # every share. Joining on the key and the share thus finds exactly the pairs of the plain join.
+    shares = shuffle_partitions(rows.sparkSession)
+    is_hot = F.xxhash64(*on).isin(hot_keys(rows if profile is None else profile, on))
+    own_share = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(shares))).otherwise(0)
+    every_share = F.explode(F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0)))
+    dealt = rows.withColumn(SALT, own_share.cast("int"))
+    return dealt.join(table.withColumn(SALT, every_share), [*on, SALT], how).drop(SALT)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
@@ -43,20 +48,3 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """
     hashes = rows.select(F.xxhash64(*on).alias("key"))
     return sorted(hashes.freqItems(["key"], HOT_SHARE).first()[0])
-
-
-def spread_hot_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int], ways: int
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join a `SALT` column that splits each hot key `ways` ways.
-
-    Rows of a hot key are dealt out by their content, and that key's table rows are copied to every
-    share. A join on the key and the salt thus finds exactly the pairs of a join on the key.
-    """
-    is_hot: Column = F.xxhash64(*on).isin(list(hot))
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).cast("int")
-    shares = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return (
-        rows.withColumn(SALT, F.when(is_hot, share).otherwise(0)),
-        table.withColumn(SALT, F.explode(shares)),
-    )

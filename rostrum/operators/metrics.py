@@ -13,14 +13,15 @@ from rostrum.operators.roc import exact_area
 QUALITY_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc")
 
 
-def _confusion(predicted: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+def confusion_matrix(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: the true and false positives and negatives."""
     counts = [count.alias(name) for name, count in confusion_counts().items()]
     return predicted.groupBy(*by).agg(*counts)
 
 
-def class_weighted_metrics(predicted: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+def class_weighted_metrics(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: `predictions`, `accuracy`, and the weighted precision, recall and F1."""
-    return _confusion(predicted, by).withColumns(weighted_metrics()).drop(*confusion_counts())
+    return confusion_matrix(predicted, by).withColumns(weighted_metrics()).drop(*confusion_counts())
 
 
 def per_class_metrics(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -38,7 +39,7 @@ def per_class_metrics(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
             counts.f1.alias("class_f1"),
         )
 
-    return _confusion(predicted, by).select(*by, F.inline(F.array(*map(report, CLASSES))))
+    return confusion_matrix(predicted, by).select(*by, F.inline(F.array(*map(report, CLASSES))))
 
 
 def quality_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:

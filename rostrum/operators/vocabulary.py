@@ -74,18 +74,15 @@ class Vocabulary:
     def first_slots(self) -> dict[str, int]:
         return dict(zip(self.columns, accumulate(self.widths.values(), initial=0)))
 
-    def with_indexes(self, frame: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-        """Add `<name>_index` for each column; null and unseen values give null.
-
-        A streaming `frame` needs a batch `profile` with like frequencies, as for any `lookup`.
-        """
-        profile = frame if profile is None else profile
+    def with_indexes(self, frame: DataFrame) -> DataFrame:
+        """Add `<name>_index` for each column; null and unseen values give null."""
+        indexed = frame
         for name in self.columns:
             indexes = self.table.where(F.col("column_name") == name).select(
                 F.col("category").alias(name), F.col("category_index").alias(f"{name}_index")
             )
-            frame = lookup(frame, indexes, [name], "left", profile)
-        return frame
+            indexed = lookup(indexed, indexes, [name], "left", profile=frame)
+        return indexed
 
     def slot(self, column: str) -> Column:
         """In a frame `with_indexes`: the slot that the column's value sets, or null for none."""

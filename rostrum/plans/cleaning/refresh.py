@@ -40,9 +40,9 @@ class CleanedStore:
         with new_snapshot(self.table.spark, self._medians_folder) as snapshot:
             snapshot.notes.update(column_medians(entries, FILLED))
 
-    def add(self, parsed: DataFrame, delivery: str | None = None) -> None:
+    def add(self, parsed: DataFrame) -> None:
         """Fill the gaps of parsed entries, then insert the new and replace the corrected ones."""
-        self.table.upsert(fill_missing(parsed, self.medians()), delivery)
+        self.table.upsert(fill_missing(parsed, self.medians()))
 
 
 def refresh_cleaned_entries(
@@ -63,7 +63,7 @@ def refresh_cleaned_entries(
         is_early = F.col(VERSION) < F.lit(first_load_end).cast("timestamp")
         first_load = stage(current_entries(parsed.where(is_early)), "first-load")
         store.fix_medians(first_load)
-        store.add(first_load, FIRST_LOAD)
+        store.table.load(fill_missing(first_load, store.medians()), FIRST_LOAD)
         parsed = parsed.where(~is_early)
     store.add(parsed)
     return store.table.read().drop("race_month")

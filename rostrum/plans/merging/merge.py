@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ LOOKUP_KEYS = {
     "qualifying": ENTRANT,
 }
 
+# The tables that grow with the results come first and the narrowest of them leads, so that rows
+# are still short whenever they have to be shuffled.
+JOIN_ORDER = ("qualifying", "drivers", "races", "circuits", "constructors", "finish_statuses")
+
 
 def found_in(table: str) -> Column:
     """In the output of `widen_results`: whether the lookup in `table` succeeded."""
@@ -33,38 +37,43 @@ def found_in(table: str) -> Column:
 
 def widen_results(
     results: DataFrame,
+    delivered: DataFrame,
     source: Source,
     columns: Collection[str],
     how: str = "inner",
-    tables: Sequence[str] = tuple(LOOKUP_KEYS),
+    tables: Collection[str] = JOIN_ORDER,
 ) -> DataFrame:
-    """Add the wanted `columns` of the lookup `tables` to a batch or stream of results.
+    """Add the wanted `columns` of the lookup `tables`. A null or unknown id matches nothing.
 
-    A null or unknown id matches nothing. Each table is cut down to its wanted columns first, so
-    that the size which decides on a broadcast is the size that would be sent.
+    Each table is cut down to those columns first, so that the size which decides on a broadcast is
+    the size that would be sent. Hot keys are looked for in the `delivered` rows that the results
+    were drawn from, which spares running the earlier joins again.
     """
-    spark = results.sparkSession
     needed = {*columns, *(key for name in tables for key in LOOKUP_KEYS[name])}
     results = results.select(*[name for name in results.columns if name in {KEY, *needed}])
-    # Hot keys are looked for in the stored results, which spares running the earlier joins again.
-    stored = read_table(spark, source, "race_results")
-    profiles = {}
-    for name in tables:
-        table, keys = read_table(spark, source, name), LOOKUP_KEYS[name]
+    profiles = dict.fromkeys(tables, delivered)
+    for name in sorted(tables, key=JOIN_ORDER.index):
+        table, keys = read_table(results.sparkSession, source, name), LOOKUP_KEYS[name]
         if name == "qualifying":
             table = latest(table.dropna(subset=keys), keys, [VERSION, "qualify_id"]).drop(VERSION)
         fresh = [one for one in table.columns if one in needed and one not in results.columns]
         table = table.select(*keys, *fresh, F.lit(True).alias(f"_in_{name}"))
-        results = lookup(results, table, keys, how, profiles.get(name, stored))
+        results = lookup(results, table, keys, how, profiles[name])
         if name == "races":
-            profiles["circuits"] = stored.join(table, "race_id", "left")
+            profiles["circuits"] = delivered.join(table, "race_id", "left")
     return results
 
 
+def _widen_current_results(
+    spark: SparkSession, source: Source, columns: Collection[str], how: str
+) -> DataFrame:
+    delivered = read_table(spark, source, "race_results")
+    return widen_results(current_entries(delivered), delivered, source, columns, how)
+
+
 def merged_entries(spark: SparkSession, source: Source) -> DataFrame:
     """The wide table: each current result that finds all six of its lookups."""
-    results = current_entries(read_table(spark, source, "race_results"))
-    return widen_results(results, source, WIDE_COLUMNS).select(*WIDE_COLUMNS)
+    return _widen_current_results(spark, source, WIDE_COLUMNS, "inner").select(*WIDE_COLUMNS)
 
 
 def merge_source_tables(
@@ -85,15 +94,13 @@ def merge_keep_unmatched(spark: SparkSession, source: Source) -> DataFrame:
         KEY, "race_year", "race_date", "country", "alt", "driver_nationality",
         "constructor_nationality", "status_text", "q1", "grid", "race_position_order",
     ]
-    results = current_entries(read_table(spark, source, "race_results"))
-    merged = widen_results(results, source, columns, "left")
+    merged = _widen_current_results(spark, source, columns, "left")
     return merged.select(*columns, _missing_sources().alias("missing_sources"))
 
 
 def merge_loss_by_season(spark: SparkSession, source: Source) -> DataFrame:
     """Count per season the results and podiums that the merge loses, and so hides from the models."""
-    results = current_entries(read_table(spark, source, "race_results"))
-    merged = widen_results(results, source, ["race_year", "race_position_order"], "left")
+    merged = _widen_current_results(spark, source, ["race_year", "race_position_order"], "left")
     is_merged = _missing_sources() == ""
     return merged.groupBy("race_year").agg(
         F.count("*").alias("results"),

@@ -34,11 +34,9 @@ def model_input(wide: DataFrame, model: Classifier) -> DataFrame:
     return parse_entries(wide, keep=[VERSION, *extra]).select(KEY, VERSION, *features)
 
 
-def podium_chances(
-    entries: DataFrame, model: Classifier, profile: DataFrame | None = None
-) -> DataFrame:
-    """Score a batch or stream of `model_input` rows; no row is lost, whatever it lacks."""
-    scored = model.predict(entries, profile)
+def podium_chances(entries: DataFrame, model: Classifier) -> DataFrame:
+    """Score rows of `model_input`; no row is lost, whatever it lacks."""
+    scored = model.predict(entries)
     return scored.select(KEY, VERSION, F.col("score").alias("probability"), "prediction")
 
 

@@ -12,6 +12,8 @@ from rostrum.plans.entries import KEY, LABEL, read_archive
 from rostrum.sources.scratch import scratch_path
 from rostrum.sources.tables import Source, publish
 
+SUBSETS = ("train", "test")
+
 
 def index_label(spark: SparkSession, source: Source) -> DataFrame:
     """Number the label's values by frequency, and show the class balance a model has to beat.
@@ -36,17 +38,13 @@ def split_and_folds(
     output = output or scratch_path(spark, "split")
     archive, _ = read_archive(spark, source)
     is_training = split.is_training(KEY)
-    dealt = archive.withColumns(
-        {
-            "subset": F.when(is_training, "train").otherwise("test"),
-            "fold": F.when(is_training, split.fold(KEY)),
-        }
-    )
-    training, test = run_together(
+    training = archive.where(is_training).withColumn("fold", split.fold(KEY))
+    stored = run_together(
         spark,
         [
-            lambda: publish(dealt.where(is_training), f"{output}/training_entries"),
-            lambda: publish(dealt.where(~is_training), f"{output}/test_entries"),
+            lambda: publish(training, f"{output}/training_entries"),
+            lambda: publish(archive.where(~is_training), f"{output}/test_entries"),
         ],
     )
-    return training.union(test).select(KEY, "subset", "fold", LABEL)
+    train, test = (rows.withColumn("subset", F.lit(name)) for rows, name in zip(stored, SUBSETS))
+    return train.unionByName(test, allowMissingColumns=True).select(KEY, "subset", "fold", LABEL)

@@ -14,7 +14,6 @@ from rostrum.operators.versions import latest
 from rostrum.sources.scratch import stage
 from rostrum.sources.snapshots import current_snapshot, new_snapshot
 
-_FILE = "_stored_in"
 _PARTITION = "part"
 
 
@@ -64,24 +63,36 @@ class KeyedTable:
         if delivery not in self.deliveries():
             self.apply(self.changes(rows), delivery)
 
+    def load(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Make rows whose keys are known to be distinct the whole table."""
+        self._commit(rows.select(self.schema.names), [], delivery)
+
     def changes(self, rows: DataFrame) -> Changes:
-        """Compare a delivery with the stored keys and versions, without changing the table."""
-        incoming = latest(rows.select(self.schema.names), [self.key], [self.version])
+        """Compare a delivery with the stored keys and versions, without changing the table.
+
+        Only the delivery's range of keys is read, and a delivery that is small enough to broadcast
+        causes no shuffle of the table. Keys are distinct on both sides, so no join has a hot key.
+        """
+        key, version = self.key, self.version
+        incoming = latest(rows.select(self.schema.names), [key], [version])
         files = self.files()
         if not files:
             return Changes(incoming, self._read([]), [])
-        # Keys are unique on both sides, so this join has no hot key to spread.
-        stored = self._read(files).select(
-            self.key,
-            F.col(self.version).alias("_stored_version"),
-            F.col("_metadata.file_path").alias(_FILE),
+        incoming = stage(incoming, "delivery")
+        count, *key_range = incoming.agg(F.count("*"), F.min(key), F.max(key)).first()
+        stored = self._read(files).where(F.col(key).between(*key_range))
+        stored = stored.select(key, F.col(version).alias("_stored"), "_metadata.file_path")
+        stale_file = F.when(F.col(version) > F.col("_stored"), F.col("file_path")).alias("_stale")
+        known = stage(stored.join(incoming, key).select(key, stale_file), "known-keys")
+        rows_per_file = dict(known.groupBy("_stale").count().collect())
+        outdated = rows_per_file.pop(None, 0)
+        stale_files = [self._relative(uri) for uri in rows_per_file]
+        return Changes(
+            added=incoming.join(known.where(F.isnull("_stale")), key, "left_anti"),
+            replaced=self._read(stale_files).join(known.dropna(), key, "left_semi"),
+            stale_files=stale_files,
+            is_empty=outdated == count,
         )
-        is_newer = F.col(_FILE).isNull() | (F.col(self.version) > F.col("_stored_version"))
-        added = stage(incoming.join(stored, self.key, "left").where(is_newer), "changes")
-        homes = [uri for (uri,) in added.select(_FILE).distinct().collect()]
-        stale = [self._relative(uri) for uri in homes if uri is not None]
-        replaced = self._read(stale).join(added, self.key, "left_semi")
-        return Changes(added.select(self.schema.names), replaced, stale, is_empty=not homes)
 
     def apply(self, changes: Changes, delivery: str | None = None) -> None:
         """Store changes that were worked out against the table as it is now."""
@@ -89,10 +100,12 @@ class KeyedTable:
             return
         carried = self._read(changes.stale_files).join(changes.added, self.key, "left_anti")
         kept = sorted(set(self.files()) - set(changes.stale_files))
+        self._commit(changes.added.unionByName(carried), kept, delivery)
+
+    def _commit(self, rows: DataFrame, kept: list[str], delivery: str | None) -> None:
         deliveries = self.deliveries() + ([delivery] if delivery else [])
         with new_snapshot(self.spark, self.folder, deliveries=deliveries) as snapshot:
-            written = self._write(changes.added.unionByName(carried), snapshot.path)
-            snapshot.notes["files"] = kept + written
+            snapshot.notes["files"] = kept + self._write(rows, snapshot.path)
 
     def _note(self, name: str) -> list[str]:
         snapshot = current_snapshot(self.spark, self.folder)
@@ -106,12 +119,12 @@ class KeyedTable:
         return reader.parquet(*paths)
 
     def _write(self, rows: DataFrame, path: str) -> list[str]:
-        # Rebalancing merges small files, and splits a partition value that holds many rows.
-        if self.partition_by is None:
-            rows.hint("rebalance").write.parquet(path)
-        else:
-            rows = rows.withColumn(_PARTITION, F.col(self.partition_by))
-            rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        # Ranges of keys gather the corrections of one period in few files, and they split a
+        # partition value that holds many rows.
+        partitions = [] if self.partition_by is None else [_PARTITION]
+        rows = rows.withColumns({name: F.col(self.partition_by) for name in partitions})
+        ordered = rows.repartitionByRange(*partitions, self.key)
+        ordered.sortWithinPartitions(*partitions, self.key).write.parquet(path, partitionBy=partitions)
         written = self.spark.read.schema(self.schema).parquet(path).inputFiles()
         return sorted(self._relative(uri) for uri in written)
 

@@ -5,6 +5,8 @@ Many number-like columns are text because the exports write a missing value as t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -59,13 +61,16 @@ WIDE_COLUMNS = (
     "constructor_ref", "constructor_name", "constructor_nationality", "constructor_url",
     "quali_position", "q1", "q2", "q3", "status_text", "published_at",
 )
-_SOURCE_FIELDS = {
-    field.name: field
-    for schema in (CIRCUITS, CONSTRUCTORS, FINISH_STATUSES, DRIVERS, RACES, RACE_RESULTS, QUALIFYING)
-    for field in schema
-}
-RAW_ENTRIES = T.StructType([_SOURCE_FIELDS[name] for name in WIDE_COLUMNS])
+_SOURCES = (CIRCUITS, CONSTRUCTORS, FINISH_STATUSES, DRIVERS, RACES, RACE_RESULTS, QUALIFYING)
+
+
+def wide_schema(columns: Sequence[str]) -> T.StructType:
+    """The schema of some of the wide table's columns."""
+    fields = {field.name: field for schema in _SOURCES for field in schema}
+    return T.StructType([fields[name] for name in columns])
+
 
+RAW_ENTRIES = wide_schema(WIDE_COLUMNS)
 ENTRY_LINES = _schema(line_id=ID, file_name=TEXT, line_no=INT, line_text=TEXT)
 
 # The fields of one delivered CSV line, in the order of the files' header.

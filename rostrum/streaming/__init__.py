@@ -1,6 +1,9 @@
 """The streaming jobs. Each follows a table's files as they arrive and keeps its result current.
 
 A job keeps its checkpoint and its tables under `output`. Run again with the same `output`, it
-takes up only the files that it has not seen, and neither loses nor doubles a row. Rows may be
-repeated or late by any amount, so there are no watermarks.
+takes up only the files that it has not seen, and neither loses nor doubles a row.
+
+Rows may be repeated or late by any amount, so no watermark could ever release streaming state.
+Whatever has to be remembered per row is therefore kept in Parquet tables, of which a batch reads
+only the part that can concern it.
 """

@@ -2,70 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.concurrency import run_together
-from rostrum.operators.reshaping import small_table
 from rostrum.plans.deliveries import layout
-from rostrum.sources.snapshots import complete_snapshots, current_snapshot, new_snapshot
 from rostrum.sources.tables import Source
 from rostrum.streaming.runner import Pace, StreamJob
+from rostrum.streaming.sinks import AppendTable, RunningTotals
 
 LINE_KINDS = ("blank", "header", "accepted", "rejected")
-TALLY_SCHEMA = "file_name string, " + ", ".join(f"{kind}_lines bigint" for kind in LINE_KINDS)
-
-
-class Intake:
-    """The tables that deliveries end up in.
-
-    Each batch adds one snapshot with its accepted lines, its rejected lines and the tally so far.
-    The three thus appear together or not at all.
-    """
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.spark = spark
-        self.folder = f"{output}/intake"
-
-    def lines(self, kind: str) -> DataFrame:
-        """All `accepted` or all `rejected` lines so far."""
-        batches = complete_snapshots(self.spark, self.folder)
-        return self.spark.read.parquet(*[f"{snapshot.path}/{kind}" for snapshot in batches])
-
-    def tally(self) -> DataFrame:
-        """How many lines of each kind every file has had so far."""
-        snapshot = current_snapshot(self.spark, self.folder)
-        if snapshot is None:
-            return small_table(self.spark, [], TALLY_SCHEMA)
-        return self.spark.read.schema(TALLY_SCHEMA).parquet(f"{snapshot.path}/tally")
-
-    def add(self, lines: DataFrame, batch: int) -> None:
-        """Store a batch of lines that have a `kind`, unless it is stored already."""
-        previous = current_snapshot(self.spark, self.folder)
-        if previous and previous.notes["batch"] >= batch:
-            return
-        origin, kind = ["line_id", "file_name", "line_no"], F.col("kind")
-        ones = lines.select("file_name", *[(kind == one).cast("bigint") for one in LINE_KINDS])
-        sums = [F.sum(f"{one}_lines").alias(f"{one}_lines") for one in LINE_KINDS]
-        accepted = layout.with_fields(lines.where(kind == "accepted"))
-        rejected = lines.where(kind == "rejected").withColumn("reason", layout.form_problem())
-        tables = {
-            "accepted": accepted.select(*origin, *layout.FIELDS),
-            "rejected": rejected.select(*origin, "line_text", "reason"),
-            "tally": self.tally().union(ones).groupBy("file_name").agg(*sums),
-        }
-        lines.persist()
-        try:
-            with new_snapshot(self.spark, self.folder, batch=batch) as snapshot:
-                writes = [
-                    partial(table.write.parquet, f"{snapshot.path}/{name}")
-                    for name, table in tables.items()
-                ]
-                run_together(self.spark, writes)
-        finally:
-            lines.unpersist()
+ORIGIN = ("line_id", "file_name", "line_no")
 
 
 def stream_csv_ingest(
@@ -73,7 +20,8 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Store well-formed CSV lines as they arrive, quarantine broken ones, and tally each file.
 
-    Only a line's form is checked, not its values. `Intake` reads the stored lines.
+    Only a line's form is checked, not its values. Under `output`, the lines are appended to
+    `accepted_lines` and `quarantined_lines`, and the tally is published as `line_tally`.
     """
     job = StreamJob(spark, "csv-ingest", output, pace)
     kind = (
@@ -82,6 +30,36 @@ def stream_csv_ingest(
         .when(layout.is_well_formed(), "accepted")
         .otherwise("rejected")
     )
-    intake = Intake(spark, job.output)
-    job.for_each_batch(job.read(source, "entry_lines").withColumn("kind", kind), intake.add)
-    return intake.tally()
+    lines = job.read(source, "entry_lines").withColumn("kind", kind)
+    accepted = AppendTable(spark, f"{job.output}/accepted_lines", _accepted(lines).schema)
+    quarantine = AppendTable(spark, f"{job.output}/quarantined_lines", _rejected(lines).schema)
+    tally = RunningTotals(spark, f"{job.output}/line_tally", _marks(lines).schema, ["file_name"])
+
+    def take(batch: DataFrame, number: int) -> None:
+        writes = [
+            lambda: accepted.append(_accepted(batch), number),
+            lambda: quarantine.append(_rejected(batch), number),
+            lambda: tally.add([_marks(batch)], number),
+        ]
+        batch.persist()
+        try:
+            run_together(spark, writes)
+        finally:
+            batch.unpersist()
+
+    job.run(lines, take)
+    return tally.read()
+
+
+def _accepted(lines: DataFrame) -> DataFrame:
+    return layout.with_fields(lines.where("kind = 'accepted'")).select(*ORIGIN, *layout.FIELDS)
+
+
+def _rejected(lines: DataFrame) -> DataFrame:
+    reason = layout.form_problem().alias("reason")
+    return lines.where("kind = 'rejected'").select(*ORIGIN, "line_text", reason)
+
+
+def _marks(lines: DataFrame) -> DataFrame:
+    marks = [(F.col("kind") == kind).cast("bigint").alias(f"{kind}_lines") for kind in LINE_KINDS]
+    return lines.select("file_name", *marks)

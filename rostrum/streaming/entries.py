@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.plans.cleaning.refresh import CleanedStore
@@ -9,6 +11,7 @@ from rostrum.plans.entries import KEY, VERSION, parse_entries
 from rostrum.plans.modelling.scoring import model_input, podium_chances, podium_model
 from rostrum.sources.tables import Source, read_table
 from rostrum.streaming.runner import Pace, StreamJob
+from rostrum.streaming.sinks import History
 
 
 def stream_clean_entries(
@@ -24,7 +27,7 @@ def stream_clean_entries(
     if store.medians() is None:
         store.fix_medians(read_table(spark, source, "archived_entries"))
     parsed = parse_entries(job.read(source, "raw_entries"), keep=[VERSION])
-    job.for_each_batch(parsed, lambda batch, _: store.add(batch))
+    job.run(parsed, lambda batch, _: store.add(batch))
     return store.table.read()
 
 
@@ -38,6 +41,8 @@ def stream_score_entries(
     """
     job = StreamJob(spark, "score-entries", output, pace)
     model = podium_model(spark, source, job.output)
-    arrivals = model_input(job.read(source, "raw_entries"), model).dropDuplicates([KEY, VERSION])
-    chances = podium_chances(arrivals, model, profile=read_table(spark, source, "raw_entries"))
-    return job.append(chances, "entry_scores")
+    schema = "result_id bigint, published_at timestamp, probability double, prediction int"
+    scores = History(spark, f"{job.output}/entry_scores", schema, KEY, VERSION)
+    take = partial(scores.add, derive=partial(podium_chances, model=model))
+    job.run(model_input(job.read(source, "raw_entries"), model), take)
+    return scores.read()

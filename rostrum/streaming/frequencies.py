@@ -4,62 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rostrum.operators.frequencies import category_outcomes
-from rostrum.operators.reshaping import small_table
 from rostrum.plans.entries import CATEGORIES, KEY, VERSION, is_podium
 from rostrum.sources.keyed_table import KeyedTable
-from rostrum.sources.schemas import RAW_ENTRIES
-from rostrum.sources.snapshots import current_snapshot
-from rostrum.sources.tables import Source, publish, read_snapshot
+from rostrum.sources.tables import Source
 from rostrum.streaming.runner import Pace, StreamJob
+from rostrum.streaming.sinks import RunningTotals
 
-COUNTED_COLUMNS = (KEY, VERSION, *CATEGORIES, "race_position_order")
-COUNTS_SCHEMA = "column_name string, category string, entries bigint, podiums bigint"
-
-
-class RunningFrequencies:
-    """Published counts, and the version of each entry that they include.
-
-    A streaming aggregate cannot take a row back. So each batch is compared with the counted
-    versions: what it adds is counted in, and what that replaces is counted out.
-    """
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = T.StructType([RAW_ENTRIES[name] for name in COUNTED_COLUMNS])
-        self.spark = spark
-        self.folder = f"{output}/category_counts"
-        self.counted = KeyedTable(spark, f"{output}/counted_entries", schema, KEY, VERSION)
-
-    def counts(self) -> DataFrame:
-        snapshot = current_snapshot(self.spark, self.folder)
-        if snapshot is None:
-            return small_table(self.spark, [], COUNTS_SCHEMA)
-        return read_snapshot(self.spark, snapshot)
-
-    def add(self, entries: DataFrame, batch: int) -> None:
-        """Publish the counts, then store the versions.
-
-        After a stop between the two steps the batch comes again. It then finds the same changes,
-        and its number on the counts says that they already include them.
-        """
-        changes = self.counted.changes(entries)
-        published = current_snapshot(self.spark, self.folder)
-        if published is None or published.notes["batch"] < batch:
-            added = category_outcomes(changes.added, CATEGORIES, is_podium())
-            taken_back = category_outcomes(changes.replaced, CATEGORIES, is_podium()).select(
-                "column_name", "category", -F.col("entries"), -F.col("positives")
-            )
-            counts = (
-                self.counts()
-                .union(added)
-                .union(taken_back)
-                .groupBy("column_name", "category")
-                .agg(F.sum("entries").alias("entries"), F.sum("podiums").alias("podiums"))
-            )
-            publish(counts.where(F.col("entries") > 0), self.folder, batch=batch)
-        self.counted.apply(changes)
+GROUP = ("column_name", "category")
 
 
 def stream_frequency_report(
@@ -67,10 +20,30 @@ def stream_frequency_report(
 ) -> DataFrame:
     """Keep entry and podium counts per nationality and host country current as entries arrive.
 
-    Each entry counts once, in its latest version. The counts are published in
-    `<output>/category_counts` after every batch.
+    Each entry counts once, in its latest version. A streaming aggregate cannot take a row back, so
+    each batch is compared with the versions counted so far: what it adds is counted in, and what
+    that replaces is counted out. The counts are published in `<output>/category_counts`.
     """
     job = StreamJob(spark, "frequency-report", output, pace)
-    frequencies = RunningFrequencies(spark, job.output)
-    job.for_each_batch(job.read(source, "raw_entries").select(*COUNTED_COLUMNS), frequencies.add)
-    return frequencies.counts()
+    columns = [KEY, VERSION, *CATEGORIES, "race_position_order"]
+    entries = job.read(source, "raw_entries").select(*columns)
+    counted = KeyedTable(spark, f"{job.output}/counted_entries", entries.schema, KEY, VERSION)
+    counts = RunningTotals(spark, f"{job.output}/category_counts", _count(entries, 1).schema, GROUP)
+
+    def take(batch: DataFrame, number: int) -> None:
+        # After a stop between the two writes the batch comes again and finds the same changes,
+        # which the counts know they have had. The other order would lose them.
+        changes = counted.changes(batch)
+        counts.add([_count(changes.added, 1), _count(changes.replaced, -1)], number)
+        counted.apply(changes)
+
+    job.run(entries, take)
+    return counts.read()
+
+
+def _count(entries: DataFrame, sign: int) -> DataFrame:
+    return category_outcomes(entries, CATEGORIES, is_podium()).select(
+        *GROUP,
+        (sign * F.col("entries")).alias("entries"),
+        (sign * F.col("positives")).alias("podiums"),
+    )

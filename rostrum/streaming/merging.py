@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.operators.lookups import SALT, hot_keys, spread_hot_keys
-from rostrum.operators.sizing import shuffle_partitions
+from rostrum.operators.lookups import lookup
 from rostrum.plans.entries import ENTRANT, KEY, VERSION
 from rostrum.plans.merging.merge import widen_results
-from rostrum.sources.snapshots import current_snapshot, new_snapshot
-from rostrum.sources.tables import Source, read_table
+from rostrum.sources.schemas import wide_schema
+from rostrum.sources.tables import Source
 from rostrum.streaming.runner import Pace, StreamJob
-
-# A qualifying record belongs to a result if it was published at most this long before it.
-MATCH_MICROS = 168 * 3600 * 10**6
+from rostrum.streaming.sinks import WEEK_MICROS, AppendTable, History, week_of
+
+RESULT_COLUMNS = (KEY, VERSION, *ENTRANT, "grid", "race_position_order")
+RECORD_COLUMNS = ("qualify_id", VERSION, *ENTRANT, "quali_position", "q1")
+MERGED_COLUMNS = (
+    KEY, VERSION, "race_year", "race_date", "country", "alt", "driver_nationality",
+    "constructor_nationality", "grid", "race_position_order",
+)
+STATIC_TABLES = ("races", "circuits", "drivers", "constructors")
+PAIR_SCHEMA = (
+    "result_id bigint, result_published_at timestamp, qualify_id bigint, "
+    "qualify_published_at timestamp, race_id bigint, quali_position int, q1 string, grid int, "
+    "race_position_order int"
+)
 
 
 def stream_merge_results(
@@ -25,15 +35,19 @@ def stream_merge_results(
     Rows that find all four are appended to `<output>/merged_results`. A correction is a row of its
     own. An exact repeat is dropped, however long after the first copy it comes.
     """
-    columns = [
-        KEY, VERSION, "race_year", "race_date", "country", "alt", "driver_nationality",
-        "constructor_nationality", "grid", "race_position_order",
-    ]
     job = StreamJob(spark, "merge-results", output, pace)
-    versions = job.read(source, "race_results").dropDuplicates([KEY, VERSION])
-    tables = ["races", "circuits", "drivers", "constructors"]
-    merged = widen_results(versions, source, columns, tables=tables)
-    return job.append(merged.select(*columns), "merged_results")
+    folder = f"{job.output}/merged_results"
+    merged = History(spark, folder, wide_schema(MERGED_COLUMNS), KEY, VERSION)
+
+    def take(batch: DataFrame, number: int) -> None:
+        def widen(results: DataFrame) -> DataFrame:
+            wide = widen_results(results, batch, source, MERGED_COLUMNS, tables=STATIC_TABLES)
+            return wide.select(*MERGED_COLUMNS)
+
+        merged.add(batch, number, widen)
+
+    job.run(job.read(source, "race_results").select(*RESULT_COLUMNS), take)
+    return merged.read()
 
 
 def stream_match_qualifying(
@@ -42,43 +56,42 @@ def stream_match_qualifying(
     """Pair arriving results with arriving qualifying records, whichever comes first.
 
     Two rows match if they are for the same entrant of the same race, and the record was published
-    0 to 168 hours before the result. Pairs are appended to `<output>/qualifying_pairs`.
-
-    The join key includes the week, so a row is compared only with rows near it in time.
+    0 to 168 hours before the result. Both feeds are kept as histories, and a pair is appended to
+    `<output>/qualifying_pairs` by the batch that brings the later of its two rows.
     """
     job = StreamJob(spark, "match-qualifying", output, pace)
+    result_feed = job.read(source, "race_results").select(*RESULT_COLUMNS)
+    record_feed = job.read(source, "qualifying").select(*RECORD_COLUMNS)
+    folder = job.output
+    results = History(spark, f"{folder}/seen_results", result_feed.schema, KEY, VERSION)
+    records = History(spark, f"{folder}/seen_qualifying", record_feed.schema, "qualify_id", VERSION)
+    pairs = AppendTable(spark, f"{folder}/qualifying_pairs", PAIR_SCHEMA)
+
+    def take(batch: DataFrame, number: int) -> None:
+        results.add(batch.dropna(subset=KEY).select(*RESULT_COLUMNS), number)
+        records.add(batch.dropna(subset="qualify_id").select(*RECORD_COLUMNS), number)
+        record_weeks = {week - back for week in results.weeks(number) for back in (0, 1)}
+        result_weeks = {week + ahead for week in records.weeks(number) for ahead in (0, 1)}
+        all_records = records.read_weeks(record_weeks, before=number + 1)
+        earlier_results = results.read_weeks(result_weeks, before=number)
+        of_new_results = _pair(results.read_batch(number), all_records)
+        of_new_records = _pair(earlier_results, records.read_batch(number))
+        pairs.append(of_new_results.union(of_new_records), number)
+
+    both = result_feed.unionByName(record_feed, allowMissingColumns=True)
+    job.run(both.dropna(subset=ENTRANT), take)
+    return pairs.read()
+
+
+def _pair(results: DataFrame, records: DataFrame) -> DataFrame:
+    """The matching pairs. With the week in the join key, only rows close in time are compared."""
     result_at, record_at = "result_published_at", "qualify_published_at"
-
-    def feed(table: str, key: str, published_at: str, *columns: str) -> DataFrame:
-        rows = job.read(source, table).withColumnRenamed(VERSION, published_at)
-        rows = rows.select(key, published_at, *ENTRANT, *columns).dropna(subset=ENTRANT)
-        return rows.dropDuplicates([key, published_at])
-
-    results = feed("race_results", KEY, result_at, "grid", "race_position_order")
-    results = results.withColumn("week", _week(result_at))
-    records = feed("qualifying", "qualify_id", record_at, "quali_position", "q1")
-    records = records.withColumn("week", F.explode(F.array(_week(record_at), _week(record_at) + 1)))
-    results, records = spread_hot_keys(results, records, ENTRANT, **_spreading(job, source))
-
+    week = week_of(VERSION)
+    results = results.withColumn("week", week).withColumnRenamed(VERSION, result_at)
+    records = records.withColumn("week", F.explode(F.array(week, week + 1)))
+    near = lookup(results, records.withColumnRenamed(VERSION, record_at), [*ENTRANT, "week"])
     gap = F.unix_micros(result_at) - F.unix_micros(record_at)
-    pairs = results.join(records, [*ENTRANT, "week", SALT]).where(gap.between(0, MATCH_MICROS))
-    columns = [
+    return near.where(gap.between(0, WEEK_MICROS)).select(
         KEY, result_at, "qualify_id", record_at, "race_id", "quali_position", "q1", "grid",
         "race_position_order",
-    ]
-    return job.append(pairs.select(*columns), "qualifying_pairs")
-
-
-def _week(instant: str) -> Column:
-    micros = F.unix_micros(instant)
-    return ((micros - F.pmod(micros, F.lit(MATCH_MICROS))) / MATCH_MICROS).cast("int")
-
-
-def _spreading(job: StreamJob, source: Source) -> dict[str, object]:
-    """Which entrants are split how many ways. State is laid out by it, so it is decided once."""
-    folder = f"{job.checkpoint}-hot-keys"
-    snapshot = current_snapshot(job.spark, folder)
-    if snapshot is None:
-        with new_snapshot(job.spark, folder, ways=shuffle_partitions(job.spark)) as snapshot:
-            snapshot.notes["hot"] = hot_keys(read_table(job.spark, source, "race_results"), ENTRANT)
-    return snapshot.notes
+    )

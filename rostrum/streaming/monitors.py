@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.operators.metrics import class_weighted_metrics
+from rostrum.functions.confusion import weighted_metrics
+from rostrum.operators.metrics import confusion_matrix
 from rostrum.operators.profiling import is_too_sparse, missing_counts
 from rostrum.plans.entries import VERSION
 from rostrum.plans.evaluation.log import MODEL, has_classes, with_metric_names
-from rostrum.sources.tables import Source
+from rostrum.sources.tables import Source, publish
 from rostrum.streaming.runner import Pace, StreamJob
+from rostrum.streaming.sinks import History, RunningTotals, read_current
 
 # The candidate features that arrive with missing markers.
 WATCHED_COLUMNS = (
@@ -18,6 +20,7 @@ WATCHED_COLUMNS = (
     "sprint_time",
 )
 SECONDS_PER_DAY = 86_400
+WINDOW = (MODEL, "window_start")
 
 
 def stream_missing_marker_monitor(
@@ -32,7 +35,10 @@ def stream_missing_marker_monitor(
     day = F.date_from_unix_date(F.floor(F.unix_seconds(VERSION) / SECONDS_PER_DAY).cast("int"))
     watched = job.read(source, "raw_entries").select(day.alias("published_day"), *WATCHED_COLUMNS)
     shares = missing_counts(watched, by=["published_day"]).drop("null_values")
-    return job.keep_current(shares.withColumn("too_sparse", is_too_sparse()), "marker_shares")
+    shares = shares.withColumn("too_sparse", is_too_sparse())
+    folder = f"{job.output}/marker_shares"
+    job.run(shares, lambda totals, number: publish(totals, folder, batch=number), mode="complete")
+    return read_current(spark, folder, shares.schema)
 
 
 def stream_model_metrics(
@@ -40,23 +46,25 @@ def stream_model_metrics(
 ) -> DataFrame:
     """Track each model's accuracy, precision and F1 over four-week windows that slide weekly.
 
-    Each prediction counts once. The result is published in `<output>/model_metrics` after each
-    batch.
+    Each prediction counts once. The windows' confusion counts are published in
+    `<output>/window_confusion` after each batch, and the metrics follow from them.
     """
     job = StreamJob(spark, "model-metrics", output, pace)
-    judged = (
-        with_metric_names(job.read(source, "prediction_log"))
-        .where(has_classes())
-        .select("prediction_id", MODEL, "scored_at", "label", "prediction")
-        .dropDuplicates(["prediction_id"])
-    )
-    metrics = class_weighted_metrics(judged, [MODEL, F.window("scored_at", "28 days", "7 days")])
-    report = metrics.select(
-        MODEL,
-        F.col("window.start").alias("window_start"),
-        "predictions",
-        "accuracy",
-        "weighted_precision",
-        "weighted_f1",
-    )
-    return job.keep_current(report, "model_metrics")
+    log = with_metric_names(job.read(source, "prediction_log")).where(has_classes())
+    log = log.select("prediction_id", MODEL, "scored_at", "label", "prediction")
+    folder = job.output
+    seen = History(spark, f"{folder}/seen_predictions", log.schema, "prediction_id", "scored_at")
+    counts = RunningTotals(spark, f"{folder}/window_confusion", _count_windows(log).schema, WINDOW)
+
+    def take(batch: DataFrame, number: int) -> None:
+        seen.add(batch, number)
+        counts.add([_count_windows(seen.read_batch(number))], number)
+
+    job.run(log, take)
+    metrics = counts.read().withColumns(weighted_metrics())
+    return metrics.select(*WINDOW, "predictions", "accuracy", "weighted_precision", "weighted_f1")
+
+
+def _count_windows(log: DataFrame) -> DataFrame:
+    windowed = log.withColumn("window_start", F.window("scored_at", "28 days", "7 days").start)
+    return confusion_matrix(windowed, WINDOW)

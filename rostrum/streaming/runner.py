@@ -1,27 +1,14 @@
-"""Start streams and give them sinks that stay right when a batch is run twice."""
+"""Start a stream and wait for it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from rostrum.operators.reshaping import small_table
 from rostrum.sources.scratch import scratch_path
-from rostrum.sources.snapshots import current_snapshot
-from rostrum.sources.tables import Source, publish, read_snapshot, stream_table
-
-# State without a watermark grows with the history, so it is kept on disk, and each batch saves only
-# its changes to the checkpoint. These apply unless the session has chosen otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from rostrum.sources.tables import Source, stream_table
 
 
 @dataclass(frozen=True)
@@ -48,45 +35,15 @@ class StreamJob:
     def read(self, source: Source, table: str) -> DataFrame:
         return stream_table(self.spark, source, table, self.pace.batch_bytes)
 
-    def append(self, rows: DataFrame, table: str) -> DataFrame:
-        """Append a stream to a Parquet table exactly once, and return that table."""
-        path = f"{self.output}/{table}"
-        self._run(rows.writeStream.format("parquet").option("path", path))
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def keep_current(self, totals: DataFrame, table: str) -> DataFrame:
-        """Publish a streaming aggregate anew after each batch, and return its last version."""
-        folder = f"{self.output}/{table}"
-        writer = totals.writeStream.outputMode("complete")
-        self._run(writer.foreachBatch(lambda batch, number: publish(batch, folder, batch=number)))
-        snapshot = current_snapshot(self.spark, folder)
-        if snapshot is None:
-            return small_table(self.spark, [], totals.schema)
-        return read_snapshot(self.spark, snapshot)
-
-    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def run(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> None:
         """Hand each batch and its number to `handle`, which must tolerate getting one twice."""
-        self._run(rows.writeStream.foreachBatch(handle))
-
-    def _run(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        # A stream copies the session's settings when it starts.
-        with _defaults(self.spark, STATE_SETTINGS):
-            query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        query = writer.start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

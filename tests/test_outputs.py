@@ -47,7 +47,8 @@ def test_csv_sources_flow_through_the_command_line(spark, small, tmp_path, outpu
 def test_command_line_sets_fields_of_an_option(spark, small, output, stored):
     cli.main(["split_and_folds", "--input", small, "--output", output, "--set", 'split={"folds": 2}'])
     assert {row.fold for row in stored("training_entries").collect()} == {0, 1}
-    assert {(row.subset, row.fold) for row in stored("test_entries").collect()} == {("test", None)}
+    both = stored("training_entries").drop("fold").union(stored("test_entries"))
+    assert_same_rows(both, read_table(spark, small, "archived_entries"))
 
 
 @pytest.mark.parametrize(

@@ -1,18 +1,21 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from rostrum import jobs
+from rostrum.operators.reshaping import small_table
 from rostrum.plans.statements import statement_for
 from rostrum.sources.keyed_table import KeyedTable
 from rostrum.sources.snapshots import complete_snapshots
 from rostrum.sources.tables import Tables, read_table
-from rostrum.streaming.deliveries import Intake
-from rostrum.streaming.runner import STATE_SETTINGS, Pace
+from rostrum.streaming.runner import Pace
+from rostrum.streaming.sinks import AppendTable, History
+from tests.awkward_tables import CUT_OFF
 from tests.support import assert_matches_statement, assert_same_rows
 
 FEEDS = ("entry_lines", "race_results", "qualifying", "raw_entries", "prediction_log")
@@ -65,7 +68,6 @@ def test_shuffled_batches_with_a_restart_and_a_replay(feeds, job):
 def test_a_stream_can_start_before_its_first_file(spark, feeds, job):
     assert feeds.run(job).count() == 0
     assert not spark.streams.active
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
 def test_counts_survive_a_stop_between_publishing_and_storing(spark, feeds, monkeypatch):
@@ -89,8 +91,9 @@ def test_intake_stores_each_tallied_line_once(spark, feeds):
     feeds.run(jobs.stream_csv_ingest)
     feeds.lose_last_commit()
     tally = feeds.run(jobs.stream_csv_ingest)
-    for kind in ("accepted", "rejected"):
-        stored = Intake(spark, feeds.output).lines(kind).groupBy("file_name").count()
+    for kind, table in [("accepted", "accepted_lines"), ("rejected", "quarantined_lines")]:
+        lines = AppendTable(spark, f"{feeds.output}/{table}", "file_name string").read()
+        stored = lines.groupBy("file_name").count()
         counted = tally.selectExpr("file_name", f"{kind}_lines AS count").where("count > 0")
         assert_same_rows(stored, counted)
 
@@ -108,3 +111,14 @@ def test_each_version_is_scored_once_by_the_first_model(spark, feeds, small):
     assert_same_rows(streamed.select(version), versions)
     in_batch = jobs.score_new_entries(spark, feeds.whole)
     assert_same_rows(streamed.join(in_batch, version, "left_semi"), in_batch)
+
+
+def test_a_batch_reads_only_the_history_of_its_own_weeks(spark, tmp_path):
+    schema = "id int, at timestamp"
+    history = History(spark, str(tmp_path), schema, "id", "at")
+    for batch, weeks in enumerate([[0], [50], [100], [0, 100, 101]]):
+        rows = [(week, CUT_OFF + timedelta(weeks=week)) for week in weeks]
+        history.add(small_table(spark, rows * 2, schema), batch)
+    assert sorted(row.id for row in history.read().collect()) == [0, 50, 100, 101]
+    files = history.read_weeks(history.weeks(3), before=3).inputFiles()
+    assert {Path(name).parent.name for name in files} == {"v000001", "v000003"}
