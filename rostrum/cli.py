@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.jobs import AREAS, JOBS
+from rostrum.sources.scratch import scratch_scope
 from rostrum.sources.tables import Tables, publish_report
 
 
@@ -38,9 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--input", help="the folder of input tables")
     parser.add_argument("--table", metavar="NAME=PATH", help="a table kept elsewhere", **repeatable)
+    parser.add_argument("--rename", metavar="OLD=NEW", help="rename an input column", **repeatable)
     parser.add_argument("--output", help="the folder for results and, for streams, checkpoints")
     parser.add_argument("--set", metavar="NAME=JSON", help="an option of the job", **repeatable)
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument(
         "--single-line-csv",
         action="store_true",
@@ -67,8 +69,9 @@ def _options(job: Callable, given: Mapping[str, str]) -> dict[str, object]:
     return options
 
 
-def _run(job: Callable, tables: Tables, output: str | None, options: Mapping) -> DataFrame:
-    spark = SparkSession.builder.appName(f"rostrum {job.__name__}").getOrCreate()
+def _run(
+    spark: SparkSession, job: Callable, tables: Tables, output: str | None, options: Mapping
+) -> DataFrame:
     if "output" in inspect.signature(job).parameters:
         return job(spark, tables, output, **options)
     return publish_report(job(spark, tables, **options), output, job.__name__)
@@ -86,7 +89,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig()
     logging.getLogger("rostrum").setLevel(logging.INFO)
-    tables = Tables(given.input, dict(given.table), csv_multi_line=not given.single_line_csv)
-    result = _run(job, tables, given.output, options)
-    if given.show:
-        result.show(given.show, truncate=48)
+    tables = Tables(given.input, dict(given.table), dict(given.rename), not given.single_line_csv)
+    spark = (
+        SparkSession.builder.appName(f"rostrum {given.job}")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )
+    with scratch_scope(spark):
+        result = _run(spark, job, tables, given.output, options)
+        if given.show:
+            result.show(given.show, truncate=48)

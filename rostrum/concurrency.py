@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,10 @@ def run_together(
     """The actions' results, in order. Their Spark jobs keep the caller's job group and pool."""
     pool = ThreadPoolExecutor(at_most or max(1, len(actions)))
     try:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -65,8 +65,9 @@ def fitting_types(value: Column) -> Column:
         return value.try_cast(name).isNotNull()
 
     # Going through bigint spares a failed cast, which is slow, for every large identifier.
+    fits_int = value.try_cast("bigint").between(-(2**31), 2**31 - 1)
     whole = (
-        F.when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        F.when(fits_int, bits("int", "bigint", "double"))
         .when(casts_to("bigint"), bits("bigint", "double"))
         .otherwise(bits("double"))
     )

@@ -29,6 +29,7 @@ from rostrum.plans.evaluation.scores import (
 )
 from rostrum.plans.exploration.correlations import (
     correlation_matrix,
+    correlation_pairs,
     correlation_screen,
     label_correlations,
 )
@@ -59,6 +60,7 @@ from rostrum.plans.modelling.studies import (
     logistic_study,
     svm_study,
 )
+from rostrum.plans.modelling.yardsticks import grid_baseline, logistic_calibration
 from rostrum.plans.preparation.checks import column_roles, unseen_categories, validate_model_input
 from rostrum.plans.preparation.features import (
     approx_quartiles,
@@ -106,6 +108,7 @@ AREAS = {
         correlation_screen,
         podium_rate_by_category,
         correlation_matrix,
+        correlation_pairs,
         label_correlations,
     ),
     "preparation": (
@@ -138,6 +141,8 @@ AREAS = {
         tune_svm,
         score_new_entries,
         season_backtest,
+        grid_baseline,
+        logistic_calibration,
     ),
     "evaluation": (
         classification_metrics,

@@ -48,10 +48,10 @@ class Classifier:
         A model already holds one number per slot on one machine, so one task can rank them.
         """
         slots = self.layout.slots()
-        weights = enumerate(self.family.weights(self.model).tolist())
-        named = slots.join(small_table(slots.sparkSession, weights, "slot int, weight double"), "slot")
+        values = self.family.weights(self.model).tolist()
+        weights = small_table(slots.sparkSession, enumerate(values), "slot int, weight double")
         largest_first = Window.orderBy(F.abs("weight").desc(), "slot_name")
-        return named.withColumn("place", F.row_number().over(largest_first))
+        return slots.join(weights, "slot").withColumn("place", F.row_number().over(largest_first))
 
     def parameters(self) -> dict[str, object]:
         """Every MLlib parameter of the model, tuned or not."""

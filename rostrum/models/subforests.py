@@ -61,16 +61,15 @@ def predict_subforests(
     shapes: Mapping[str, tuple[int, int]],
 ) -> DataFrame:
     """Each example's `label`, and a 0/1 column for every named `(depth, trees)` in `shapes`."""
-    unused = dict.fromkeys([forest.predictionCol, forest.rawPredictionCol, forest.probabilityCol], "")
     reached = (
-        forest.transform(examples, {**unused, forest.leafCol: "leaves"})
+        forest.transform(examples, {forest.leafCol: "leaves"})
         .withColumn("example", F.monotonically_increasing_id())
         .select("example", "label", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
         .withColumn("leaf", F.col("leaf").cast("int"))
     )
-    verdicts = [
-        (F.avg(F.when(F.col("tree") < trees, F.col(f"vote_{depth}"))) > 0.5).cast("double").alias(name)
-        for name, (depth, trees) in shapes.items()
-    ]
+    verdicts = []
+    for name, (depth, trees) in shapes.items():
+        share = F.avg(F.when(F.col("tree") < trees, F.col(f"vote_{depth}")))
+        verdicts.append((share > 0.5).cast("double").alias(name))
     voted = lookup(reached, votes, ["tree", "leaf"])
     return voted.groupBy("example", "label").agg(*verdicts).drop("example")

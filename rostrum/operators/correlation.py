@@ -35,7 +35,8 @@ def strength(column: str = "r") -> Column:
 def _pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
     """The correlation, kept within -1 and 1; null if either side is constant."""
     r = covariance / (F.sqrt(variance_a) * F.sqrt(variance_b))
-    return F.when((variance_a > 0) & (variance_b > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    both_vary = (variance_a > 0) & (variance_b > 0)
+    return F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 @dataclass(frozen=True)

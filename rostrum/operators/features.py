@@ -72,22 +72,19 @@ class FeatureLayout:
 
         A gap in a numeric column is an error unless the layout was fitted to fill gaps.
         """
-        widths = {name: width for name, width in self.vocabulary.widths.items() if width}
-        # The encoder drops the last index, which is where every value without a slot is sent.
-        codes = [
-            F.coalesce(f"{name}_index", F.lit(width)).alias(
-                f"_{name}_code", metadata=nominal(width + 1)
-            )
-            for name, width in widths.items()
-        ]
+        encoded, blocks = self.vocabulary.with_indexes(frame), {}
+        for name, width in self.vocabulary.widths.items():
+            if width:
+                # The encoder drops the last code, which is where values without a slot are sent.
+                code, coded = f"_{name}_code", F.coalesce(f"{name}_index", F.lit(width))
+                encoded = encoded.select("*", coded.alias(code, metadata=nominal(width + 1)))
+                blocks[code] = f"_{name}_block"
+        if blocks:
+            encoder = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()))
+            encoded = encoder.fit(encoded).transform(encoded)
         scaled = {f"_{name}_scaled": self.scaling.scaled(name) for name in self.scaling.columns}
-        blocks = [f"_{name}_block" for name in widths]
-        coded = self.vocabulary.with_indexes(frame).select("*", *codes).withColumns(scaled)
-        if widths:
-            encoder = OneHotEncoder(inputCols=[f"_{name}_code" for name in widths], outputCols=blocks)
-            coded = encoder.fit(coded).transform(coded)
-        assembler = VectorAssembler(inputCols=[*blocks, *scaled], outputCol="features")
-        return assembler.transform(coded).select(*frame.columns, "features")
+        assembler = VectorAssembler(inputCols=[*blocks.values(), *scaled], outputCol="features")
+        return assembler.transform(encoded.withColumns(scaled)).select(*frame.columns, "features")
 
     def save(self, path: str) -> None:
         self.vocabulary.table.write.parquet(f"{path}/vocabulary")

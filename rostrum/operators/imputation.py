@@ -26,8 +26,8 @@ def column_medians(
     else:
         sketches = sketch_quantiles(frame, columns, [0.5], rank_error).collect()
         found = {
-            row.column_name: OrderStatistics(row.value_count, row.missing_count, row.quantiles or [])
-            for row in sketches
+            name: OrderStatistics(count, missing, values or [])
+            for name, count, missing, values in sketches
         }
     empty = [name for name in columns if found[name].missing and not found[name].count]
     if required and empty:

@@ -23,11 +23,12 @@ def text_columns(frame: DataFrame) -> list[str]:
 def missing_counts(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and other column: `total_rows`, `markers`, `null_values` and `marker_share`."""
     text = set(text_columns(frame))
-    rows = F.count("*")
+    rows, never = F.count("*"), F.lit(False)
+    total = rows.alias("total_rows")
     measures = {
         name: [
-            rows.alias("total_rows"),
-            (F.count_if(is_marker(name)) if name in text else F.lit(0).cast("bigint")).alias("markers"),
+            total,
+            F.count_if(is_marker(name) if name in text else never).alias("markers"),
             (rows - F.count(name)).alias("null_values"),
         ]
         for name in frame.columns

@@ -10,8 +10,6 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +69,7 @@ def order_statistics(
     if not columns:
         return {}
     numbers = frame.select(*[finite(name).alias(name) for name in columns])
-    first = _histograms(numbers, [(F.col(name), _magnitude_bin(F.col(name))) for name in columns])
+    first = _histograms(_cells(numbers, columns), _magnitude_bin(F.col("value")), len(columns))
     sizes, searches = {}, {}
     for name, (bins, missing) in zip(columns, first):
         count = sum(one.count for one in bins)
@@ -99,34 +97,31 @@ def _magnitude_bin(value: Column) -> Column:
     return F.when(value == 0, 0).when(value > 0, steps).otherwise(-steps)
 
 
+def _cells(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per `value` of the listed columns, with the column's position as `histogram`."""
+    return numbers.select(F.posexplode(F.array(*columns)).alias("histogram", "value"))
+
+
 def _zoom(numbers: DataFrame, wide: Sequence[tuple[str, _Bin]]) -> list[list[_Bin]]:
     """Split each of the given bins into finer ones of equal width."""
-    conditions, binnings = [], []
-    for name, one in wide:
-        conditions.append(F.col(name).between(one.low, one.high))
-        value = F.when(conditions[-1], F.col(name))
-        binnings.append((value, F.floor((value - one.low) / (one.high - one.low) * BINS_PER_ZOOM)))
-    return [bins for bins, _ in _histograms(numbers.where(reduce(or_, conditions)), binnings)]
-
-
-def _histograms(
-    numbers: DataFrame, binnings: Sequence[tuple[Column, Column]]
-) -> list[tuple[list[_Bin], int]]:
-    """For each `(value, bin)` pair of expressions: its bins in order, and its number of nulls."""
-    cells = F.array(*[F.struct(value.alias("value"), key.alias("bin")) for value, key in binnings])
-    value = F.col("cell.value")
-    counted = (
-        numbers.select(F.posexplode(cells).alias("histogram", "cell"))
-        .groupBy("histogram", "cell.bin")
-        .agg(F.min(value), F.max(value), F.count("*"))
-    )
+    value, histogram = F.col("value"), F.col("histogram")
+    low = F.lit([one.low for _, one in wide])[histogram]
+    high = F.lit([one.high for _, one in wide])[histogram]
+    cells = _cells(numbers, [name for name, _ in wide]).where(value.between(low, high))
+    finer = F.floor((value - low) / (high - low) * BINS_PER_ZOOM)
+    return [bins for bins, _ in _histograms(cells, finer, len(wide))]
+
+
+def _histograms(cells: DataFrame, bin_of: Column, number: int) -> list[tuple[list[_Bin], int]]:
+    """For each of a `number` of histograms: its bins in order, and its count of nulls."""
+    counted = cells.groupBy("histogram", bin_of).agg(F.min("value"), F.max("value"), F.count("*"))
     bins, nulls = defaultdict(list), defaultdict(int)
     for histogram, key, low, high, count in counted.collect():
         if key is None:
             nulls[histogram] = count
         else:
             bins[histogram].append(_Bin(low, high, count))
-    return [(sorted(bins[index]), nulls[index]) for index in range(len(binnings))]
+    return [(sorted(bins[index]), nulls[index]) for index in range(number)]
 
 
 def _find(bins: Iterable[_Bin], position: int) -> tuple[_Bin, int]:

@@ -63,7 +63,8 @@ class Roles:
         """The row's `(column_name, problem)` pairs; an empty array for a sound row."""
         checks = {name: F.when(F.isnull(name), "null_category") for name in self.categories}
         for name in self.numerics:
-            checks[name] = F.when(F.isnull(name), "null_number").when(~is_finite(name), "not_finite")
+            if_null = F.when(F.isnull(name), "null_number")
+            checks[name] = if_null.when(~is_finite(name), "not_finite")
         checks[self.label] = F.when(F.col(self.label).isin(*labels), None).otherwise("bad_label")
         found = [
             F.when(

@@ -25,7 +25,9 @@ def missing_marker_counts(spark: SparkSession, source: Source) -> DataFrame:
     return profiling.missing_counts(read_table(spark, source, "raw_entries"))
 
 
-def drop_sparse_columns(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def drop_sparse_columns(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Drop the wide table's unwanted columns, then those that are over 30% missing markers.
 
     The pruned table is written to `<output>/pruned_entries`. The result has the `decision` on each

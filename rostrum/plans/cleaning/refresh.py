@@ -27,7 +27,8 @@ class CleanedStore:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = T.StructType([*CLEANED_ENTRIES, RAW_ENTRIES[VERSION]])
-        self.table = KeyedTable(spark, f"{output}/current_entries", schema, KEY, VERSION, "race_year")
+        folder = f"{output}/current_entries"
+        self.table = KeyedTable(spark, folder, schema, KEY, VERSION, partition_by="race_year")
         self._medians_folder = f"{output}/medians"
 
     def medians(self) -> Medians | None:

@@ -55,8 +55,13 @@ def entry_roles(cleaned: DataFrame) -> Roles:
 
 
 def read_archive(spark: SparkSession, source: Source) -> tuple[DataFrame, Roles]:
-    """The cleaned table that exploration and the models read, and the roles of its columns."""
+    """The cleaned table that exploration and the models read, and the roles of its columns.
+
+    A table whose ids were cleaned away is keyed by a hash of each row, which is all a split needs.
+    """
     archive = read_table(spark, source, "archived_entries")
+    if KEY not in archive.columns:
+        archive = archive.select(F.xxhash64(*archive.columns).alias(KEY), "*")
     return archive, entry_roles(archive)
 
 

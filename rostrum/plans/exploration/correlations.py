@@ -30,6 +30,13 @@ def correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
     return _slot_correlations(spark, source).matrix()
 
 
+def correlation_pairs(spark: SparkSession, source: Source) -> DataFrame:
+    """List each pair of different feature slots once, ranked by the strength of its correlation."""
+    order = [strength().desc_nulls_last(), F.asc("index_a"), F.asc("index_b")]
+    ranked = number_rows(_slot_correlations(spark, source).pairs(), "place", order)
+    return ranked.select("place", "slot_a", "slot_b", "r")
+
+
 def label_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Rank every numeric feature and category value by its correlation with the podium."""
     entries, roles = read_complete_entries(spark, source)

@@ -89,7 +89,7 @@ def merge_source_tables(
 
 
 def merge_keep_unmatched(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge the sources without losing a result, listing its failed lookups in `missing_sources`."""
+    """Merge the sources without losing a result; `missing_sources` lists its failed lookups."""
     columns = [
         KEY, "race_year", "race_date", "country", "alt", "driver_nationality",
         "constructor_nationality", "status_text", "q1", "grid", "race_position_order",
@@ -99,7 +99,7 @@ def merge_keep_unmatched(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def merge_loss_by_season(spark: SparkSession, source: Source) -> DataFrame:
-    """Count per season the results and podiums that the merge loses, and so hides from the models."""
+    """Count per season the results and podiums that the merge loses, which biases the models."""
     merged = _widen_current_results(spark, source, ["race_year", "race_position_order"], "left")
     is_merged = _missing_sources() == ""
     return merged.groupBy("race_year").agg(

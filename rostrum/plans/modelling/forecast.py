@@ -59,8 +59,8 @@ def sources_to_podium_forecast(
 
     def clean(snapshot: Snapshot) -> None:
         parsed = parse_entries(read_snapshot(spark, merged)).dropna(subset=REQUIRED_FEATURES)
-        medians = column_medians(parsed.where(split.is_training(KEY)), FILLED_FEATURES, required=True)
-        filled = fill_missing(parsed, medians)
+        training = parsed.where(split.is_training(KEY))
+        filled = fill_missing(parsed, column_medians(training, FILLED_FEATURES, required=True))
         write_snapshot(filled.withColumn("race_month", filled.race_month.cast("int")), snapshot)
 
     def train(snapshot: Snapshot) -> None:
@@ -74,7 +74,8 @@ def sources_to_podium_forecast(
         scored = experiment.predictions(Classifier.load(spark, model.path))
         write_snapshot(scored.withColumnRenamed("score", "probability"), snapshot)
 
-    merged = ensure("raw_entries", [fingerprint(spark, source, ["race_results", *LOOKUP_KEYS])], merge)
+    sources = fingerprint(spark, source, ["race_results", *LOOKUP_KEYS])
+    merged = ensure("raw_entries", [sources], merge)
     cleaned = ensure("archived_entries", [merged.name, split], clean)
     entries = read_snapshot(spark, cleaned)
     experiment = Experiment(entries, entry_roles(entries), split)

@@ -1,4 +1,4 @@
-"""Train the favoured model, logistic regression, and apply it to entries that are not cleaned yet."""
+"""Train the favoured model, logistic regression, and apply it to uncleaned entries."""
 
 from __future__ import annotations
 
@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from rostrum.models.classifier import Classifier
 from rostrum.models.families import Logistic
 from rostrum.operators.features import FeatureLayout
-from rostrum.plans.entries import KEY, VERSION, current_entries, parse_entries, read_complete_entries
+from rostrum.plans.entries import (
+    KEY,
+    VERSION,
+    current_entries,
+    parse_entries,
+    read_complete_entries,
+)
 from rostrum.sources.schemas import CLEANED_ENTRIES
 from rostrum.sources.scratch import scratch_path
 from rostrum.sources.snapshots import current_snapshot, new_snapshot
 from rostrum.sources.tables import Source, publish, read_table
 
 
-def podium_model(spark: SparkSession, source: Source, output: str, retrain: bool = False) -> Classifier:
+def podium_model(
+    spark: SparkSession, source: Source, output: str, retrain: bool = False
+) -> Classifier:
     """Load the model in `<output>/podium_model`, after training it on the archive if need be."""
     folder = f"{output}/podium_model"
     snapshot = current_snapshot(spark, folder)

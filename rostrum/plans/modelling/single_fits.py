@@ -17,10 +17,11 @@ from rostrum.sources.tables import Source
 INTERCEPT = "(intercept)"
 
 
-def _fit_on_all(spark: SparkSession, source: Source, family: Family, **setting: float) -> Classifier:
+def _fit_on_all(
+    spark: SparkSession, source: Source, family: Family, scale: bool = True, **setting: float
+) -> Classifier:
     entries, roles = read_complete_entries(spark, source)
-    # Scaling makes coefficients comparable. A tree's splits and importances do not depend on it.
-    layout = FeatureLayout.fit(entries, roles, scale=not isinstance(family, Forest))
+    layout = FeatureLayout.fit(entries, roles, scale=scale)
     return Classifier.train(entries, roles, layout, family, **setting)
 
 
@@ -50,7 +51,8 @@ def forest_importances(
     spark: SparkSession, source: Source, max_depth: int = 10, trees: int = 50
 ) -> DataFrame:
     """Fit a random forest on all entries and rank its importances, per slot and per column."""
-    fitted = _fit_on_all(spark, source, Forest(), max_depth=max_depth, trees=trees)
+    # Scaling makes coefficients comparable, but a tree's splits do not depend on it.
+    fitted = _fit_on_all(spark, source, Forest(), scale=False, max_depth=max_depth, trees=trees)
     return fitted.ranked_weights().select(
         "slot_name",
         "column_name",
@@ -90,6 +92,6 @@ def forest_predictions(
 def svm_predictions(
     spark: SparkSession, source: Source, penalty: float = 0.01, split: Split = Split()
 ) -> DataFrame:
-    """Train a linear support vector classifier and give each held-out entry its margin and class."""
+    """Train a linear support vector classifier; give each held-out entry its margin and class."""
     experiment = Experiment.on_archive(spark, source, split)
     return _predict_held_out(experiment, LinearSvm(), penalty=penalty)

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from rostrum.concurrency import run_together
 from rostrum.operators.profiling import distinct_counts
 from rostrum.operators.reshaping import category_rows, per_column
-from rostrum.plans.entries import CATEGORIES, KEY, NO_PODIUM, PODIUM, current_entries, read_archive
+from rostrum.plans.entries import (
+    CATEGORIES,
+    KEY,
+    NO_PODIUM,
+    PODIUM,
+    current_entries,
+    entry_roles,
+    read_archive,
+)
+from rostrum.sources.schemas import check_columns
 from rostrum.sources.scratch import scratch_path, stage
 from rostrum.sources.tables import Source, publish, read_table
 
@@ -22,8 +31,9 @@ def validate_model_input(
     `<output>/sound_entries` and `<output>/unsound_entries`. The result has one row per problem.
     """
     output = output or scratch_path(spark, "validation")
-    archive, roles = read_archive(spark, source)
-    labels = (PODIUM, NO_PODIUM)
+    table = "archived_entries"
+    archive = check_columns(read_table(spark, source, table), table, require_all=True)
+    roles, labels = entry_roles(archive), (PODIUM, NO_PODIUM)
     is_sound = roles.is_complete() & F.col(roles.label).isin(*labels).eqNullSafe(True)
     flawed = archive.where(~is_sound).withColumn("problems", roles.problems(labels))
     _, unsound = run_together(
@@ -37,7 +47,7 @@ def validate_model_input(
 
 
 def column_roles(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each column's role and exact distinct count, and lay out the feature vector from them."""
+    """Give each column's role and exact distinct count, and lay out the feature vector."""
     archive, roles = read_archive(spark, source)
     role = per_column({name: roles.role_of(name) for name in archive.columns})
     indicators = F.greatest(F.col("distinct_values") - 1, F.lit(0))

@@ -1,7 +1,8 @@
 WITH counts(layout_order, column_name, column_role, null_values, distinct_values) AS (
   SELECT 0, 'country', 'category', count(*) - count(value), count(DISTINCT value)
     FROM (SELECT country AS value FROM archived_entries)
-  UNION ALL SELECT 1, 'driver_nationality', 'category', count(*) - count(value), count(DISTINCT value)
+  UNION ALL SELECT 1, 'driver_nationality', 'category', count(*) - count(value),
+    count(DISTINCT value)
     FROM (SELECT driver_nationality AS value FROM archived_entries)
   UNION ALL SELECT 2, 'constructor_nationality', 'category', count(*) - count(value),
     count(DISTINCT value)

@@ -57,7 +57,7 @@ def prepare_feature_table(
 
 
 def robust_scale(spark: SparkSession, source: Source) -> DataFrame:
-    """Divide every numeric feature by its exact interquartile range, leaving other columns alone."""
+    """Divide every numeric feature by its exact interquartile range; other columns stay."""
     archive, roles = read_archive(spark, source)
     return Scaling.fit(archive, roles.numerics).transform(archive)
 

@@ -7,6 +7,7 @@ empty field and empty text is `""`, which leaves `\\N` an ordinary value.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
@@ -29,11 +30,12 @@ MAX_ROWS_PER_FILE = 2_000_000
 def read_options(multi_line: bool = True) -> dict[str, object]:
     # Spark reads both an empty field and any field equal to nullValue as null. A value that no
     # file holds therefore keeps a quoted empty field as empty text.
-    return {**DIALECT, "multiLine": multi_line, "nullValue": uuid.uuid4().hex}
+    no_value = uuid.uuid4().hex
+    return {**DIALECT, "multiLine": multi_line, "nullValue": no_value, "enforceSchema": False}
 
 
 def _reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
-    return spark.read.options(**read_options(multi_line), enforceSchema=False)
+    return spark.read.options(**read_options(multi_line))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -56,17 +58,20 @@ def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def read_csv(
-    spark: SparkSession, path: str, declared: T.StructType | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    declared: Mapping[str, T.DataType] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV files from elsewhere, matching columns to `declared` by their header names.
+    """Read CSV files from elsewhere, matching columns to `declared` types by their header names.
 
     A value that does not fit its declared type becomes null. Types are inferred, at the cost of
     one more scan, only if the header has undeclared columns. Pass `multi_line=False` where no
     field holds a line break, so that Spark can split large files between tasks.
     """
-    known = {field.name: field for field in declared or ()}
+    declared = declared or {}
     found = _reader(spark, multi_line).csv(path).schema
-    if not known.keys() >= set(found.names):
+    if not declared.keys() >= set(found.names):
         found = _reader(spark, multi_line).csv(path, inferSchema=True).schema
-    schema = T.StructType([known.get(field.name, field) for field in found])
-    return _reader(spark, multi_line).schema(schema).csv(path, mode="PERMISSIVE")
+    fields = [T.StructField(one.name, declared.get(one.name, one.dataType)) for one in found]
+    return _reader(spark, multi_line).schema(T.StructType(fields)).csv(path, mode="PERMISSIVE")

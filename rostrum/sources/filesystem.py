@@ -8,22 +8,23 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     return system.exists(target)
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    system, target = _locate(spark, folder)
+    system, target = locate(spark, folder)
     if not system.isDirectory(target):
         return []
-    return system.listStatus(target, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return system.listStatus(target, name_filter)
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -37,20 +38,20 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
 
 def is_empty_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a folder with nothing in it but the hidden files that Spark skips."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     return system.isDirectory(target) and not holds(spark, path, "[!_.]*")
 
 
 def describe(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """The number of files at or below `path`, their bytes, and when `path` itself last changed."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     content = system.getContentSummary(target)
     changed_at = system.getFileStatus(target).getModificationTime()
     return content.getFileCount(), content.getLength(), changed_at
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     stream = system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -60,10 +61,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see either whole or not at all."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     if system.exists(target):
         raise FileExistsError(path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))

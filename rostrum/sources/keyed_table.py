@@ -123,8 +123,9 @@ class KeyedTable:
         # partition value that holds many rows.
         partitions = [] if self.partition_by is None else [_PARTITION]
         rows = rows.withColumns({name: F.col(self.partition_by) for name in partitions})
-        ordered = rows.repartitionByRange(*partitions, self.key)
-        ordered.sortWithinPartitions(*partitions, self.key).write.parquet(path, partitionBy=partitions)
+        order = [*partitions, self.key]
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered.write.parquet(path, partitionBy=partitions)
         written = self.spark.read.schema(self.schema).parquet(path).inputFiles()
         return sorted(self._relative(uri) for uri in written)
 

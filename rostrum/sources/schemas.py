@@ -108,15 +108,18 @@ class SchemaError(ValueError):
     """A table lacks a declared column, or holds it with another type."""
 
 
-def require_columns(frame: DataFrame, declared: T.StructType, table: str) -> DataFrame:
-    """Return `frame` if it has every declared column with its type; more columns are fine."""
+def check_columns(frame: DataFrame, table: str, require_all: bool = False) -> DataFrame:
+    """Return `frame` if the table's declared columns have their declared types in it.
+
+    Further columns are fine, and so are absent ones unless all are required.
+    """
     found = dict(frame.dtypes)
     problems = []
-    for field in declared:
+    for field in TABLE_SCHEMAS[table]:
         wanted = field.dataType.simpleString()
-        if field.name not in found:
+        if require_all and field.name not in found:
             problems.append(f"column {field.name} is absent")
-        elif found[field.name] != wanted:
+        elif found.get(field.name, wanted) != wanted:
             problems.append(f"column {field.name} is {found[field.name]}, not {wanted}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")

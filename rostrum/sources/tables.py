@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rostrum.sources import csv_files, filesystem
-from rostrum.sources.schemas import TABLE_SCHEMAS, require_columns
+from rostrum.sources.schemas import TABLE_SCHEMAS, check_columns
 from rostrum.sources.snapshots import Snapshot, current_snapshot, new_snapshot
 
 FORMATS = ("parquet", "csv")
@@ -26,11 +26,14 @@ class Tables:
 
     A table lies in `folder` as `<name>.parquet`, `<name>.csv` or `<name>`, unless `paths` gives
     it another place. Each place is a file, a folder of files, or the output of an earlier job.
+    `renames` maps the column names of other exports to the declared ones.
+
     Turn `csv_multi_line` off when no CSV field holds a line break, so large files can be split.
     """
 
     folder: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
+    renames: Mapping[str, str] = field(default_factory=dict)
     csv_multi_line: bool = True
 
     @classmethod
@@ -57,19 +60,32 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return fnmatch(own_name, CSV_NAMES) or filesystem.holds(spark, path, CSV_NAMES)
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read an input table from Parquet or CSV, and check it against its declared schema."""
-    tables, declared = Tables.at(source), TABLE_SCHEMAS[name]
+def _read_as_stored(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """An input table before its columns are renamed."""
     path = tables.locate(spark, name)
     if snapshot := current_snapshot(spark, path):
-        frame = read_snapshot(spark, snapshot)
-    elif _holds_csv(spark, path):
-        frame = csv_files.read_csv(spark, path, declared, tables.csv_multi_line)
-    elif filesystem.is_empty_folder(spark, path):
-        frame = spark.read.schema(declared).parquet(path)
-    else:
-        frame = spark.read.parquet(path)
-    return require_columns(frame, declared, name)
+        return read_snapshot(spark, snapshot)
+    if _holds_csv(spark, path):
+        types = {one.name: one.dataType for one in TABLE_SCHEMAS[name]}
+        types |= {old: types[new] for old, new in tables.renames.items() if new in types}
+        return csv_files.read_csv(spark, path, types, tables.csv_multi_line)
+    if filesystem.is_empty_folder(spark, path):
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return spark.read.parquet(path)
+
+
+def _as_declared(stored: DataFrame, tables: Tables, name: str) -> DataFrame:
+    renamed = stored.withColumnsRenamed(dict(tables.renames)) if tables.renames else stored
+    return check_columns(renamed, name)
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Read an input table from Parquet or CSV, and check its types against the declared schema.
+
+    A table need not have the columns that a job does not use.
+    """
+    tables = Tables.at(source)
+    return _as_declared(_read_as_stored(spark, tables, name), tables, name)
 
 
 def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: int) -> DataFrame:
@@ -78,13 +94,12 @@ def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: in
     path = tables.locate(spark, name)
     if current_snapshot(spark, path):
         raise ValueError(f"{path} is replaced as a whole, so it cannot be read as a stream")
-    reader = spark.readStream.schema(read_table(spark, tables, name).schema)
-    reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(_read_as_stored(spark, tables, name).schema).format("parquet")
+    if _holds_csv(spark, path):
+        reader = reader.format("csv").options(**csv_files.read_options(tables.csv_multi_line))
     # A file stream takes a folder or a pattern. A pattern of one name lets it take a file too.
     pattern = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    if _holds_csv(spark, path):
-        return reader.options(**csv_files.read_options(tables.csv_multi_line)).csv(pattern)
-    return reader.parquet(pattern)
+    return _as_declared(reader.load(pattern, maxBytesPerTrigger=batch_bytes), tables, name)
 
 
 def fingerprint(spark: SparkSession, source: Source, names: Sequence[str]) -> str:

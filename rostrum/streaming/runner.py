@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostrum.sources.scratch import scratch_path
+from rostrum.sources.scratch import scratch_path, scratch_scope
 from rostrum.sources.tables import Source, stream_table
 
 
@@ -39,9 +39,14 @@ class StreamJob:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> None:
         """Hand each batch and its number to `handle`, which must tolerate getting one twice."""
+
+        def take(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, number)
+
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(take).trigger(**trigger)
         query = writer.start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()

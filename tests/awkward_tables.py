@@ -12,13 +12,13 @@ from datetime import datetime, timedelta, timezone
 from rostrum.plans.deliveries.layout import HEADER
 
 CATEGORIES = [
-    "North", "North", "North", "north", "North ", " North", "", None, "\\N", "\\n", "A, B", 'Say "hi"',
-    "Line\nbreak", "Old\r\nstyle", "Café", "Café", "～", "\U0001f3c1", "x=y", "#1",
+    "North", "North", "North", "north", "North ", " North", "", None, "\\N", "\\n", "A, B", "x=y",
+    'Say "hi"', "Line\nbreak", "Old\r\nstyle", "Caf\u00e9", "Cafe\u0301", "\uff5e", "\U0001f3c1", "#1",
 ]
 ALTITUDES = [
-    "7", "-7", "+12", "12.7", "-3.9", "-0.5", " 346 ", "0000000000012", "2147483647", "2147483647.9",
-    "2147483648", "-2147483648", "-2147483649", "9" * 40, "1e3", "107 m", "\t5", "5\n", "- 5",
-    "١٢", "", " ", "\\N", " \\N", None,
+    "7", "-7", "+12", "12.7", "-3.9", "-0.5", " 346 ", "0000000000012", "2147483647", "2147483648",
+    "2147483647.9", "-2147483648", "-2147483649", "9" * 40, "1e3", "107 m", "\t5", "5\n", "- 5",
+    "\u0661\u0662", "", " ", "\\N", " \\N", None,
 ]
 LAP_TIMES = [
     "1:26.572", "0:59.999", "1:26.5", " 1:30.000 ", "9999:9999.9999", "1:75.0010", "1:26", "59.999",
@@ -73,8 +73,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
         return rows
 
     def result() -> dict:
-        outcome = {"grid": pick(PLACES), "race_position_order": pick(PLACES), "points": pick(DOUBLES)}
-        return {**entrant(), "status_id": key(2), **outcome}
+        places = {"grid": pick(PLACES), "race_position_order": pick(PLACES)}
+        return {**places, "points": pick(DOUBLES), **entrant(), "status_id": key(2)}
 
     def record() -> dict:
         laps = {name: pick(LAP_TIMES) for name in ("q1", "q2", "q3")}
@@ -103,13 +103,15 @@ def generate(seed: int) -> dict[str, list[dict]]:
     def csv_line(tidy: bool) -> str | None:
         numbers = CSV_NUMBERS[:6] if tidy else CSV_NUMBERS * 6 + CSV_ODD_NUMBERS
         fields = [pick(["5", '"6"', "3000000000", pick(numbers)]), pick(numbers)]
-        fields += [pick(CSV_DAYS + ["2021-02-29"] * (not tidy)), *(pick(CSV_TEXT) for _ in range(4))]
+        fields += [pick(CSV_DAYS + ["2021-02-29"] * (not tidy))]
+        fields += [pick(CSV_TEXT) for _ in range(4)]
         fields += [pick(numbers), "", pick(CSV_TEXT), pick(numbers + ["-0.25"]), pick(numbers)]
+        line = ",".join(fields)
         if tidy:
-            return ",".join(fields)
+            return line
         broken = ",".join([*fields[:3], pick(CSV_BROKEN), *fields[4:]])
-        odd = [None, "", " ", HEADER, broken, ",".join(fields[:5]), ",".join(fields) + "\n", "," * 11]
-        return pick([",".join(fields), pick(odd)])
+        odd = [None, "", " ", HEADER, broken, ",".join(fields[:5]), line + "\n", "," * 11]
+        return pick([line, pick(odd)])
 
     lines = []
     for number, header in enumerate([HEADER, HEADER, HEADER, None, "", '"open', "a,b,c,d,e"]):
@@ -120,7 +122,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
 
     predictions = []
     for number in range(600):
-        model = pick(["a", "a", "B", "b ", "", "\U0001f3c1", "～", "one class"])
+        model = pick(["a", "a", "B", "b ", "", "\U0001f3c1", "\uff5e", "one class"])
         row = {
             "prediction_id": number,
             "model_name": model,

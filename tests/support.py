@@ -69,9 +69,10 @@ def _kinds(table: pa.Table) -> list[tuple[str, object]]:
     return [(field.name, kind(field.type)) for field in table.schema]
 
 
-def assert_same_rows(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
+def assert_same_rows(found: DataFrame, wanted: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in whatever order of rows."""
-    found, wanted = (one.toArrow() if isinstance(one, DataFrame) else one for one in (found, wanted))
+    found = found.toArrow()
+    wanted = wanted.toArrow() if isinstance(wanted, DataFrame) else wanted
     assert _kinds(found) == _kinds(wanted), f"{_kinds(found)} != {_kinds(wanted)}"
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, not {wanted.num_rows}"
     for one, other in zip(_sorted_rows(found), _sorted_rows(wanted)):

@@ -34,7 +34,8 @@ def test_approx_medians(spark, folder):
     assert found.keys() == GAP_FLAGS.keys()
     for name, flag in GAP_FLAGS.items():
         parsed = exact[name][~exact[flag]]
-        assert (found[name].parsed_rows, found[name].missing_rows) == (len(parsed), exact[flag].sum())
+        assert found[name].parsed_rows == len(parsed)
+        assert found[name].missing_rows == exact[flag].sum()
         assert_near_rank(found[name].median_value, parsed, 0.5, 0.1)
 
 
@@ -54,7 +55,8 @@ def test_approx_category_counts(spark, folder):
     text = pd.read_parquet(f"{folder}/raw_entries.parquet").select_dtypes(object)
     found = jobs.approx_category_counts(spark, folder).toPandas().set_index("column_name")
     assert found.filled_rows.to_dict() == text.count().to_dict()
-    assert found.distinct_estimate.to_dict() == pytest.approx(text.nunique().to_dict(), rel=0.05, abs=2)
+    distinct = text.nunique().to_dict()
+    assert found.distinct_estimate.to_dict() == pytest.approx(distinct, rel=0.05, abs=2)
     assert list(found.distinct_estimate == 0) == list(found.filled_rows == 0)
 
 

@@ -17,7 +17,7 @@ from tests.support import settings
 WHOLE_NUMBERS = {
     "7": 7, "-7": -7, "+7": 7, " 7 ": 7, "12.7": 12, "-3.9": -3, "-0.5": 0, "0000000000007": 7,
     "2147483647.9": 2147483647, "-2147483648": -2147483648, "2147483648": None, "1e3": None,
-    "7 m": None, "\t7": None, "7\n": None, ".5": None, "٧": None, "": None, "\\N": None,
+    "7 m": None, "\t7": None, "7\n": None, ".5": None, "\u0667": None, "": None, "\\N": None,
     None: None,
 }
 LAP_MILLIS = {
@@ -43,7 +43,8 @@ def evaluate(spark, expression, texts) -> dict:
 
 @pytest.mark.parametrize("ansi", [True, False])
 @pytest.mark.parametrize(
-    "parse, wanted", [(whole_number, WHOLE_NUMBERS), (lap_millis, LAP_MILLIS), (month_field, MONTHS)]
+    "parse, wanted",
+    [(whole_number, WHOLE_NUMBERS), (lap_millis, LAP_MILLIS), (month_field, MONTHS)],
 )
 def test_parsers_give_null_for_malformed_text(spark, parse, wanted, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -70,14 +71,18 @@ def test_fields_come_back_as_a_csv_writer_wrote_them(spark):
 def test_field_count_is_null_unless_the_line_is_readable(spark):
     wanted = {
         ",": 2, '""': 1, '"a,b",c': 2, '"",' * 100_000: 100_001, '"' * 200_000: 1,
-        '"' * 200_001: None, 'a"b': None, '"a"b': None, ' "a"': None, '"a': None, "": None, None: None,
+        '"' * 200_001: None, 'a"b': None, '"a"b': None, ' "a"': None, '"a': None, "": None,
+        None: None,
     }
     assert evaluate(spark, csv_fields.field_count(F.col("text")), wanted) == wanted
 
 
 def test_split_and_fold_follow_from_the_key_and_the_seed(spark):
     keys = spark.range(-50, 2000)
-    for key, is_training, fold in keys.select("id", Split().is_training("id"), Split().fold("id")).collect():
-        assert (is_training, fold) == (brute_force.is_training(key), brute_force.draw("fold", key) % 5)
-    assert keys.where(Split(train_share=0.2).is_training("id")).count() == pytest.approx(410, abs=60)
+    dealt = keys.select("id", Split().is_training("id"), Split().fold("id"))
+    for key, is_training, fold in dealt.collect():
+        assert is_training == brute_force.is_training(key)
+        assert fold == brute_force.draw("fold", key) % 5
+    a_fifth = keys.where(Split(train_share=0.2).is_training("id"))
+    assert a_fifth.count() == pytest.approx(410, abs=60)
     assert keys.where(Split(seed=2).is_training("id") != Split().is_training("id")).count() > 500

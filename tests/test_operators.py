@@ -3,12 +3,12 @@
 import math
 import random
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import OneHotEncoder, RobustScaler, StringIndexer, VectorAssembler
 from pyspark.ml.stat import Correlation
-from pyspark.sql import functions as F
 
 from rostrum.operators import profiling, quantiles, roc
 from rostrum.operators.correlation import SlotCorrelations
@@ -25,7 +25,8 @@ from tests.brute_force import roc_area
 
 
 def numbers(spark, **columns):
-    return small_table(spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns))
+    schema = ", ".join(f"{name} double" for name in columns)
+    return small_table(spark, zip(*columns.values()), schema)
 
 
 def values(frame, column: str) -> list:
@@ -43,8 +44,8 @@ def test_exact_quantiles_of_hostile_distributions_take_few_scans(spark, monkeypa
         "hot": lambda: chance.choice([0.0, -0.0, chance.random(), math.nan, math.inf, None]),
     }
     columns = {name: [draw() for _ in range(3000)] for name, draw in draws.items()}
-    scans, histograms = [], quantiles._histograms
-    monkeypatch.setattr(quantiles, "_histograms", lambda *given: scans.append(1) or histograms(*given))
+    scans = Mock(wraps=quantiles._histograms)
+    monkeypatch.setattr(quantiles, "_histograms", scans)
 
     fractions = [0, 0.25, 0.5, 0.75, 1]
     found = quantiles.exact_quantiles(numbers(spark, **columns), list(columns), fractions)
@@ -52,7 +53,7 @@ def test_exact_quantiles_of_hostile_distributions_take_few_scans(spark, monkeypa
         usable = [value for value in column if value is not None and math.isfinite(value)]
         assert (found[name].count, found[name].missing) == (len(usable), 3000 - len(usable))
         assert found[name].values == list(np.quantile(usable, fractions, method="inverted_cdf"))
-    assert len(scans) <= 5
+    assert scans.call_count <= 5
 
 
 @pytest.mark.parametrize("rank_error", [0, 0.01])
@@ -66,7 +67,9 @@ def test_median_is_a_real_value_and_an_empty_column_is_named(spark, rank_error):
 
 
 def test_scaling_divides_by_the_quartile_range_without_centring(spark):
-    frame = numbers(spark, x=[1, 2, 3, 4, 100, math.inf], flat=[7, 7, 7, 7, 9, None], void=[None] * 6)
+    frame = numbers(
+        spark, x=[1, 2, 3, 4, 100, math.inf], flat=[7, 7, 7, 7, 9, None], void=[None] * 6
+    )
     scaled = Scaling.fit(frame, frame.columns).transform(frame)
     assert values(scaled, "x_scaled") == [0.5, 1, 1.5, 2, 50, None]
     assert values(scaled, "flat_scaled") == [0, 0, 0, 0, 0, None]
@@ -74,7 +77,8 @@ def test_scaling_divides_by_the_quartile_range_without_centring(spark):
 
 
 def test_ranges_of_filled_columns_equal_those_found_after_filling(spark):
-    columns = {f"gaps_{gaps}": [None] * gaps + [2**n for n in range(14 - gaps)] for gaps in range(14)}
+    powers = [2**exponent for exponent in range(14)]
+    columns = {f"gaps_{gaps}": [None] * gaps + powers[: 14 - gaps] for gaps in range(14)}
     frame = numbers(spark, **columns)
     at_once = Scaling.fit(frame, frame.columns, fill_gaps=True)
     assert at_once.ranges == Scaling.fit(fill_missing(frame, at_once.medians), frame.columns).ranges
@@ -115,12 +119,14 @@ def test_layouts_without_indicators_or_without_numbers(spark, columns, wanted):
     frame = small_table(spark, rows, "id int, label string, only string, kind string, x int")
     frame = frame.select("id", "label", *columns)
     layout = FeatureLayout.fit(frame, Roles.infer(frame, "id", "label", "y"))
-    assert set(non_zero_slots(layout.with_vectors(frame).select("id", "features")).collect()) == wanted
+    vectors = layout.with_vectors(frame).select("id", "features")
+    assert set(non_zero_slots(vectors).collect()) == wanted
 
 
 def test_vectors_and_correlations_equal_those_of_mllib_stages(spark, small):
     entries, roles = read_complete_entries(spark, small)
-    indexes, blocks = ([f"{name}_{part}" for name in roles.categories] for part in ("code", "block"))
+    indexes = [f"{name}_code" for name in roles.categories]
+    blocks = [f"{name}_block" for name in roles.categories]
     staged = entries
     for step in [
         StringIndexer(inputCols=roles.categories, outputCols=indexes),
@@ -143,7 +149,10 @@ def test_vectors_and_correlations_equal_those_of_mllib_stages(spark, small):
 def test_strongest_pairs_equal_the_top_of_all_pairs(spark, count):
     chance = random.Random(count)
     kinds = ["common", "usual"] * 40 + [f"rare {n}" for n in range(40)]
-    rows = [(n, "y", chance.choice(kinds), f"even {n % 20}", 1e9 + chance.random()) for n in range(400)]
+    rows = [
+        (number, "y", chance.choice(kinds), f"even {number % 20}", 1e9 + chance.random())
+        for number in range(400)
+    ]
     frame = small_table(spark, rows, "id int, label string, kind string, even string, x double")
     layout = FeatureLayout.fit(frame, Roles.infer(frame, "id", "label", "y"))
     correlations = SlotCorrelations.of(frame, layout)
@@ -170,7 +179,7 @@ def test_binned_area_stays_close_under_ties_rare_classes_and_outliers(spark):
     labels = [int(chance.random() < 0.2) for _ in range(20_000)]
     models = {
         "smooth": [(label, chance.gauss(label, 1)) for label in labels],
-        "narrow": [(label, 0.5 + chance.gauss(label, 1) * 1e-12) for label in labels] + [(0, 1e300)],
+        "narrow": [(one, 0.5 + chance.gauss(one, 1) * 1e-12) for one in labels] + [(0, 1e300)],
         "just above a tie": [(0, 0.5)] * 20_000 + [(1, 0.5 + n * 1e-9) for n in range(1, 4)],
         "just below a tie": [(0, 0.5)] * 20_000 + [(1, 0.5 - n * 1e-9) for n in range(1, 4)],
         None: [(0, 1.0), (1, 1.0)],

@@ -12,6 +12,7 @@ from rostrum.plans.deliveries.layout import HEADER
 from rostrum.plans.merging.merge import LOOKUP_KEYS
 from rostrum.plans.merging.upsert import results_store
 from rostrum.sources.keyed_table import KeyedTable
+from rostrum.sources.schemas import SchemaError
 from rostrum.sources.tables import read_published, read_table
 from tests.awkward_tables import CUT_OFF
 from tests.support import assert_matches_statement, assert_same_rows, write_tables
@@ -44,8 +45,34 @@ def test_csv_sources_flow_through_the_command_line(spark, small, tmp_path, outpu
     assert "pinned_label" in capsys.readouterr().out
 
 
+def test_an_export_with_other_names_and_fewer_columns_is_cleaned(spark, tmp_path, output, stored):
+    lines = [
+        "id,season,day,country,driver_nationality,constructor_nationality,grid,alt,q1,place,remark",
+        "1,2020,2020-07-05,A,B,C,2,\\N,1:04.111,1,fine",
+        "2,2020,2020-13-01,A,B,C,9,678,\\N,\\N,odd",
+    ]
+    (tmp_path / "raw_entries.csv").write_text("\n".join(lines))
+    renames = ["id=result_id", "season=race_year", "day=race_date", "place=race_position_order"]
+    options = [f"--rename={rename}" for rename in renames]
+    cli.main(["clean_entries", "--input", str(tmp_path), "--output", output, *options])
+    assert sorted(stored("archived_entries").collect()) == [
+        (1, 2020, "A", "B", "C", 2, 678, 64111, 7, "yes"),
+        (2, 2020, "A", "B", "C", 9, 678, 64111, 13, "no"),
+    ]
+
+
+def test_a_cleaned_table_without_ids_can_be_split_but_is_not_valid(spark, small, tmp_path):
+    archive = read_table(spark, small, "archived_entries")
+    archive.drop("result_id").write.parquet(str(tmp_path / "archived_entries"))
+    training = jobs.split_and_folds(spark, str(tmp_path)).where("subset = 'train'")
+    assert training.count() / archive.count() == pytest.approx(0.7, abs=0.05)
+    with pytest.raises(SchemaError, match="column result_id is absent"):
+        jobs.validate_model_input(spark, str(tmp_path))
+
+
 def test_command_line_sets_fields_of_an_option(spark, small, output, stored):
-    cli.main(["split_and_folds", "--input", small, "--output", output, "--set", 'split={"folds": 2}'])
+    two_folds = ["--set", 'split={"folds": 2}']
+    cli.main(["split_and_folds", "--input", small, "--output", output, *two_folds])
     assert {row.fold for row in stored("training_entries").collect()} == {0, 1}
     both = stored("training_entries").drop("fold").union(stored("test_entries"))
     assert_same_rows(both, read_table(spark, small, "archived_entries"))
@@ -74,7 +101,8 @@ def test_rejected_lines_are_quarantined_with_a_reason(spark, tmp_path, output, s
         for number, text in enumerate(lines, 1)
     ]
     accepted = jobs.csv_load_entries(spark, write_tables(tmp_path, entry_lines=rows), output)
-    assert accepted.select("line_id", "race_name", "country", "grid").collect() == [(2, 'A, "B"', None, -3)]
+    (row,) = accepted.collect()
+    assert (row.line_id, row.race_name, row.country, row.grid) == (2, 'A, "B"', None, -3)
     reasons = ["field_count", "bad_quoting", "bad_result_id", "bad_points"]
     wanted = [(*row.values(), reason) for row, reason in zip(rows[4:], reasons)]
     assert sorted(stored("rejected_lines").collect()) == wanted
@@ -137,8 +165,10 @@ def test_refresh_keeps_medians_and_leaves_other_seasons_alone(spark, small, tmp_
     assert store.table.files() == files
 
     entry = again.dropna().first()
-    moved = {"result_id": entry.result_id, "race_year": 1900, "published_at": CUT_OFF + timedelta(9999)}
-    result = jobs.refresh_cleaned_entries(spark, write_tables(tmp_path, raw_entries=[moved]), output)
+    later = CUT_OFF + timedelta(days=9999)
+    moved = {"result_id": entry.result_id, "race_year": 1900, "published_at": later}
+    delivery = write_tables(tmp_path, raw_entries=[moved])
+    result = jobs.refresh_cleaned_entries(spark, delivery, output)
     corrected = result.where(F.col("result_id") == entry.result_id).select("race_year", "alt")
     assert corrected.collect() == [(1900, medians["alt"])]
     seasons = {name.split("/")[1] for name in set(files) ^ set(store.table.files())}

@@ -37,7 +37,7 @@ def largest_share(frame, group) -> float:
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS)
-def test_results_hold_without_broadcasts_or_single_task_sorts(spark, awkward, nothing_is_small, job):
+def test_results_hold_on_the_paths_for_large_tables(spark, awkward, nothing_is_small, job):
     result = job(spark, awkward)
     assert "Broadcast" not in physical_plan(result)
     assert_matches_statement(result, job, awkward)
@@ -67,7 +67,8 @@ def test_one_model_is_cut_into_small_bands_whatever_its_score_range(spark):
 
 
 def test_versions_are_reduced_before_the_shuffle(spark, small):
-    plan = physical_plan(latest(read_table(spark, small, "raw_entries"), ["result_id"], ["published_at"]))
+    versions = read_table(spark, small, "raw_entries")
+    plan = physical_plan(latest(versions, ["result_id"], ["published_at"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)
 
 

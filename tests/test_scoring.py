@@ -32,12 +32,12 @@ def test_every_new_entry_is_scored_about_as_well_as_by_the_grid(spark, medium):
 
 
 def test_gaps_take_the_training_medians_and_set_no_indicator(spark, small, tmp_path):
-    output, published_at = str(tmp_path / "out"), awkward_tables.CUT_OFF
+    output, version = str(tmp_path / "out"), {"published_at": awkward_tables.CUT_OFF}
     model = podium_model(spark, small, output)
     garbled = {"country": "Nowhere", "alt": "high", "q1": "slow", "race_date": "soon"}
-    rows = [{"result_id": 1}, {"result_id": 2, **garbled}]
+    rows = [{"result_id": 1, **version}, {"result_id": 2, **version, **garbled}]
     # This folder's archive is empty, so scoring works only with the model that was saved.
-    new = write_tables(tmp_path, raw_entries=[{**row, "published_at": published_at} for row in rows])
+    new = write_tables(tmp_path, raw_entries=rows)
 
     medians = complete_entries(small)[NUMERICS].quantile(0.5, interpolation="lower")
     margin = model.model.intercept + sum(
@@ -52,7 +52,7 @@ def test_forecast_scores_exactly_the_held_out_merged_results(spark, medium):
     found = jobs.sources_to_podium_forecast(spark, medium).toPandas()
     merged = run_sql(statement_for(jobs.merge_source_tables), medium).to_pandas()
     merged = merged.dropna(subset=forecast.REQUIRED_FEATURES)
-    assert sorted(found.result_id) == sorted(key for key in merged.result_id if not is_training(key))
+    assert sorted(found.result_id) == sorted(merged.result_id[~merged.result_id.map(is_training)])
     both = merged.merge(found)
     assert list(both.label) == list(both.race_position_order.between(1, 3))
     assert list(both.prediction) == list(both.probability > 0.5)

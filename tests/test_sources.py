@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostrum.concurrency import run_together
 from rostrum.operators.reshaping import small_table
 from rostrum.sources import filesystem
 from rostrum.sources.csv_files import read_csv
 from rostrum.sources.keyed_table import KeyedTable
 from rostrum.sources.schemas import SchemaError
-from rostrum.sources.scratch import CHECKPOINT_SETTING, shared_folder, stage
+from rostrum.sources.scratch import CHECKPOINT_SETTING, scratch_scope, shared_folder, stage
 from rostrum.sources.tables import Tables, publish, read_published, read_table
 from tests.support import assert_same_rows
 
@@ -23,7 +24,7 @@ ROW_SCHEMA = "id int, version int, season int, note string"
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
     chance = random.Random(4)
-    pieces = ['"', ",", "\\", "\\N", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", "﻿", "\x00", "'"]
+    pieces = ['"', ",", "\\", "\\N", "\n", "\r", "\r\n", " ", "\t", "#", "a", "\u00e9", "\ufeff", "\x00", "'"]
     texts = [None, "", '""', "null", *pieces]
     texts += ["".join(chance.choices(pieces, k=chance.randrange(1, 6))) for _ in range(2000)]
     doubles = [None, math.nan, math.inf, -math.inf, -0.0, 5e-324, 1.7976931348623157e308, 0.1 + 0.2]
@@ -68,12 +69,21 @@ def test_one_marker_makes_an_undeclared_column_text(spark, tmp_path):
     assert read_csv(spark, str(tmp_path)).dtypes == [("whole", "int"), ("marked", "string")]
 
 
-def test_absent_tables_and_absent_or_mistyped_columns_are_named(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="finish_statuses"):
-        read_table(spark, str(tmp_path), "finish_statuses")
-    small_table(spark, [("1",)], "status_id string").write.parquet(str(tmp_path / "finish_statuses"))
-    with pytest.raises(SchemaError, match="status_id is string, not bigint; column status_text is absent"):
-        read_table(spark, str(tmp_path), "finish_statuses")
+def test_absent_tables_and_mistyped_columns_are_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="races"):
+        read_table(spark, str(tmp_path), "races")
+    small_table(spark, [("1",)], "race_id string").write.parquet(str(tmp_path / "races"))
+    with pytest.raises(SchemaError, match="race_id is string, not bigint"):
+        read_table(spark, str(tmp_path), "races")
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    before = stage(spark.range(3), "before")
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: stage(before, "inside")])
+        files = inside.inputFiles()
+    assert not any(filesystem.exists(spark, name) for name in files)
+    assert before.count() == 3
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

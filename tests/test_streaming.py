@@ -38,7 +38,8 @@ class Feeds:
             table = pq.read_table(f"{self.whole}/{name}.parquet")
             order = random.Random(name).sample(range(table.num_rows), table.num_rows)
             for part in parts:
-                pq.write_table(table.take(order[part::PARTS]), self.folder / name / f"{part}.parquet")
+                file = self.folder / name / f"{part}.parquet"
+                pq.write_table(table.take(order[part::PARTS]), file)
 
     def run(self, job):
         return job(self.spark, self.source, self.output, FILE_BY_FILE)
