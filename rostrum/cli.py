@@ -44,9 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--set", metavar="NAME=JSON", help="an option of the job", **repeatable)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument(
-        "--single-line-csv",
-        action="store_true",
-        help="no CSV field holds a line break, so large files may be split between tasks",
+        "--csv-multi-line",
+        action=argparse.BooleanOptionalAction,
+        help="whether CSV fields hold line breaks; by default a scan finds out",
     )
     return parser
 
@@ -89,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig()
     logging.getLogger("rostrum").setLevel(logging.INFO)
-    tables = Tables(given.input, dict(given.table), dict(given.rename), not given.single_line_csv)
+    tables = Tables(given.input, dict(given.table), dict(given.rename), given.csv_multi_line)
     spark = (
         SparkSession.builder.appName(f"rostrum {given.job}")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)

@@ -74,7 +74,7 @@ def training_examples(
         layout.with_vectors(frame)
         .select("features", label, F.col("_part").alias("part"), F.xxhash64(*identity).alias("row"))
         .repartition(partitions, "row")
-        .sortWithinPartitions("row")
+        .sortWithinPartitions("part", "row")
         .drop("row")
     )
     cached = checkpoint(encoded).persist()

@@ -32,7 +32,10 @@ class Family(ABC):
     threshold: float
 
     def __init__(self, grid: Grid | None = None) -> None:
+        """`grid` gives other values to try for some or all of the family's parameters."""
         self.grid = {**self.default_grid, **(grid or {})}
+        if self.grid.keys() != self.default_grid.keys() or not all(map(len, self.grid.values())):
+            raise ValueError(f"a {self.name} grid lists values for {list(self.default_grid)}")
 
     def settings(self) -> list[Setting]:
         """The grid's cells, with the last parameter varying fastest."""

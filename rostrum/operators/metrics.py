@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rostrum.functions.confusion import CLASSES, ClassCounts, confusion_counts, weighted_metrics
 from rostrum.operators.roc import exact_area
 
-QUALITY_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc")
+CLASS_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
+QUALITY_METRICS = (*CLASS_METRICS, "roc_auc")
 
 
 def confusion_matrix(predicted: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DIALECT = {
@@ -57,18 +58,28 @@ def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return _reader(spark).options(lineSep=LINE_END, mode="FAILFAST").schema(schema).csv(path)
 
 
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside a quoted field."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     declared: Mapping[str, T.DataType] | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV files from elsewhere, matching columns to `declared` types by their header names.
 
     A value that does not fit its declared type becomes null. Types are inferred, at the cost of
-    one more scan, only if the header has undeclared columns. Pass `multi_line=False` where no
-    field holds a line break, so that Spark can split large files between tasks.
+    one more scan, only if the header has undeclared columns.
+
+    Spark can split a large file between tasks only if no field holds a line break. Unless
+    `multi_line` says whether one does, a scan of the plain text finds out.
     """
+    if multi_line is None:
+        multi_line = _has_open_quotes(spark, path)
     declared = declared or {}
     found = _reader(spark, multi_line).csv(path).schema
     if not declared.keys() >= set(found.names):

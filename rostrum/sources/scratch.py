@@ -21,21 +21,22 @@ _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder inside the cluster's checkpoint folder."""
+    """The folder that the session names for checkpoints. Only a local session may name none."""
     context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="rostrum-")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None:
-            if context.master.partition("[")[0] != "local":
-                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="rostrum-")
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    path = f"{shared_folder(spark)}/rostrum-{application}/{purpose}-{uuid.uuid4().hex}"
     _scope.get([]).append(path)
     return path
 

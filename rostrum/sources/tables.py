@@ -26,15 +26,14 @@ class Tables:
 
     A table lies in `folder` as `<name>.parquet`, `<name>.csv` or `<name>`, unless `paths` gives
     it another place. Each place is a file, a folder of files, or the output of an earlier job.
-    `renames` maps the column names of other exports to the declared ones.
-
-    Turn `csv_multi_line` off when no CSV field holds a line break, so large files can be split.
+    `renames` maps the column names of other exports to the declared ones. `csv_multi_line` says
+    whether CSV fields hold line breaks, which saves the scan that would find out.
     """
 
     folder: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
     renames: Mapping[str, str] = field(default_factory=dict)
-    csv_multi_line: bool = True
+    csv_multi_line: bool | None = None
 
     @classmethod
     def at(cls, source: Source) -> Tables:
@@ -96,7 +95,9 @@ def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: in
         raise ValueError(f"{path} is replaced as a whole, so it cannot be read as a stream")
     reader = spark.readStream.schema(_read_as_stored(spark, tables, name).schema).format("parquet")
     if _holds_csv(spark, path):
-        reader = reader.format("csv").options(**csv_files.read_options(tables.csv_multi_line))
+        # Files that have yet to arrive cannot be searched for line breaks.
+        multi_line = tables.csv_multi_line is not False
+        reader = reader.format("csv").options(**csv_files.read_options(multi_line))
     # A file stream takes a folder or a pattern. A pattern of one name lets it take a file too.
     pattern = re.sub(r"[^/]+$", r"{\g<0>}", path)
     return _as_declared(reader.load(pattern, maxBytesPerTrigger=batch_bytes), tables, name)

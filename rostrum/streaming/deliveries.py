@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.concurrency import run_together
 from rostrum.plans.deliveries import layout
 from rostrum.sources.tables import Source
 from rostrum.streaming.runner import Pace, StreamJob
-from rostrum.streaming.sinks import AppendTable, RunningTotals
+from rostrum.streaming.sinks import AppendTable
 
 LINE_KINDS = ("blank", "header", "accepted", "rejected")
 ORIGIN = ("line_id", "file_name", "line_no")
@@ -21,25 +21,20 @@ def stream_csv_ingest(
     """Store well-formed CSV lines as they arrive, quarantine broken ones, and tally each file.
 
     Only a line's form is checked, not its values. Under `output`, the lines are appended to
-    `accepted_lines` and `quarantined_lines`, and the tally is published as `line_tally`.
+    `accepted_lines` and `quarantined_lines`, and each batch's counts per file to `line_tallies`.
+    A batch's work thus does not grow with the number of files that came before it.
     """
     job = StreamJob(spark, "csv-ingest", output, pace)
-    kind = (
-        F.when(layout.is_blank(), "blank")
-        .when(layout.is_header(), "header")
-        .when(layout.is_well_formed(), "accepted")
-        .otherwise("rejected")
-    )
-    lines = job.read(source, "entry_lines").withColumn("kind", kind)
+    lines = job.read(source, "entry_lines").withColumn("kind", _line_kind())
     accepted = AppendTable(spark, f"{job.output}/accepted_lines", _accepted(lines).schema)
     quarantine = AppendTable(spark, f"{job.output}/quarantined_lines", _rejected(lines).schema)
-    tally = RunningTotals(spark, f"{job.output}/line_tally", _marks(lines).schema, ["file_name"])
+    tallies = AppendTable(spark, f"{job.output}/line_tallies", _tally(lines).schema)
 
     def take(batch: DataFrame, number: int) -> None:
         writes = [
             lambda: accepted.append(_accepted(batch), number),
             lambda: quarantine.append(_rejected(batch), number),
-            lambda: tally.add([_marks(batch)], number),
+            lambda: tallies.append(_tally(batch), number),
         ]
         batch.persist()
         try:
@@ -48,7 +43,17 @@ def stream_csv_ingest(
             batch.unpersist()
 
     job.run(lines, take)
-    return tally.read()
+    sums = [F.sum(f"{kind}_lines").alias(f"{kind}_lines") for kind in LINE_KINDS]
+    return tallies.read().groupBy("file_name").agg(*sums)
+
+
+def _line_kind() -> Column:
+    return (
+        F.when(layout.is_blank(), "blank")
+        .when(layout.is_header(), "header")
+        .when(layout.is_well_formed(), "accepted")
+        .otherwise("rejected")
+    )
 
 
 def _accepted(lines: DataFrame) -> DataFrame:
@@ -60,6 +65,6 @@ def _rejected(lines: DataFrame) -> DataFrame:
     return lines.where("kind = 'rejected'").select(*ORIGIN, "line_text", reason)
 
 
-def _marks(lines: DataFrame) -> DataFrame:
-    marks = [(F.col("kind") == kind).cast("bigint").alias(f"{kind}_lines") for kind in LINE_KINDS]
-    return lines.select("file_name", *marks)
+def _tally(lines: DataFrame) -> DataFrame:
+    counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in LINE_KINDS]
+    return lines.groupBy("file_name").agg(*counts)

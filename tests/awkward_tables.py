@@ -13,7 +13,8 @@ from rostrum.plans.deliveries.layout import HEADER
 
 CATEGORIES = [
     "North", "North", "North", "north", "North ", " North", "", None, "\\N", "\\n", "A, B", "x=y",
-    'Say "hi"', "Line\nbreak", "Old\r\nstyle", "Caf\u00e9", "Cafe\u0301", "\uff5e", "\U0001f3c1", "#1",
+    'Say "hi"', "Line\nbreak", "Old\r\nstyle", "Caf\u00e9", "Cafe\u0301", "\uff5e", "\U0001f3c1",
+    "#1",
 ]
 ALTITUDES = [
     "7", "-7", "+12", "12.7", "-3.9", "-0.5", " 346 ", "0000000000012", "2147483647", "2147483648",

@@ -20,6 +20,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's zone, so the tests run far from UTC.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()

@@ -17,14 +17,14 @@ from rostrum.sources.keyed_table import KeyedTable
 from rostrum.sources.schemas import SchemaError
 from rostrum.sources.scratch import CHECKPOINT_SETTING, scratch_scope, shared_folder, stage
 from rostrum.sources.tables import Tables, publish, read_published, read_table
-from tests.support import assert_same_rows
+from tests.support import settings
 
 ROW_SCHEMA = "id int, version int, season int, note string"
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
     chance = random.Random(4)
-    pieces = ['"', ",", "\\", "\\N", "\n", "\r", "\r\n", " ", "\t", "#", "a", "\u00e9", "\ufeff", "\x00", "'"]
+    pieces = [*"\"',\\\n\r\t #a\u00e9\ufeff\x00", "\\N", "\r\n"]
     texts = [None, "", '""', "null", *pieces]
     texts += ["".join(chance.choices(pieces, k=chance.randrange(1, 6))) for _ in range(2000)]
     doubles = [None, math.nan, math.inf, -math.inf, -0.0, 5e-324, 1.7976931348623157e308, 0.1 + 0.2]
@@ -64,6 +64,15 @@ def test_foreign_csv_is_matched_by_header_and_read_leniently(spark, tmp_path, mu
     assert found.collect() == [('Out, "early"', 3, 1), ("\\N", 4, None), (None, 5, None)]
 
 
+@pytest.mark.parametrize("text, is_split", [('say ""hi"", twice', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, text, is_split):
+    (tmp_path / "any.csv").write_text("id,text\n" + f'1,"{text}"\n' * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        found = read_csv(spark, str(tmp_path))
+        assert (found.rdd.getNumPartitions() > 1) == is_split
+        assert found.collect() == [(1, text.replace('""', '"'))] * 500
+
+
 def test_one_marker_makes_an_undeclared_column_text(spark, tmp_path):
     (tmp_path / "any.csv").write_text("whole,marked\n1,1\n2,\\N\n")
     assert read_csv(spark, str(tmp_path)).dtypes == [("whole", "int"), ("marked", "string")]
@@ -86,11 +95,11 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert before.count() == 3
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    staged = stage(spark.range(3), "numbers")
-    folder = Path(shared_folder(spark)).name
-    assert all(folder in name for name in staged.inputFiles())
-    assert spark.conf.get(CHECKPOINT_SETTING, "") in shared_folder(spark)
+def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+    allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
+    with settings(spark, allowed), settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+        assert stage(spark.range(3), "numbers").count() == 3
+    assert list(tmp_path.rglob("*.parquet"))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
