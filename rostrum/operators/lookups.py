@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rostrum.operators.sizing import fits_broadcast, shuffle_partitions
 
 # A key is hot when it holds this share of the rows, so at most 100 keys are ever treated as hot.
+# Milder skew is left to adaptive execution.
 HOT_SHARE = 0.01
 SALT = "_salt"
 
@@ -31,11 +32,13 @@ def lookup(
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    # Rows of a hot key are dealt into shares by their content, and its table rows are copied to
-    # every share. Joining on the key and the share thus finds exactly the pairs of the plain join.
+    # Rows of a hot key are dealt into shares, and its table rows are copied to every share. Joining
+    # on the key and the share thus finds exactly the pairs of the plain join. The draw separates
+    # even exact copies, yet is the same when a lost task is run again.
     shares = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*on).isin(hot_keys(rows if profile is None else profile, on))
-    own_share = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(shares))).otherwise(0)
+    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    own_share = F.when(is_hot, F.pmod(draw, F.lit(shares))).otherwise(0)
     every_share = F.explode(F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0)))
     dealt = rows.withColumn(SALT, own_share.cast("int"))
     return dealt.join(table.withColumn(SALT, every_share), [*on, SALT], how).drop(SALT)

@@ -15,7 +15,6 @@ from rostrum.sources.snapshots import current_snapshot, new_snapshot
 from rostrum.sources.tables import Source, read_table
 
 FIRST_LOAD_END = "2020-07-01T00:00:00Z"
-FIRST_LOAD = "first-load"
 
 
 class CleanedStore:
@@ -54,17 +53,17 @@ def refresh_cleaned_entries(
 ) -> DataFrame:
     """Add new and corrected entries to a stored cleaned table, using its first load's medians.
 
-    An empty store first loads the rows published before `first_load_end`, which fix the medians,
-    and is then refreshed with the rest. A store that has had its first load is refreshed with all
-    rows it is given, so later runs need only be pointed at each new delivery.
+    A new store first loads the rows published before `first_load_end`, which fix the medians,
+    and is then refreshed with the rest. An existing store is refreshed with all the rows that it
+    is given, so later runs need only be pointed at each new delivery.
     """
     store = CleanedStore(spark, output or scratch_path(spark, "refresh"))
     parsed = parse_entries(read_table(spark, source, "raw_entries"), keep=[VERSION])
-    if FIRST_LOAD not in store.table.deliveries():
+    if not store.table.exists():
         is_early = F.col(VERSION) < F.lit(first_load_end).cast("timestamp")
         first_load = stage(current_entries(parsed.where(is_early)), "first-load")
         store.fix_medians(first_load)
-        store.table.load(fill_missing(first_load, store.medians()), FIRST_LOAD)
+        store.table.load(fill_missing(first_load, store.medians()))
         parsed = parsed.where(~is_early)
     store.add(parsed)
     return store.table.read().drop("race_month")

@@ -76,8 +76,8 @@ def sources_to_podium_forecast(
 
     sources = fingerprint(spark, source, ["race_results", *LOOKUP_KEYS])
     merged = ensure("raw_entries", [sources], merge)
-    cleaned = ensure("archived_entries", [merged.name, split], clean)
+    cleaned = ensure("archived_entries", [merged.number, split], clean)
     entries = read_snapshot(spark, cleaned)
     experiment = Experiment(entries, entry_roles(entries), split)
-    model = ensure("podium_model", [cleaned.name, family.settings()], train)
-    return read_snapshot(spark, ensure("predictions", [model.name], predict))
+    model = ensure("podium_model", [cleaned.number, family.settings()], train)
+    return read_snapshot(spark, ensure("predictions", [model.number], predict))

@@ -38,6 +38,8 @@ def prepare_feature_table(
     measurable = archive.where(roles.has_numerics())
     layout = FeatureLayout.fit(measurable, roles, in_turn=True)
     encoded = layout.with_vectors(measurable.where(roles.has_categories()))
+    # MLlib's own slot names are mere numbers, and would be repeated in the footer of every file.
+    encoded = encoded.withMetadata("features", {"ml_attr": {"num_attrs": layout.width}})
     row_counts = archive.agg(
         F.count_if(~roles.has_numerics()).alias("set_aside"),
         F.count_if(roles.has_numerics() & ~roles.has_categories()).alias("dropped"),

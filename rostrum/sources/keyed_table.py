@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rostrum.operators.reshaping import small_table
 from rostrum.operators.versions import latest
 from rostrum.sources.scratch import stage
 from rostrum.sources.snapshots import current_snapshot, new_snapshot
+from rostrum.sources.tables import read_parquet
 
 _PARTITION = "part"
 
@@ -44,6 +44,9 @@ class KeyedTable:
     version: str
     partition_by: str | None = None
 
+    def exists(self) -> bool:
+        return current_snapshot(self.spark, self.folder) is not None
+
     def files(self) -> list[str]:
         """The table's current files, relative to its folder. All others may be expired."""
         return self._note("files")
@@ -63,9 +66,9 @@ class KeyedTable:
         if delivery not in self.deliveries():
             self.apply(self.changes(rows), delivery)
 
-    def load(self, rows: DataFrame, delivery: str | None = None) -> None:
+    def load(self, rows: DataFrame) -> None:
         """Make rows whose keys are known to be distinct the whole table."""
-        self._commit(rows.select(self.schema.names), [], delivery)
+        self._commit(rows.select(self.schema.names), kept=[], delivery=None)
 
     def changes(self, rows: DataFrame) -> Changes:
         """Compare a delivery with the stored keys and versions, without changing the table.
@@ -105,18 +108,15 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kept: list[str], delivery: str | None) -> None:
         deliveries = self.deliveries() + ([delivery] if delivery else [])
         with new_snapshot(self.spark, self.folder, deliveries=deliveries) as snapshot:
-            snapshot.notes["files"] = kept + self._write(rows, snapshot.path)
+            files = kept + self._write(rows, snapshot.path)
+            snapshot.notes.update(files=files, schema=self.schema.jsonValue())
 
     def _note(self, name: str) -> list[str]:
         snapshot = current_snapshot(self.spark, self.folder)
         return snapshot.notes[name] if snapshot else []
 
     def _read(self, files: list[str]) -> DataFrame:
-        if not files:
-            return small_table(self.spark, [], self.schema)
-        paths = [f"{self.folder}/{name}" for name in files]
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
+        return read_parquet(self.spark, [f"{self.folder}/{name}" for name in files], self.schema)
 
     def _write(self, rows: DataFrame, path: str) -> list[str]:
         # Ranges of keys gather the corrections of one period in few files, and they split a
@@ -126,7 +126,7 @@ class KeyedTable:
         order = [*partitions, self.key]
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         ordered.write.parquet(path, partitionBy=partitions)
-        written = self.spark.read.schema(self.schema).parquet(path).inputFiles()
+        written = read_parquet(self.spark, [path], self.schema).inputFiles()
         return sorted(self._relative(uri) for uri in written)
 
     def _relative(self, uri: str) -> str:

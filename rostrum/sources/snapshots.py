@@ -18,19 +18,22 @@ from pyspark.sql import SparkSession
 
 from rostrum.sources import filesystem
 
-COMPLETION_FILE = "_COMPLETE"
-
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of an output: where its files lie, and the notes saved on completion."""
+    """One version of the output in `folder`, and the notes that are saved on its completion."""
 
-    path: str
+    folder: str
+    number: int
     notes: dict[str, Any]
 
     @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
+    def path(self) -> str:
+        return f"{self.folder}/v{self.number:06d}"
+
+    @property
+    def completion_file(self) -> str:
+        return f"{self.path}/_COMPLETE"
 
 
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
@@ -38,25 +41,21 @@ def _numbers(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(name[1:]) for name in names if name[1:].isdigit())
 
 
-def _path(folder: str, number: int) -> str:
-    return f"{folder}/v{number:06d}"
-
-
 @contextmanager
 def new_snapshot(spark: SparkSession, folder: str, **notes: Any) -> Iterator[Snapshot]:
     """Hand out the next snapshot to fill; it becomes current if the block ends without error."""
-    snapshot = Snapshot(_path(folder, max(_numbers(spark, folder), default=0) + 1), notes)
+    snapshot = Snapshot(folder, max(_numbers(spark, folder), default=0) + 1, notes)
     yield snapshot
-    filesystem.write_text(spark, f"{snapshot.path}/{COMPLETION_FILE}", json.dumps(snapshot.notes))
+    filesystem.write_text(spark, snapshot.completion_file, json.dumps(snapshot.notes))
 
 
 def complete_snapshots(spark: SparkSession, folder: str) -> Iterator[Snapshot]:
     """The complete snapshots in `folder`, newest first."""
     for number in reversed(_numbers(spark, folder)):
-        path = _path(folder, number)
-        marker = f"{path}/{COMPLETION_FILE}"
-        if filesystem.exists(spark, marker):
-            yield Snapshot(path, json.loads(filesystem.read_text(spark, marker)))
+        snapshot = Snapshot(folder, number, {})
+        if filesystem.exists(spark, snapshot.completion_file):
+            snapshot.notes.update(json.loads(filesystem.read_text(spark, snapshot.completion_file)))
+            yield snapshot
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:

@@ -12,9 +12,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rostrum.operators.reshaping import small_table
 from rostrum.sources import csv_files, filesystem
 from rostrum.sources.schemas import TABLE_SCHEMAS, check_columns
-from rostrum.sources.snapshots import Snapshot, current_snapshot, new_snapshot
+from rostrum.sources.snapshots import Snapshot, complete_snapshots, current_snapshot, new_snapshot
 
 FORMATS = ("parquet", "csv")
 CSV_NAMES = "*.csv*"
@@ -56,6 +57,8 @@ Source = str | Tables
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     own_name = path.rpartition("/")[2]
+    if own_name.endswith(".parquet"):
+        return False
     return fnmatch(own_name, CSV_NAMES) or filesystem.holds(spark, path, CSV_NAMES)
 
 
@@ -92,7 +95,7 @@ def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: in
     tables = Tables.at(source)
     path = tables.locate(spark, name)
     if current_snapshot(spark, path):
-        raise ValueError(f"{path} is replaced as a whole, so it cannot be read as a stream")
+        raise ValueError(f"{path} holds snapshots, but a stream needs a folder of plain files")
     reader = spark.readStream.schema(_read_as_stored(spark, tables, name).schema).format("parquet")
     if _holds_csv(spark, path):
         # Files that have yet to arrive cannot be searched for line breaks.
@@ -132,13 +135,33 @@ def publish_report(frame: DataFrame, output: str | None, name: str) -> DataFrame
     return frame if output is None else publish(frame, f"{output}/{name}")
 
 
+def read_parquet(
+    spark: SparkSession, paths: Sequence[str], schema: str | T.StructType
+) -> DataFrame:
+    """Read any number of Parquet files or folders, taking no columns from the folders' names."""
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def read_snapshot(
     spark: SparkSession, snapshot: Snapshot, schema: T.StructType | None = None
 ) -> DataFrame:
+    """The table as of a snapshot.
+
+    That is the snapshot's own files, unless its notes list the table's `files` or say that it
+    `appends` to the snapshots before it.
+    """
     schema = schema or T.StructType.fromJson(snapshot.notes["schema"])
-    if snapshot.notes["format"] == "csv":
+    if snapshot.notes.get("format") == "csv":
         return csv_files.read_written_csv(spark, snapshot.path, schema)
-    return spark.read.schema(schema).parquet(snapshot.path)
+    paths = [snapshot.path]
+    if "files" in snapshot.notes:
+        paths = [f"{snapshot.folder}/{name}" for name in snapshot.notes["files"]]
+    elif snapshot.notes.get("appends"):
+        series = complete_snapshots(spark, snapshot.folder)
+        paths = [one.path for one in series if one.number <= snapshot.number]
+    return read_parquet(spark, paths, schema)
 
 
 def read_published(

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from rostrum.operators.reshaping import small_table
 from rostrum.sources.snapshots import Snapshot, complete_snapshots, current_snapshot, new_snapshot
-from rostrum.sources.tables import publish, read_snapshot
+from rostrum.sources.tables import publish, read_parquet, read_snapshot, write_snapshot
 
 WEEK_MICROS = 7 * 24 * 3600 * 10**6
 
@@ -38,14 +38,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int, **notes: object) -> None:
         if batch not in self.batches:
-            with new_snapshot(self.spark, self.folder, batch=batch, **notes) as snapshot:
-                rows.write.parquet(snapshot.path)
+            with new_snapshot(self.spark, self.folder, batch=batch, appends=True) as snapshot:
+                write_snapshot(rows, snapshot)
+                snapshot.notes.update(notes)
             self.batches[batch] = snapshot
 
     def _read(self, snapshots: Collection[Snapshot]) -> DataFrame:
-        if not snapshots:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[one.path for one in snapshots])
+        return read_parquet(self.spark, [one.path for one in snapshots], self.schema)
 
 
 class History(AppendTable):

@@ -20,7 +20,11 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # These four only cut the fixed cost of running thousands of tiny jobs.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.broadcast.blockSize", "256k")
         # No result may depend on the session's zone, so the tests run far from UTC.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()

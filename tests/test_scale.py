@@ -60,6 +60,13 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark, nothing_is_small,
     assert largest_share(joined, F.spark_partition_id()) < 0.35
 
 
+def test_exact_copies_are_spread_too(spark, nothing_is_small):
+    copies = spark.range(0, 20_000, 1, 40).select((F.col("id") * 0).alias("id"))
+    joined = lookup(copies, spark.range(10), ["id"])
+    assert joined.count() == 20_000
+    assert largest_share(joined, F.spark_partition_id()) < 0.5
+
+
 def test_one_model_is_cut_into_small_bands_whatever_its_score_range(spark):
     score = F.when(F.col("id") == 0, 1e300).otherwise(0.5 + F.col("id") * 1e-15)
     scored = spark.range(20_000).select(F.lit(0).alias("label"), score.alias("score"))

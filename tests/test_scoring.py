@@ -48,6 +48,7 @@ def test_gaps_take_the_training_medians_and_set_no_indicator(spark, small, tmp_p
     assert found == pytest.approx([1 / (1 + math.exp(-margin))] * 2)
 
 
+@pytest.mark.slow
 def test_forecast_scores_exactly_the_held_out_merged_results(spark, medium):
     found = jobs.sources_to_podium_forecast(spark, medium).toPandas()
     merged = run_sql(statement_for(jobs.merge_source_tables), medium).to_pandas()

@@ -2,7 +2,6 @@
 
 import math
 import random
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -129,6 +128,7 @@ def test_only_a_later_version_replaces_a_row(table):
     files = table.files()
     assert deliver(table, *second) == wanted
     assert table.files() == files
+    assert sorted(read_published(table.spark, table.folder).collect()) == wanted
 
 
 def test_only_files_with_a_corrected_row_are_written_again(table):

@@ -12,9 +12,9 @@ from rostrum.operators.reshaping import small_table
 from rostrum.plans.statements import statement_for
 from rostrum.sources.keyed_table import KeyedTable
 from rostrum.sources.snapshots import complete_snapshots
-from rostrum.sources.tables import Tables, read_table
+from rostrum.sources.tables import Tables, read_published, read_table
 from rostrum.streaming.runner import Pace
-from rostrum.streaming.sinks import AppendTable, History
+from rostrum.streaming.sinks import History
 from tests.awkward_tables import CUT_OFF
 from tests.support import assert_matches_statement, assert_same_rows
 
@@ -93,8 +93,7 @@ def test_intake_stores_each_tallied_line_once(spark, feeds):
     feeds.lose_last_commit()
     tally = feeds.run(jobs.stream_csv_ingest)
     for kind, table in [("accepted", "accepted_lines"), ("rejected", "quarantined_lines")]:
-        lines = AppendTable(spark, f"{feeds.output}/{table}", "file_name string").read()
-        stored = lines.groupBy("file_name").count()
+        stored = read_published(spark, f"{feeds.output}/{table}").groupBy("file_name").count()
         counted = tally.selectExpr("file_name", f"{kind}_lines AS count").where("count > 0")
         assert_same_rows(stored, counted)
 
