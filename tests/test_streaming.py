@@ -1,9 +1,12 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -31,7 +34,7 @@ class Feeds:
         self.output = str(folder / "output")
         self.source = Tables(whole, {name: str(folder / name) for name in FEEDS})
         for name in FEEDS:
-            (folder / name).mkdir()
+            (folder / name).mkdir(parents=True)
 
     def deliver(self, *parts: int) -> None:
         for name in FEEDS:
@@ -113,6 +116,34 @@ def test_each_version_is_scored_once_by_the_first_model(spark, feeds, small):
     assert_same_rows(streamed.join(in_batch, version, "left_semi"), in_batch)
 
 
+def test_a_feed_can_arrive_as_csv_files(spark, small, tmp_path):
+    feed = tmp_path / "results"
+    feed.mkdir()
+    duckdb.execute(f"COPY (FROM '{small}/race_results.parquet') TO '{feed}/first.csv' (HEADER)")
+    merged = jobs.stream_merge_results(spark, Tables(small, {"race_results": str(feed)}))
+    assert_matches_statement(merged, jobs.stream_merge_results, small)
+
+
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, feeds):
+    job, pace = jobs.stream_missing_marker_monitor, Pace(interval="1 second")
+    staging = Feeds(spark, feeds.whole, feeds.folder / "staging")
+    staging.deliver(*range(PARTS))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, feeds.source, feeds.output, pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for file in (staging.folder / "raw_entries").iterdir():
+                    (feeds.folder / "raw_entries" / file.name).hardlink_to(file)
+                    query.processAllAvailable()
+                # A look for new files that was already under way may have missed the last one.
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_matches_statement(running.result(), job, feeds.whole)
+
+
 def test_a_batch_reads_only_the_history_of_its_own_weeks(spark, tmp_path):
     schema = "id int, at timestamp"
     history = History(spark, str(tmp_path), schema, "id", "at")
