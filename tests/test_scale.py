@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostrum import jobs
+from rostrum.functions.splits import Split
 from rostrum.operators import ranking, roc
 from rostrum.operators.lookups import SALT, lookup
 from rostrum.operators.versions import latest
@@ -17,6 +18,7 @@ SIZE_DEPENDENT_JOBS = [
     jobs.csv_delivery_audit, jobs.frequency_report, jobs.prepare_feature_table,
     jobs.train_fitted_features, jobs.correlation_screen, jobs.label_correlations, jobs.roc_curve,
     jobs.metrics_by_constructor_nationality, jobs.upsert_race_results, jobs.stream_merge_results,
+    jobs.stream_match_qualifying,
 ]
 
 
@@ -49,6 +51,19 @@ def test_streamed_scores_hold_without_broadcasts(spark, awkward, nothing_is_smal
     assert_same_rows(streamed.join(in_batch, ["result_id", "published_at"], "left_semi"), in_batch)
 
 
+@pytest.mark.parametrize(
+    "job, options",
+    [
+        (jobs.roc_auc_binned, {}),
+        (jobs.tune_forest, {"grid": {"max_depth": [2, 4], "trees": [3]}, "split": Split(folds=2)}),
+    ],
+)
+def test_jobs_without_a_statement_do_not_depend_on_broadcasts(spark, awkward, job, options):
+    wanted = job(spark, awkward, **options).toArrow()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(job(spark, awkward, **options), wanted)
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark, nothing_is_small, hot_key):
     key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
