@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -55,3 +56,27 @@ def row_function(function: Callable, result: str) -> Callable[..., Column]:
         return list(map(function, *(column.to_pylist() for column in columns)))
 
     return batch_function(lambda: each_row, result)
+
+
+def map_rows(
+    frame: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], result: str
+) -> DataFrame:
+    """Stream each partition's rows through a generator that yields rows of DDL schema `result`."""
+    row_type = to_arrow_type(T.DataType.fromDDL(result))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for piece in pieces(batch.columns):
+                yield from zip(*(column.to_pylist() for column in piece))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for row in function(unpack(batches)):
+            waiting.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= PIECE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(waiting, row_type))
+                waiting, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(waiting, row_type))
+
+    return frame.mapInArrow(apply, result)

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostrum.llm.bpe import Tokenizer, encode_documents
+from rostrum.llm.jaccard import similar_groups
 from rostrum.llm.licenses import label_licenses
 from rostrum.llm.mixing import Recipe, mix_ledger
 from rostrum.llm.quality import BASE_POLICY, apply_policy, quality_ledger
 from rostrum.llm.sharding import assign_shards
+from rostrum.llm.toxic_lexicon import Lexicon, learn_lexicon
+from rostrum.llm.toxicity import score_toxicity
 from rostrum.llm.urls import ALLOW, BLOCK, SiteRule, judge_urls
-from rostrum.sources.scratch import stage
+from rostrum.llm.warc_records import ORIGINAL_PAGE_ID, PAGE_ID
+from rostrum.llm.web_archives import locate_records, read_records, write_packages
+from rostrum.sources.scratch import scratch_path, stage
 from rostrum.sources.tables import Source, Tables
 
 SITE_RULES = (
@@ -20,6 +29,7 @@ SITE_RULES = (
     SiteRule(ALLOW, "org", "/fr/"),
 )
 MIX = Recipe(weights=(1, 2, 3), volume=1.0, max_epochs=3)
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -27,6 +37,22 @@ def read_corpus_table(spark: SparkSession, source: Source, name: str) -> DataFra
     return spark.read.parquet(Tables.at(source).locate(spark, name))
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def corpus_lexicon(spark: SparkSession, source: Source) -> Lexicon:
+    """The abusive terms that the labelled documents teach, without the held-out ones."""
+    labels = read_corpus_table(spark, source, "labels").where(~is_held_out())
+    return learn_lexicon(read_corpus_table(spark, source, "documents"), labels)
+
+
+def corpus_tokenizer(path: str | None = None) -> Tokenizer:
+    """The tokenizer at `path`, or else the standard one in the folder that TOKENIZER_DIR names."""
+    return Tokenizer.from_file(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Allow or block every page by its URL: by a site rule, or else by the terms in it."""
     judged = judge_urls(read_corpus_table(spark, source, "pages").select("page_id", "url"), SITE_RULES)
@@ -35,6 +61,21 @@ def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Score every document's toxicity, and mark those on which the score can be judged fairly."""
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    return score_toxicity(documents, corpus_lexicon(spark, source)).select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted", "n_clauses", "worst_clause"
+    )
+
+
+def near_copy_groups(
+    spark: SparkSession, source: Source, width: int = 3, percent: int = 90
+) -> DataFrame:
+    """Group the documents that are linked by sharing nearly all their word shingles."""
+    return similar_groups(read_corpus_table(spark, source, "documents"), width, percent)
+
+
 def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Measure every document, record the rules that it fails, and say whether it is kept."""
     ledger = quality_ledger(read_corpus_table(spark, source, "documents").select("doc_id", "text"))
@@ -50,6 +91,35 @@ def license_labels(spark: SparkSession, source: Source) -> DataFrame:
     return label_licenses(read_corpus_table(spark, source, "documents"))
 
 
+def token_digests(spark: SparkSession, source: Source, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode every document, and digest both results so that runs can be compared."""
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encode_documents(documents, corpus_tokenizer(tokenizer), decode=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def archive_pages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Archive every page under `output`, equal payloads once, and list the records as read back."""
+    pages = read_corpus_table(spark, source, "pages")
+    packages = write_packages(pages, output or scratch_path(spark, "archives"))
+
+    def page(field: str) -> Column:
+        return F.col("headers")[field.lower()].cast("long")
+
+    return read_records(locate_records(packages), with_payload=False).select(
+        page(PAGE_ID).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page(ORIGINAL_PAGE_ID).alias("refers_to"),
+    )
+
+
 def source_mix(spark: SparkSession, source: Source, recipe: Recipe = MIX) -> DataFrame:
     """Say how many words of every document a mix of the sources at their target weights takes."""
     return mix_ledger(read_corpus_table(spark, source, "documents"), recipe)

@@ -34,7 +34,7 @@ def _constants(values: Sequence[int]) -> Column:
     return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<long>")
 
 
-def _range_number(key: Column, splitters: Sequence[int]) -> Column:
+def range_number(key: Column, splitters: Sequence[int]) -> Column:
     """How many of the sorted splitters are at most `key`, by binary search."""
     bounds = _constants(splitters)
     strides = [2**power for power in range(len(splitters).bit_length(), -1, -1)]
@@ -47,7 +47,7 @@ def _range_number(key: Column, splitters: Sequence[int]) -> Column:
 
 def _measure(keys: DataFrame, splitters: Sequence[int]) -> list[Row]:
     """The occupied ranges in order, each with its number, size, rows and outer keys."""
-    ranges = keys.groupBy(_range_number(F.col("key"), splitters).alias("number")).agg(
+    ranges = keys.groupBy(range_number(F.col("key"), splitters).alias("number")).agg(
         F.sum("size").alias("size"),
         F.sum("rows").alias("rows"),
         F.min("key").alias("low"),
@@ -66,7 +66,7 @@ def _sampled_quantiles(
     # A record is drawn in proportion to its size, and then stands for `spacing` or its own size.
     sample = (
         keys.where(uniform("key", F.lit(len(splitters))) * spacing < F.col("size"))
-        .withColumn("number", _range_number(F.col("key"), splitters))
+        .withColumn("number", range_number(F.col("key"), splitters))
         .where(is_overfull[F.col("number")] == 1)
         .withColumn("weight", F.greatest("size", F.lit(spacing)))
     )
@@ -169,7 +169,7 @@ def assign_shards(
     place = F.row_number().over(Window.partitionBy(own_range).orderBy(own_key)) - 1
     return (
         records.withColumn(own_key, key)
-        .withColumn(own_range, _range_number(F.col(own_key), splitters))
+        .withColumn(own_range, range_number(F.col(own_key), splitters))
         .withColumns({"shard": of_range(shard_of).cast("int"), "slot": of_range(first_slot) + place})
         .drop(own_key, own_range)
     )
