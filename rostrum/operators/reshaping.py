@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def column_rows(fields: Mapping[str, Sequence[Column]]) -> Column:
     """A generator of one row per entry: its name in `column_name`, then its aliased fields."""
     return F.inline(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.functions.parsing import lap_millis, month_field, whole_number
+from rostrum.operators.reshaping import column_named
 from rostrum.operators.roles import Roles
 from rostrum.operators.versions import latest
 from rostrum.sources.schemas import CLEANED_ENTRIES
@@ -54,14 +55,22 @@ def entry_roles(cleaned: DataFrame) -> Roles:
     return Roles.infer(cleaned, KEY, LABEL, PODIUM)
 
 
-def read_archive(spark: SparkSession, source: Source) -> tuple[DataFrame, Roles]:
-    """The cleaned table that exploration and the models read, and the roles of its columns.
+def with_stand_in_key(cleaned: DataFrame) -> DataFrame:
+    """Key a table without ids by a hash of its features, which is all that a split needs.
 
-    A table whose ids were cleaned away is keyed by a hash of each row, which is all a split needs.
+    The label takes no part, so it cannot steer a row into a subset; nor does a number's type.
     """
+    roles = entry_roles(cleaned)
+    numbers = [column_named(name).cast("double") for name in roles.numerics]
+    key = F.xxhash64(*numbers, *map(column_named, roles.categories))
+    return cleaned.select(key.alias(KEY), "*")
+
+
+def read_archive(spark: SparkSession, source: Source) -> tuple[DataFrame, Roles]:
+    """The cleaned table that exploration and the models read, and the roles of its columns."""
     archive = read_table(spark, source, "archived_entries")
     if KEY not in archive.columns:
-        archive = archive.select(F.xxhash64(*archive.columns).alias(KEY), "*")
+        archive = with_stand_in_key(archive)
     return archive, entry_roles(archive)
 
 

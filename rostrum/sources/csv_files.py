@@ -9,10 +9,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostrum.functions.csv_fields import is_readable
+from rostrum.operators.conversion import check_conversions, infer_types, with_types
+from rostrum.operators.reshaping import column_named
+
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,6 +31,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file whose fields may hold line breaks cannot be split, so one task reads it whole.
 MAX_ROWS_PER_FILE = 2_000_000
 
+QUOTING_ADVICE = "repair it, or say with csv_multi_line whether fields may hold line breaks"
+
 
 def read_options(multi_line: bool = True) -> dict[str, object]:
     # Spark reads both an empty field and any field equal to nullValue as null. A value that no
@@ -58,10 +64,58 @@ def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return _reader(spark).options(lineSep=LINE_END, mode="FAILFAST").schema(schema).csv(path)
 
 
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside a quoted field."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _files_with_line_breaks(spark: SparkSession, path: str, files: Column) -> list[str]:
+    """The files in which quoted fields span lines, as opposed to those with stray quotes or neither.
+
+    Either leaves lines with an odd number of quotes. Those of real fields come in pairs, of which
+    the first is well-formed but for its end and the second but for its start.
+    """
+    line, quote = F.col("value"), F.lit('"')
+    odd_lines = (
+        spark.read.text(path)
+        .where(files & (F.regexp_count(line, quote) % 2 == 1))
+        .select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("order"),
+            is_readable(F.concat(line, quote)).alias("opens"),
+            is_readable(F.concat(quote, line)).alias("closes"),
+        )
+    )
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start", "order")
+    marks = {"pairs": F.col("opens") & F.lead("closes").over(in_file), "n": F.row_number().over(in_file)}
+    spanning = (
+        odd_lines.withColumns(marks)
+        .groupBy("file_path")
+        .agg(
+            F.bool_or("pairs").alias("has_pairs"),
+            F.expr("2 * count_if(pairs AND n % 2 = 1) < count(*)").alias("has_strays"),
+        )
+        .where("has_pairs")
+        .collect()
+    )
+    for file in spanning:
+        if file.has_strays:
+            raise ValueError(f"{file.file_path} mixes stray quotes with line breaks; {QUOTING_ADVICE}")
+    return [file.file_path for file in spanning]
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, multi_line: bool | None = None, files: Column | None = None
+) -> DataFrame:
+    """Read CSV files from elsewhere with every column as text; `files` may filter their `_metadata`.
+
+    Spark can split a large file between tasks only if no field holds a line break. Unless
+    `multi_line` says whether one does, a scan of the plain text finds out, file by file. A stray
+    quote spoils at most its own line, and a file in which that cannot be told is an error.
+    """
+    files = F.lit(True) if files is None else files
+    spanning = _files_with_line_breaks(spark, path, files) if multi_line is None else []
+    text = _reader(spark, bool(multi_line)).csv(path).where(files)
+    if not spanning:
+        return text
+    spans = F.col("_metadata.file_path").isin(spanning)
+    return text.where(~spans).union(_reader(spark).schema(text.schema).csv(path).where(spans))
 
 
 def read_csv(
@@ -69,20 +123,35 @@ def read_csv(
     path: str,
     declared: Mapping[str, T.DataType] | None = None,
     multi_line: bool | None = None,
+    files: Column | None = None,
 ) -> DataFrame:
-    """Read CSV files from elsewhere, matching columns to `declared` types by their header names.
+    """As `read_csv_text`, but matching columns to `declared` types by their header names.
+
+    A value that does not fit its declared type becomes null, and a column in which none does is an
+    error. Types are inferred, at the cost of one more scan, only for undeclared columns.
+    """
+    text, declared = read_csv_text(spark, path, multi_line, files), declared or {}
+    types = {**declared, **infer_types(text, [name for name in text.columns if name not in declared])}
+    check_conversions(text, types)
+    return with_types(text, types)
 
-    A value that does not fit its declared type becomes null. Types are inferred, at the cost of
-    one more scan, only if the header has undeclared columns.
 
-    Spark can split a large file between tasks only if no field holds a line break. Unless
-    `multi_line` says whether one does, a scan of the plain text finds out.
+def stream_csv(
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool | None, **options: object
+) -> DataFrame:
+    """Read arriving CSV files from elsewhere, whose header has the columns of `schema`.
+
+    Files that have yet to arrive cannot be searched for line breaks, so those are allowed unless
+    `multi_line` is false. If it is not given, a quote that swallows rows stops the stream.
     """
+    options |= read_options(multi_line is not False)
+    if multi_line is None:
+        options["unescapedQuoteHandling"] = "RAISE_ERROR"
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    text = spark.readStream.schema(as_text).options(**options).csv(path)
     if multi_line is None:
-        multi_line = _has_open_quotes(spark, path)
-    declared = declared or {}
-    found = _reader(spark, multi_line).csv(path).schema
-    if not declared.keys() >= set(found.names):
-        found = _reader(spark, multi_line).csv(path, inferSchema=True).schema
-    fields = [T.StructField(one.name, declared.get(one.name, one.dataType)) for one in found]
-    return _reader(spark, multi_line).schema(T.StructType(fields)).csv(path, mode="PERMISSIVE")
+        whole_row = rf"[\r\n](?:[^\r\n,]*+,){{{len(schema) - 1}}}"
+        holds_row = F.array(*[column_named(name).rlike(whole_row) for name in schema.names])
+        problem = F.format_string(f"%s has an unclosed quote; {QUOTING_ADVICE}", "_metadata.file_path")
+        text = text.where(F.when(F.array_max(holds_row), F.raise_error(problem)).otherwise(True))
+    return with_types(text, {one.name: one.dataType for one in schema})

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from fnmatch import fnmatch
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostrum.operators.reshaping import small_table
@@ -19,6 +21,10 @@ from rostrum.sources.snapshots import Snapshot, complete_snapshots, current_snap
 
 FORMATS = ("parquet", "csv")
 CSV_NAMES = "*.csv*"
+URI_SCHEME = "^[^/]*/+"
+
+# Spark would skip files that are a week older than the newest, as moved and back-filled ones are.
+ANY_FILE_AGE = "365000d"
 
 
 @dataclass(frozen=True)
@@ -62,18 +68,18 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return fnmatch(own_name, CSV_NAMES) or filesystem.holds(spark, path, CSV_NAMES)
 
 
-def _read_as_stored(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    """An input table before its columns are renamed."""
+def _read_as_stored(spark: SparkSession, tables: Tables, name: str, files: Column) -> DataFrame:
+    """The `files` of an input table, before its columns are renamed."""
     path = tables.locate(spark, name)
     if snapshot := current_snapshot(spark, path):
-        return read_snapshot(spark, snapshot)
+        return read_snapshot(spark, snapshot).where(files)
     if _holds_csv(spark, path):
         types = {one.name: one.dataType for one in TABLE_SCHEMAS[name]}
         types |= {old: types[new] for old, new in tables.renames.items() if new in types}
-        return csv_files.read_csv(spark, path, types, tables.csv_multi_line)
+        return csv_files.read_csv(spark, path, types, tables.csv_multi_line, files)
     if filesystem.is_empty_folder(spark, path):
         return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).where(files)
 
 
 def _as_declared(stored: DataFrame, tables: Tables, name: str) -> DataFrame:
@@ -81,13 +87,32 @@ def _as_declared(stored: DataFrame, tables: Tables, name: str) -> DataFrame:
     return check_columns(renamed, name)
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: Source, name: str, skip: Collection[str] = ()
+) -> DataFrame:
     """Read an input table from Parquet or CSV, and check its types against the declared schema.
 
-    A table need not have the columns that a job does not use.
+    A table need not have the columns that a job does not use. Files whose `file_stamps` are in
+    `skip` are left out unread.
     """
     tables = Tables.at(source)
-    return _as_declared(_read_as_stored(spark, tables, name), tables, name)
+    files = ~_stamp_of_file().isin(*skip) if skip else F.lit(True)
+    return _as_declared(_read_as_stored(spark, tables, name, files), tables, name)
+
+
+def file_stamps(table: DataFrame) -> set[str]:
+    """For each file behind a table, skipped or not, a text of its path, size and time."""
+    stamps = set()
+    for uri in table.inputFiles():
+        _, size, changed_at = filesystem.describe(table.sparkSession, unquote(uri))
+        stamps.add(f"{re.sub(URI_SCHEME, '', uri)} {size} {changed_at}")
+    return stamps
+
+
+def _stamp_of_file() -> Column:
+    file = F.col("_metadata")
+    path = F.regexp_replace(file["file_path"], URI_SCHEME, "")
+    return F.concat_ws(" ", path, file["file_size"], F.unix_millis(file["file_modification_time"]))
 
 
 def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: int) -> DataFrame:
@@ -96,14 +121,15 @@ def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: in
     path = tables.locate(spark, name)
     if current_snapshot(spark, path):
         raise ValueError(f"{path} holds snapshots, but a stream needs a folder of plain files")
-    reader = spark.readStream.schema(_read_as_stored(spark, tables, name).schema).format("parquet")
-    if _holds_csv(spark, path):
-        # Files that have yet to arrive cannot be searched for line breaks.
-        multi_line = tables.csv_multi_line is not False
-        reader = reader.format("csv").options(**csv_files.read_options(multi_line))
+    schema = _read_as_stored(spark, tables, name, F.lit(True)).schema
     # A file stream takes a folder or a pattern. A pattern of one name lets it take a file too.
     pattern = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return _as_declared(reader.load(pattern, maxBytesPerTrigger=batch_bytes), tables, name)
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": ANY_FILE_AGE}
+    if _holds_csv(spark, path):
+        rows = csv_files.stream_csv(spark, pattern, schema, tables.csv_multi_line, **options)
+    else:
+        rows = spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return _as_declared(rows, tables, name)
 
 
 def fingerprint(spark: SparkSession, source: Source, names: Sequence[str]) -> str:

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,7 @@ from tests.support import assert_matches_statement, assert_same_rows
 FEEDS = ("entry_lines", "race_results", "qualifying", "raw_entries", "prediction_log")
 FILE_BY_FILE = Pace(batch_bytes=1)
 PARTS = 3
+BACK_DATED = timedelta(days=120)
 
 
 class Feeds:
@@ -36,13 +38,14 @@ class Feeds:
         for name in FEEDS:
             (folder / name).mkdir(parents=True)
 
-    def deliver(self, *parts: int) -> None:
+    def deliver(self, *parts: int, age: timedelta = timedelta()) -> None:
         for name in FEEDS:
             table = pq.read_table(f"{self.whole}/{name}.parquet")
             order = random.Random(name).sample(range(table.num_rows), table.num_rows)
             for part in parts:
                 file = self.folder / name / f"{part}.parquet"
                 pq.write_table(table.take(order[part::PARTS]), file)
+                os.utime(file, (time.time(), time.time() - age.total_seconds()))
 
     def run(self, job):
         return job(self.spark, self.source, self.output, FILE_BY_FILE)
@@ -60,11 +63,11 @@ def feeds(spark, awkward, tmp_path) -> Feeds:
 
 
 @pytest.mark.parametrize("job", [job for job in jobs.AREAS["streaming"] if statement_for(job)])
-def test_shuffled_batches_with_a_restart_and_a_replay(feeds, job):
+def test_shuffled_batches_with_a_restart_a_replay_and_a_back_dated_file(feeds, job):
     feeds.deliver(0, 1)
     feeds.run(job)
     feeds.lose_last_commit()
-    feeds.deliver(2)
+    feeds.deliver(2, age=BACK_DATED)
     assert_matches_statement(feeds.run(job), job, feeds.whole)
 
 
@@ -105,7 +108,7 @@ def test_each_version_is_scored_once_by_the_first_model(spark, feeds, small):
     feeds.deliver(0)
     feeds.run(jobs.stream_score_entries)
     feeds.lose_last_commit()
-    feeds.deliver(1, 2)
+    feeds.deliver(1, 2, age=BACK_DATED)
     feeds.source = Tables(small, feeds.source.paths)
     streamed = feeds.run(jobs.stream_score_entries)
 
@@ -124,6 +127,19 @@ def test_a_feed_can_arrive_as_csv_files(spark, small, tmp_path):
     assert_matches_statement(merged, jobs.stream_merge_results, small)
 
 
+@pytest.mark.parametrize("later_field", ["plain", '"quoted"'])
+def test_an_unclosed_quote_stops_a_csv_feed_instead_of_losing_rows(spark, tmp_path, later_field):
+    # Made-up lines, the fourth corrupted on purpose.
+    lines = [f"{number},a.csv,{number},{later_field}" for number in range(1, 21)]
+    lines[3] = '4,a.csv,4,"unclosed'
+    (tmp_path / "entry_lines.csv").write_text("\n".join(["line_id,file_name,line_no,line_text", *lines]))
+    output = str(tmp_path / "output")
+    with pytest.raises(Exception, match="entry_lines.csv"):
+        jobs.stream_csv_ingest(spark, str(tmp_path), output)
+    tally = jobs.stream_csv_ingest(spark, Tables(str(tmp_path), csv_multi_line=False), output)
+    assert tally.first().rejected_lines == 20
+
+
 def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, feeds):
     job, pace = jobs.stream_missing_marker_monitor, Pace(interval="1 second")
     staging = Feeds(spark, feeds.whole, feeds.folder / "staging")
