@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rostrum.concurrency import run_together
 from rostrum.operators.features import FeatureLayout, nominal
 from rostrum.operators.roles import Roles
-from rostrum.sources.scratch import checkpoint
+from rostrum.sources.scratch import checkpointed
 
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
@@ -77,8 +77,8 @@ def training_examples(
         .sortWithinPartitions("part", "row")
         .drop("row")
     )
-    cached = checkpoint(encoded).persist()
-    try:
-        yield Examples(cached, layout, part_rows, partitions)
-    finally:
-        cached.unpersist()
+    with checkpointed(encoded) as stored:
+        try:
+            yield Examples(stored.persist(), layout, part_rows, partitions)
+        finally:
+            stored.unpersist()

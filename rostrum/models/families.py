@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable, Mapping, Sequence
-from functools import partial
+from collections.abc import Hashable, Mapping, Sequence
 from itertools import product
 
 import numpy as np
@@ -13,14 +12,9 @@ from pyspark.ml import classification as mllib
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 
-from rostrum.models.subforests import leaf_votes, predict_subforests
-
 Setting = Mapping[str, float]
 Grid = Mapping[str, Sequence[float]]
 
-# Takes examples and gives them a 0/1 prediction column for each of some named settings.
-Predictor = Callable[[DataFrame], DataFrame]
-
 
 class Family(ABC):
     """A kind of binary classifier. It predicts the positive class when `score > threshold`."""
@@ -56,16 +50,8 @@ class Family(ABC):
         """Settings with an equal key can share work, and go to `fit_together` as one group."""
         return tuple(setting.values())
 
-    def fit_together(self, examples: DataFrame, settings: Mapping[str, Setting]) -> Predictor:
-        models = {name: self.fit(examples, **setting) for name, setting in settings.items()}
-        return partial(_predict_each, models=models)
-
-
-def _predict_each(examples: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    for name, model in models.items():
-        predicted = model.transform(examples).withColumnRenamed("prediction", name)
-        examples = predicted.drop("rawPrediction", "probability")
-    return examples
+    def fit_together(self, examples: DataFrame, settings: Mapping[str, Setting]) -> dict[str, Model]:
+        return {name: self.fit(examples, **setting) for name, setting in settings.items()}
 
 
 class Logistic(Family):
@@ -98,14 +84,14 @@ class LinearSvm(Family):
     def sharing_key(self, setting: Setting) -> Hashable:
         return setting["penalty"]
 
-    def fit_together(self, examples: DataFrame, settings: Mapping[str, Setting]) -> Predictor:
+    def fit_together(self, examples: DataFrame, settings: Mapping[str, Setting]) -> dict[str, Model]:
         """Start from the highest iteration limit; a fit serves every limit that it kept within."""
         models, model = {}, None
         for name in sorted(settings, key=lambda name: -settings[name]["max_iterations"]):
             if model is None or model.summary().totalIterations > settings[name]["max_iterations"]:
                 model = self.fit(examples, **settings[name])
             models[name] = model
-        return partial(_predict_each, models=models)
+        return models
 
 
 class Forest(Family):
@@ -128,16 +114,5 @@ class Forest(Family):
     def weights(self, model: Model) -> np.ndarray:
         return model.featureImportances.toArray()
 
-    def sharing_key(self, setting: Setting) -> Hashable:
-        return self.name
-
-    def fit_together(self, examples: DataFrame, settings: Mapping[str, Setting]) -> Predictor:
-        """Fit only the deepest and largest forest; all other settings lie inside it."""
-        shapes = {name: (one["max_depth"], one["trees"]) for name, one in settings.items()}
-        depths, sizes = (sorted(set(values)) for values in zip(*shapes.values()))
-        forest = self.fit(examples, depths[-1], sizes[-1])
-        votes = leaf_votes(examples.sparkSession, forest, depths)
-        return partial(predict_subforests, forest=forest, votes=votes, shapes=shapes)
-
 
 FAMILIES: Mapping[str, type[Family]] = {kind.name: kind for kind in (Logistic, Forest, LinearSvm)}

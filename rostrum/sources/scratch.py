@@ -70,7 +70,14 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of `frame` while keeping its partitions and their row order."""
+@contextmanager
+def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
+    """`frame` cut from its lineage, with its partitions and row order, for the length of the block."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    cut = frame.checkpoint()
+    written = cut._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    try:
+        yield cut
+    finally:
+        system, folder = filesystem.locate(frame.sparkSession, written)
+        system.delete(folder, True)
