@@ -26,7 +26,8 @@ def lookup(
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, with the hot keys
     of `rows` spread over all tasks. Those keys are found in one narrow pass over `profile`, which
-    should be a cheap table with like key frequencies and defaults to `rows` itself.
+    should be a cheap table with like key frequencies and defaults to `rows` itself. Rows are spread
+    by all their columns, so drop those that are not needed first.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")

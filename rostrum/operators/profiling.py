@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostrum.functions.parsing import is_marker
-from rostrum.operators.reshaping import category_rows, column_rows, small_table, summarise_columns
+from rostrum.operators.quantiles import MAX_SKETCHES
+from rostrum.operators.reshaping import column_rows, summarise_columns
 
 # A column with more than this share of missing markers is too sparse to repair.
 MAX_MARKER_SHARE = Fraction(3, 10)
@@ -70,23 +71,20 @@ def distinct_counts(frame: DataFrame) -> DataFrame:
     return summarise_columns(frame, measures)
 
 
-def estimate_distinct(frame: DataFrame, columns: Sequence[str], error: float = 0.01) -> DataFrame:
-    """Per text column: exact `filled_rows`, and a `distinct_estimate` with that standard error.
+def estimate_distinct(frame: DataFrame, columns: Sequence[str], log_buckets: int = 14) -> DataFrame:
+    """Per column: exact `filled_rows`, and a `distinct_estimate` that is off by about 1%."""
 
-    A sketch this fine has over a thousand buffer fields. Grouping by column name keeps one such
-    buffer in the plan, where an aggregate per column would have dozens.
-    """
-    values = category_rows(frame, columns)
-    # A null for every column gives it a row even when the table is empty.
-    blanks = small_table(frame.sparkSession, [(name,) for name in columns], "column_name string")
-    return (
-        values.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.count("category").alias("filled_rows"),
-            F.approx_count_distinct("category", error).alias("distinct_estimate"),
-        )
-    )
+    def estimate(name: str) -> Column:
+        # The sketch would ignore empty text, so it is given hashes.
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), log_buckets)
+        # The estimate of a union, unlike that of a single sketch, is free of the order of the rows.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+    measures = {
+        name: [F.count(name).alias("filled_rows"), estimate(name).alias("distinct_estimate")]
+        for name in columns
+    }
+    return summarise_columns(frame.select(*columns).coalesce(MAX_SKETCHES), measures)
 
 
 def failed_conversions(

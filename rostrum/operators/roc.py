@@ -1,7 +1,7 @@
 """ROC curves and areas for groups of rows that have a `label` (0 or 1) and a finite `score`.
 
 A curve is a running total in score order, and one group may hold most of the rows. So equal scores
-are first counted together, and the score range is cut at its quantiles into bands that are summed
+are first counted together, and a sample of them cuts the score range into bands that are summed
 side by side. No task sees more than one band of a group.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.numbers import finite
+from rostrum.functions.search import constant_array
 from rostrum.operators.lookups import lookup
 from rostrum.operators.quantiles import MAX_SKETCHES
 from rostrum.operators.ranking import running_totals
@@ -21,6 +22,8 @@ from rostrum.sources.scratch import stage
 
 # Several bands per shuffle partition even out the way they are hashed to tasks.
 BANDS_PER_PARTITION = 8
+MAX_BANDS = 2**15
+SAMPLES_PER_BAND = 32
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -92,23 +95,25 @@ def _class_counts() -> list[Column]:
 
 def _score_counts(scored: DataFrame, by: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
     """Counts per group and distinct score, each in a `_band` of bounded size."""
-    rows = scored.withColumn("score", finite("score"))
-    bands = BANDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    # The cuts become constants of the plan, so a task that is run again finds the same bands.
-    cuts = _cut_points(rows, [], bands).first()["_cuts"] or [0.0]
     named = [count.alias(name) for name, count in counts.items()]
-    points = rows.groupBy(*by, "score").agg(*_class_counts(), *named)
-    return _with_band(points, _double_array(cuts), len(cuts))
+    points = scored.groupBy(*by, finite("score").alias("score")).agg(*_class_counts(), *named)
+    points = stage(points, "score-counts")
+    # The cuts become constants of the plan, so a task that is run again finds the same bands.
+    cuts = _sampled_scores(points, by)[::SAMPLES_PER_BAND] or [0.0]
+    return _with_band(points, constant_array(cuts, "double"), len(cuts))
 
 
-def _double_array(values: Sequence[float]) -> Column:
-    """A constant array, sent to the JVM in one call where `lit` would make one per element."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+def _sampled_scores(points: DataFrame, by: Sequence[str]) -> list[float]:
+    """A sorted sample whose size is bounded whatever the number of rows or tasks."""
+    bands = min(BANDS_PER_PARTITION * shuffle_partitions(points.sparkSession), MAX_BANDS)
+    one_in = points.count() // (bands * SAMPLES_PER_BAND) + 1
+    sample = points.where(F.xxhash64(*by, "score") % one_in == 0).select("score")
+    return sorted(sample.toArrow()["score"].to_pylist())
 
 
 def _cut_points(rows: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     """Per group, `_cuts`: that many evenly spaced quantiles of the scores, ascending."""
-    fractions = _double_array([step / count for step in range(count)])
+    fractions = constant_array([step / count for step in range(count)], "double")
     cuts = F.percentile_approx("score", fractions, 4 * count)
     return rows.coalesce(MAX_SKETCHES).groupBy(*by).agg(cuts.alias("_cuts"))
 

@@ -58,6 +58,7 @@ def metrics_by_constructor_nationality(spark: SparkSession, source: Source) -> D
     """
     group = [MODEL, "constructor_nationality"]
     judged = read_log(spark, source).where(has_classes() & has_score())
+    judged = judged.select(MODEL, "constructor_id", "label", "prediction", "score")
     teams = read_table(spark, source, "constructors").select("constructor_id", group[1])
     metrics = quality_metrics(lookup(judged, teams, ["constructor_id"], "left"), group)
     podiums = F.col("positives").alias("podiums")

@@ -60,7 +60,7 @@ def widen_results(
         table = table.select(*keys, *fresh, F.lit(True).alias(f"_in_{name}"))
         results = lookup(results, table, keys, how, profiles[name])
         if name == "races":
-            profiles["circuits"] = delivered.join(table, "race_id", "left")
+            profiles["circuits"] = lookup(delivered.select(KEY, *keys), table, keys, "left")
     return results
 
 

@@ -95,7 +95,8 @@ def one_hot_encode(spark: SparkSession, source: Source) -> DataFrame:
     archive, roles = read_archive(spark, source)
     vocabulary = Vocabulary.fit(archive, roles.categories, in_turn=True)
     slots = F.array_compact(F.array(*map(vocabulary.slot, roles.categories)))
-    return vocabulary.with_indexes(archive.where(roles.has_categories())).select(
+    categories = archive.where(roles.has_categories()).select(KEY, *roles.categories)
+    return vocabulary.with_indexes(categories).select(
         KEY, slots.alias("active_slots"), F.lit(vocabulary.width).alias("width")
     )
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rostrum import jobs
@@ -10,6 +11,7 @@ from rostrum.functions.splits import Split
 from rostrum.operators import ranking, roc
 from rostrum.operators.lookups import SALT, lookup
 from rostrum.operators.versions import latest
+from rostrum.plans.entries import CATEGORIES
 from rostrum.sources.tables import read_table
 from tests.support import assert_matches_statement, assert_same_rows, physical_plan, settings
 
@@ -33,15 +35,31 @@ def nothing_is_small(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all the tables that are staged or published during a test."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer, frame):
+        plans.append(physical_plan(frame))
+        start_writing(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
 def largest_share(frame, group) -> float:
     sizes = [count for *_, count in frame.groupBy(group).count().collect()]
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS)
-def test_results_hold_on_the_paths_for_large_tables(spark, awkward, nothing_is_small, job):
+def test_results_hold_on_the_paths_for_large_tables(
+    spark, awkward, nothing_is_small, written_plans, job
+):
     result = job(spark, awkward)
-    assert "Broadcast" not in physical_plan(result)
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert "Join" in plans and "Broadcast" not in plans
     assert_matches_statement(result, job, awkward)
 
 
@@ -88,6 +106,18 @@ def test_one_model_is_cut_into_small_bands_whatever_its_score_range(spark):
     assert largest_share(roc._score_counts(scored, [], {}), "_band") < 0.03
 
 
+@pytest.mark.parametrize("tasks", [2, 200])
+def test_what_is_gathered_to_cut_scores_is_bounded(spark, monkeypatch, written_plans, tasks):
+    monkeypatch.setattr(roc, "MAX_BANDS", 100)
+    scored = spark.range(0, 200_000, 1, tasks).selectExpr("id % 2 AS label", "id / 7 AS score")
+    with settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+        sample = roc._sampled_scores(scored, [])
+        area = roc.exact_area(scored, [])
+    assert 3000 < len(sample) < 3400
+    assert not re.search("SinglePartition|percentile", "".join(written_plans))
+    assert area.first().roc_auc == pytest.approx(100_001 / 200_000, rel=1e-12)
+
+
 def test_versions_are_reduced_before_the_shuffle(spark, small):
     versions = read_table(spark, small, "raw_entries")
     plan = physical_plan(latest(versions, ["result_id"], ["published_at"]))
@@ -102,14 +132,30 @@ def test_versions_are_reduced_before_the_shuffle(spark, small):
         (jobs.impute_exact_medians, {"result_id", "published_at", "alt", "q1"}),
         (jobs.classification_metrics, {"model_name", "true_label", "predicted_label"}),
         (jobs.roc_auc_exact, {"model_name", "true_label", "score"}),
+        (jobs.one_hot_encode, {"result_id", *CATEGORIES}),
+        (
+            jobs.metrics_by_constructor_nationality,
+            {"model_name", "true_label", "predicted_label", "score", "constructor_id", CATEGORIES[2]},
+        ),
     ],
 )
-def test_jobs_scan_only_the_columns_they_need(spark, small, job, columns):
+def test_jobs_scan_only_the_columns_they_need(
+    spark, small, nothing_is_small, written_plans, job, columns
+):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
-        (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(job(spark, small)))
-    assert set(re.findall(r"(\w+):", scanned)) == columns
+        plans = "".join([physical_plan(job(spark, small)), *written_plans])
+    scanned = re.findall(rf"{re.escape(small)}.*ReadSchema: struct<(.*)>", plans)
+    assert set(re.findall(r"(\w+):", ",".join(scanned))) == columns
+
+
+@pytest.mark.parametrize(
+    "job", [*jobs.AREAS["merging"], *jobs.AREAS["exploration"], *jobs.AREAS["evaluation"]]
+)
+def test_reports_use_no_cross_join_and_no_python(spark, small, written_plans, job):
+    plans = "".join([physical_plan(job(spark, small)), *written_plans])
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plans)
 
 
-@pytest.mark.parametrize("job", [*jobs.AREAS["exploration"], *jobs.AREAS["evaluation"]])
-def test_reports_use_no_cross_join_and_no_python(spark, small, job):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", physical_plan(job(spark, small)))
+def test_distinct_values_are_estimated_without_multiplying_rows(spark, small):
+    plan = physical_plan(jobs.approx_category_counts(spark, small))
+    assert not re.search("Expand|Generate", plan.partition("Exchange")[2])
