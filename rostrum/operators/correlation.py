@@ -7,6 +7,8 @@ the scan does not depend on the number of slots.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -36,7 +38,14 @@ def _pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Colu
     """The correlation, kept within -1 and 1; null if either side is constant."""
     r = covariance / (F.sqrt(variance_a) * F.sqrt(variance_b))
     both_vary = (variance_a > 0) & (variance_b > 0)
-    return F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when(both_vary, r / F.greatest(F.abs(r), F.lit(1.0)))
+
+
+def _magnitudes(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Per column, a power of two that scales it, without rounding, so that no square overflows."""
+    peaks = [F.max(F.abs(F.col(name).cast("double"))) for name in columns]
+    largest = frame.agg(*peaks).first() if columns else []
+    return {name: 2.0 ** (math.frexp(peak or 1.0)[1] - 1) for name, peak in zip(columns, largest)}
 
 
 @dataclass(frozen=True)
@@ -121,10 +130,16 @@ class SlotCorrelations:
 def _product_sums(frame: DataFrame, layout: FeatureLayout) -> DataFrame:
     """The `total` product of each pair `index_a <= index_b` of slots that meet in some row."""
     vocabulary, numerics = layout.vocabulary, layout.numeric_slots
-    # Centring on the median changes no correlation, and avoids subtracting huge, near-equal sums.
+    magnitudes = _magnitudes(frame, list(numerics))
+
+    def number(name: str) -> Column:
+        # Neither scale nor centre changes a correlation, and centring avoids near-equal sums.
+        centre = (layout.scaling.medians[name] or 0.0) / magnitudes[name]
+        return F.col(name) / magnitudes[name] - centre if layout.scaling.ranges[name] else F.lit(0.0)
+
     rows = vocabulary.with_indexes(frame).select(
         *[vocabulary.slot(name).alias(name) for name in vocabulary.columns],
-        *[layout.scaling.scaled(name, centred=True).alias(name) for name in numerics],
+        *[number(name).alias(name) for name in numerics],
     )
     one = F.lit(1.0)
     factors = [(F.lit(_ONES), one)] + [(F.col(name), one) for name in vocabulary.columns]
@@ -159,7 +174,8 @@ def correlations_with_label(frame: DataFrame, roles: Roles) -> DataFrame:
     if not roles.numerics:
         return indicators
     measures = {}
-    for name in roles.numerics:
-        variance = F.when(F.min(name) < F.max(name), F.var_pop(name))
-        measures[name] = [_pearson(F.covar_pop(name, label), variance, label_variance).alias("r")]
+    for name, magnitude in _magnitudes(frame, roles.numerics).items():
+        value = F.col(name) / magnitude
+        variance = F.when(F.min(value) < F.max(value), F.var_pop(value))
+        measures[name] = [_pearson(F.covar_pop(value, label), variance, label_variance).alias("r")]
     return indicators.union(summarise_columns(frame, measures))

@@ -53,13 +53,11 @@ class Scaling:
     def columns(self) -> list[str]:
         return list(self.ranges)
 
-    def scaled(self, column: str, centred: bool = False) -> Column:
+    def scaled(self, column: str) -> Column:
         """The scaled value: 0 if the range is 0, and null for a gap that is not filled."""
         value, width = finite(column), self.ranges[column]
         if self.fills_gaps:
             value = F.coalesce(value, F.lit(self.medians[column]))
-        if centred:
-            value = value - F.lit(self.medians[column] or 0.0)
         return F.when(value.isNotNull(), 0.0) if width == 0 else value / F.lit(width)
 
     def transform(self, frame: DataFrame) -> DataFrame:
