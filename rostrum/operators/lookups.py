@@ -45,6 +45,14 @@ def lookup(
     return dealt.join(table.withColumn(SALT, every_share), [*on, SALT], how).drop(SALT)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut a large table down to the rows that match a small one's columns, without shuffling it.
+
+    This only spares work for a join that follows, so too many `keys` leave the rows as they are.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of all keys, null ones included, that hold `HOT_SHARE` of the rows.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,8 +13,8 @@ from rostrum.plans.entries import FILLED, KEY, VERSION, current_entries, parse_e
 from rostrum.sources.keyed_table import KeyedTable
 from rostrum.sources.schemas import CLEANED_ENTRIES, RAW_ENTRIES
 from rostrum.sources.scratch import scratch_path, stage
-from rostrum.sources.snapshots import current_snapshot, new_snapshot
-from rostrum.sources.tables import Source, read_table
+from rostrum.sources.snapshots import current_snapshot, save_notes
+from rostrum.sources.tables import Source, file_stamps, read_table
 
 FIRST_LOAD_END = "2020-07-01T00:00:00Z"
 
@@ -37,8 +39,7 @@ class CleanedStore:
 
     def fix_medians(self, entries: DataFrame) -> None:
         """Store the exact medians of `entries`, a table in the cleaned layout."""
-        with new_snapshot(self.table.spark, self._medians_folder) as snapshot:
-            snapshot.notes.update(column_medians(entries, FILLED))
+        save_notes(self.table.spark, self._medians_folder, column_medians(entries, FILLED))
 
     def add(self, parsed: DataFrame) -> None:
         """Fill the gaps of parsed entries, then insert the new and replace the corrected ones."""
@@ -54,16 +55,35 @@ def refresh_cleaned_entries(
     """Add new and corrected entries to a stored cleaned table, using its first load's medians.
 
     A new store first loads the rows published before `first_load_end`, which fix the medians,
-    and is then refreshed with the rest. An existing store is refreshed with all the rows that it
-    is given, so later runs need only be pointed at each new delivery.
+    and is then refreshed with the rest. The store remembers the cut-off and the files that it has
+    taken, so a later run cleans only new or changed files, in which late rows count too.
     """
-    store = CleanedStore(spark, output or scratch_path(spark, "refresh"))
-    parsed = parse_entries(read_table(spark, source, "raw_entries"), keep=[VERSION])
+    output = output or scratch_path(spark, "refresh")
+    store, progress_folder = CleanedStore(spark, output), f"{output}/refresh_progress"
+
+    def read(skip: Collection[str] = ()) -> DataFrame:
+        return parse_entries(read_table(spark, source, "raw_entries", skip), keep=[VERSION])
+
+    def is_early(cut_off: str) -> Column:
+        return F.col(VERSION) < F.lit(cut_off).cast("timestamp")
+
+    # Progress is noted after the table is written. A stop in between repeats work, harmlessly.
+    noted = current_snapshot(spark, progress_folder)
+    progress = noted.notes if noted else {"cut_off": first_load_end, "begun": [], "taken": []}
+    fresh = read(skip=progress["taken"])
+    present = file_stamps(fresh)
     if not store.table.exists():
-        is_early = F.col(VERSION) < F.lit(first_load_end).cast("timestamp")
-        first_load = stage(current_entries(parsed.where(is_early)), "first-load")
+        first_load = stage(current_entries(fresh.where(is_early(first_load_end))), "first-load")
         store.fix_medians(first_load)
         store.table.load(fill_missing(first_load, store.medians()))
-        parsed = parsed.where(~is_early)
-    store.add(parsed)
+        progress["begun"] = sorted(present)
+        save_notes(spark, progress_folder, progress)
+    if not present.issubset(progress["taken"]):
+        if progress["begun"]:
+            later_files = read(skip=[*progress["taken"], *progress["begun"]])
+            early = is_early(progress["cut_off"]).eqNullSafe(True)
+            fresh = fresh.where(~early).union(later_files.where(early))
+        store.add(fresh)
+        taken = sorted(present.union(progress["taken"]))
+        save_notes(spark, progress_folder, progress | {"begun": [], "taken": taken})
     return store.table.read().drop("race_month")

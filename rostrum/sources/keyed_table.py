@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostrum.functions.search import range_number
 from rostrum.operators.versions import latest
 from rostrum.sources.scratch import stage
 from rostrum.sources.snapshots import current_snapshot, new_snapshot
@@ -16,6 +20,19 @@ from rostrum.sources.tables import read_parquet
 
 _PARTITION = "part"
 
+# A correction rewrites the file that holds it, so this bounds what one row can cost.
+MAX_FILE_ROWS = 1_000_000
+# Files with fewer rows are merged once this many deliveries have left some.
+SMALL_FILE_ROWS, DELIVERIES_PER_MERGE = 100_000, 16
+
+
+class FileNote(NamedTuple):
+    """A file's least and greatest key, and its number of rows."""
+
+    low: int
+    high: int
+    rows: int
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -32,9 +49,9 @@ class KeyedTable:
     """A table in `folder` that takes deliveries of new, corrected, repeated and late rows.
 
     A delivery writes one snapshot: its new rows, plus a rewrite of just those files that held a
-    row it corrects. The snapshot's notes list the files that now make up the table, so readers
-    see all of a delivery or none of it. With `partition_by`, no file mixes values of that column,
-    so values without changes keep their files.
+    row it corrects. The snapshot's notes list the files that now make up the table, each with its
+    range of whole-number keys, so readers see all of a delivery or none of it. With `partition_by`,
+    no file mixes values of that column, so values without changes keep their files.
     """
 
     spark: SparkSession
@@ -47,9 +64,12 @@ class KeyedTable:
     def exists(self) -> bool:
         return current_snapshot(self.spark, self.folder) is not None
 
-    def files(self) -> list[str]:
+    def files(self) -> dict[str, FileNote]:
         """The table's current files, relative to its folder. All others may be expired."""
-        return self._note("files")
+        noted = self._note("files")
+        if isinstance(noted, list):
+            return self._describe(self._read(noted)) if noted else {}
+        return {name: FileNote(*note) for name, note in noted.items()}
 
     def deliveries(self) -> list[str]:
         """Names of the deliveries applied so far."""
@@ -68,13 +88,13 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make rows whose keys are known to be distinct the whole table."""
-        self._commit(rows.select(self.schema.names), kept=[], delivery=None)
+        self._commit(rows.select(self.schema.names), kept={}, delivery=None)
 
     def changes(self, rows: DataFrame) -> Changes:
         """Compare a delivery with the stored keys and versions, without changing the table.
 
-        Only the delivery's range of keys is read, and a delivery that is small enough to broadcast
-        causes no shuffle of the table. Keys are distinct on both sides, so no join has a hot key.
+        Only the files that can hold one of its keys are opened, and a delivery that is small enough
+        to broadcast shuffles none of them. Keys are distinct on both sides, so no join has a hot key.
         """
         key, version = self.key, self.version
         incoming = latest(rows.select(self.schema.names), [key], [version])
@@ -82,8 +102,7 @@ class KeyedTable:
         if not files:
             return Changes(incoming, self._read([]), [])
         incoming = stage(incoming, "delivery")
-        count, *key_range = incoming.agg(F.count("*"), F.min(key), F.max(key)).first()
-        stored = self._read(files).where(F.col(key).between(*key_range))
+        stored = self._read(self._files_hit(incoming, files))
         stored = stored.select(key, F.col(version).alias("_stored"), "_metadata.file_path")
         stale_file = F.when(F.col(version) > F.col("_stored"), F.col("file_path")).alias("_stale")
         known = stage(stored.join(incoming, key).select(key, stale_file), "known-keys")
@@ -94,40 +113,72 @@ class KeyedTable:
             added=incoming.join(known.where(F.isnull("_stale")), key, "left_anti"),
             replaced=self._read(stale_files).join(known.dropna(), key, "left_semi"),
             stale_files=stale_files,
-            is_empty=outdated == count,
+            is_empty=outdated == incoming.count(),
         )
 
     def apply(self, changes: Changes, delivery: str | None = None) -> None:
         """Store changes that were worked out against the table as it is now."""
         if changes.is_empty:
             return
-        carried = self._read(changes.stale_files).join(changes.added, self.key, "left_anti")
-        kept = sorted(set(self.files()) - set(changes.stale_files))
+        files = self.files()
+        rewritten = {*changes.stale_files, *self._small_files(files, changes.stale_files)}
+        carried = self._read(rewritten).join(changes.added, self.key, "left_anti")
+        kept = {name: note for name, note in files.items() if name not in rewritten}
         self._commit(changes.added.unionByName(carried), kept, delivery)
 
-    def _commit(self, rows: DataFrame, kept: list[str], delivery: str | None) -> None:
+    def _files_hit(self, incoming: DataFrame, files: dict[str, FileNote]) -> list[str]:
+        """The files whose key range holds an incoming key. At most two rows per file are collected."""
+        ends = sorted({end for note in files.values() for end in (note.low, note.high + 1)})
+        passed = incoming.select(range_number(F.col(self.key), ends)).distinct().collect()
+        hits = sorted(ends[count - 1] for (count,) in passed if count)
+        return [
+            name
+            for name, note in files.items()
+            if bisect_left(hits, note.low) < bisect_left(hits, note.high + 1)
+        ]
+
+    def _small_files(self, files: dict[str, FileNote], stale_files: list[str]) -> list[str]:
+        """The small files of the partitions that are written anyway, if they have become many."""
+
+        def partition(name: str) -> tuple[str, ...]:
+            return tuple(name.split("/")[1:-1])
+
+        touched = {(), *map(partition, stale_files)}
+        small = [
+            name
+            for name, note in files.items()
+            if note.rows < SMALL_FILE_ROWS and partition(name) in touched
+        ]
+        snapshots = {name.partition("/")[0] for name in small}
+        return small if len(snapshots) >= DELIVERIES_PER_MERGE else []
+
+    def _commit(self, rows: DataFrame, kept: dict[str, FileNote], delivery: str | None) -> None:
         deliveries = self.deliveries() + ([delivery] if delivery else [])
         with new_snapshot(self.spark, self.folder, deliveries=deliveries) as snapshot:
-            files = kept + self._write(rows, snapshot.path)
+            files = kept | self._write(rows, snapshot.path)
             snapshot.notes.update(files=files, schema=self.schema.jsonValue())
 
-    def _note(self, name: str) -> list[str]:
+    def _note(self, name: str) -> Any:
         snapshot = current_snapshot(self.spark, self.folder)
         return snapshot.notes[name] if snapshot else []
 
-    def _read(self, files: list[str]) -> DataFrame:
+    def _read(self, files: Collection[str]) -> DataFrame:
         return read_parquet(self.spark, [f"{self.folder}/{name}" for name in files], self.schema)
 
-    def _write(self, rows: DataFrame, path: str) -> list[str]:
+    def _write(self, rows: DataFrame, path: str) -> dict[str, FileNote]:
         # Ranges of keys gather the corrections of one period in few files, and they split a
         # partition value that holds many rows.
         partitions = [] if self.partition_by is None else [_PARTITION]
         rows = rows.withColumns({name: F.col(self.partition_by) for name in partitions})
         order = [*partitions, self.key]
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        ordered.write.parquet(path, partitionBy=partitions)
-        written = read_parquet(self.spark, [path], self.schema).inputFiles()
-        return sorted(self._relative(uri) for uri in written)
+        ordered.write.option("maxRecordsPerFile", MAX_FILE_ROWS).parquet(path, partitionBy=partitions)
+        return self._describe(read_parquet(self.spark, [path], self.schema))
+
+    def _describe(self, stored: DataFrame) -> dict[str, FileNote]:
+        ends = [F.zeroifnull(end(self.key)) for end in (F.min, F.max)]
+        found = stored.groupBy("_metadata.file_path").agg(*ends, F.count("*")).collect()
+        return {self._relative(uri): FileNote(*note) for uri, *note in sorted(found)}
 
     def _relative(self, uri: str) -> str:
         depth = 2 if self.partition_by is None else 3

@@ -9,7 +9,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -49,6 +49,12 @@ def new_snapshot(spark: SparkSession, folder: str, **notes: Any) -> Iterator[Sna
     filesystem.write_text(spark, snapshot.completion_file, json.dumps(snapshot.notes))
 
 
+def save_notes(spark: SparkSession, folder: str, notes: Mapping[str, Any]) -> None:
+    """Add a snapshot that holds nothing but its notes."""
+    with new_snapshot(spark, folder) as snapshot:
+        snapshot.notes.update(notes)
+
+
 def complete_snapshots(spark: SparkSession, folder: str) -> Iterator[Snapshot]:
     """The complete snapshots in `folder`, newest first."""
     for number in reversed(_numbers(spark, folder)):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.operators.lookups import lookup
+from rostrum.operators.lookups import lookup, narrowed
 from rostrum.plans.entries import ENTRANT, KEY, VERSION
 from rostrum.plans.merging.merge import widen_results
 from rostrum.sources.schemas import wide_schema
@@ -74,8 +74,9 @@ def stream_match_qualifying(
         result_weeks = {week + ahead for week in records.weeks(number) for ahead in (0, 1)}
         all_records = records.read_weeks(record_weeks, before=number + 1)
         earlier_results = results.read_weeks(result_weeks, before=number)
-        of_new_results = _pair(results.read_batch(number), all_records)
-        of_new_records = _pair(earlier_results, records.read_batch(number))
+        new_results, new_records = results.read_batch(number), records.read_batch(number)
+        of_new_results = _pair(new_results, narrowed(all_records, new_results.select(*ENTRANT)))
+        of_new_records = _pair(narrowed(earlier_results, new_records.select(*ENTRANT)), new_records)
         pairs.append(of_new_results.union(of_new_records), number)
 
     both = result_feed.unionByName(record_feed, allowMissingColumns=True)

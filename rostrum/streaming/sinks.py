@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostrum.operators.lookups import narrowed
 from rostrum.operators.reshaping import small_table
+from rostrum.sources.scratch import stage
 from rostrum.sources.snapshots import Snapshot, complete_snapshots, current_snapshot, new_snapshot
 from rostrum.sources.tables import publish, read_parquet, read_snapshot, write_snapshot
 
 WEEK_MICROS = 7 * 24 * 3600 * 10**6
+MAX_WEEK_SPANS = 32
 
 
 def week_of(instant: str) -> Column:
@@ -23,6 +28,16 @@ def week_of(instant: str) -> Column:
     return F.round((micros - F.pmod(micros, F.lit(WEEK_MICROS))) / WEEK_MICROS).cast("int")
 
 
+def _spans(weeks: Collection[int]) -> list[tuple[int, int]]:
+    """The first and last weeks of a few spans that cover `weeks` and leave out their widest gaps."""
+    if not weeks:
+        return []
+    gaps = [(last, first) for last, first in pairwise(sorted(weeks)) if first > last + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_WEEK_SPANS - 1]
+    ends = sorted([min(weeks), *(week for gap in widest for week in gap), max(weeks)])
+    return list(zip(ends[::2], ends[1::2]))
+
+
 class AppendTable:
     """A Parquet table to which each batch adds one snapshot."""
 
@@ -51,7 +66,8 @@ class History(AppendTable):
     """An `AppendTable` that holds each pair of `key` and timestamp `instant` once.
 
     A repeat has the timestamp of its original, however late it comes. Each snapshot notes the weeks
-    that it covers, so a batch is compared only with the stored rows of its own weeks.
+    that it covers, so a batch is compared only with the stored rows of its own weeks. Those are not
+    shuffled unless the batch is too large to broadcast.
     """
 
     def __init__(
@@ -69,9 +85,10 @@ class History(AppendTable):
         """Append what `derive` makes of the rows that are new. Repeats must be exact copies."""
         if batch in self.batches:
             return
-        weeks = sorted(week for (week,) in rows.select(week_of(self.instant)).distinct().collect())
-        known = self.read_weeks(weeks, before=batch)
-        new = rows.distinct().join(known, [self.key, self.instant], "left_anti")
+        keys = stage(rows.select(self.key, self.instant), "batch-keys")
+        weeks = sorted(week for (week,) in keys.select(week_of(self.instant)).distinct().collect())
+        known = narrowed(self.read_weeks(weeks, before=batch), keys)
+        new = rows.distinct().join(known, keys.columns, "left_anti")
         # In time order, the row groups of other weeks can be skipped by their statistics.
         self.append(derive(new).sortWithinPartitions(self.instant), batch, weeks=weeks)
 
@@ -86,9 +103,13 @@ class History(AppendTable):
             for batch, snapshot in self.batches.items()
             if batch < before and not wanted.isdisjoint(self.weeks(batch))
         ]
-        ends = min(wanted, default=0), max(wanted, default=0) + 1
-        start, end = (F.timestamp_micros(F.lit(week * WEEK_MICROS)) for week in ends)
-        return self._read(overlapping).where(F.col(self.instant).between(start, end))
+        within = [
+            F.col(self.instant).between(
+                *(F.timestamp_micros(F.lit(week * WEEK_MICROS)) for week in (first, last + 1))
+            )
+            for first, last in _spans(wanted)
+        ]
+        return self._read(overlapping).where(reduce(or_, within, F.lit(False)))
 
 
 @dataclass(frozen=True)

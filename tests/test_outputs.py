@@ -15,7 +15,7 @@ from rostrum.sources.keyed_table import KeyedTable
 from rostrum.sources.schemas import SchemaError
 from rostrum.sources.tables import read_published, read_table
 from tests.awkward_tables import CUT_OFF
-from tests.support import assert_matches_statement, assert_same_rows, write_tables
+from tests.support import arrow_table, assert_matches_statement, assert_same_rows, write_tables
 
 
 @pytest.fixture
@@ -173,3 +173,29 @@ def test_refresh_keeps_medians_and_leaves_other_seasons_alone(spark, small, tmp_
     assert corrected.collect() == [(1900, medians["alt"])]
     seasons = {name.split("/")[1] for name in set(files) ^ set(store.table.files())}
     assert seasons == {"part=1900", f"part={entry.race_year}"}
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_resumed_or_repeated_refresh_cleans_only_new_rows(
+    spark, tmp_path, output, monkeypatch, file_format
+):
+    cleaned, add = [], CleanedStore.add
+
+    def add_but_stop_once(store, parsed):
+        cleaned.append(sorted(row.result_id for row in parsed.collect()))
+        if len(cleaned) == 1:
+            raise InterruptedError
+        add(store, parsed)
+
+    def deliver_and_refresh(*days):
+        if days:
+            rows = [{"result_id": day, "published_at": CUT_OFF + timedelta(day)} for day in days]
+            delivery = spark.createDataFrame(arrow_table("raw_entries", rows))
+            delivery.write.save(str(tmp_path / "in box/raw_entries"), file_format, "append", header=True)
+        return jobs.refresh_cleaned_entries(spark, str(tmp_path / "in box"), output).count()
+
+    monkeypatch.setattr(CleanedStore, "add", add_but_stop_once)
+    with pytest.raises(InterruptedError):
+        deliver_and_refresh(-1, 1)
+    assert [deliver_and_refresh(-2), deliver_and_refresh(), deliver_and_refresh(-3, 3)] == [3, 3, 5]
+    assert cleaned == [[1], [-2, 1], [-3, 3]]

@@ -13,6 +13,7 @@ from rostrum.operators.lookups import SALT, lookup
 from rostrum.operators.versions import latest
 from rostrum.plans.entries import CATEGORIES
 from rostrum.sources.tables import read_table
+from rostrum.streaming.sinks import History
 from tests.support import assert_matches_statement, assert_same_rows, physical_plan, settings
 
 SIZE_DEPENDENT_JOBS = [
@@ -118,6 +119,17 @@ def test_what_is_gathered_to_cut_scores_is_bounded(spark, monkeypatch, written_p
     assert area.first().roc_auc == pytest.approx(100_001 / 200_000, rel=1e-12)
 
 
+def test_a_small_batch_shuffles_no_history(spark, tmp_path, written_plans):
+    rows = spark.range(100_000).select("id", F.timestamp_seconds("id").alias("at"))
+    history = History(spark, str(tmp_path), rows.schema, "id", "at")
+    history.add(rows.where("id > 0"), 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        history.add(rows.where("id < 100"), 1)
+    above_history = written_plans[-1].partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_history.rpartition("Exchange")[2])
+    assert [row.id for row in history.read_batch(1).collect()] == [0]
+
+
 def test_versions_are_reduced_before_the_shuffle(spark, small):
     versions = read_table(spark, small, "raw_entries")
     plan = physical_plan(latest(versions, ["result_id"], ["published_at"]))

@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from rostrum.concurrency import run_together
 from rostrum.operators.reshaping import small_table
-from rostrum.sources import filesystem
+from rostrum.sources import filesystem, keyed_table
 from rostrum.sources.csv_files import read_csv
 from rostrum.sources.keyed_table import KeyedTable
 from rostrum.sources.schemas import SchemaError
@@ -140,6 +141,27 @@ def test_only_files_with_a_corrected_row_are_written_again(table):
     assert untouched < set(table.files()) and not stale & set(table.files())
 
 
+def test_an_old_correction_opens_only_the_file_that_can_hold_it(table):
+    for start in (0, 100, 200):
+        deliver(table, (start, 1, 2020, "old"), (start + 10, 1, 2020, "old"))
+    for name, note in table.files().items():
+        if note.low > 0:
+            # Corrupted on purpose, so that opening the file would fail.
+            Path(table.folder, name).write_bytes(b"not Parquet")
+    rows = [(10, 2, 2020, "corrected"), (99, 1, 2020, "late"), (211, 1, 2020, "new")]
+    table.upsert(small_table(table.spark, rows, ROW_SCHEMA))
+    assert sum(note.rows for note in table.files().values()) == 8
+
+
+def test_small_files_are_merged_now_and_then(table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "DELIVERIES_PER_MERGE", 3)
+    for key in range(3):
+        deliver(table, (key, 1, 2020, "old"))
+    assert len(table.files()) == 3
+    assert [row.note for row in deliver(table, (0, 2, 2020, "new"))] == ["new", "old", "old"]
+    assert len(table.files()) == 1
+
+
 def test_a_stop_before_the_commit_leaves_the_previous_table(table, monkeypatch):
     def stop(*_):
         raise InterruptedError
