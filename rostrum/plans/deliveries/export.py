@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.sources.scratch import scratch_path
+from rostrum.sources.snapshots import retire_superseded
 from rostrum.sources.tables import Source, publish, read_table
 
 
@@ -13,9 +14,11 @@ def csv_export_round_trip(
 ) -> DataFrame:
     """Export the cleaned table as CSV files with a header, and return the rows read back.
 
-    The export replaces any earlier one in `<output>/archived_entries`. Reading checks each file's
-    header against the schema. Nothing is lost: null, empty text and the marker stay distinct.
+    Once it is complete, the export replaces any earlier one in `<output>/archived_entries`, which
+    is kept under a name that readers skip. Reading checks each file's header against the schema.
+    Nothing is lost: null, empty text and the marker stay distinct.
     """
-    output = output or scratch_path(spark, "csv-export")
-    archive = read_table(spark, source, "archived_entries")
-    return publish(archive, f"{output}/archived_entries", "csv")
+    folder = f"{output or scratch_path(spark, 'csv-export')}/archived_entries"
+    exported = publish(read_table(spark, source, "archived_entries"), folder, "csv")
+    retire_superseded(spark, folder)
+    return exported

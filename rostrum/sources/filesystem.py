@@ -64,11 +64,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, target = locate(spark, path)
     if system.exists(target):
         raise FileExistsError(path)
-    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    stream = system.create(locate(spark, draft)[1], False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if not system.rename(draft, target):
-        raise OSError(f"could not create {path}")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, target = locate(spark, path)
+    if not system.rename(target, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")

@@ -112,6 +112,8 @@ def test_exporting_twice_equals_exporting_once(spark, awkward, output, stored):
     for _ in range(2):
         jobs.csv_export_round_trip(spark, awkward, output)
     assert_matches_statement(stored("archived_entries"), jobs.csv_export_round_trip, awkward)
+    plain = spark.read.options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+    assert plain.csv(f"{output}/archived_entries").count() == stored("archived_entries").count()
 
 
 def test_pruned_table_has_every_row_of_the_kept_columns(spark, small, output, stored):
