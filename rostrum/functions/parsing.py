@@ -27,6 +27,12 @@ def whole_number(column: str) -> Column:
     return F.when(text.rlike(_DECIMAL), _field(text, ".", 1).try_cast("int"))
 
 
+def decimal_number(column: str) -> Column:
+    """A signed decimal as a double. Exponents, units and words such as `NaN` are malformed."""
+    text = F.col(column)
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
 def lap_millis(column: str) -> Column:
     """A lap time `m:s.f` in milliseconds.
 

@@ -15,8 +15,10 @@ from rostrum.plans.cleaning.profile import (
     missing_marker_counts,
 )
 from rostrum.plans.cleaning.refresh import refresh_cleaned_entries
+from rostrum.plans.cleaning.wide import clean_wide_export
 from rostrum.plans.deliveries.audit import csv_delivery_audit, csv_infer_types
 from rostrum.plans.deliveries.export import csv_export_round_trip
+from rostrum.plans.deliveries.keyless import split_keyless_export
 from rostrum.plans.deliveries.load import csv_load_entries
 from rostrum.plans.evaluation.classes import class_report, classification_metrics, model_agreement
 from rostrum.plans.evaluation.scores import (
@@ -32,7 +34,9 @@ from rostrum.plans.exploration.correlations import (
     correlation_pairs,
     correlation_screen,
     label_correlations,
+    variance_inflation,
 )
+from rostrum.plans.exploration.drift import feature_drift
 from rostrum.plans.exploration.frequencies import frequency_report, podium_rate_by_category
 from rostrum.plans.merging.audit import source_key_audit
 from rostrum.plans.merging.merge import (
@@ -60,6 +64,7 @@ from rostrum.plans.modelling.studies import (
     logistic_study,
     svm_study,
 )
+from rostrum.plans.modelling.winners import log_tuned_predictions, winner_parameters
 from rostrum.plans.modelling.yardsticks import grid_baseline, logistic_calibration
 from rostrum.plans.preparation.checks import column_roles, unseen_categories, validate_model_input
 from rostrum.plans.preparation.features import (
@@ -91,9 +96,11 @@ AREAS = {
         csv_delivery_audit,
         csv_infer_types,
         csv_export_round_trip,
+        split_keyless_export,
     ),
     "cleaning": (
         clean_entries,
+        clean_wide_export,
         refresh_cleaned_entries,
         missing_marker_counts,
         drop_sparse_columns,
@@ -110,6 +117,8 @@ AREAS = {
         correlation_matrix,
         correlation_pairs,
         label_correlations,
+        variance_inflation,
+        feature_drift,
     ),
     "preparation": (
         prepare_feature_table,
@@ -139,7 +148,9 @@ AREAS = {
         tune_logistic,
         tune_forest,
         tune_svm,
+        winner_parameters,
         score_new_entries,
+        log_tuned_predictions,
         season_backtest,
         grid_baseline,
         logistic_calibration,

@@ -52,6 +52,10 @@ class FeatureLayout:
             return cls(fit_vocabulary(), Scaling.unscaled(roles.numerics))
         return cls(*run_together(frame.sparkSession, [fit_vocabulary, fit_scaling]))
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.vocabulary.columns, *self.scaling.columns]
+
     @property
     def width(self) -> int:
         return self.vocabulary.width + len(self.scaling.columns)

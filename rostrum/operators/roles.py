@@ -41,6 +41,10 @@ class Roles:
                 raise SchemaError(f"column {field.name} is {kind}; a feature is text or a number")
         return cls(key, label, positive, tuple(categories), tuple(numerics))
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        return *self.categories, *self.numerics
+
     def role_of(self, column: str) -> str:
         if column in (self.key, self.label):
             return "key" if column == self.key else "label"

@@ -29,9 +29,13 @@ CATEGORIES = ("country", "driver_nationality", "constructor_nationality")
 FILLED = ("alt", "q1_millsec")
 
 
-def is_podium() -> Column:
+def is_podium(place: str = "race_position_order") -> Column:
     """Whether the finishing place is 1 to 3. An unknown place is no podium."""
-    return F.col("race_position_order").between(1, PODIUM_PLACES).eqNullSafe(True)
+    return F.col(place).between(1, PODIUM_PLACES).eqNullSafe(True)
+
+
+def podium_label(place: str = "race_position_order") -> Column:
+    return F.when(is_podium(place), PODIUM).otherwise(NO_PODIUM)
 
 
 def current_entries(versions: DataFrame) -> DataFrame:
@@ -45,9 +49,9 @@ def parse_entries(wide: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "alt": whole_number("alt").cast("double"),
         "q1_millsec": lap_millis("q1").cast("double"),
         "race_month": month_field("race_date"),
-        LABEL: F.when(is_podium(), PODIUM).otherwise(NO_PODIUM),
+        LABEL: podium_label(),
     }
-    return wide.withColumns(derived).select(*CLEANED_ENTRIES.names, *keep)
+    return wide.withColumns(derived).select(*dict.fromkeys([*CLEANED_ENTRIES.names, *keep]))
 
 
 def entry_roles(cleaned: DataFrame) -> Roles:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rostrum.operators.correlation import SlotCorrelations, correlations_with_label, strength
 from rostrum.operators.features import FeatureLayout
+from rostrum.operators.inflation import inflation_factors
 from rostrum.operators.ranking import number_rows
 from rostrum.plans.entries import read_complete_entries
 from rostrum.sources.tables import Source, publish_report
@@ -42,3 +43,9 @@ def label_correlations(spark: SparkSession, source: Source) -> DataFrame:
     entries, roles = read_complete_entries(spark, source)
     order = [strength().desc_nulls_last(), F.asc("slot_name")]
     return number_rows(correlations_with_label(entries, roles), "place", order)
+
+
+def variance_inflation(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the multicollinearity that no pair shows: how well the other slots explain each slot."""
+    entries, roles = read_complete_entries(spark, source)
+    return inflation_factors(entries, FeatureLayout.fit(entries, roles))

@@ -15,7 +15,6 @@ from rostrum.plans.entries import (
     parse_entries,
     read_complete_entries,
 )
-from rostrum.sources.schemas import CLEANED_ENTRIES
 from rostrum.sources.scratch import scratch_path
 from rostrum.sources.snapshots import current_snapshot, new_snapshot
 from rostrum.sources.tables import Source, publish, read_table
@@ -37,9 +36,8 @@ def podium_model(
 
 def model_input(wide: DataFrame, model: Classifier) -> DataFrame:
     """The key, the version and the model's features, parsed from rows of the wide table."""
-    features = [*model.layout.vocabulary.columns, *model.layout.scaling.columns]
-    extra = [name for name in features if name not in CLEANED_ENTRIES.names]
-    return parse_entries(wide, keep=[VERSION, *extra]).select(KEY, VERSION, *features)
+    features = model.layout.columns
+    return parse_entries(wide, keep=[VERSION, *features]).select(KEY, VERSION, *features)
 
 
 def podium_chances(entries: DataFrame, model: Classifier) -> DataFrame:

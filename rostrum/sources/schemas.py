@@ -111,15 +111,17 @@ class SchemaError(ValueError):
 def check_columns(frame: DataFrame, table: str, require_all: bool = False) -> DataFrame:
     """Return `frame` if the table's declared columns have their declared types in it.
 
-    Further columns are fine, and so are absent ones unless all are required.
+    Further columns are fine, and so are absent ones unless all are required. Whole-number features
+    may be doubles, as they are in tables whose gaps were filled or whose types were inferred.
     """
     found = dict(frame.dtypes)
     problems = []
     for field in TABLE_SCHEMAS[table]:
         wanted = field.dataType.simpleString()
+        allowed = {wanted, "double"} if (table, wanted) == ("archived_entries", "int") else {wanted}
         if require_all and field.name not in found:
             problems.append(f"column {field.name} is absent")
-        elif found.get(field.name, wanted) != wanted:
+        elif found.get(field.name, wanted) not in allowed:
             problems.append(f"column {field.name} is {found[field.name]}, not {wanted}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
