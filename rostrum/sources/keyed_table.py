@@ -102,8 +102,10 @@ class KeyedTable:
         if not files:
             return Changes(incoming, self._read([]), [])
         incoming = stage(incoming, "delivery")
-        stored = self._read(self._files_hit(incoming, files))
-        stored = stored.select(key, F.col(version).alias("_stored"), "_metadata.file_path")
+        hit = self._files_hit(incoming, files)
+        if not hit:
+            return Changes(incoming, self._read([]), [], incoming.isEmpty())
+        stored = self._read(hit).select(key, F.col(version).alias("_stored"), "_metadata.file_path")
         stale_file = F.when(F.col(version) > F.col("_stored"), F.col("file_path")).alias("_stale")
         known = stage(stored.join(incoming, key).select(key, stale_file), "known-keys")
         rows_per_file = dict(known.groupBy("_stale").count().collect())
