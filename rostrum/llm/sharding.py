@@ -16,6 +16,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from rostrum.functions.search import constant_array, range_number
 from rostrum.llm.columns import uniform, unused_name
 from rostrum.sources.scratch import scratch_scope, stage
 
@@ -29,22 +30,6 @@ SAMPLES_PER_RANGE = 16
 OVERFULL = 2
 
 
-def _constants(values: Sequence[int]) -> Column:
-    """A constant array that is passed as one text, which is fast however long it is."""
-    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<long>")
-
-
-def range_number(key: Column, splitters: Sequence[int]) -> Column:
-    """How many of the sorted splitters are at most `key`, by binary search."""
-    bounds = _constants(splitters)
-    strides = [2**power for power in range(len(splitters).bit_length(), -1, -1)]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def _measure(keys: DataFrame, splitters: Sequence[int]) -> list[Row]:
     """The occupied ranges in order, each with its number, size, rows and outer keys."""
     ranges = keys.groupBy(range_number(F.col("key"), splitters).alias("number")).agg(
@@ -62,7 +47,7 @@ def _sampled_quantiles(
     """Keys that cut the overfull ranges into parts of about the `wanted` size."""
     spacing = wanted / SAMPLES_PER_RANGE
     numbers = {one.number for one in overfull}
-    is_overfull = _constants([int(number in numbers) for number in range(len(splitters) + 1)])
+    is_overfull = constant_array([int(number in numbers) for number in range(len(splitters) + 1)])
     # A record is drawn in proportion to its size, and then stands for `spacing` or its own size.
     sample = (
         keys.where(uniform("key", F.lit(len(splitters))) * spacing < F.col("size"))
@@ -164,7 +149,7 @@ def assign_shards(
 
     def of_range(values: dict[int, int]) -> Column:
         listed = [values.get(number, 0) for number in range(len(splitters) + 1)]
-        return _constants(listed)[F.col(own_range)]
+        return constant_array(listed)[F.col(own_range)]
 
     place = F.row_number().over(Window.partitionBy(own_range).orderBy(own_key)) - 1
     return (
