@@ -7,18 +7,20 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostrum.jobs import AREAS, JOBS
+from rostrum.jobs import AREAS
 from rostrum.sources.scratch import scratch_scope
 from rostrum.sources.tables import Tables, publish_report
 
+Areas = Mapping[str, Sequence[Callable]]
 
-def _catalogue() -> str:
+
+def _catalogue(areas: Areas) -> str:
     lines = []
-    for area, jobs in AREAS.items():
+    for area, jobs in areas.items():
         lines.append(f"\n{area} jobs:")
         lines += [f"  {job.__name__}\n      {inspect.getdoc(job).splitlines()[0]}" for job in jobs]
     return "\n".join(lines)
@@ -31,12 +33,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Collection[str], catalogue: str) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="rostrum", epilog=_catalogue(), formatter_class=argparse.RawDescriptionHelpFormatter
+        prog="rostrum", epilog=catalogue, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     repeatable = {"type": _assignment, "action": "append", "default": []}
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--input", help="the folder of input tables")
     parser.add_argument("--table", metavar="NAME=PATH", help="a table kept elsewhere", **repeatable)
     parser.add_argument("--rename", metavar="OLD=NEW", help="rename an input column", **repeatable)
@@ -77,12 +79,13 @@ def _run(
     return publish_report(job(spark, tables, **options), output, job.__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, areas: Areas = AREAS) -> None:
+    jobs = {job.__name__: job for listed in areas.values() for job in listed}
+    parser = _parser(jobs, _catalogue(areas))
     given = parser.parse_args(arguments)
     if given.input is None and not given.table:
         parser.error("say where the tables are, with --input or --table")
-    job = JOBS[given.job]
+    job = jobs[given.job]
     try:
         options = _options(job, dict(given.set))
     except (TypeError, ValueError) as error:
