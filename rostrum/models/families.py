@@ -50,7 +50,9 @@ class Family(ABC):
         """Settings with an equal key can share work, and go to `fit_together` as one group."""
         return tuple(setting.values())
 
-    def fit_together(self, examples: DataFrame, settings: Mapping[str, Setting]) -> dict[str, Model]:
+    def fit_together(
+        self, examples: DataFrame, settings: Mapping[str, Setting]
+    ) -> dict[str, Model]:
         return {name: self.fit(examples, **setting) for name, setting in settings.items()}
 
 
@@ -84,7 +86,9 @@ class LinearSvm(Family):
     def sharing_key(self, setting: Setting) -> Hashable:
         return setting["penalty"]
 
-    def fit_together(self, examples: DataFrame, settings: Mapping[str, Setting]) -> dict[str, Model]:
+    def fit_together(
+        self, examples: DataFrame, settings: Mapping[str, Setting]
+    ) -> dict[str, Model]:
         """Start from the highest iteration limit; a fit serves every limit that it kept within."""
         models, model = {}, None
         for name in sorted(settings, key=lambda name: -settings[name]["max_iterations"]):

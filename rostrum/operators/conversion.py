@@ -35,7 +35,8 @@ def convert(text: Column, kind: T.DataType) -> Column:
 
 
 def with_types(text: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
-    return text.select(*[convert(column_named(name), types[name]).alias(name) for name in text.columns])
+    typed = [convert(column_named(name), types[name]).alias(name) for name in text.columns]
+    return text.select(*typed)
 
 
 def infer_types(
@@ -50,7 +51,8 @@ def infer_types(
         fits = value.rlike(rf"\A(?:{SPELLINGS[kind]})\z") & convert(value, kind).isNotNull()
         return F.bool_and(F.when(value != "", fits))
 
-    found = text.agg(*[F.array(*[all_fit(name, kind) for kind in kinds]) for name in columns]).first()
+    checks = [F.array(*[all_fit(name, kind) for kind in kinds]) for name in columns]
+    found = text.agg(*checks).first()
     return {
         name: next((kind for kind, fits in zip(kinds, fitting) if fits), T.StringType())
         for name, fitting in zip(columns, found)

@@ -133,9 +133,11 @@ def _product_sums(frame: DataFrame, layout: FeatureLayout) -> DataFrame:
     magnitudes = _magnitudes(frame, list(numerics))
 
     def number(name: str) -> Column:
+        if not layout.scaling.ranges[name]:
+            return F.lit(0.0)
         # Neither scale nor centre changes a correlation, and centring avoids near-equal sums.
         centre = (layout.scaling.medians[name] or 0.0) / magnitudes[name]
-        return F.col(name) / magnitudes[name] - centre if layout.scaling.ranges[name] else F.lit(0.0)
+        return F.col(name) / magnitudes[name] - centre
 
     rows = vocabulary.with_indexes(frame).select(
         *[vocabulary.slot(name).alias(name) for name in vocabulary.columns],

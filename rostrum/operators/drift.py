@@ -15,11 +15,13 @@ from rostrum.sources.scratch import stage
 SIDES = ("archive", "new")
 
 
+def _decile_positions(count: int, _missing: int) -> list[int]:
+    return [-(-tenths * count // 10) for tenths in range(1, 10)]
+
+
 def _bin_counts(archive: DataFrame, new: DataFrame, roles: Roles) -> DataFrame:
     """The rows of either side in each `column_name` and bin, whose `category` is null for gaps."""
-    deciles = order_statistics(
-        archive, roles.numerics, lambda count, _: [-(-tenths * count // 10) for tenths in range(1, 10)]
-    )
+    deciles = order_statistics(archive, roles.numerics, _decile_positions)
 
     def decile_bin(name: str) -> Column:
         below = [(finite(name) > decile).cast("int") for decile in deciles[name].values]

@@ -28,7 +28,8 @@ def _unexplained_shares(matrix: np.ndarray) -> np.ndarray:
     # A slot that takes part in an exact dependency is wholly explained. The others are untouched by
     # it, so the pseudo-inverse serves for them.
     is_dependent = loadings[:, is_null].sum(axis=1) > NOISE
-    return np.where(is_dependent, 0.0, 1 / (loadings[:, ~is_null] @ (1 / values[~is_null]))).clip(0, 1)
+    inverse_diagonal = loadings[:, ~is_null] @ (1 / values[~is_null])
+    return np.where(is_dependent, 0.0, 1 / inverse_diagonal).clip(0, 1)
 
 
 def inflation_factors(frame: DataFrame, layout: FeatureLayout) -> DataFrame:

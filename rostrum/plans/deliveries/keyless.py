@@ -20,9 +20,9 @@ def split_keyless_export(
     """Infer the types of a cleaned CSV file without ids, and split it without regard to labels.
 
     The file is read as table `archived_entries`. Empty fields are null. A feature is a number if
-    all its values are, and text otherwise. Rows with equal features share their `subset` and `fold`.
-    The subsets are written to `<output>/train` and `<output>/test`, each a folder of input tables
-    for the model jobs.
+    all its values are, and text otherwise. Rows with equal features share their `subset` and
+    `fold`. The subsets are written to `<output>/train` and `<output>/test`, each a folder of input
+    tables for the model jobs.
     """
     output = output or scratch_path(spark, "keyless")
     tables = Tables.at(source)

@@ -27,13 +27,16 @@ WITH entries AS (
   FROM sorted
 ), cells AS (
   SELECT is_new, column_name,
-    CASE WHEN isfinite(value) THEN coalesce(len([cut FOR cut IN cuts IF cut < value]), 0) END::VARCHAR AS bin
+    CASE WHEN isfinite(value)
+      THEN coalesce(len([cut FOR cut IN cuts IF cut < value]), 0)
+    END::VARCHAR AS bin
   FROM numbers LEFT JOIN deciles USING (column_name)
   UNION ALL
   SELECT is_new, unnest(categories), unnest([country, driver_nationality, constructor_nationality])
   FROM entries, features
 ), counts AS (
-  SELECT column_name, bin, count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows
+  SELECT column_name, bin,
+    count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows
   FROM cells GROUP BY ALL
 ), shares AS (
   SELECT *, (old_rows + 0.5::DOUBLE) / sum(old_rows + 0.5::DOUBLE) OVER feature AS a,

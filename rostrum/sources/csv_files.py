@@ -65,7 +65,7 @@ def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def _files_with_line_breaks(spark: SparkSession, path: str, files: Column) -> list[str]:
-    """The files in which quoted fields span lines, as opposed to those with stray quotes or neither.
+    """The files in which quoted fields span lines, as opposed to those with stray quotes.
 
     Either leaves lines with an odd number of quotes. Those of real fields come in pairs, of which
     the first is well-formed but for its end and the second but for its start.
@@ -83,9 +83,9 @@ def _files_with_line_breaks(spark: SparkSession, path: str, files: Column) -> li
         )
     )
     in_file = Window.partitionBy("file_path").orderBy("file_block_start", "order")
-    marks = {"pairs": F.col("opens") & F.lead("closes").over(in_file), "n": F.row_number().over(in_file)}
     spanning = (
-        odd_lines.withColumns(marks)
+        odd_lines.withColumn("pairs", F.col("opens") & F.lead("closes").over(in_file))
+        .withColumn("n", F.row_number().over(in_file))
         .groupBy("file_path")
         .agg(
             F.bool_or("pairs").alias("has_pairs"),
@@ -94,16 +94,15 @@ def _files_with_line_breaks(spark: SparkSession, path: str, files: Column) -> li
         .where("has_pairs")
         .collect()
     )
-    for file in spanning:
-        if file.has_strays:
-            raise ValueError(f"{file.file_path} mixes stray quotes with line breaks; {QUOTING_ADVICE}")
+    if mixed := [file.file_path for file in spanning if file.has_strays]:
+        raise ValueError(f"{mixed[0]} mixes stray quotes with line breaks; {QUOTING_ADVICE}")
     return [file.file_path for file in spanning]
 
 
 def read_csv_text(
     spark: SparkSession, path: str, multi_line: bool | None = None, files: Column | None = None
 ) -> DataFrame:
-    """Read CSV files from elsewhere with every column as text; `files` may filter their `_metadata`.
+    """Read CSV files from elsewhere with every column as text; `files` filters their `_metadata`.
 
     Spark can split a large file between tasks only if no field holds a line break. Unless
     `multi_line` says whether one does, a scan of the plain text finds out, file by file. A stray
@@ -131,7 +130,8 @@ def read_csv(
     error. Types are inferred, at the cost of one more scan, only for undeclared columns.
     """
     text, declared = read_csv_text(spark, path, multi_line, files), declared or {}
-    types = {**declared, **infer_types(text, [name for name in text.columns if name not in declared])}
+    undeclared = [name for name in text.columns if name not in declared]
+    types = {**declared, **infer_types(text, undeclared)}
     check_conversions(text, types)
     return with_types(text, types)
 
@@ -152,6 +152,7 @@ def stream_csv(
     if multi_line is None:
         whole_row = rf"[\r\n](?:[^\r\n,]*+,){{{len(schema) - 1}}}"
         holds_row = F.array(*[column_named(name).rlike(whole_row) for name in schema.names])
-        problem = F.format_string(f"%s has an unclosed quote; {QUOTING_ADVICE}", "_metadata.file_path")
+        message = f"%s has an unclosed quote; {QUOTING_ADVICE}"
+        problem = F.format_string(message, "_metadata.file_path")
         text = text.where(F.when(F.array_max(holds_row), F.raise_error(problem)).otherwise(True))
     return with_types(text, {one.name: one.dataType for one in schema})

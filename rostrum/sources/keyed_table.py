@@ -94,7 +94,8 @@ class KeyedTable:
         """Compare a delivery with the stored keys and versions, without changing the table.
 
         Only the files that can hold one of its keys are opened, and a delivery that is small enough
-        to broadcast shuffles none of them. Keys are distinct on both sides, so no join has a hot key.
+        to broadcast shuffles none of them. Keys are distinct on both sides, so no join has a hot
+        key.
         """
         key, version = self.key, self.version
         incoming = latest(rows.select(self.schema.names), [key], [version])
@@ -129,7 +130,7 @@ class KeyedTable:
         self._commit(changes.added.unionByName(carried), kept, delivery)
 
     def _files_hit(self, incoming: DataFrame, files: dict[str, FileNote]) -> list[str]:
-        """The files whose key range holds an incoming key. At most two rows per file are collected."""
+        """The files whose key range holds an incoming key. Up to two rows a file are collected."""
         ends = sorted({end for note in files.values() for end in (note.low, note.high + 1)})
         passed = incoming.select(range_number(F.col(self.key), ends)).distinct().collect()
         hits = sorted(ends[count - 1] for (count,) in passed if count)
@@ -174,7 +175,8 @@ class KeyedTable:
         rows = rows.withColumns({name: F.col(self.partition_by) for name in partitions})
         order = [*partitions, self.key]
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        ordered.write.option("maxRecordsPerFile", MAX_FILE_ROWS).parquet(path, partitionBy=partitions)
+        writer = ordered.write.option("maxRecordsPerFile", MAX_FILE_ROWS)
+        writer.parquet(path, partitionBy=partitions)
         return self._describe(read_parquet(self.spark, [path], self.schema))
 
     def _describe(self, stored: DataFrame) -> dict[str, FileNote]:

@@ -75,7 +75,7 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
-    """`frame` cut from its lineage, with its partitions and row order, for the length of the block."""
+    """`frame` cut from its lineage, with its partitions and row order, until the block ends."""
     shared_folder(frame.sparkSession)
     cut = frame.checkpoint()
     written = cut._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()

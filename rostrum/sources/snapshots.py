@@ -71,8 +71,8 @@ def current_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
 def retire_superseded(spark: SparkSession, folder: str) -> None:
     """Put an underscore before the name of every complete snapshot but the current one.
 
-    Spark, Hadoop and Arrow skip such names, so a plain read of the folder finds one table. The files
-    stay until their owner expires them.
+    Spark, Hadoop and Arrow skip such names, so a plain read of the folder finds one table. The
+    files stay until their owner expires them.
     """
     for snapshot in list(complete_snapshots(spark, folder))[1:]:
         filesystem.rename(spark, snapshot.path, f"{folder}/_{snapshot.path.rpartition('/')[2]}")

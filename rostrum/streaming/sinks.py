@@ -29,7 +29,7 @@ def week_of(instant: str) -> Column:
 
 
 def _spans(weeks: Collection[int]) -> list[tuple[int, int]]:
-    """The first and last weeks of a few spans that cover `weeks` and leave out their widest gaps."""
+    """The first and last weeks of a few spans that cover `weeks` but not their widest gaps."""
     if not weeks:
         return []
     gaps = [(last, first) for last, first in pairwise(sorted(weeks)) if first > last + 1]

@@ -193,7 +193,8 @@ def test_a_resumed_or_repeated_refresh_cleans_only_new_rows(
         if days:
             rows = [{"result_id": day, "published_at": CUT_OFF + timedelta(day)} for day in days]
             delivery = spark.createDataFrame(arrow_table("raw_entries", rows))
-            delivery.write.save(str(tmp_path / "in box/raw_entries"), file_format, "append", header=True)
+            folder = str(tmp_path / "in box/raw_entries")
+            delivery.write.save(folder, file_format, "append", header=True)
         return jobs.refresh_cleaned_entries(spark, str(tmp_path / "in box"), output).count()
 
     monkeypatch.setattr(CleanedStore, "add", add_but_stop_once)

@@ -1,4 +1,4 @@
-"""CSV files from other tools lose no rows or values. Hand-written lines are made up or corrupted."""
+"""CSV files from other tools lose nothing. Hand-written lines are made up or corrupted."""
 
 from pathlib import Path
 
@@ -18,7 +18,7 @@ ONE_SETTING = {"grid": {"penalty": [0.01], "l1_share": [0.0]}, "split": Split(fo
 
 @pytest.fixture(scope="module")
 def exported(small, tmp_path_factory) -> str:
-    """The sample tables as pandas writes them, with `3.0` in every integer column that has a gap."""
+    """The sample tables as pandas writes them, with `3.0` in integer columns that have a gap."""
     folder = tmp_path_factory.mktemp("exported")
     for name in TABLE_SCHEMAS:
         pd.read_parquet(f"{small}/{name}.parquet").to_csv(folder / f"{name}.csv", index=False)
@@ -35,7 +35,8 @@ def exported(small, tmp_path_factory) -> str:
     ],
 )
 def test_a_pandas_export_gives_the_parquet_result(spark, small, exported, job, options):
-    assert pd.read_csv(Path(exported, "race_results.csv"), dtype=str).grid.dropna().iloc[0][-2:] == ".0"
+    written = pd.read_csv(Path(exported, "race_results.csv"), dtype=str)
+    assert written.grid.dropna().iloc[0].endswith(".0")
     assert_same_rows(job(spark, exported, **options), job(spark, small, **options))
 
 

@@ -147,7 +147,10 @@ def test_versions_are_reduced_before_the_shuffle(spark, small):
         (jobs.one_hot_encode, {"result_id", *CATEGORIES}),
         (
             jobs.metrics_by_constructor_nationality,
-            {"model_name", "true_label", "predicted_label", "score", "constructor_id", CATEGORIES[2]},
+            {
+                "model_name", "true_label", "predicted_label", "score", "constructor_id",
+                "constructor_nationality",
+            },
         ),
     ],
 )

@@ -132,7 +132,8 @@ def test_an_unclosed_quote_stops_a_csv_feed_instead_of_losing_rows(spark, tmp_pa
     # Made-up lines, the fourth corrupted on purpose.
     lines = [f"{number},a.csv,{number},{later_field}" for number in range(1, 21)]
     lines[3] = '4,a.csv,4,"unclosed'
-    (tmp_path / "entry_lines.csv").write_text("\n".join(["line_id,file_name,line_no,line_text", *lines]))
+    header = "line_id,file_name,line_no,line_text"
+    (tmp_path / "entry_lines.csv").write_text("\n".join([header, *lines]))
     output = str(tmp_path / "output")
     with pytest.raises(Exception, match="entry_lines.csv"):
         jobs.stream_csv_ingest(spark, str(tmp_path), output)

@@ -10,7 +10,8 @@ from rostrum.sources.tables import Tables, read_published
 
 def test_unlisted_columns_are_kept_parsed_and_filled(spark, tmp_path):
     lines = [
-        "result_id,team_name,race_date,race_position_order,alt,q1,q2,fastest_lap_speed,wind.kmh,a `b`",
+        "result_id,team_name,race_date,race_position_order,alt,q1,q2,fastest_lap_speed,"
+        "wind.kmh,a `b`",
         "1,x,2020-07-05,1,-3.9,1:04.111,\\N,200.5,5,dry",
         "2,x,2020-9-05,4,\\N,1:05.5,\\N, 180 ,,\\N",
         "3,x,\\N,,12 m,slow,1:00.000,1e2,7,",
@@ -37,12 +38,14 @@ def test_unlisted_columns_are_kept_parsed_and_filled(spark, tmp_path):
 def test_the_cleaned_export_has_medians_in_its_gaps_and_feeds_the_models(spark, small, tmp_path):
     cells = jobs.clean_wide_export(spark, small, str(tmp_path)).toPandas()
     assert list(cells.columns[:3]) == ["result_id", "published_at", "column_name"]
-    for _, column in cells[cells.column_name.isin(cells.column_name[cells.was_missing])].groupby("column_name"):
+    with_gaps = cells[cells.column_name.isin(cells.column_name[cells.was_missing])]
+    for _, column in with_gaps.groupby("column_name"):
         (fill,) = set(column.number_value[column.was_missing])
         low, high = np.quantile(column.number_value[~column.was_missing], [0.49, 0.51])
         assert low <= fill <= high
     cleaned = Tables(paths={"archived_entries": str(tmp_path / "cleaned_export")})
-    assert jobs.label_correlations(spark, cleaned).where("slot_name = 'quali_position'").first().r < -0.3
+    correlations = jobs.label_correlations(spark, cleaned)
+    assert correlations.where("slot_name = 'quali_position'").first().r < -0.3
 
 
 def test_a_keyless_file_keeps_its_values_and_is_split_by_features_alone(spark, medium, tmp_path):

@@ -24,7 +24,8 @@ def test_the_winner_reports_its_tuned_and_its_default_parameters(spark, small):
     best = jobs.tune_logistic(spark, small, **options).where("is_best").first()
     ((*columns, listed),) = jobs.winner_parameters(spark, small, **options).collect()
     assert columns == [best.train_rows, 0.01, 0.5, 100, 1e-6, 0.5, True, True]
-    wanted = LogisticRegression(regParam=best.penalty, elasticNetParam=best.l1_share).extractParamMap()
+    learner = LogisticRegression(regParam=best.penalty, elasticNetParam=best.l1_share)
+    wanted = learner.extractParamMap()
     assert listed == sorted(f"{parameter.name}={value}" for parameter, value in wanted.items())
 
 
@@ -46,4 +47,5 @@ def test_the_log_covers_every_entry_and_is_read_by_the_evaluation_jobs(spark, me
 
     without_archive = Tables(paths={"raw_entries": f"{medium}/raw_entries.parquet"})
     again = jobs.log_tuned_predictions(spark, without_archive, str(tmp_path))
-    assert_same_rows(again.drop("prediction_id", "scored_at"), log.drop("prediction_id", "scored_at"))
+    of_the_run = "prediction_id", "scored_at"
+    assert_same_rows(again.drop(*of_the_run), log.drop(*of_the_run))

@@ -46,7 +46,7 @@ def sources(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def log(tmp_path_factory) -> str:
-    # Model, entry, outcome, score and class. Model "a" scores entry 4 twice, and the last row fails.
+    # Model, entry, outcome, score and class. Model "a" scores entry 4 twice; the last row fails.
     said = [
         ("a", 1, 1, 0.9, 1), ("a", 2, 0, 0.6, 1), ("a", 3, 1, 0.6, 1), ("a", 4, 0, 0.95, 1),
         ("a", 4, 0, 0.1, 0), ("b", 1, 1, -1.0, 0), ("b", 2, 0, -2.0, 0), ("b", 4, 0, -3.0, 0),
@@ -84,7 +84,8 @@ def test_csv_delivery_audit(spark, tmp_path):
     lines = ["a,b", '1,"x,y"', "", "a,b", '1,"x', "1,2,3", '1,"x,y"', "1,2,3"]
     rows = [(number, "first", number, text) for number, text in enumerate(lines, 1)]
     rows += [(20, "second", 5, "c,d"), (21, "second", 6, '1,"x,y"')]
-    folder = write_tables(tmp_path, entry_lines=records("line_id file_name line_no line_text", *rows))
+    delivered = records("line_id file_name line_no line_text", *rows)
+    folder = write_tables(tmp_path, entry_lines=delivered)
     assert sorted(row[1:] for row in jobs.csv_delivery_audit(spark, folder).collect()) == [
         (3, "blank", None), (4, "repeated_header", 2), (5, "bad_quoting", None),
         (6, "field_count", 3), (7, "repeated_line", 2), (8, "field_count", 3),
@@ -96,9 +97,11 @@ def test_model_agreement(spark, log):
 
 
 def test_race_podium_picks(spark, log):
-    picks = jobs.race_podium_picks(spark, log).select("model_name", "place", "result_id", "race_hits")
+    columns = "model_name", "place", "result_id", "race_hits"
+    picks = jobs.race_podium_picks(spark, log).select(*columns)
     assert sorted(picks.collect()) == [
-        ("a", 1, 1, 2), ("a", 2, 2, 2), ("a", 3, 3, 2), ("b", 1, 1, 1), ("b", 2, 2, 1), ("b", 3, 4, 1),
+        ("a", 1, 1, 2), ("a", 2, 2, 2), ("a", 3, 3, 2),
+        ("b", 1, 1, 1), ("b", 2, 2, 1), ("b", 3, 4, 1),
     ]
 
 
@@ -127,7 +130,8 @@ def test_feature_drift(spark, tmp_path):
         "result_id published_at grid country",
         (1, day(0), 1, "old"), (1, day(1), 9, "x"), (2, day(0), None, "x"),
     )
-    report = jobs.feature_drift(spark, write_tables(tmp_path, archived_entries=archive, raw_entries=new))
+    folder = write_tables(tmp_path, archived_entries=archive, raw_entries=new)
+    report = jobs.feature_drift(spark, folder)
     found = {name: figures for name, *figures in report.collect()}
     assert found["country"] == [0, 0, 1, 0.0]
     # Four bins, each with a share of 3/8 on one side and 1/8 on the other.
