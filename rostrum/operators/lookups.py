@@ -1,10 +1,11 @@
-"""Foreign-key joins that hold up whatever the size of the table and the skew of the keys."""
+"""Joins that hold up whatever the size of the table and the skew of the keys."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.operators.sizing import fits_broadcast, shuffle_partitions
@@ -12,7 +13,21 @@ from rostrum.operators.sizing import fits_broadcast, shuffle_partitions
 # A key is hot when it holds this share of the rows, so at most 100 keys are ever treated as hot.
 # Milder skew is left to adaptive execution.
 HOT_SHARE = 0.01
-SALT = "_salt"
+SALT, OTHER_SALT = "_salt", "_other_salt"
+
+
+def _dealt(rows: DataFrame, salt: str, shares: Column) -> DataFrame:
+    """Put each row into one of its key's `shares`.
+
+    The draw separates even exact copies, yet is the same when a lost task is run again.
+    """
+    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return rows.withColumn(salt, F.when(shares > 1, F.pmod(draw, shares)).otherwise(0).cast("int"))
+
+
+def _copied(rows: DataFrame, salt: str, shares: Column) -> DataFrame:
+    """Put each row into all of its key's `shares`, where it meets each `_dealt` row once."""
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
 
 
 def lookup(
@@ -33,16 +48,27 @@ def lookup(
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    # Rows of a hot key are dealt into shares, and its table rows are copied to every share. Joining
-    # on the key and the share thus finds exactly the pairs of the plain join. The draw separates
-    # even exact copies, yet is the same when a lost task is run again.
-    shares = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*on).isin(hot_keys(rows if profile is None else profile, on))
-    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    own_share = F.when(is_hot, F.pmod(draw, F.lit(shares))).otherwise(0)
-    every_share = F.explode(F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0)))
-    dealt = rows.withColumn(SALT, own_share.cast("int"))
-    return dealt.join(table.withColumn(SALT, every_share), [*on, SALT], how).drop(SALT)
+    shares = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = _dealt(rows, SALT, shares)
+    return dealt.join(_copied(table, SALT, shares), [*on, SALT], how).drop(SALT)
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The side on which a key is hot is dealt over all tasks, and the other is copied. If it is hot on
+    both, each task gets one cell of a square grid of their shares. Both sides are read twice.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    on_left, on_right = (F.xxhash64(*on).isin(hot_keys(side, on)) for side in (left, right))
+    left_shares, right_shares = (
+        F.when(on_left & on_right, math.ceil(math.sqrt(tasks))).when(is_hot, tasks).otherwise(1)
+        for is_hot in (on_left, on_right)
+    )
+    left = _copied(_dealt(left, SALT, left_shares), OTHER_SALT, right_shares)
+    right = _copied(_dealt(right, OTHER_SALT, right_shares), SALT, left_shares)
+    return left.join(right, [*on, SALT, OTHER_SALT]).drop(SALT, OTHER_SALT)
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:

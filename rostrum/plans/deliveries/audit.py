@@ -20,40 +20,44 @@ def csv_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
     A file's header is its first line. A later line gets the first `problem` that applies: `blank`,
     `repeated_header`, `bad_quoting`, `field_count` or `repeated_line`.
 
+    Each line is read once, down to its field count and a 128-bit digest, so no text is shuffled.
     One bulk file can hold much of the input, so nothing is partitioned by file alone. Headers and
-    repeated texts are found by aggregation and then looked up.
+    repeats are found by aggregation and then looked up.
     """
-    lines = read_table(spark, source, "entry_lines").select("file_name", "line_no", "line_text")
-    text = F.col("line_text")
+    text, digest, fields = F.col("line_text"), F.col("digest"), F.col("field_count")
+    hashed = F.unhex(F.sha2(text, 256).substr(1, 32))
+    summaries = read_table(spark, source, "entry_lines").select(
+        "file_name",
+        "line_no",
+        F.when(~csv_fields.is_blank(text), hashed).alias("digest"),
+        csv_fields.field_count(text).alias("field_count"),
+    )
+    lines = stage(summaries, "line-summaries")
     headers = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by(text, "line_no").alias("header")
+        F.min("line_no").alias("header_no"),
+        F.min_by(digest, "line_no").alias("header"),
+        F.zeroifnull(F.min_by(fields, "line_no")).alias("header_fields"),
     )
-    header_fields = F.zeroifnull(csv_fields.field_count(F.col("header")))
     repeats = (
-        lines.groupBy("file_name", "line_text")
+        lines.groupBy("file_name", "digest")
         .agg(F.min("line_no").alias("first_no"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     known_headers, known_repeats = run_together(
-        spark,
-        [
-            lambda: stage(headers.withColumn("header_fields", header_fields), "headers"),
-            lambda: stage(repeats, "repeated-lines"),
-        ],
+        spark, [lambda: stage(headers, "headers"), lambda: stage(repeats, "repeated-lines")]
     )
 
     body = lookup(lines, known_headers, ["file_name"]).where("line_no > header_no")
-    body = lookup(body, known_repeats, ["file_name", "line_text"], "left", profile=lines)
+    body = lookup(body, known_repeats, ["file_name", "digest"], "left", profile=lines)
     problem = (
-        F.when(csv_fields.is_blank(text), "blank")
-        .when(text == F.col("header"), "repeated_header")
-        .when(~csv_fields.is_readable(text), "bad_quoting")
-        .when(F.size(csv_fields.raw_fields(text)) != F.col("header_fields"), "field_count")
+        F.when(digest.isNull(), "blank")
+        .when(digest == F.col("header"), "repeated_header")
+        .when(fields.isNull(), "bad_quoting")
+        .when(fields != F.col("header_fields"), "field_count")
         .when(F.col("line_no") > F.col("first_no"), "repeated_line")
     )
-    field_count = csv_fields.field_count(text).alias("field_count")
     return body.where(problem.isNotNull()).select(
-        "file_name", "line_no", problem.alias("problem"), field_count
+        "file_name", "line_no", problem.alias("problem"), fields
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.operators.lookups import lookup, narrowed
+from rostrum.operators.lookups import narrowed, pair_up
 from rostrum.plans.entries import ENTRANT, KEY, VERSION
 from rostrum.plans.merging.merge import widen_results
 from rostrum.sources.schemas import wide_schema
@@ -90,7 +90,7 @@ def _pair(results: DataFrame, records: DataFrame) -> DataFrame:
     week = week_of(VERSION)
     results = results.withColumn("week", week).withColumnRenamed(VERSION, result_at)
     records = records.withColumn("week", F.explode(F.array(week, week + 1)))
-    near = lookup(results, records.withColumnRenamed(VERSION, record_at), [*ENTRANT, "week"])
+    near = pair_up(results, records.withColumnRenamed(VERSION, record_at), [*ENTRANT, "week"])
     gap = F.unix_micros(result_at) - F.unix_micros(record_at)
     return near.where(gap.between(0, WEEK_MICROS)).select(
         KEY, result_at, "qualify_id", record_at, "race_id", "quali_position", "q1", "grid",

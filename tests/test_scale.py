@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from rostrum import jobs
 from rostrum.functions.splits import Split
 from rostrum.operators import ranking, roc
-from rostrum.operators.lookups import SALT, lookup
+from rostrum.operators.lookups import SALT, lookup, pair_up
+from rostrum.operators.sampling import bounded_sample
 from rostrum.operators.versions import latest
 from rostrum.plans.entries import CATEGORIES
 from rostrum.sources.tables import read_table
@@ -101,6 +102,33 @@ def test_exact_copies_are_spread_too(spark, nothing_is_small):
     assert largest_share(joined, F.spark_partition_id()) < 0.5
 
 
+@pytest.mark.parametrize("left_copies, right_copies", [(4000, 1), (1, 4000), (300, 300)])
+def test_a_key_that_is_hot_on_either_side_is_spread_when_pairing(
+    spark, nothing_is_small, left_copies, right_copies
+):
+    def side(name, copies):
+        key = F.greatest(F.col("id"), F.lit(0)).alias("key")
+        return spark.range(1 - copies, 1001).select(key, F.col("id").alias(name))
+
+    left, right = side("left", left_copies), side("right", right_copies)
+    with settings(spark, {"spark.sql.shuffle.partitions": 25}):
+        paired = pair_up(left, right, ["key"])
+        assert largest_share(paired, F.spark_partition_id()) < 0.25
+        assert_same_rows(paired, left.join(right, "key"))
+
+
+def test_a_bounded_sample_is_full_and_does_not_depend_on_partitions(spark):
+    first, second = (bounded_sample(spark.range(0, 50_000, 1, n), 100, ["id"]) for n in (1, 40))
+    assert first.count() == 100
+    assert_same_rows(first, second)
+    assert_same_rows(bounded_sample(spark.range(7), 100, ["id"]), spark.range(7))
+
+
+def test_the_delivery_audit_shuffles_no_text(spark, awkward, nothing_is_small, written_plans):
+    plans = [physical_plan(jobs.csv_delivery_audit(spark, awkward)), *written_plans]
+    assert ["Exchange" in plan for plan in plans if "line_text" in plan] == [False]
+
+
 def test_one_model_is_cut_into_small_bands_whatever_its_score_range(spark):
     score = F.when(F.col("id") == 0, 1e300).otherwise(0.5 + F.col("id") * 1e-15)
     scored = spark.range(20_000).select(F.lit(0).alias("label"), score.alias("score"))
