@@ -67,7 +67,8 @@ class Tokenizer:
 
         model = description["model"]
         specials = {token["content"]: token["id"] for token in description["added_tokens"]}
-        by_id = {at: spelled(token) for token, at in model["vocab"].items() if token not in specials}
+        ordinary = model["vocab"].keys() - specials.keys()
+        by_id = {model["vocab"][token]: spelled(token) for token in ordinary}
         by_id |= {at: token.encode() for token, at in specials.items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         automaton = TokenAutomaton.compile(
@@ -122,7 +123,8 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer, decode: bool =
     """
     text = text_or_empty("text")
     if not decode:
-        return documents.withColumn("token_ids", batch_function(tokenizer.encoder, "array<int>")(text))
+        encode = batch_function(tokenizer.encoder, "array<int>")
+        return documents.withColumn("token_ids", encode(text))
 
     def prepare() -> Callable[[pa.Array], pa.StructArray]:
         to_ids, to_text = tokenizer.encoder(), tokenizer.decoder()

@@ -2,8 +2,8 @@
 
 Five small transducers each rewrite a stream of word classes and weigh what they emit. Their
 composition is one table, in which an arc's weight is the product of the five, or zero unless it
-emits an insult or a threat. So "you are an idiot" outweighs "idiot", which outweighs "you are not an
-idiot" and "they called me an idiot", and "kill" counts only with someone to be killed.
+emits an insult or a threat. So "you are an idiot" outweighs "idiot", which outweighs "you are not
+an idiot" and "they called me an idiot", and "kill" counts only with someone to be killed.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ VOW, INSULT, THREAT = range(14, 17)
 ENDS = (CLAUSE_END, LINE_END)
 MATCHES = (INSULT, THREAT)
 
-# From a state and a symbol to the next state, the emitted symbol and a weight. State 0 is the start.
+# From a state and a symbol to the next state, the emitted symbol and a weight. It starts at 0.
 Transducer = Callable[[int, int], tuple[int, int, float]]
 
 
 def _scope(state: int, symbol: int, opens: bool, words: int) -> int:
-    """How many more content words a cue reaches. Grammar words are free; a clause's end closes it."""
+    """How many more content words a cue reaches. Grammar words are free; a clause ends it."""
     if opens:
         return words
     return 0 if symbol in ENDS else max(0, state - (symbol in (WORD, INSULT)))
@@ -34,7 +34,9 @@ def _scope(state: int, symbol: int, opens: bool, words: int) -> int:
 def insult(state: int, symbol: int) -> tuple[int, int, float]:
     """Abuse is an insult, and a worse one straight after a booster or more abuse."""
     following = int(symbol in (ABUSE, BOOSTER))
-    return (following, INSULT, 1.5 if state else 1.0) if symbol == ABUSE else (following, symbol, 1.0)
+    if symbol == ABUSE:
+        return following, INSULT, 1.5 if state else 1.0
+    return following, symbol, 1.0
 
 
 def threat(state: int, symbol: int) -> tuple[int, int, float]:
@@ -75,7 +77,7 @@ def reported_speech(state: int, symbol: int) -> tuple[int, int, float]:
 
 
 def compose(cascade: Sequence[Transducer]) -> list[list[tuple[int, float]]]:
-    """The product of transducers that feed each other: per state and symbol, next state and weight."""
+    """The product of chained transducers: per state and symbol, the next state and a weight."""
     states = [(0,) * len(cascade)]
     numbers = {states[0]: 0}
     table = []

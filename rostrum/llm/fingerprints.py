@@ -1,12 +1,13 @@
 """Fingerprint texts by the polynomial hashes of all their prefixes (Karp and Rabin, 1987).
 
-The hash of any span is a difference of two prefixes, so two spans are compared in constant time, and
-the longest common extension of two positions is found by binary search. Positions count code points
-from 0. Hashes have 84 bits and a fixed base: safe against chance, but not against forged collisions.
+The hash of any span is a difference of two prefixes, so two spans are compared in constant time,
+and the longest common extension of two positions is found by binary search. Positions count code
+points from 0. Hashes have 84 bits and a fixed base: safe against chance, but not against forged
+collisions.
 
 All operators here are column functions, so they shuffle nothing, touch no other column whatever its
-name, and give one value for each row, repeated or not. They hash texts of any length whole, and read
-a null text as the empty one.
+name, and give one value for each row, repeated or not. They hash texts of any length whole, and
+read a null text as the empty one.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ class PrefixHashes:
         return f"{length:x}-{shifted % MODULUS:021x}"
 
     def extension(self, at: int, other: PrefixHashes, other_at: int, step: int = 1) -> int:
-        """For how many code points two texts agree from a position each; before it if `step` is -1."""
+        """How many code points agree from a position in each text; before it if `step` is -1."""
         room = min(self.length - at, other.length - other_at) if step > 0 else min(at, other_at)
         origin, other_origin = self.prefix(at), other.prefix(other_at)
         scale, other_scale = pow(BASE, other_at, MODULUS), pow(BASE, at, MODULUS)
@@ -108,7 +109,9 @@ def span_fingerprints(text: Column | str, spans: Column | str) -> Column:
 
     def digests(value: str, wanted: list[dict | None] | None) -> list[str | None]:
         hashes = PrefixHashes(value)
-        return [hashes.digest(**one) if one and hashes.holds(**one) else None for one in wanted or ()]
+        return [
+            hashes.digest(**one) if one and hashes.holds(**one) else None for one in wanted or ()
+        ]
 
     return row_function(digests, "array<string>")(text_or_empty(text), spans)
 
@@ -128,10 +131,11 @@ def common_extension(
 
 
 def compare_texts(text: Column | str, *others: Column | str) -> Column:
-    """A struct of the text's `fingerprint`, and `others` with each one's `fingerprint` and `likeness`.
+    """A struct of the text's `fingerprint`, and the `fingerprint` and `likeness` of `others`.
 
     Likeness is the share of the longer text that lies in the common beginning or the common end. It
-    is 1 for equal texts, empty ones included, and falls with the stretch that edits are spread over.
+    is 1 for equal texts, empty ones included, and falls with the stretch that edits are spread
+    over.
     """
 
     def compare(*values: str) -> tuple[str, list[tuple[str, float]]]:

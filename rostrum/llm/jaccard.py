@@ -31,7 +31,8 @@ def _overlap(size: str, other_size: str, percent: int) -> Column:
 
 def _early_enough(side: str, percent: int) -> Column:
     """Whether the overlap can still be reached if the first match is at this side's position."""
-    return F.col(f"{side}size") - F.col(f"{side}position") >= _overlap("size", "other_size", percent)
+    remaining = F.col(f"{side}size") - F.col(f"{side}position")
+    return remaining >= _overlap("size", "other_size", percent)
 
 
 def _members(sets: DataFrame) -> DataFrame:
@@ -83,8 +84,9 @@ def _hub_candidates(postings: DataFrame, percent: int) -> DataFrame:
 def _candidates_across(postings: DataFrame, percent: int) -> DataFrame:
     """Every candidate pair whose documents differ in column `component`.
 
-    The smaller set of a pair has its first match in an even shorter prefix, which is indexed. Probes
-    meet one row per size and component there, and only the rows that fit are expanded to documents.
+    The smaller set of a pair has its first match in an even shorter prefix, which is indexed.
+    Probes meet one row per size and component there, and only the rows that fit are expanded to
+    documents.
     """
     indexed = postings.where(F.col("size") - F.col("position") >= _overlap("size", "size", percent))
     index = indexed.select(
@@ -140,8 +142,8 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """The whole join, on the terms of `similar_groups`, as two tables.
 
-    The first has `doc_id`, `other_id` and `similarity` once for each link between representatives of
-    equal sets. The second has every row's `doc_id`, set `size` and `representative`.
+    The first has `doc_id`, `other_id` and `similarity` once for each link between representatives
+    of equal sets. The second has every row's `doc_id`, set `size` and `representative`.
     """
     sets, members, postings = _prepare(documents, width, percent)
     candidates = _candidates_across(postings.withColumn("component", F.col("doc_id")), percent)
@@ -154,17 +156,17 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFr
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Give each row's `doc_id` its `n_shingles` and `component_id`, the smallest id it is linked to.
+    """Give each row's `doc_id` its `n_shingles` and `component_id`, the smallest id it reaches.
 
-    A document's set is its distinct runs of `width` words, with A to Z lower-cased; fewer words make
-    one shingle. Sets link if their intersection is at least `percent` of their union, and links
-    chain. Shingles are compared by 64-bit hash. Nothing is capped, whatever the length of a text or
-    the size of a group.
+    A document's set is its distinct runs of `width` words, with A to Z lower-cased; fewer words
+    make one shingle. Sets link if their intersection is at least `percent` of their union, and
+    links chain. Shingles are compared by 64-bit hash. Nothing is capped, whatever the length of a
+    text or the size of a group.
 
     A text that is null or has no words has an empty set and links with nothing. A row without an id
-    links with nothing and has a null component. Rows that repeat an id link as one document, through
-    any of their texts. Each row gives one row, so an empty table stays empty. Other columns are
-    ignored.
+    links with nothing and has a null component. Rows that repeat an id link as one document,
+    through any of their texts. Each row gives one row, so an empty table stays empty. Other columns
+    are ignored.
     """
 
     def build() -> DataFrame:

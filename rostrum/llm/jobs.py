@@ -55,8 +55,8 @@ def corpus_tokenizer(path: str | None = None) -> Tokenizer:
 
 def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Allow or block every page by its URL: by a site rule, or else by the terms in it."""
-    judged = judge_urls(read_corpus_table(spark, source, "pages").select("page_id", "url"), SITE_RULES)
-    return judged.select(
+    pages = read_corpus_table(spark, source, "pages").select("page_id", "url")
+    return judge_urls(pages, SITE_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms", "soft_weight"
     )
 

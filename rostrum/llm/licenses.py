@@ -21,6 +21,7 @@ LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The templates are broadcast, so their size is bounded.
 MAX_TEMPLATE_CHARACTERS = 2_000_000
 DOCUMENT = ("doc_id", "text_hash", "n_words")
+TEMPLATE = ("number", "label", "is_base", "min_score", "length", "width")
 
 
 def _words(text: str) -> Column:
@@ -54,7 +55,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int)
             F.xxhash64(*_gram(k)).alias("gram_hash"),
             F.concat_ws(" ", *_gram(k)).alias("expected"),
             F.col("at").alias("template_at"),
-            F.struct("number", "label", "is_base", "min_score", "length", "width").alias("template"),
+            F.struct(*TEMPLATE).alias("template"),
         )
     )
 
@@ -67,7 +68,8 @@ def _votes(documents: DataFrame, grams: DataFrame, k: int) -> DataFrame:
     widths = [width for (width,) in grams.select("template.width").distinct().collect()] or [k]
     is_blank = F.col("at") < 0
     return (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
+        documents.select("doc_id", "text")
+        .withColumns({"text_hash": F.xxhash64("text"), "words": _words("text")})
         .withColumn("n_words", F.size("words"))
         .withColumn("at", F.explode_outer(F.sequence(F.lit(-1), F.col("n_words") - 1)))
         .withColumn("width", F.explode_outer(F.lit(widths)))
@@ -113,7 +115,7 @@ def _verified(spans: DataFrame) -> DataFrame:
     width = F.col("template.width")
 
     def follow(chain: Column, vote: Column) -> Column:
-        gained = F.least(width, vote["at"] - chain["at"], vote["template_at"] - chain["template_at"])
+        gained = F.least(width, *[vote[name] - chain[name] for name in ("at", "template_at")])
         longer = F.struct(
             F.coalesce(chain["start"], vote["at"]).alias("start"),
             vote["at"].alias("at"),

@@ -1,19 +1,22 @@
 WITH RECURSIVE texts AS (
     SELECT doc_id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+'
            ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS shingle
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS shingle
     FROM (
         SELECT doc_id, words, unnest(generate_series(1, greatest(1, len(words) - 2))) AS place
         FROM texts
         WHERE len(words) > 0
     )
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), shared AS (
     SELECT one.doc_id, other.doc_id AS other_id, count(*) AS n_shared
     FROM shingles AS one JOIN shingles AS other USING (shingle)

@@ -94,7 +94,7 @@ def _split(keys: DataFrame, shards: int) -> tuple[list[int], list[Row], float]:
 
 
 def _place(ranges: Sequence[Row], shards: int, limit: float) -> dict[int, int]:
-    """Each range's shard. Large groups go whole to the emptiest one, and the rest fill up in order."""
+    """Each range's shard. Large groups go whole to the emptiest one; the rest fill up in order."""
 
     def size_of(run: Sequence[Row]) -> int:
         return sum(one.size for one in run)
@@ -121,8 +121,8 @@ def assign_shards(
     """Add `shard`, from 0, and `slot`, which numbers each shard's rows from 0 without a gap.
 
     The shards' sums of `size` are within about 2% of each other, or one record if that is more.
-    Rows of equal `group` share a shard, unless no shard has room for them all. Reruns agree, however
-    the rows are partitioned. `records` is read twice and shuffled once.
+    Rows of equal `group` share a shard, unless no shard has room for them all. Reruns agree,
+    however the rows are partitioned. `records` is read twice and shuffled once.
 
     A null group or id is a value like any other, and a size that is null or below 1 counts as 1.
     Rows that tie in group and id share a shard and take neighbouring slots in any order. An empty
@@ -155,7 +155,8 @@ def assign_shards(
     return (
         records.withColumn(own_key, key)
         .withColumn(own_range, range_number(F.col(own_key), splitters))
-        .withColumns({"shard": of_range(shard_of).cast("int"), "slot": of_range(first_slot) + place})
+        .withColumn("shard", of_range(shard_of).cast("int"))
+        .withColumn("slot", of_range(first_slot) + place)
         .drop(own_key, own_range)
     )
 

@@ -84,7 +84,7 @@ class TokenAutomaton:
 
 
 def _with_gap(bounds: array, start: int, stop: int) -> array:
-    """A copy of a state's sorted gap bounds that also lacks the labels from `start` up to `stop`."""
+    """A copy of a state's sorted gap bounds that also lacks labels `start` up to `stop`."""
     before, after = bisect_left(bounds, start), bisect_right(bounds, stop)
     added = [start] * (before % 2 == 0) + [stop] * (after % 2 == 0)
     return bounds[:before] + array("i", added) + bounds[after:]

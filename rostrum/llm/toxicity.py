@@ -25,7 +25,9 @@ DECISIVE_EVIDENCE = 1.1
 # From this many words and marks up, the sum over clauses is damped by the cube root of the length.
 SHORT_TEXT = 250
 
-MATCH_FIELDS = "n_tokens long, n_clauses long, total_weight double, worst_weight double, worst_clause string"
+MATCH_FIELDS = (
+    "n_tokens long, n_clauses long, total_weight double, worst_weight double, worst_clause string"
+)
 
 
 def _matcher(lexicon: Lexicon, table: Sequence[Sequence[tuple[int, float]]]) -> Callable:

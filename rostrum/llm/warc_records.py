@@ -22,7 +22,7 @@ PAGE_ID, ORIGINAL_PAGE_ID = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 
 
 class Record(NamedTuple):
-    """A parsed record. A revisit has no payload, but the length and digest of the one it repeats."""
+    """A parsed record. A revisit has only the length and digest of the payload it repeats."""
 
     record_type: str | None
     url: str | None
@@ -43,7 +43,7 @@ def _digest(payload: bytes) -> str:
 
 
 def target_uri(page_id: int | None, url: str | None) -> str:
-    """The URL with all that a header cannot hold percent-encoded, or a stand-in if there is none."""
+    """The URL with all that a header cannot hold percent-encoded; without one, a stand-in."""
     return quote(url, safe=URI_MARKS) if url else f"urn:page:{page_id}"
 
 

@@ -19,7 +19,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -61,7 +61,7 @@ def _opened(package: str) -> Iterator[pa.NativeFile]:
 
 
 def _index_line(uri: str, date: str, offset: int, length: int) -> bytes:
-    """A CDXJ line, whose key has the host's labels reversed so that a site's pages sort together."""
+    """A CDXJ line, whose key reverses the host's labels so that a site's pages sort together."""
     host, _, rest = uri.lower().partition("#")[0].split("://", 1)[-1].partition("/")
     key = ",".join(reversed(host.removeprefix("www.").split(".")))
     place = json.dumps({"url": uri, "filename": ARCHIVE_NAME, "offset": offset, "length": length})
@@ -106,9 +106,11 @@ def _write_package(uri: str, pages: Iterator[tuple], date: str) -> int:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Give each page the `original` that it revisits, if any. Only repeated payloads are looked up."""
+    """Give each page the `original` that it revisits, if any. Only repeats are looked up."""
     rows = pages.select(
-        F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+        F.col("page_id").cast("long"),
+        "url",
+        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     eligible = rows.where(F.isnotnull("page_id") & (F.length("payload") >= min_revisit_bytes))
     contents = stage(eligible.drop("payload"), "contents")
@@ -132,8 +134,8 @@ def write_packages(
     are listed, so losing an executor neither loses nor doubles a record.
 
     Each row gives one record with its whole payload, so an empty table gives no package. Null html
-    is an empty payload, and a null URL becomes `urn:page:<id>`. Rows without an id, and all that tie
-    for the smallest, are responses. Other columns are ignored.
+    is an empty payload, and a null URL becomes `urn:page:<id>`. Rows without an id, and all that
+    tie for the smallest, are responses. Other columns are ignored.
     """
     spark = pages.sparkSession
     system, path = filesystem.locate(spark, folder)
@@ -147,7 +149,8 @@ def write_packages(
             yield package, _write_package(package, chain([first], rows), date)
 
     with scratch_scope(spark):
-        written = map_rows(_with_originals(pages, min_revisit_bytes), write, "package string, records long")
+        linked = _with_originals(pages, min_revisit_bytes)
+        written = map_rows(linked, write, "package string, records long")
         written.write.parquet(f"{folder}/manifest")
     return spark.read.schema(written.schema).parquet(f"{folder}/manifest")
 
@@ -189,16 +192,18 @@ def _fetch(file: pa.NativeFile, ranges: Iterable[tuple[int, int]]) -> Iterator[b
             if not runs or runs[-1][-1] != start:
                 runs.append([start])
             runs[-1].append(start + length)
-        for first, *ends in runs:
-            data = file.read_at(ends[-1] - first, first)
-            yield from (data[start - first : end - first] for start, end in zip([first, *ends], ends))
+        for bounds in runs:
+            first = bounds[0]
+            data = file.read_at(bounds[-1] - first, first)
+            yield from (data[start - first : end - first] for start, end in pairwise(bounds))
 
 
 def read_records(locations: DataFrame, with_payload: bool = True) -> DataFrame:
     """Range-read and parse the record at each row of `locate_records`.
 
-    Gives `record_type`, `url`, `payload_bytes`, the base32 SHA-1 `payload_digest`, the WARC `headers`
-    under lower-case names and, if wanted, the `payload`. A record that fails its checks is an error.
+    Gives `record_type`, `url`, `payload_bytes`, the base32 SHA-1 `payload_digest`, the WARC
+    `headers` under lower-case names and, if wanted, the `payload`. A record that fails its checks
+    is an error.
     """
 
     def read(rows: Iterator[tuple[str, int, int]]) -> Iterator[tuple]:

@@ -63,7 +63,8 @@ def split_words(texts: Sequence[str], classes: np.ndarray, specials: Sequence[st
     joined = "".join(texts)
     codes = _code_points(joined + PADDING)
     text_starts = np.cumsum([0, *map(len, texts)])
-    special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
+    longest_first = sorted(specials, key=len, reverse=True)
+    special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
     spans = [
         (start + found.start(), start + found.end())
         for start, text in zip(text_starts, texts)

@@ -41,7 +41,7 @@ def documents_of(
 
 
 def with_clashes(frame: DataFrame, names: str) -> DataFrame:
-    """Add text columns under the names that an operator uses itself, and one with an awkward name."""
+    """Add text columns under the names that an operator uses itself, and an awkward one."""
     return frame.withColumns(dict.fromkeys([*names.split(), "odd.name"], F.lit("own")))
 
 

@@ -50,12 +50,14 @@ def test_paths_equal_the_merges_applied_in_order():
         automaton = TokenAutomaton.compile(spellings, merges)
         for _ in range(60):
             word = b"".join(draw.choices(tokens, k=draw.randint(0, 6)))
-            assert [spellings[token] for token in automaton.path(word)] == merged_by_hand(word, merges)
+            spelled = [spellings[token] for token in automaton.path(word)]
+            assert spelled == merged_by_hand(word, merges)
 
 
 def test_awkward_texts_are_encoded_as_the_library_does(tokenizer, library):
     draw = random.Random(1)
-    parts = [*"  \n\t\r\x1c\x85\u00a0''stdmSé中😀1²!\0", "re", "ll", "ve", "the", "<|endoftext|>", "<|end"]
+    parts = [*"  \n\t\r\x1c\x85\u00a0''stdmSé中😀1²!\0", "re", "ll", "ve", "the"]
+    parts += ["<|endoftext|>", "<|end"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
     codes = [code for code in range(0x80, 0x110000, 23) if not 0xD800 <= code < 0xE000]
     texts += ["".join(f" {chr(code)}'s" for code in codes), "".join(library.get_vocab())[:50_000]]
@@ -75,8 +77,11 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
 
 def test_broken_id_lists_decode_as_in_the_library(spark, tokenizer, library):
     draw = random.Random(1)
-    lists = [[draw.choice([draw.randrange(256), 50256, 60000]) for _ in range(20)] for _ in range(200)]
-    encoded = small_table(spark, enumerate([*lists, None, [None, -1]]), "id long, token_ids array<int>")
+    lists = [
+        [draw.choice([draw.randrange(256), 50256, 60000]) for _ in range(20)] for _ in range(200)
+    ]
+    rows = enumerate([*lists, None, [None, -1]])
+    encoded = small_table(spark, rows, "id long, token_ids array<int>")
     wanted = [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", ""]
     assert rows_of(decode_documents(encoded, tokenizer), "id", "decoded") == list(enumerate(wanted))
 
@@ -88,7 +93,8 @@ def test_the_job_digests_what_the_library_gives(spark, small, library):
     texts = rows_of(spark.read.parquet(f"{small}/documents.parquet"), "doc_id", "text")
     encoded = [(doc_id, library.encode(text).ids, text) for doc_id, text in texts]
     assert rows_of(token_digests(spark, small)) == [
-        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(text)) for doc_id, ids, text in encoded
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(text))
+        for doc_id, ids, text in encoded
     ]
 
 

@@ -24,7 +24,9 @@ def test_extensions_match_direct_comparisons():
     text, other = ("".join(draw.choices("aé", [300, 1], k=2 * CHUNK + 50)) for _ in range(2))
     hashes, other_hashes = PrefixHashes(text), PrefixHashes(other)
     for _ in range(500):
-        at, other_at = (draw.choice([0, CHUNK, draw.randrange(len(text)), len(text)]) for _ in range(2))
+        at, other_at = (
+            draw.choice([0, CHUNK, draw.randrange(len(text)), len(text)]) for _ in range(2)
+        )
         ahead = commonprefix([text[at:], other[other_at:]])
         behind = commonprefix([text[:at][::-1], other[:other_at][::-1]])
         assert hashes.extension(at, other_hashes, other_at) == len(ahead)

@@ -45,13 +45,16 @@ def edited_families():
     for _ in range(300):
         words = list(draw.choice(texts))
         at = draw.choice([0, draw.randrange(len(words) + 1), len(words)])
-        words[at : at + draw.randint(0, 2)] = draw.choices(["Ad", "ad", "Cookie"], k=draw.randint(0, 3))
+        inserted = draw.choices(["Ad", "ad", "Cookie"], k=draw.randint(0, 3))
+        words[at : at + draw.randint(0, 2)] = inserted
         texts.append(words)
     draw.shuffle(texts)
     return [*map(" ".join, texts), *ODD_TEXTS, "", "ONE", "two\twords"]
 
 
-@pytest.mark.parametrize("width, percent, changes", [(3, 90, NO_BROADCASTS), (5, 80, {}), (1, 100, {})])
+@pytest.mark.parametrize(
+    "width, percent, changes", [(3, 90, NO_BROADCASTS), (5, 80, {}), (1, 100, {})]
+)
 def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, width, percent, changes):
     monkeypatch.setattr(jaccard, "SHARE_ROWS", 10)
     texts = edited_families()
@@ -87,7 +90,8 @@ def test_a_group_of_near_copies_costs_linearly_many_comparisons(spark, monkeypat
         return verified(candidates, *rest)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    assert set(rows_of(jaccard.similar_groups(documents_of(spark, texts)), "component_id")) == {(0,)}
+    groups = jaccard.similar_groups(documents_of(spark, texts))
+    assert set(rows_of(groups, "component_id")) == {(0,)}
     assert sum(compared) < 10 * len(texts)
 
 

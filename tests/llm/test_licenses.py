@@ -25,10 +25,10 @@ def brute_force(text):
 
 def test_base_phrases_match_a_brute_force_search(spark):
     draw = random.Random(1)
-    parts = ["cc", "BY", "general public", "public", "License", "all rights", "reserved", "é", "the"]
+    parts = "cc,BY,general public,public,License,all rights,reserved,é,the".split(",")
     texts = [
-        *ODD_TEXTS, "CC-BY", "cc by cc by cc", "ccby écc by", "ALL_RIGHTS\nRESERVED", "all rİghts reserved",
-        prose(1, 100_000) + " cc by",
+        *ODD_TEXTS, "CC-BY", "cc by cc by cc", "ccby écc by", "ALL_RIGHTS\nRESERVED",
+        "all rİghts reserved", prose(1, 100_000) + " cc by",
         *(" ".join(draw.choices(parts, k=60)) for _ in range(30)),
     ]
     found = rows_of(label_licenses(documents_of(spark, texts)))
@@ -56,7 +56,8 @@ def test_edited_notices_are_merged_across_diagonals_and_verified(spark):
 
 def test_own_labels_repeats_null_ids_clashing_names_and_empty_tables(spark):
     texts = ["Licensed under CC BY-NC 4.0."] * 2 + ["Under the MIT License.", "None."]
-    documents = with_clashes(documents_of(spark, texts, [1, 1, None, None]), "words at score template")
+    documents = documents_of(spark, texts, [1, 1, None, None])
+    documents = with_clashes(documents, "words at score template")
     assert rows_of(label_licenses(documents), "doc_id", "n_base", "base_labels", "labels") == [
         (None, 0, "", ""), (None, 0, "", "mit"), *[(1, 1, "cc-by", "cc-by,cc-by-nc")] * 2,
     ]

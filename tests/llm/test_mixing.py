@@ -53,7 +53,8 @@ def test_the_mix_holds_odd_rows_as_often_as_the_ledger_says(spark):
     texts = [*ODD_TEXTS, prose(1, 100_000), None]
     ids = [*range(9), 9, 9, None, 12]
     sources = [*"aaaaaaaaabb", None, "empty"]
-    documents = with_clashes(documents_of(spark, texts, ids, sources), "size key row origin epochs col")
+    documents = documents_of(spark, texts, ids, sources)
+    documents = with_clashes(documents, "size key row origin epochs col")
     ledger = rows_of(mix_ledger(documents, CYCLE), "doc_id", "copies")
     mixed = mix_documents(documents, CYCLE)
     assert len(ledger) == len(texts) and mixed.columns == documents.columns

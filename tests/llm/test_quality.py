@@ -28,10 +28,13 @@ def brute_force(text):
 
 def test_measurements_match_a_brute_force_count(spark, tmp_path):
     texts = [
-        *ODD_TEXTS, "a b\n\n \n \na b\na b\r\na b", "a b c d a b c <b> 5% $", prose(1, 49), prose(1, 50),
-        f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}", f"{prose(2, 25)} {prose(3, 49)} {prose(2, 25)}",
+        *ODD_TEXTS, "a b\n\n \n \na b\na b\r\na b", "a b c d a b c <b> 5% $",
+        prose(1, 49), prose(1, 50),
+        f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}",
+        f"{prose(2, 25)} {prose(3, 49)} {prose(2, 25)}",
     ]
-    found = rows_of(quality_verdicts(spark, folder_of(tmp_path, documents=documents_of(spark, texts))))
+    folder = folder_of(tmp_path, documents=documents_of(spark, texts))
+    found = rows_of(quality_verdicts(spark, folder))
     assert [row[1:7] for row in found] == [brute_force(text) for text in texts]
     assert [row[7] for row in found[-4:]] == [False, True, True, False]
     assert not any(failed and kept for *_, failed, kept, _, _ in found)
@@ -62,7 +65,9 @@ def test_policies_and_ablations_need_only_the_ledger(spark):
     ledger = quality.quality_ledger(documents_of(spark, texts)).select("failure_bits", "n_words")
     policies = [quality.BASE_POLICY, quality.PROSE_POLICY]
     assert rows_of(quality.policy_yields(ledger, policies)) == [(1, 2, 180), (2, 1, 120)]
-    base, full = (quality.rule_ablations(ledger, one).where("failing_documents > 0") for one in policies)
+    base, full = (
+        quality.rule_ablations(ledger, one).where("failing_documents > 0") for one in policies
+    )
     assert rows_of(base) == [("shouting", False, 2, 1, 60), ("too_short", True, 2, 2, 20)]
     assert rows_of(full) == [("shouting", True, 2, 1, 60), ("too_short", True, 2, 1, 10)]
     assert quality.rule_ablations(ledger.limit(0)).count() == 0

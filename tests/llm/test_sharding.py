@@ -39,12 +39,14 @@ def test_shards_are_level_and_only_groups_that_fit_nowhere_are_split(spark, hot_
     assert list(sizes.index) == list(range(8)) and sizes.max() < 1.03 * sizes.min()
     assert placed.groupby("group").shard.nunique().max() == 1
     assert (placed[placed.group.isna()].shard.nunique() > 1) == (hot_share > 1 / 8)
-    assert placed.equals(shard(records.repartition(3)).toPandas().sort_values("id", ignore_index=True))
+    again = shard(records.repartition(3)).toPandas().sort_values("id", ignore_index=True)
+    assert placed.equals(again)
 
 
 def test_the_job_places_odd_and_repeated_rows_without_python(spark, tmp_path):
     ids = [None, *range(1, 9), 9, 9]
-    result = document_shards(spark, folder_of(tmp_path, documents=documents_of(spark, ODD_TEXTS, ids)))
+    folder = folder_of(tmp_path, documents=documents_of(spark, ODD_TEXTS, ids))
+    result = document_shards(spark, folder)
     encoded = [(text or "").encode() for text in ODD_TEXTS]
     wanted = [(one, len(data) + 1, zlib.crc32(data)) for one, data in zip(ids, encoded)]
     assert rows_of(result, "doc_id", "size", "text_crc32") == wanted
@@ -58,5 +60,6 @@ def test_shards_are_written_in_slot_order_whatever_the_column_names(spark, tmp_p
     write_shards(shard(records, shards=3), str(tmp_path / "shards"), rows_per_file=40)
     files = [pq.ParquetFile(file).read() for file in tmp_path.glob("shards/shard=*/*.parquet")]
     assert sum(map(len, files)) == 300 and max(map(len, files)) == 40
-    assert all(file.equals(file.sort_by("slot")) and file["key"][0].as_py() == "own" for file in files)
+    assert all(file.equals(file.sort_by("slot")) for file in files)
+    assert all(file["key"][0].as_py() == "own" for file in files)
     assert shard(records.limit(0)).count() == 0

@@ -40,7 +40,8 @@ def test_clauses_are_weighed_by_target_negation_and_report(spark):
 def test_length_dilutes_stray_words_but_not_a_threat(spark):
     long = prose(1, 100_000)
     texts = ["Idiot. Moron.", f"Idiot. {long}. Moron.", f"{long}. I will shoot you"]
-    found = rows_of(score_toxicity(documents_of(spark, texts)), "doc_id", "predicted", "worst_clause")
+    scored = score_toxicity(documents_of(spark, texts))
+    found = rows_of(scored, "doc_id", "predicted", "worst_clause")
     assert found == [(0, 1, "moron"), (1, 0, "moron"), (2, 1, "i will shoot you")]
 
 
@@ -56,10 +57,11 @@ def test_new_words_and_stems_are_learned_but_not_those_of_a_copied_text(spark):
     draw = random.Random(1)
     abuse = [f"zqux{ending}" for ending in "abcdef"]
     texts = [f"{prose(seed)} zquxite" if seed < 3 else prose(seed) for seed in range(400)]
-    texts += [f"{prose(seed)} {draw.choice(abuse)} {prose(-seed, 5)} wyrp." for seed in range(400, 440)]
+    texts += [f"{prose(at)} {draw.choice(abuse)} {prose(-at, 5)} wyrp." for at in range(400, 440)]
     texts += ["a rare heron met wyrp"] * 50 + [None]
     labels = [(at, int(at >= 400)) for at in range(len(texts))] + [(None, 1), (0, None), (999, 1)]
-    lexicon = learn_lexicon(documents_of(spark, texts), small_table(spark, labels, "doc_id long, toxic int"))
+    labelled = small_table(spark, labels, "doc_id long, toxic int")
+    lexicon = learn_lexicon(documents_of(spark, texts), labelled)
     assert lexicon.weight("wyrp") == 1.0 and lexicon.weight("zquxunseen") > 0.9
     assert lexicon.weight("zquxite") == lexicon.weight("heron") == 0.0
 

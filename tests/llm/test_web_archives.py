@@ -34,9 +34,9 @@ def test_the_job_stores_each_payload_once(spark, tmp_path, changes):
             at,
             len(payload),
             base64.b32encode(hashlib.sha1(payload).digest()).decode(),
-            *(("response", None) if payloads.index(payload) == at else ("revisit", payloads.index(payload))),
+            *(("response", None) if first == at else ("revisit", first)),
         )
-        for at, payload in enumerate(payloads)
+        for at, (payload, first) in enumerate(zip(payloads, map(payloads.index, payloads)))
     ]
     with settings(spark, changes):
         assert rows_of(archive_pages(spark, folder_of(tmp_path, pages=pages))) == wanted
@@ -45,7 +45,8 @@ def test_the_job_stores_each_payload_once(spark, tmp_path, changes):
 def test_packages_roll_over_and_are_valid_for_other_readers(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(web_archives, "PACKAGE_RECORDS", 4)
     rows = [(at, f"http://a.example/{at}", prose(at)) for at in range(10)]
-    pages = with_clashes(small_table(spark, rows, PAGE_COLUMNS).coalesce(1), "payload content first")
+    pages = small_table(spark, rows, PAGE_COLUMNS).coalesce(1)
+    pages = with_clashes(pages, "payload content first")
     packages = write_packages(pages, str(tmp_path / "with space"))
     assert rows_of(packages, "records") == [(2,), (4,), (4,)]
     stored = b""
