@@ -145,19 +145,20 @@ def assign_shards(
         first_slot[one.number] = filled[shard_of[one.number]]
         filled[shard_of[one.number]] += one.rows
 
-    own_key, own_range = unused_name(), unused_name()
+    own_key, own_id, own_range = (unused_name() for _ in range(3))
 
     def of_range(values: dict[int, int]) -> Column:
         listed = [values.get(number, 0) for number in range(len(splitters) + 1)]
         return constant_array(listed)[F.col(own_range)]
 
-    place = F.row_number().over(Window.partitionBy(own_range).orderBy(own_key)) - 1
+    # Keys hold only a part of the id's hash, so in a large group the whole of it has to break ties.
+    place = F.row_number().over(Window.partitionBy(own_range).orderBy(own_key, own_id)) - 1
     return (
-        records.withColumn(own_key, key)
+        records.withColumns({own_key: key, own_id: F.xxhash64(record_id, group)})
         .withColumn(own_range, range_number(F.col(own_key), splitters))
         .withColumn("shard", of_range(shard_of).cast("int"))
         .withColumn("slot", of_range(first_slot) + place)
-        .drop(own_key, own_range)
+        .drop(own_key, own_id, own_range)
     )
 
 

@@ -31,7 +31,7 @@ def test_shards_are_level_and_only_groups_that_fit_nowhere_are_split(spark, hot_
         (number, None if draw.random() < hot_share else draw.randrange(6000), draw.randint(1, 400))
         for number in range(20_000)
     ]
-    records = small_table(spark, rows, "id long, group long, size long")
+    records = small_table(spark, rows, "id long, group long, size long").coalesce(2)
     placed = shard(records).toPandas().sort_values("id", ignore_index=True)
     assert list(placed.id) == list(range(20_000))
     assert_gapless(placed)
