@@ -1,4 +1,4 @@
-"""The words that the clause grammar knows, and how more abuse is learned from labelled documents."""
+"""The words that the clause grammar knows, and how more abuse is learned from labelled texts."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from rostrum.llm.clause_grammar import (
     SELF, VIOLENCE, WORD,
 )
 from rostrum.llm.columns import text_or_empty
+from rostrum.operators.sampling import bounded_sample
 from rostrum.sources.scratch import scratch_scope, stage
 
 # The cue words of each class, in English, German, French and Spanish.
@@ -79,7 +80,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     copied toxic text would make all its rare words look abusive.
     """
     words = F.regexp_extract_all(F.lower(text_or_empty("text")), F.lit(r"\p{L}+(?:'\p{L}+)?"), 0)
-    uses = examples.withColumn("words", words).select("*", F.posexplode("words").alias("at", "word"))
+    split = examples.withColumn("words", words)
+    uses = split.select("*", F.posexplode("words").alias("at", "word"))
     context = F.xxhash64(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
     toxic = (
         uses.where("toxic = 1")
@@ -108,9 +110,27 @@ def _significant(terms: DataFrame, toxic_share: float, tests: int, most: int) ->
     )
 
 
+def _families(stemmed: DataFrame) -> DataFrame:
+    """The `support` and the `clean` uses of each stem, or `term`, that several abusive words share.
+
+    A stem has to look abusive even without its strongest next letter. So it is kept at its longest,
+    and one insult does not taint all the words that begin like it.
+    """
+    support, clean = F.sum("support"), F.sum("clean")
+    totals = support.alias("support"), clean.alias("clean")
+    next_letter = F.substr("word", F.col("length") + 1, F.lit(1))
+    branches = stemmed.groupBy("term", next_letter).agg(
+        *totals, F.count_if(F.col("support") > 0).alias("words")
+    )
+    strongest = F.max(F.struct("support", "clean"))
+    is_broad = support - strongest["support"] > clean - strongest["clean"]
+    is_family = is_broad & (F.sum("words") >= MIN_STEM_WORDS)
+    return branches.groupBy("term").agg(*totals, is_family.alias("is_family")).where("is_family")
+
+
 def _select_terms(counts: DataFrame, most: int) -> Lexicon:
-    is_supported = F.col("support") > 0
-    toxic, clean, tests = counts.agg(F.sum("toxic"), F.sum("clean"), F.count_if(is_supported)).first()
+    supported = F.count_if(F.col("support") > 0)
+    toxic, clean, tests = counts.agg(F.sum("toxic"), F.sum("clean"), supported).first()
     if not toxic or not clean:
         return Lexicon({}, {})
     test = toxic / (toxic + clean), tests, most
@@ -119,15 +139,7 @@ def _select_terms(counts: DataFrame, most: int) -> Lexicon:
         .where(F.length("word") >= F.col("length"))
         .withColumn("term", F.left("word", "length"))
     )
-    # A stem is kept at its longest, where the supported words under it begin to differ.
-    next_letter = F.when(is_supported, F.ascii(F.substr("word", F.col("length") + 1)))
-    families = stemmed.groupBy("term").agg(
-        F.sum("support").alias("support"),
-        F.sum("clean").alias("clean"),
-        (F.count_if(is_supported) >= MIN_STEM_WORDS).alias("is_shared"),
-        (F.min(next_letter) != F.max(next_letter)).alias("branches"),
-    )
-    stems = _significant(families.where("is_shared AND branches"), *test)
+    stems = _significant(_families(stemmed), *test)
     innocent = stemmed.where(F.col("term").isin(list(stems)) & (F.col("clean") > F.col("support")))
     exceptions = innocent.select("word", "clean").distinct().orderBy(F.desc("clean"), "word")
     words = _significant(counts.withColumnRenamed("word", "term"), *test)
@@ -144,12 +156,13 @@ def learn_lexicon(
     """Extend `seed` by the words and stems, in any language, that mark documents with `toxic` 1.
 
     At most `max_examples` labelled documents are used, chosen by a hash of their ids. That bounds
-    what is broadcast, and `max_terms` bounds the words, the stems and the harmless words under those
-    stems that are collected. Labels other than 0 and 1 are ignored, and an id with both is toxic.
-    Without examples of both kinds nothing is learned.
+    what is broadcast, and `max_terms` bounds the words, the stems and the harmless words under
+    those stems that are collected. Labels other than 0 and 1 are ignored, and an id with both is
+    toxic. Without examples of both kinds nothing is learned.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    usable = labels.where(F.col("toxic").isin(0, 1))
+    known = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = bounded_sample(known, max_examples, ["doc_id"])
     with scratch_scope(documents.sparkSession):
         examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         counts = stage(_word_counts(stage(examples, "examples")), "word-counts")

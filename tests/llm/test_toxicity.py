@@ -66,6 +66,16 @@ def test_new_words_and_stems_are_learned_but_not_those_of_a_copied_text(spark):
     assert lexicon.weight("zquxite") == lexicon.weight("heron") == 0.0
 
 
+def test_one_insult_does_not_taint_the_words_that_begin_like_it(spark):
+    texts = [f"{prose(at)} wyrpa{prose(at, 1)}" if at < 8 else prose(at) for at in range(400)]
+    texts += [f"{prose(at)} wyrple {prose(-at, 5)}" for at in range(400, 460)]
+    texts += ["wyrple and wyrpane", "wyrpatch or wyrple"]
+    labels = [(at, int(at >= 400)) for at in range(len(texts))]
+    labelled = small_table(spark, labels, "doc_id long, toxic int")
+    lexicon = learn_lexicon(documents_of(spark, texts), labelled)
+    assert (lexicon.weight("wyrple"), lexicon.weight("wyrpaunseen")) == (1.0, 0.0)
+
+
 def test_without_both_labels_the_seed_is_all_there_is(spark):
     labels = small_table(spark, [(0, 1)], "doc_id long, toxic int")
     assert learn_lexicon(documents_of(spark, [prose(1)]), labels) == SEED_LEXICON
