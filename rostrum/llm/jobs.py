@@ -9,18 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.llm.bpe import Tokenizer, encode_documents
+from rostrum.llm.fingerprints import fingerprint
 from rostrum.llm.jaccard import similar_groups
-from rostrum.llm.licenses import label_licenses
+from rostrum.llm.licenses import label_licenses, license_spans
 from rostrum.llm.mixing import Recipe, mix_ledger
-from rostrum.llm.quality import BASE_POLICY, apply_policy, quality_ledger
-from rostrum.llm.sharding import assign_shards
+from rostrum.llm.quality import (
+    BASE_POLICY,
+    PROSE_POLICY,
+    Policy,
+    apply_policy,
+    quality_ledger,
+    rule_ablations,
+)
+from rostrum.llm.sharding import assign_shards, write_shards
 from rostrum.llm.toxic_lexicon import Lexicon, learn_lexicon
 from rostrum.llm.toxicity import score_toxicity
 from rostrum.llm.urls import ALLOW, BLOCK, SiteRule, judge_urls
 from rostrum.llm.warc_records import ORIGINAL_PAGE_ID, PAGE_ID
 from rostrum.llm.web_archives import locate_records, read_records, write_packages
 from rostrum.sources.scratch import scratch_path, stage
-from rostrum.sources.tables import Source, Tables
+from rostrum.sources.snapshots import current_snapshot, new_snapshot
+from rostrum.sources.tables import Source, Tables, publish, publish_report, read_snapshot
 
 SITE_RULES = (
     SiteRule(BLOCK, "net"),
@@ -33,8 +42,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read the Parquet table `documents`, `labels` or `pages`."""
-    return spark.read.parquet(Tables.at(source).locate(spark, name))
+    """Read a table such as `documents`, from Parquet files or from the output of an earlier job."""
+    tables = Tables.at(source)
+    path = tables.locate(spark, name)
+    snapshot = current_snapshot(spark, path)
+    stored = read_snapshot(spark, snapshot) if snapshot else spark.read.parquet(path)
+    return stored.withColumnsRenamed(dict(tables.renames))
 
 
 def is_held_out() -> Column:
@@ -76,14 +89,29 @@ def near_copy_groups(
     return similar_groups(read_corpus_table(spark, source, "documents"), width, percent)
 
 
-def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure every document, record the rules that it fails, and say whether it is kept."""
-    ledger = quality_ledger(read_corpus_table(spark, source, "documents").select("doc_id", "text"))
+def quality_verdicts(
+    spark: SparkSession, source: Source, output: str | None = None, policy: Policy = PROSE_POLICY
+) -> DataFrame:
+    """Measure every document, store the rules that it fails, and say whether a policy keeps it.
+
+    The measurements and failure bits are written to `<output>/quality_ledger`.
+    """
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    folder = f"{output or scratch_path(spark, 'quality')}/quality_ledger"
+    ledger = publish(quality_ledger(documents).drop("text"), folder)
     base = apply_policy(ledger, BASE_POLICY).withColumn("base_failed", ~F.col("kept"))
-    return apply_policy(base).select(
+    verdicts = apply_policy(base, policy).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "failure_bits", "policy_version",
     )
+    return publish_report(verdicts, output, "quality_verdicts")
+
+
+def quality_ablations(
+    spark: SparkSession, source: Source, policy: Policy = PROSE_POLICY
+) -> DataFrame:
+    """Show what each rule alone decides under a policy, from a stored `quality_ledger`."""
+    return rule_ablations(read_corpus_table(spark, source, "quality_ledger"), policy)
 
 
 def license_labels(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,6 +119,23 @@ def license_labels(spark: SparkSession, source: Source) -> DataFrame:
     return label_licenses(read_corpus_table(spark, source, "documents"))
 
 
+def license_passages(spark: SparkSession, source: Source) -> DataFrame:
+    """List where in each document a licence is named or its notice quoted."""
+    return license_spans(read_corpus_table(spark, source, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every document a short fingerprint that is equal for equal texts."""
+    documents = read_corpus_table(spark, source, "documents")
+    return documents.select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
+def document_tokens(spark: SparkSession, source: Source, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document to its token ids."""
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    return encode_documents(documents, corpus_tokenizer(tokenizer)).drop("text")
+
+
 def token_digests(spark: SparkSession, source: Source, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest both results so that runs can be compared."""
     documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
@@ -104,9 +149,13 @@ def token_digests(spark: SparkSession, source: Source, tokenizer: str | None = N
 
 
 def archive_pages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Archive every page under `output`, equal payloads once, and list the records as read back."""
+    """Archive every page, equal payloads once, and list the records as they are read back.
+
+    The packages and their `manifest` are written as a snapshot of `<output>/archives`.
+    """
     pages = read_corpus_table(spark, source, "pages")
-    packages = write_packages(pages, output or scratch_path(spark, "archives"))
+    with new_snapshot(spark, f"{output or scratch_path(spark, 'pages')}/archives") as snapshot:
+        packages = write_packages(pages, snapshot.path)
 
     def page(field: str) -> Column:
         return F.col("headers")[field.lower()].cast("long")
@@ -120,22 +169,63 @@ def archive_pages(spark: SparkSession, source: Source, output: str | None = None
     )
 
 
+def archived_records(spark: SparkSession, source: Source, urls: str = "") -> DataFrame:
+    """Fetch the records whose URL fits a regular expression from the packages in a `manifest`."""
+    locations = locate_records(read_corpus_table(spark, source, "manifest"))
+    return read_records(locations.where(F.col("url").rlike(urls)))
+
+
 def source_mix(spark: SparkSession, source: Source, recipe: Recipe = MIX) -> DataFrame:
     """Say how many words of every document a mix of the sources at their target weights takes."""
     return mix_ledger(read_corpus_table(spark, source, "documents"), recipe)
 
 
+def _text_bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def _stored_size() -> Column:
+    """The bytes of a document's text and of the separator after it."""
+    return F.length(_text_bytes()).cast("long") + 1
+
+
 def document_shards(spark: SparkSession, source: Source, shards: int = 8) -> DataFrame:
     """Place every document in one of some shards of near-equal bytes, equal texts together."""
-    text = F.coalesce("text", F.lit("")).cast("binary")
     described = read_corpus_table(spark, source, "documents").select(
         "doc_id",
-        (F.length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"),
+        _stored_size().alias("size"),
+        F.crc32(_text_bytes()).alias("text_crc32"),
+        F.xxhash64(_text_bytes()).alias("text_hash"),
     )
     sharded = assign_shards(
         stage(described, "sizes"), shards, F.col("size"), F.col("text_hash"), F.col("doc_id")
     )
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def sharded_documents(
+    spark: SparkSession, source: Source, output: str | None = None, shards: int = 8
+) -> DataFrame:
+    """Write the documents themselves to `<output>/shards`, where `document_shards` places them."""
+    documents = read_corpus_table(spark, source, "documents")
+    group = F.xxhash64(_text_bytes())
+    sharded = assign_shards(documents, shards, _stored_size(), group, F.col("doc_id"))
+    with new_snapshot(spark, f"{output or scratch_path(spark, 'sharded')}/shards") as snapshot:
+        write_shards(sharded, snapshot.path)
+    return spark.read.schema(sharded.schema).parquet(snapshot.path)
+
+
+AREAS = {
+    "filtering": (
+        url_verdicts,
+        quality_verdicts,
+        quality_ablations,
+        toxicity_scores,
+        license_labels,
+        license_passages,
+    ),
+    "comparison": (near_copy_groups, text_fingerprints),
+    "assembly": (source_mix, document_tokens, token_digests, document_shards, sharded_documents),
+    "archive": (archive_pages, archived_records),
+}
