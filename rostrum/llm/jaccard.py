@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rostrum.llm.components import connected_components
 from rostrum.llm.shingles import LEVELS_PER_DOUBLING, ordered_sets
 from rostrum.llm.staging import stage_outcome
-from rostrum.operators.lookups import lookup
+from rostrum.operators.lookups import lookup, pair_up
 from rostrum.sources.scratch import stage
 
 # The holders of a more frequent shingle are dealt into shares of about this many.
@@ -96,11 +96,14 @@ def _candidates_across(postings: DataFrame, percent: int) -> DataFrame:
         *[F.col(name).alias(f"other_{name}") for name in ("size", "position", "component")],
     )
     cell = ["shingle", "other_size", "other_component"]
-    return (
+    fitting = (
         _meet(postings, index.select(*cell, "shares").distinct())
         .where("component != other_component AND other_size <= size")
         .where(_early_enough("", percent) & (100 * F.col("other_size") >= percent * F.col("size")))
-        .join(index.drop("shares"), cell)
+    )
+    probes = stage(fitting.select("doc_id", "size", *cell), "probes")
+    return (
+        pair_up(probes, index.drop("shares"), cell)
         .where(_early_enough("other_", percent))
         .where("other_size < size OR other_id < doc_id")
     )
@@ -150,6 +153,13 @@ def similar_pairs(
     return _verified(candidates, sets, percent), members
 
 
+def _same_id_links(members: DataFrame) -> DataFrame:
+    """Tie an id that is repeated with different sets to the representative of each."""
+    varies = F.min("representative") < F.max("representative")
+    repeated = members.groupBy("doc_id").agg(varies.alias("varies")).where("varies")
+    return members.join(repeated, "doc_id", "left_semi").select("doc_id", "representative")
+
+
 def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
     found = lookup(rows, components.withColumnRenamed("node", node), [node], "left")
     return found.withColumn("component", F.coalesce("component", node))
@@ -173,9 +183,9 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         sets, members, postings = _prepare(documents, width, percent)
         spokes = _verified(_hub_candidates(postings, percent), sets, percent).drop("similarity")
         known = connected_components(spokes)
-        open_pairs = _candidates_across(_with_component(postings, known, "doc_id"), percent)
-        bridges = _verified(open_pairs, sets, percent).drop("similarity")
-        components = connected_components(known.union(bridges))
+        placed = stage(_with_component(postings, known, "doc_id"), "placed-postings")
+        bridges = _verified(_candidates_across(placed, percent), sets, percent).drop("similarity")
+        components = connected_components(known.union(bridges).union(_same_id_links(members)))
         return _with_component(members, components, "representative").select(
             "doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
         )

@@ -8,10 +8,10 @@ the totals in the same order. However common a shingle is, it travels once per b
 from __future__ import annotations
 
 import math
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +21,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from rostrum.operators.sizing import shuffle_partitions
 
 BLOCK_BYTES = 2**22
+# Even a small corpus has a block per task, up to this many.
+MIN_BLOCKS = 64
 # What a row weighs in a block besides its text, which bounds the rows in a block of tiny texts.
 ROW_BYTES = 64
 MAX_MATCHES = 16
@@ -84,31 +86,42 @@ def _describe(shingles: np.ndarray, levels: np.ndarray, percent: int) -> dict:
     }
 
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values between every two neighbouring `bounds`, as one binary value each."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpacked(runs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of `_packed` runs, end to end."""
+    together = pa.ListArray.from_arrays([0, len(runs)], runs.combine_chunks())
+    return np.frombuffer(pc.binary_join(together, b"")[0].as_py(), kind)
+
+
 def _block_counts(block: pa.Table, width: int, ranges: int) -> pa.Table:
     sets = [shingle_hashes(text, width) for text in block["text"].to_pylist()]
     hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
+    range_of = (((hashes >> 32) * ranges) >> 32).astype(np.int64)
+    bounds = np.flatnonzero(np.diff(range_of, prepend=-1, append=ranges))
     # Half a hash and a one-byte count are enough: they can blur the order of the shingles, which
     # any order survives, but cannot make a shared shingle look unique.
-    halves, counts = hashes.astype(np.uint32), np.minimum(counts, 255).astype(np.uint8)
-    range_of = (((hashes >> 32) * ranges) >> 32).astype(np.int64)
-    runs = list(pairwise([*np.flatnonzero(np.diff(range_of, prepend=-1)), len(hashes)]))
     return pa.table(
         {
-            "block": pa.repeat(block["block"][0], len(runs)),
-            "hash_range": pa.array([range_of[start] for start, _ in runs], pa.int64()),
-            "halves": pa.array([halves[start:stop].tobytes() for start, stop in runs], pa.binary()),
-            "counts": pa.array([counts[start:stop].tobytes() for start, stop in runs], pa.binary()),
+            "block": pa.repeat(block["block"][0], len(bounds) - 1),
+            "hash_range": range_of[bounds[:-1]],
+            "halves": _packed(hashes.astype(np.uint32), bounds),
+            "counts": _packed(np.minimum(counts, 255).astype(np.uint8), bounds),
         }
     )
 
 
 def _range_levels(sent: pa.Table) -> pa.Table:
-    halves, counts = sent["halves"].to_pylist(), sent["counts"].to_pylist()
-    ids = pa.array(np.frombuffer(b"".join(halves), np.uint32)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(ids, np.frombuffer(b"".join(counts), np.uint8))
-    levels = np.rint(np.log2(totals) * LEVELS_PER_DOUBLING).astype(np.uint8)[ids].tobytes()
-    answers = [levels[start:stop] for start, stop in pairwise(np.cumsum([0, *map(len, counts)]))]
-    return sent.select(["block", "hash_range"]).append_column("levels", pa.array(answers))
+    ids = pa.array(_unpacked(sent["halves"], np.uint32)).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(ids, _unpacked(sent["counts"], np.uint8))
+    levels = np.rint(np.log2(totals) * LEVELS_PER_DOUBLING).astype(np.uint8)[ids]
+    bounds = np.append(0, np.cumsum(pc.binary_length(sent["counts"])))
+    return sent.select(["block", "hash_range"]).append_column("levels", _packed(levels, bounds))
 
 
 def _block_sets(
@@ -116,7 +129,7 @@ def _block_sets(
 ) -> pa.Table:
     sets = [shingle_hashes(text, width) for text in block["text"].to_pylist()]
     _, places = np.unique(np.concatenate(sets), return_inverse=True)
-    levels = np.frombuffer(b"".join(answers.sort_by("hash_range")["levels"].to_pylist()), np.uint8)
+    levels = _unpacked(answers.sort_by("hash_range")["levels"], np.uint8)
     own_levels = np.split(levels[places], np.cumsum([len(one) for one in sets]))
     rows = [
         {"doc_id": doc_id, **_describe(shingles, own, percent)}
@@ -125,6 +138,15 @@ def _block_sets(
     return pa.Table.from_pylist(rows, schema)
 
 
+def block_count(corpus_bytes: int) -> int:
+    """How many blocks a corpus is dealt into, and how many ranges its hashes.
+
+    The range of a very common shingle gets a row from every block. So from some terabytes up,
+    blocks grow in both size and number, and what any task holds grows with the square root.
+    """
+    return math.ceil(min(corpus_bytes / BLOCK_BYTES, math.sqrt(corpus_bytes) / 2))
+
+
 def ordered_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """One row per document, with `doc_id` and the `size` of its set.
 
@@ -139,7 +161,7 @@ def ordered_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     (total,) = texts.agg(F.sum(F.zeroifnull(F.length("text")) + ROW_BYTES)).first()
-    count = max(math.ceil((total or 0) / BLOCK_BYTES), min(shuffle_partitions(texts.sparkSession), 64))
+    count = max(block_count(total or 0), min(shuffle_partitions(texts.sparkSession), MIN_BLOCKS))
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
     blocks = texts.withColumn("block", number).groupBy("block")
     sent = blocks.applyInArrow(

@@ -10,9 +10,10 @@ import pytest
 from rostrum.llm import jaccard
 from rostrum.llm.components import connected_components
 from rostrum.llm.jobs import near_copy_groups
-from rostrum.llm.shingles import cheapest_matches
+from rostrum.llm.shingles import block_count, cheapest_matches
 from rostrum.operators.reshaping import small_table
 from rostrum.plans.statements import statement_for
+from rostrum.sources.scratch import stage
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, documents_of, prose, rows_of, with_clashes
 from tests.support import assert_same_rows, settings
 
@@ -101,6 +102,39 @@ def test_prefixes_grow_while_that_is_cheap():
     assert cheapest_matches(np.ones(1000), prefix=100, most=16) == 16
 
 
+def test_further_prefix_matches_spare_comparisons_of_whole_sets(spark, monkeypatch):
+    # Every word is in exactly two texts, and every two texts share one word.
+    texts = [
+        " ".join(f"w{min(one, other)}-{max(one, other)}" for other in range(101) if other != one)
+        for one in range(101)
+    ]
+    staged = []
+
+    def counting(frame, purpose):
+        table = stage(frame, purpose)
+        staged.append((purpose, table.count()))
+        return table
+
+    monkeypatch.setattr(jaccard, "stage", counting)
+    links, _ = jaccard.similar_pairs(documents_of(spark, texts), width=1, percent=80)
+    candidates, compared = [rows for purpose, rows in staged if purpose == "pairs"]
+    assert candidates > 100 and compared == links.count() == 0
+
+
+def test_what_a_task_holds_grows_with_the_root_of_a_huge_corpus():
+    assert block_count(2**30) == 256
+    assert block_count(10**14) == 5_000_000 and 10**14 / block_count(10**14) == 20_000_000
+
+
+def test_repeated_ids_null_ids_and_empty_tables(spark):
+    texts = [prose(1), prose(2), prose(1), prose(2), prose(3), prose(3), None]
+    documents = documents_of(spark, texts, ids=[2, 3, 5, 5, 5, None, 7])
+    assert rows_of(jaccard.similar_groups(documents), "doc_id", "component_id") == [
+        (None, None), (2, 2), (3, 2), (5, 2), (5, 2), (5, 2), (7, 7),
+    ]
+    assert jaccard.similar_groups(documents.limit(0)).count() == 0
+
+
 def test_components_of_long_chains(spark):
     order = random.Random(1).sample(range(120), 120)
     links = [(one, other) for at, (one, other) in enumerate(zip(order, order[1:])) if at % 40 != 39]
