@@ -38,7 +38,7 @@ RECORD_COLUMNS = (
 )
 
 
-def _digest(payload: bytes) -> str:
+def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
@@ -57,10 +57,9 @@ def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
 
 
 def page_record(
-    page_id: int | None, uri: str, payload: bytes, date: str, original: Mapping | None
+    page_id: int | None, uri: str, payload: bytes, digest: str, date: str, original: Mapping | None
 ) -> bytes:
     """A gzipped response, or a revisit if the `page_id` and `url` of an `original` are given."""
-    digest = _digest(payload)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)
     fields = {
@@ -112,7 +111,7 @@ def parse_record(data: bytes) -> Record:
     if kind == "revisit":
         size = http.get("content-length", "")
         return Record(kind, url, int(size) if size.isdecimal() else None, stated, headers, None)
-    digest = _digest(payload)
+    digest = payload_digest(payload)
     if stated not in (None, digest):
         raise ValueError(f"the payload of {url} does not have its stated digest")
     return Record(kind, url, len(payload), digest, headers, payload)

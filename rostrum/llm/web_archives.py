@@ -28,7 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.llm.batches import map_rows
-from rostrum.llm.warc_records import RECORD_COLUMNS, page_record, parse_record, target_uri
+from rostrum.llm.warc_records import (
+    RECORD_COLUMNS,
+    page_record,
+    parse_record,
+    payload_digest,
+    target_uri,
+)
 from rostrum.llm.zip_directory import STORED, list_members, read_lines
 from rostrum.operators.lookups import lookup
 from rostrum.operators.sizing import shuffle_partitions
@@ -36,6 +42,7 @@ from rostrum.sources import filesystem
 from rostrum.sources.scratch import scratch_scope, stage
 
 ARCHIVE_NAME = "data.warc.gz"
+PAGES_HEADER = {"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}
 INDEX_MEMBER = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 # A package is closed at either limit. The second bounds the index that waits in memory.
 PACKAGE_BYTES, PACKAGE_RECORDS = 2**30, 200_000
@@ -60,11 +67,11 @@ def _opened(package: str) -> Iterator[pa.NativeFile]:
         raise ValueError(f"cannot read {package}: {error}") from error
 
 
-def _index_line(uri: str, date: str, offset: int, length: int) -> bytes:
+def _index_line(uri: str, date: str, **fields: object) -> bytes:
     """A CDXJ line, whose key reverses the host's labels so that a site's pages sort together."""
     host, _, rest = uri.lower().partition("#")[0].split("://", 1)[-1].partition("/")
     key = ",".join(reversed(host.removeprefix("www.").split(".")))
-    place = json.dumps({"url": uri, "filename": ARCHIVE_NAME, "offset": offset, "length": length})
+    place = json.dumps({"url": uri, "status": 200, "filename": ARCHIVE_NAME, **fields})
     return f"{key})/{rest} {re.sub('[^0-9]', '', date)} {place}\n".encode()
 
 
@@ -82,13 +89,17 @@ def _add_member(package: zipfile.ZipFile, name: str, parts: Iterable[bytes]) ->
 def _write_package(uri: str, pages: Iterator[tuple], date: str) -> int:
     """Take pages until the package is full or they run out, and say how many it holds."""
     index: list[bytes] = []
+    listed = [json.dumps(PAGES_HEADER)]
 
     def records() -> Iterator[bytes]:
         offset = 0
         for page_id, url, payload, original in pages:
-            target = target_uri(page_id, url)
-            record = page_record(page_id, target, payload, date, original)
-            index.append(_index_line(target, date, offset, len(record)))
+            target, digest = target_uri(page_id, url), payload_digest(payload)
+            record = page_record(page_id, target, payload, digest, date, original)
+            mime = "warc/revisit" if original else "text/html"
+            place = {"offset": offset, "length": len(record)}
+            index.append(_index_line(target, date, mime=mime, digest=f"sha1:{digest}", **place))
+            listed.append(json.dumps({"url": target, "ts": date}))
             offset += len(record)
             yield record
             if offset >= PACKAGE_BYTES or len(index) >= PACKAGE_RECORDS:
@@ -99,6 +110,7 @@ def _write_package(uri: str, pages: Iterator[tuple], date: str) -> int:
         resources = [
             _add_member(package, f"archive/{ARCHIVE_NAME}", records()),
             _add_member(package, "indexes/index.cdxj", sorted(index)),
+            _add_member(package, "pages/pages.jsonl", (f"{line}\n".encode() for line in listed)),
         ]
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         package.writestr("datapackage.json", json.dumps(description))

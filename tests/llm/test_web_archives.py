@@ -12,7 +12,7 @@ import pytest
 
 from rostrum.llm import web_archives
 from rostrum.llm.jobs import archive_pages
-from rostrum.llm.warc_records import page_record, parse_record
+from rostrum.llm.warc_records import page_record, parse_record, payload_digest
 from rostrum.llm.web_archives import locate_records, read_records, write_packages
 from rostrum.llm.zip_directory import list_members, read_lines
 from rostrum.operators.reshaping import small_table
@@ -53,6 +53,11 @@ def test_packages_roll_over_and_are_valid_for_other_readers(spark, tmp_path, mon
     for file in tmp_path.glob("*/*.wacz"):
         with zipfile.ZipFile(file) as package:
             assert package.testzip() is None
+            for resource in json.loads(package.read("datapackage.json"))["resources"]:
+                checksum = hashlib.sha256(package.read(resource["path"])).hexdigest()
+                assert resource["hash"] == f"sha256:{checksum}"
+            _, *listed = package.read("pages/pages.jsonl").splitlines()
+            assert len(listed) == len(package.read("indexes/index.cdxj").splitlines())
             stored += gzip.decompress(package.read("archive/data.warc.gz"))
     assert all(html.encode() in stored for *_, html in rows)
     some = locate_records(packages.union(packages)).where("url RLIKE '[0269]$'")
@@ -96,7 +101,8 @@ def test_directories_of_other_writers_are_parsed(monkeypatch, zip64):
 
 def test_damage_is_an_error_that_names_the_package(spark, tmp_path):
     # The record and its index are damaged on purpose.
-    record = gzip.decompress(page_record(1, "http://a.example/", b"whole", DATE, None))
+    digest = payload_digest(b"whole")
+    record = gzip.decompress(page_record(1, "http://a.example/", b"whole", digest, DATE, None))
     with pytest.raises(ValueError, match="stated digest"):
         parse_record(record.replace(b"whole", b"wrong"))
     with pytest.raises(ValueError, match="not a complete"):
