@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rostrum.llm.bpe import Tokenizer, encode_documents
 from rostrum.llm.fingerprints import fingerprint
-from rostrum.llm.jaccard import similar_groups
+from rostrum.llm.jaccard import similar_groups, similar_pairs
 from rostrum.llm.licenses import label_licenses, license_spans
 from rostrum.llm.mixing import Recipe, mix_ledger
 from rostrum.llm.quality import (
@@ -89,6 +89,22 @@ def near_copy_groups(
     return similar_groups(read_corpus_table(spark, source, "documents"), width, percent)
 
 
+def near_copy_links(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    width: int = 3,
+    percent: int = 90,
+) -> DataFrame:
+    """List every pair of different shingle sets that are nearly alike, with its similarity.
+
+    A set goes by the smallest id that has it. `<output>/set_members` names it for each document.
+    """
+    links, members = similar_pairs(read_corpus_table(spark, source, "documents"), width, percent)
+    publish_report(members, output, "set_members")
+    return publish_report(links, output, "near_copy_links")
+
+
 def quality_verdicts(
     spark: SparkSession, source: Source, output: str | None = None, policy: Policy = PROSE_POLICY
 ) -> DataFrame:
@@ -225,7 +241,7 @@ AREAS = {
         license_labels,
         license_passages,
     ),
-    "comparison": (near_copy_groups, text_fingerprints),
+    "comparison": (near_copy_groups, near_copy_links, text_fingerprints),
     "assembly": (source_mix, document_tokens, token_digests, document_shards, sharded_documents),
     "archive": (archive_pages, archived_records),
 }

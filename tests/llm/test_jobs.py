@@ -53,6 +53,14 @@ def test_another_policy_is_tried_on_the_stored_ledger(spark, tmp_path):
     assert rows_of(ablations) == [("shouting", True, 1, 1, 120), ("too_short", False, 1, 1, 10)]
 
 
+def test_links_are_stored_with_the_members_of_their_sets(spark, tmp_path):
+    texts = [prose(1, 21), prose(1, 21).upper(), f"{prose(1, 21)} more", prose(2)]
+    folder = folder_of(tmp_path / "in", documents=documents_of(spark, texts))
+    assert rows_of(jobs.near_copy_links(spark, folder, str(tmp_path))) == [(2, 0, 19 / 20)]
+    members = read_published(spark, f"{tmp_path}/set_members")
+    assert rows_of(members, "doc_id", "representative") == [(0, 0), (1, 0), (2, 2), (3, 3)]
+
+
 def test_pages_are_fetched_from_the_archives_by_url(spark, tmp_path):
     rows = [(at, f"http://site{at % 2}.example/{at}", prose(at)) for at in range(6)]
     folder = folder_of(tmp_path / "in", pages=small_table(spark, rows, PAGE_COLUMNS))

@@ -1,9 +1,13 @@
 """Site rules and vocabulary hits. All addresses are made up."""
 
+import random
+import re
+from urllib.parse import unquote
+
 import pytest
 
 from rostrum.llm.jobs import SITE_RULES, url_verdicts
-from rostrum.llm.urls import SiteRule, UrlVocabulary, judge_urls
+from rostrum.llm.urls import UNWANTED_SITES, SiteRule, UrlVocabulary, judge_urls
 from rostrum.operators.reshaping import small_table
 from tests.llm.support import rows_of, with_clashes
 
@@ -49,6 +53,28 @@ def test_one_strict_or_several_weighty_soft_terms_block(spark):
     assert [verdict for _, verdict in found] == list(wanted.values())
 
 
+def test_term_hits_match_a_search_for_each_term(spark):
+    draw = random.Random(1)
+    parts = [*"-./7é_", "%2D", "bet", "s", "ting", "X", "link", "farm", "spam", "Casino", "ads"]
+    urls = ["http://" + "".join(draw.choices(parts, k=10)) for _ in range(2000)]
+
+    def search(terms, url):
+        letter = r"[^\W\d_]"
+        patterns = {term: term.replace(" ", r"[\W_]+") for term in sorted(terms)}
+        return [
+            term
+            for term, pattern in patterns.items()
+            if re.search(f"(?<!{letter}){pattern}(?!{letter})", unquote(url), re.IGNORECASE)
+        ]
+
+    found = rows_of(judge_urls(pages_of(spark, urls)), "page_id", "strict_terms", "soft_terms")
+    assert found == [
+        (at, search(UNWANTED_SITES.strict, url), search(UNWANTED_SITES.soft, url))
+        for at, url in enumerate(urls)
+    ]
+    assert any(strict and len(soft) > 1 for _, strict, soft in found)
+
+
 def test_repeats_clashing_names_and_empty_inputs(spark):
     pages = with_clashes(pages_of(spark, ["http://free-bets.example/"]), "host verdict soft_terms")
     judged = judge_urls(pages.union(pages))
