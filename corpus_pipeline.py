@@ -7,11 +7,12 @@ costs at most some tasks of the current stage.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostrum.cli import main
 from rostrum.llm.bpe import encode_documents
 from rostrum.llm.jaccard import drop_near_duplicates
 from rostrum.llm.jobs import MIX, corpus_lexicon, corpus_tokenizer, read_corpus_table
@@ -68,9 +69,20 @@ STAGES = [
 ]
 
 
+def _outcome(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+    """What the last of `stages` returns. Once that is written, its predecessor's files go."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (name, apply) = stages
+    return stage_outcome(
+        spark, name, lambda: apply(spark, _outcome(spark, sf_dir, earlier), sf_dir)
+    )
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in a folder that also holds `labels`."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage_outcome(spark, name, partial(apply, spark, docs, sf_dir))
-    return docs
+    return _outcome(spark, sf_dir, STAGES)
+
+
+if __name__ == "__main__":
+    main(areas={"pipeline": [run]})
