@@ -1,8 +1,10 @@
 """Each stage's decisions take effect, on a made-up corpus with one case for each."""
 
+from pathlib import Path
+
 import corpus_pipeline
 from rostrum.operators.reshaping import small_table
-from rostrum.sources.scratch import stage
+from rostrum.sources.scratch import scratch_path, stage
 from tests.llm.support import ODD_TEXTS, documents_of, folder_of, prose, rows_of, with_clashes
 
 
@@ -33,3 +35,13 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     folder = folder_of(tmp_path, documents=documents_of(spark, []), labels=no_labels(spark))
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_only_the_last_stage_leaves_files_behind(spark, tmp_path):
+    documents = documents_of(spark, [prose(1), prose(1), prose(2), prose(3)], ids=[1, 1, None, 2])
+    folder = folder_of(tmp_path, documents=documents, labels=no_labels(spark))
+    scratch = Path(scratch_path(spark, "unused").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == [(None,), (1,), (2,)]
+    (left,) = set(scratch.glob("*")) - before
+    assert left.name.startswith("bpe_encoding")
