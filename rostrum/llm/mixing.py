@@ -2,8 +2,8 @@
 
 A source first gives as many complete epochs as fit its target. For the rest, every document draws
 an exponential key divided by its quality weight (Efraimidis and Spirakis, 2006), and documents are
-taken in key order until their sizes add up to what is missing. That order comes down to one cut-off
-key per source, so texts are never sorted.
+taken in key order until their sizes add up to what is missing. Keys are sorted without their texts,
+and the outcome is one cut-off key per source.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.llm.columns import SYMBOLS, uniform, word_count
 from rostrum.operators.lookups import lookup
 from rostrum.operators.ranking import number_rows, running_totals
-from rostrum.operators.sizing import shuffle_partitions
 from rostrum.sources.scratch import stage
 
 MIN_QUALITY, MAX_QUALITY = 1e-9, 1e9
-BANDS_PER_TASK = 8
+# Whatever the weights, a key's logarithm has a density of at most 1/e. So a stretch of this width
+# holds at most about 2% of its source.
+STRETCH_WIDTH = 1 / 16
+BAND_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,21 +53,16 @@ def symbol_penalty(text: Column | str = "text") -> Column:
 
 
 def _draws(recipe: Recipe, size: Column | None, quality: Column | None) -> list[Column]:
-    """Each row's source, size, quality and key. As a struct, a null source matches in joins."""
+    """Each row's source, size and key. As a struct, a null source matches in joins."""
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     quality = symbol_penalty() if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))
     quality = F.least(F.greatest(quality, F.lit(MIN_QUALITY)), F.lit(MAX_QUALITY))
     key = -F.log(uniform(F.lit(recipe.seed), "doc_id", "text")) / quality
-    origin = F.struct("source")
-    return [origin.alias("origin"), size.alias("size"), quality.alias("quality"), key.alias("key")]
+    return [F.struct("source").alias("origin"), size.alias("size"), key.alias("key")]
 
 
 def _weighted_sources(draws: DataFrame, recipe: Recipe) -> DataFrame:
-    sources = draws.groupBy("origin").agg(
-        F.sum("size").alias("source_size"),
-        F.count("*").alias("rows"),
-        F.exp(F.avg(F.log("quality"))).alias("usual_quality"),
-    )
+    sources = draws.groupBy("origin").agg(F.sum("size").alias("source_size"))
     source = F.col("origin.source")
     if isinstance(recipe.weights, Mapping):
         named = [F.when(source.eqNullSafe(name), weight) for name, weight in recipe.weights.items()]
@@ -91,32 +88,57 @@ def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
         level, full_before = max(level, (budget - taken) / open_weight), full
 
 
+def _last_stretches(placed: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per source, the stretch of keys in which the sizes add up to what is `missing`.
+
+    Each comes with its `rows`, the size still `wanted` from it, and the last key before it.
+    """
+    stretches = placed.groupBy("origin", "stretch").agg(
+        F.sum("size").alias("size"), F.count("*").alias("rows"), F.max("key").alias("top")
+    )
+    in_order = Window.partitionBy("origin").orderBy("stretch")
+    return (
+        stretches.join(budgets, "origin")
+        .withColumn("wanted", F.col("missing") - (F.sum("size").over(in_order) - F.col("size")))
+        .withColumn("key_before", F.lag("top").over(in_order))
+        .where("0 < wanted AND wanted <= size")
+        .select("origin", "stretch", "rows", "wanted", "key_before")
+    )
+
+
+def _last_keys(draws: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per source, the `last_key` that is taken if sizes are summed in key order up to `missing`.
+
+    Keys are first sorted into stretches, whose totals are summed in order. Within a stretch the
+    order matters only where the budget ends. That one is cut into bands, which are sorted and
+    summed side by side, so no task holds much of a large source.
+    """
+    place = F.log("key") / STRETCH_WIDTH
+    placed = draws.select("origin", "key", "size", F.floor(place).alias("stretch"))
+    ends = stage(_last_stretches(placed, budgets), "last-stretches")
+    keys = (
+        lookup(placed, ends, ["origin", "stretch"])
+        .withColumn("band", F.floor(place * F.ceil(F.col("rows") / BAND_ROWS)))
+        .groupBy("origin", "band", "key", "wanted", "key_before")
+        .agg(F.sum("size").alias("size"))
+    )
+    summed = running_totals(keys, {"reached": F.col("size")}, [F.col("key")], ["origin"], "band")
+    is_taken = F.col("reached") - F.col("size") / 2 < F.col("wanted")
+    last_key = F.max(F.when(is_taken, F.col("key")).otherwise(F.col("key_before")))
+    return summed.groupBy("origin").agg(last_key.alias("last_key"))
+
+
 def _plan(draws: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its size, its target, its complete epochs and the last key of the partial one."""
     sources = stage(_weighted_sources(draws, recipe), "sources")
-    corpus_size, rows = sources.agg(F.sum("source_size"), F.sum("rows")).first()
-    bands = BANDS_PER_TASK * shuffle_partitions(draws.sparkSession)
-    sources = (
-        sources.withColumn(
-            "target", _target(sources, recipe.volume * (corpus_size or 0), recipe.max_epochs)
-        )
-        .withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
-        .withColumn("missing", F.col("target") - F.col("epochs") * F.col("source_size"))
-        .withColumn("bands", F.ceil(F.col("rows") * (bands / (rows or 1))))
-    )
-    # The keys' distribution function cuts a source into bands of like size, summed side by side.
-    band = F.floor(-F.expm1(-F.col("key") * F.col("usual_quality")) * F.col("bands"))
-    keys = draws.groupBy("origin", "key").agg(F.sum("size").alias("size"))
-    budgets = sources.select("origin", "missing", "usual_quality", "bands")
-    banded = lookup(keys, budgets, ["origin"], profile=draws).withColumn("band", band)
-    summed = running_totals(banded, {"reached": F.col("size")}, [F.col("key")], ["origin"], "band")
-    cut_offs = (
-        summed.where(F.col("reached") - F.col("size") / 2 < F.col("missing"))
-        .groupBy("origin")
-        .agg(F.max("key").alias("last_key"))
+    (corpus_size,) = sources.agg(F.zeroifnull(F.sum("source_size"))).first()
+    target = _target(sources, recipe.volume * corpus_size, recipe.max_epochs)
+    plan = sources.select("origin", "source_size", target.alias("target")).withColumn(
+        "epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     )
-    plan = sources.select("origin", "source_size", "target", "epochs")
-    return stage(plan.join(cut_offs, "origin", "left"), "mix-plan")
+    missing = F.col("target") - F.col("epochs") * F.col("source_size")
+    last_keys = _last_keys(draws, plan.select("origin", missing.alias("missing")))
+    return stage(plan.join(last_keys, "origin", "left"), "mix-plan")
 
 
 def _copies() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rostrum.llm import mixing
 from rostrum.llm.mixing import Recipe, mix_documents, mix_ledger
+from rostrum.operators.ranking import running_totals
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, documents_of, prose, rows_of, with_clashes
 from tests.support import settings
 
@@ -23,10 +24,12 @@ def test_what_full_sources_cannot_give_is_reshared(spark):
     ]
 
 
-def test_the_selection_is_a_prefix_in_key_order_however_rows_are_partitioned(spark):
+def test_the_selection_is_a_prefix_in_key_order_however_rows_are_partitioned(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BAND_ROWS", 5)
     draw = random.Random(1)
-    texts = [prose(seed, draw.randint(1, 40)) for seed in range(600)]
-    documents = documents_of(spark, texts, sources=draw.choices(["a", "b", None], [6, 2, 2], k=600))
+    texts = [prose(seed, draw.randint(1, 40)) for seed in range(6000)]
+    sources = draw.choices(["a", "b", None], [6, 2, 2], k=len(texts))
+    documents = documents_of(spark, texts, sources=sources)
     ledger = rows_of(mix_ledger(documents, CYCLE))
     keys = dict(documents.select("doc_id", mixing._draws(CYCLE, None, None)[-1]).collect())
     for source in ("a", "b", None):
@@ -49,6 +52,21 @@ def test_better_documents_are_drawn_more_often(spark):
     assert sum(doc_id % 2 == 0 for doc_id in taken) / 400 == pytest.approx(0.79, abs=0.05)
 
 
+def test_little_of_a_source_is_sorted_even_if_its_weights_are_far_apart(spark, monkeypatch):
+    sorted_rows = []
+
+    def counting(keys, *rest):
+        sorted_rows.append(keys.count())
+        return running_totals(keys, *rest)
+
+    monkeypatch.setattr(mixing, "running_totals", counting)
+    quality = F.when(F.col("doc_id") % 2 == 0, 1e6)
+    recipe = Recipe({"web": 1}, volume=0.3)
+    ledger = mix_ledger(documents_of(spark, ["word"] * 10_000), recipe, quality=quality)
+    assert ledger.where("copies = 1").count() == ledger.where("copies > doc_id % 2").count() == 3000
+    assert 0 < sum(sorted_rows) < 300
+
+
 def test_the_mix_holds_odd_rows_as_often_as_the_ledger_says(spark):
     texts = [*ODD_TEXTS, prose(1, 100_000), None]
     ids = [*range(9), 9, 9, None, 12]
