@@ -55,6 +55,11 @@ class Lexicon:
     def symbol(self, word: str) -> int:
         return CUE_SYMBOLS.get(word) or (ABUSE if self.weight(word) else WORD)
 
+    def triggers(self) -> list[str]:
+        """Every abusive or violent word holds one of these."""
+        abusive = [word for word, weight in self.words.items() if weight]
+        return [*abusive, *self.stems, *CUES[VIOLENCE].split()]
+
 
 # Common insults. Those with everyday meanings weigh less, so that they need a target or each other.
 SEED_LEXICON = Lexicon(

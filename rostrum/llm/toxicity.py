@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +23,32 @@ CACHED_WORDS = 2**18
 
 # The evidence that scores 0.5: a little more than one insult that is aimed at nobody.
 DECISIVE_EVIDENCE = 1.1
-# From this many words and marks up, the sum over clauses is damped by the cube root of the length.
-SHORT_TEXT = 250
+# From this many characters up, the sum over clauses is damped by the cube root of the length.
+SHORT_TEXT = 1500
 
-MATCH_FIELDS = (
-    "n_tokens long, n_clauses long, total_weight double, worst_weight double, worst_clause string"
-)
+MATCH_FIELDS = "n_clauses long, total_weight double, worst_weight double, worst_clause string"
+
+
+def _suspect_lines(text: str, triggers: ahocorasick.Automaton) -> Iterator[str]:
+    """The lines that can hold a match. Each line starts the grammar afresh, so no other matters."""
+    end = 0
+    for at, _ in triggers.iter(text):
+        if at >= end:
+            end = text.index("\n", at) + 1
+            yield text[text.rfind("\n", 0, at) + 1 : end]
 
 
 def _matcher(lexicon: Lexicon, table: Sequence[Sequence[tuple[int, float]]]) -> Callable:
     symbol_of = lru_cache(CACHED_WORDS)(lexicon.symbol)
+    triggers = ahocorasick.Automaton()
+    for trigger in lexicon.triggers():
+        triggers.add_word(trigger, None)
+    triggers.make_automaton()
 
-    def clauses(tokens: list[str], symbols: bytes) -> Iterator[tuple[float, str]]:
+    def clauses(line: str) -> Iterator[tuple[float, str]]:
+        tokens = TOKEN.findall(line)
         state, start, weight = 0, 0, 0.0
-        for at, symbol in enumerate(symbols):
+        for at, symbol in enumerate(map(symbol_of, tokens)):
             state, factor = table[state][symbol]
             if factor:
                 weight += factor * (lexicon.weight(tokens[at]) if symbol == ABUSE else 1.0)
@@ -45,11 +58,10 @@ def _matcher(lexicon: Lexicon, table: Sequence[Sequence[tuple[int, float]]]) ->
                 start, weight = at + 1, 0.0
 
     def match(text: str) -> tuple:
-        tokens = TOKEN.findall(f"{text}\n".lower().replace("’", "'"))
-        symbols = bytes(map(symbol_of, tokens))
-        found = list(clauses(tokens, symbols)) if ABUSE in symbols or VIOLENCE in symbols else []
+        lines = _suspect_lines(f"{text}\n".lower().replace("’", "'"), triggers)
+        found = [clause for line in lines for clause in clauses(line)]
         total = sum((weight for weight, _ in found), 0.0)
-        return len(tokens) - 1, len(found), total, *max(found, default=(0.0, None))
+        return len(found), total, *max(found, default=(0.0, None))
 
     def match_all(texts: pa.Array) -> list[tuple]:
         return [match(text) for text in texts.to_pylist()]
@@ -60,10 +72,10 @@ def _matcher(lexicon: Lexicon, table: Sequence[Sequence[tuple[int, float]]]) ->
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFrame:
     """Add a toxicity `score` from 0 to 1 for each row's `text`, and `predicted`, 1 from 0.5 up.
 
-    Also adds the text's `n_tokens`, the `n_clauses` that matched with their `total_weight`, and the
-    `worst_clause` with its `worst_weight`; of clauses that tie, the one that sorts last. A text is
-    judged by its worst clause or by all of them, whichever weighs more, so padding cannot hide a
-    threat and a few stray words do not condemn a book.
+    Also adds the `n_clauses` that matched with their `total_weight`, and the `worst_clause` with
+    its `worst_weight`; of clauses that tie, the one that sorts last. A text is judged by its worst
+    clause or by all of them, whichever weighs more, so padding cannot hide a threat and a few stray
+    words do not condemn a book.
 
     Nothing is shuffled. Each row, repeated or not, gives one row, so an empty table stays empty.
     Texts of any length are read whole; a null or empty one scores 0. Other columns play no part and
@@ -71,7 +83,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> Dat
     """
     table = compose(CASCADE)
     match = batch_function(lambda: _matcher(lexicon, table), MATCH_FIELDS)
-    damping = F.greatest(F.cbrt(F.col("n_tokens") / SHORT_TEXT), F.lit(1.0))
+    damping = F.greatest(F.cbrt(F.length("text") / SHORT_TEXT), F.lit(1.0))
     evidence = F.greatest("worst_weight", F.col("total_weight") / damping)
     return (
         with_fields(documents, match(text_or_empty("text")))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rostrum.llm.clause_grammar import ABUSE, CASCADE, LINE_END, VIOLENCE, compose
 from rostrum.llm.jobs import corpus_lexicon, is_held_out, toxicity_scores
 from rostrum.llm.toxic_lexicon import SEED_LEXICON, learn_lexicon
 from rostrum.llm.toxicity import drop_toxic_documents, score_toxicity
@@ -37,6 +38,17 @@ def test_clauses_are_weighed_by_target_negation_and_report(spark):
     assert [predicted for *_, predicted in found] == [weight > 1.1 for weight in wanted.values()]
 
 
+def test_a_line_without_abuse_or_violence_can_be_skipped():
+    table = compose(CASCADE)
+    assert {arcs[LINE_END] for arcs in table} == {(0, 0.0)}
+    reached = [0]
+    for state in reached:
+        for symbol, (following, weight) in enumerate(table[state]):
+            if symbol not in (ABUSE, VIOLENCE):
+                assert weight == 0
+                reached += [following] * (following not in reached)
+
+
 def test_length_dilutes_stray_words_but_not_a_threat(spark):
     long = prose(1, 100_000)
     texts = ["Idiot. Moron.", f"Idiot. {long}. Moron.", f"{long}. I will shoot you"]
