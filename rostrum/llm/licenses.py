@@ -13,11 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostrum.llm.columns import ascii_lower, text_or_empty
 from rostrum.llm.license_templates import TEMPLATES, Template
 
-# After lower-casing, a word is a run of ASCII letters, digits and anything outside ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything outside ASCII.
+LICENSE_WORD = r"[\p{Alnum}\P{ASCII}]+"
 # The templates are broadcast, so their size is bounded.
 MAX_TEMPLATE_CHARACTERS = 2_000_000
 DOCUMENT = ("doc_id", "text_hash", "n_words")
@@ -25,7 +24,7 @@ TEMPLATE = ("number", "label", "is_base", "min_score", "length", "width")
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty(text)), F.lit(LICENSE_WORD), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(LICENSE_WORD), 0)
 
 
 def _gram(k: int) -> list[Column]:

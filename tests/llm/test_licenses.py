@@ -29,6 +29,8 @@ def test_base_phrases_match_a_brute_force_search(spark):
     texts = [
         *ODD_TEXTS, "CC-BY", "cc by cc by cc", "ccby écc by", "ALL_RIGHTS\nRESERVED",
         "all rİghts reserved", prose(1, 100_000) + " cc by",
+        " ".join(f"cc{chr(code)}by" for code in range(0x180)),
+        " ".join(f"a{letter}l rights reserved" for letter in map(chr, range(0x2200))),
         *(" ".join(draw.choices(parts, k=60)) for _ in range(30)),
     ]
     found = rows_of(label_licenses(documents_of(spark, texts)))
