@@ -64,38 +64,35 @@ def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return _reader(spark).options(lineSep=LINE_END, mode="FAILFAST").schema(schema).csv(path)
 
 
-def _files_with_line_breaks(spark: SparkSession, path: str, files: Column) -> list[str]:
-    """The files in which quoted fields span lines, as opposed to those with stray quotes.
+def _files_with_line_breaks(lines: DataFrame, columns: int) -> list[str]:
+    """The files in which quoted fields span `lines`, as opposed to those with stray quotes.
 
     Either leaves lines with an odd number of quotes. Those of real fields come in pairs, of which
-    the first is well-formed but for its end and the second but for its start.
+    the first is well-formed but for its end and the second but for its start. Two stray quotes can
+    look like such a pair, but then each line has the commas of a whole row.
     """
     line, quote = F.col("value"), F.lit('"')
-    odd_lines = (
-        spark.read.text(path)
-        .where(files & (F.regexp_count(line, quote) % 2 == 1))
-        .select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("order"),
-            is_readable(F.concat(line, quote)).alias("opens"),
-            is_readable(F.concat(quote, line)).alias("closes"),
-        )
+    odd_lines = lines.where(F.regexp_count(line, quote) % 2 == 1).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("order"),
+        is_readable(F.concat(line, quote)).alias("opens"),
+        is_readable(F.concat(quote, line)).alias("closes"),
+        (F.regexp_count(line, F.lit(",")) >= max(1, columns - 1)).alias("is_row"),
     )
     in_file = Window.partitionBy("file_path").orderBy("file_block_start", "order")
+    has_strays = F.expr("2 * count_if(pairs AND n % 2 = 1 AND NOT are_rows) < count(*)")
     spanning = (
         odd_lines.withColumn("pairs", F.col("opens") & F.lead("closes").over(in_file))
+        .withColumn("are_rows", F.col("is_row") & F.lead("is_row").over(in_file))
         .withColumn("n", F.row_number().over(in_file))
         .groupBy("file_path")
-        .agg(
-            F.bool_or("pairs").alias("has_pairs"),
-            F.expr("2 * count_if(pairs AND n % 2 = 1) < count(*)").alias("has_strays"),
-        )
+        .agg(F.bool_or("pairs").alias("has_pairs"), has_strays.alias("has_strays"))
         .where("has_pairs")
         .collect()
     )
-    if mixed := [file.file_path for file in spanning if file.has_strays]:
-        raise ValueError(f"{mixed[0]} mixes stray quotes with line breaks; {QUOTING_ADVICE}")
+    if doubtful := [file.file_path for file in spanning if file.has_strays]:
+        raise ValueError(f"{doubtful[0]} has stray quotes that may swallow rows; {QUOTING_ADVICE}")
     return [file.file_path for file in spanning]
 
 
@@ -109,8 +106,10 @@ def read_csv_text(
     quote spoils at most its own line, and a file in which that cannot be told is an error.
     """
     files = F.lit(True) if files is None else files
-    spanning = _files_with_line_breaks(spark, path, files) if multi_line is None else []
     text = _reader(spark, bool(multi_line)).csv(path).where(files)
+    if multi_line is not None:
+        return text
+    spanning = _files_with_line_breaks(spark.read.text(path).where(files), len(text.columns))
     if not spanning:
         return text
     spans = F.col("_metadata.file_path").isin(spanning)

@@ -64,6 +64,14 @@ def test_line_breaks_and_stray_quotes_are_told_apart_file_by_file(spark, tmp_pat
         read_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("between", ["", "2,whole,row\n" * 5])
+def test_two_stray_quotes_do_not_pass_for_a_field_that_spans_lines(spark, tmp_path, between):
+    (tmp_path / "inches.csv").write_text(f'id,a,b\n1,"open,x\n{between}3,19",y\n')
+    with pytest.raises(ValueError, match="inches.csv"):
+        read_csv(spark, str(tmp_path))
+    assert read_csv(spark, str(tmp_path), multi_line=False).count() == 2 + between.count("\n")
+
+
 def test_whole_numbers_are_exact_and_a_lost_column_is_an_error(spark, tmp_path):
     file = tmp_path / "finish_statuses.csv"
     file.write_text("status_id\n" + "\\N\n" * 1500 + "3.0\n1e3\n9007199254740993.0\n3.5\n1e30\n")
