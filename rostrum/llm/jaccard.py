@@ -45,12 +45,17 @@ def _members(sets: DataFrame) -> DataFrame:
     return stage(members, "members")
 
 
-def _postings(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per representative and shingle that could be its first match."""
-    chosen = members.where("doc_id = representative").select("doc_id")
-    prefixes = sets.where("signature IS NOT NULL").join(chosen, "doc_id", "left_semi")
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """Each set that may have partners, under its smallest id. Map tasks drop their own copies."""
+    place = F.row_number().over(Window.partitionBy("signature").orderBy("doc_id"))
+    numbered = sets.dropna(subset=["doc_id", "signature"]).withColumn("place", place)
+    return stage(numbered.where("place = 1").drop("place", "signature"), "distinct-sets")
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row per set and shingle that could be its first match."""
     shares = F.ceil(F.pow(2, F.col("level") / LEVELS_PER_DOUBLING) / SHARE_ROWS)
-    postings = prefixes.select("*", F.posexplode("levels").alias("place", "level")).select(
+    postings = sets.select("*", F.posexplode("levels").alias("place", "level")).select(
         "doc_id",
         "size",
         "typicality",
@@ -114,7 +119,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
     def with_both(pairs: DataFrame, *names: str) -> DataFrame:
         pairs = stage(pairs.select("doc_id", "other_id"), "pairs")
-        own = sets.where("signature IS NOT NULL").select("doc_id", *names)
+        own = sets.select("doc_id", *names)
         other = own.toDF("other_id", *[f"other_{name}" for name in names])
         return lookup(lookup(pairs, own, ["doc_id"]), other, ["other_id"], profile=pairs)
 
@@ -133,11 +138,12 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def _prepare(documents: DataFrame, width: int, percent: int) -> tuple[DataFrame, ...]:
+    """The distinct sets, the documents as their members, and the postings of their prefixes."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word or more, and the percentage must be 1 to 100")
     sets = stage(ordered_sets(documents, width, percent), "shingle-sets")
-    members = _members(sets)
-    return sets, members, _postings(sets, members)
+    distinct = _distinct_sets(sets)
+    return distinct, _members(sets), _postings(distinct)
 
 
 def similar_pairs(
