@@ -202,10 +202,10 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep of each of the `similar_groups` one row with its smallest id, all columns unchanged.
 
-    If that id is repeated, the row whose text sorts last stays. Rows without an id all stay.
+    If that id is repeated, a hash of the texts says which row stays. Rows without an id all stay.
     """
     firsts = similar_groups(documents, width, percent).where("doc_id = component_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     named = documents.where("doc_id IS NOT NULL").select(
         "doc_id", F.struct("*").alias("row"), place.alias("place")
     )
