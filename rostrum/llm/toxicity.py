@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.llm.batches import batch_function
-from rostrum.llm.clause_grammar import ABUSE, CASCADE, ENDS, VIOLENCE, compose
+from rostrum.llm.clause_grammar import ABUSE, CASCADE, ENDS, compose
 from rostrum.llm.columns import text_or_empty, unused_name, with_fields
 from rostrum.llm.toxic_lexicon import MAX_TERM_LENGTH, SEED_LEXICON, Lexicon
 
