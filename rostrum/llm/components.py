@@ -10,21 +10,22 @@ from rostrum.sources.scratch import stage
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return stage(edges.groupBy("node").agg(F.min("parent").alias("lowest")), "lowest-parents")
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge at its parent's lowest parent."""
-    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    lifted = lookup(edges, above, ["parent"], "left")
-    return lifted.select("node", F.coalesce("lowest", "parent").alias("parent"))
-
+def _flattened(edges: DataFrame) -> DataFrame:
+    """One large-star step and one small-star step.
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node, and its other parents, at its lowest parent."""
+    The first points each edge at its parent's lowest parent. The second points each node, and its
+    other parents, at its lowest parent.
+    """
+    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    lifted = lookup(edges, above, ["parent"], "left").select(
+        "node", F.coalesce("lowest", "parent").alias("parent")
+    )
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = lookup(edges, _lowest_parents(edges), ["node"])
-    return joined.select(moved.alias("node"), F.col("lowest").alias("parent"))
+    joined = lookup(lifted, _lowest_parents(lifted), ["node"], profile=edges)
+    return joined.select(moved.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -46,5 +47,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = stage(edges.where("node != parent"), "edges")
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)).distinct(), "edges")
+        edges = stage(_flattened(edges), "edges")
     return edges.withColumnRenamed("parent", "component")

@@ -83,7 +83,8 @@ def _hub_candidates(postings: DataFrame, percent: int) -> DataFrame:
     )
     hubs = postings.groupBy("shingle", "shares").agg(F.max(holder).alias("hub"))
     met = _meet(postings, hubs.select("shingle", "shares", "hub.*")).where("doc_id != other_id")
-    return met.where(_early_enough("", percent) & _early_enough("other_", percent))
+    early = met.where(_early_enough("", percent) & _early_enough("other_", percent))
+    return early.select("doc_id", "other_id")
 
 
 def _candidates_across(postings: DataFrame, percent: int) -> DataFrame:
@@ -106,11 +107,12 @@ def _candidates_across(postings: DataFrame, percent: int) -> DataFrame:
         .where("component != other_component AND other_size <= size")
         .where(_early_enough("", percent) & (100 * F.col("other_size") >= percent * F.col("size")))
     )
-    probes = stage(fitting.select("doc_id", "size", *cell), "probes")
+    probes = stage(fitting.select("doc_id", "size", "component", *cell), "probes")
     return (
         pair_up(probes, index.drop("shares"), cell)
         .where(_early_enough("other_", percent))
         .where("other_size < size OR other_id < doc_id")
+        .select("doc_id", "other_id", "component", "other_component")
     )
 
 
@@ -118,7 +120,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """The candidates that share enough of their prefixes, and then enough of their sets."""
 
     def with_both(pairs: DataFrame, *names: str) -> DataFrame:
-        pairs = stage(pairs.select("doc_id", "other_id"), "pairs")
+        pairs = stage(pairs.select(*candidates.columns), "pairs")
         own = sets.select("doc_id", *names)
         other = own.toDF("other_id", *[f"other_{name}" for name in names])
         return lookup(lookup(pairs, own, ["doc_id"]), other, ["other_id"], profile=pairs)
@@ -126,14 +128,14 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     def shared(name: str) -> Column:
         return F.size(F.array_intersect(name, f"other_{name}"))
 
-    prefixes = with_both(candidates.select("doc_id", "other_id").distinct(), "prefix", "matches")
+    prefixes = with_both(candidates.distinct(), "prefix", "matches")
     likely = prefixes.where(shared("prefix") >= F.least("matches", "other_matches"))
     union = F.col("size") + F.col("other_size") - F.col("shared")
     return (
         with_both(likely, "shingles", "size")
         .withColumn("shared", shared("shingles"))
         .where(100 * F.col("shared") >= percent * union)
-        .select("doc_id", "other_id", (F.col("shared") / union).alias("similarity"))
+        .select(*candidates.columns, (F.col("shared") / union).alias("similarity"))
     )
 
 
@@ -156,7 +158,7 @@ def similar_pairs(
     """
     sets, members, postings = _prepare(documents, width, percent)
     candidates = _candidates_across(postings.withColumn("component", F.col("doc_id")), percent)
-    return _verified(candidates, sets, percent), members
+    return _verified(candidates.select("doc_id", "other_id"), sets, percent), members
 
 
 def _same_id_links(members: DataFrame) -> DataFrame:
@@ -166,9 +168,21 @@ def _same_id_links(members: DataFrame) -> DataFrame:
     return members.join(repeated, "doc_id", "left_semi").select("doc_id", "representative")
 
 
-def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
-    found = lookup(rows, components.withColumnRenamed("node", node), [node], "left")
-    return found.withColumn("component", F.coalesce("component", node))
+def _relabelled(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
+    """Replace each id in a column with its component, if it is a node of one."""
+    table = components.select(F.col("node").alias(column), F.col("component").alias("smallest"))
+    found = lookup(rows, table, [column], "left")
+    return found.withColumn(column, F.coalesce("smallest", column)).drop("smallest")
+
+
+def _components(sets: DataFrame, postings: DataFrame, ties: DataFrame, percent: int) -> DataFrame:
+    """The `connected_components` of all links between the sets, and of the given `ties`."""
+    spokes = _verified(_hub_candidates(postings, percent), sets, percent)
+    known = connected_components(spokes.select("doc_id", "other_id").union(ties))
+    placed = _relabelled(postings.withColumn("component", F.col("doc_id")), known, "component")
+    bridges = _verified(_candidates_across(stage(placed, "placed"), percent), sets, percent)
+    merged = connected_components(bridges.select("component", "other_component").distinct())
+    return _relabelled(known, merged, "component").unionByName(merged)
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -187,14 +201,9 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
 
     def build() -> DataFrame:
         sets, members, postings = _prepare(documents, width, percent)
-        spokes = _verified(_hub_candidates(postings, percent), sets, percent).drop("similarity")
-        known = connected_components(spokes)
-        placed = stage(_with_component(postings, known, "doc_id"), "placed-postings")
-        bridges = _verified(_candidates_across(placed, percent), sets, percent).drop("similarity")
-        components = connected_components(known.union(bridges).union(_same_id_links(members)))
-        return _with_component(members, components, "representative").select(
-            "doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
-        )
+        components = _components(sets, postings, _same_id_links(members), percent)
+        named = members.toDF("doc_id", "n_shingles", "component_id")
+        return _relabelled(named, components, "component_id").select(*named.columns)
 
     return stage_outcome(documents.sparkSession, "similar-groups", build)
 
