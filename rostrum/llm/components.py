@@ -49,3 +49,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = stage(_flattened(edges), "edges")
     return edges.withColumnRenamed("parent", "component")
+
+
+def relabelled(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
+    """Replace each id in a column with its component, if it is a node of `connected_components`."""
+    table = components.select(F.col("node").alias(column), F.col("component").alias("smallest"))
+    found = lookup(rows, table, [column], "left")
+    return found.withColumn(column, F.coalesce("smallest", column)).drop("smallest")

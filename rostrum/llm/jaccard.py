@@ -1,38 +1,36 @@
-"""An exact Jaccard self-join on word shingles, by adaptive prefixes (Wang, Li and Feng, 2012).
+"""An exact Jaccard self-join on word shingles, and the groups of documents that its links connect.
 
-Documents meet on a shared prefix shingle that comes early enough in both. Such a candidate has to
-share as many prefix shingles as the less demanding of the two asks for, and only then are the whole
-sets compared. Equal sets take part once, through their smallest id.
-
-Groups of near copies have quadratically many links, which their components do not need. So each
-document is first tried against the most typical holder of each of its prefix shingles, which
-connects most of a group. The full search then skips the pairs that are connected already.
+Equal sets take part once, through their smallest id. Groups of near copies still have quadratically
+many links, which their components do not need. So each document is first tried against the most
+typical holder of each of its prefix shingles, which connects most of a group. The full search then
+skips the pairs that are connected already.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostrum.llm.components import connected_components
-from rostrum.llm.shingles import LEVELS_PER_DOUBLING, ordered_sets
+from rostrum.llm.columns import uniform
+from rostrum.llm.components import connected_components, relabelled
+from rostrum.llm.prefix_join import (
+    candidates_across,
+    hub_candidates,
+    partners_across,
+    prefix_postings,
+    verified,
+)
+from rostrum.llm.shingles import ordered_sets
 from rostrum.llm.staging import stage_outcome
-from rostrum.operators.lookups import lookup, pair_up
+from rostrum.operators.lookups import lookup
 from rostrum.sources.scratch import stage
 
-# The holders of a more frequent shingle are dealt into shares of about this many.
-SHARE_ROWS = 500
-
-
-def _overlap(size: str, other_size: str, percent: int) -> Column:
-    """The fewest shared shingles that make sets of these two sizes `percent` alike."""
-    return F.expr(f"({percent} * ({size} + {other_size}) + {99 + percent}) div {100 + percent}")
-
-
-def _early_enough(side: str, percent: int) -> Column:
-    """Whether the overlap can still be reached if the first match is at this side's position."""
-    remaining = F.col(f"{side}size") - F.col(f"{side}position")
-    return remaining >= _overlap("size", "other_size", percent)
+# The search is finished in one pass once the average posting has at most this many partners left.
+FEW_PARTNERS = 64
+# Until then, each pass reaches this many times as far into the holders of a shingle as the last.
+REACH_GROWTH = 8
 
 
 def _members(sets: DataFrame) -> DataFrame:
@@ -52,100 +50,13 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     return stage(numbered.where("place = 1").drop("place", "signature"), "distinct-sets")
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """One row per set and shingle that could be its first match."""
-    shares = F.ceil(F.pow(2, F.col("level") / LEVELS_PER_DOUBLING) / SHARE_ROWS)
-    postings = sets.select("*", F.posexplode("levels").alias("place", "level")).select(
-        "doc_id",
-        "size",
-        "typicality",
-        F.col("prefix")[F.col("place")].alias("shingle"),
-        (F.col("skipped") + F.col("place")).alias("position"),
-        shares.alias("shares"),
-        F.pmod(F.xxhash64("doc_id"), shares).alias("share"),
-    )
-    return stage(postings, "postings")
-
-
-def _meet(postings: DataFrame, summary: DataFrame) -> DataFrame:
-    """Join postings to their shingle's few summary rows, which are copied to each of its shares."""
-    copied = summary.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    return postings.join(copied.drop("shares"), ["shingle", "share"])
-
-
-def _hub_candidates(postings: DataFrame, percent: int) -> DataFrame:
-    """Each document with the most typical holder of each of its prefix shingles."""
-    holder = F.struct(
-        "typicality",
-        F.col("doc_id").alias("other_id"),
-        F.col("size").alias("other_size"),
-        F.col("position").alias("other_position"),
-    )
-    hubs = postings.groupBy("shingle", "shares").agg(F.max(holder).alias("hub"))
-    met = _meet(postings, hubs.select("shingle", "shares", "hub.*")).where("doc_id != other_id")
-    early = met.where(_early_enough("", percent) & _early_enough("other_", percent))
-    return early.select("doc_id", "other_id")
-
-
-def _candidates_across(postings: DataFrame, percent: int) -> DataFrame:
-    """Every candidate pair whose documents differ in column `component`.
-
-    The smaller set of a pair has its first match in an even shorter prefix, which is indexed.
-    Probes meet one row per size and component there, and only the rows that fit are expanded to
-    documents.
-    """
-    indexed = postings.where(F.col("size") - F.col("position") >= _overlap("size", "size", percent))
-    index = indexed.select(
-        "shingle",
-        "shares",
-        F.col("doc_id").alias("other_id"),
-        *[F.col(name).alias(f"other_{name}") for name in ("size", "position", "component")],
-    )
-    cell = ["shingle", "other_size", "other_component"]
-    fitting = (
-        _meet(postings, index.select(*cell, "shares").distinct())
-        .where("component != other_component AND other_size <= size")
-        .where(_early_enough("", percent) & (100 * F.col("other_size") >= percent * F.col("size")))
-    )
-    probes = stage(fitting.select("doc_id", "size", "component", *cell), "probes")
-    return (
-        pair_up(probes, index.drop("shares"), cell)
-        .where(_early_enough("other_", percent))
-        .where("other_size < size OR other_id < doc_id")
-        .select("doc_id", "other_id", "component", "other_component")
-    )
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidates that share enough of their prefixes, and then enough of their sets."""
-
-    def with_both(pairs: DataFrame, *names: str) -> DataFrame:
-        pairs = stage(pairs.select(*candidates.columns), "pairs")
-        own = sets.select("doc_id", *names)
-        other = own.toDF("other_id", *[f"other_{name}" for name in names])
-        return lookup(lookup(pairs, own, ["doc_id"]), other, ["other_id"], profile=pairs)
-
-    def shared(name: str) -> Column:
-        return F.size(F.array_intersect(name, f"other_{name}"))
-
-    prefixes = with_both(candidates.distinct(), "prefix", "matches")
-    likely = prefixes.where(shared("prefix") >= F.least("matches", "other_matches"))
-    union = F.col("size") + F.col("other_size") - F.col("shared")
-    return (
-        with_both(likely, "shingles", "size")
-        .withColumn("shared", shared("shingles"))
-        .where(100 * F.col("shared") >= percent * union)
-        .select(*candidates.columns, (F.col("shared") / union).alias("similarity"))
-    )
-
-
 def _prepare(documents: DataFrame, width: int, percent: int) -> tuple[DataFrame, ...]:
     """The distinct sets, the documents as their members, and the postings of their prefixes."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word or more, and the percentage must be 1 to 100")
     sets = stage(ordered_sets(documents, width, percent), "shingle-sets")
     distinct = _distinct_sets(sets)
-    return distinct, _members(sets), _postings(distinct)
+    return distinct, _members(sets), prefix_postings(distinct, percent)
 
 
 def similar_pairs(
@@ -157,8 +68,9 @@ def similar_pairs(
     of equal sets. The second has every row's `doc_id`, set `size` and `representative`.
     """
     sets, members, postings = _prepare(documents, width, percent)
-    candidates = _candidates_across(postings.withColumn("component", F.col("doc_id")), percent)
-    return _verified(candidates.select("doc_id", "other_id"), sets, percent), members
+    apart = postings.withColumn("component", F.col("doc_id"))
+    candidates = candidates_across(apart, F.col("is_indexed"), percent)
+    return verified(candidates.select("doc_id", "other_id"), sets, percent), members
 
 
 def _same_id_links(members: DataFrame) -> DataFrame:
@@ -168,21 +80,28 @@ def _same_id_links(members: DataFrame) -> DataFrame:
     return members.join(repeated, "doc_id", "left_semi").select("doc_id", "representative")
 
 
-def _relabelled(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
-    """Replace each id in a column with its component, if it is a node of one."""
-    table = components.select(F.col("node").alias(column), F.col("component").alias("smallest"))
-    found = lookup(rows, table, [column], "left")
-    return found.withColumn(column, F.coalesce("smallest", column)).drop("smallest")
-
+def _completed(known: DataFrame, sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """Merge `known` components by all the links between them.
 
-def _components(sets: DataFrame, postings: DataFrame, ties: DataFrame, percent: int) -> DataFrame:
-    """The `connected_components` of all links between the sets, and of the given `ties`."""
-    spokes = _verified(_hub_candidates(postings, percent), sets, percent)
-    known = connected_components(spokes.select("doc_id", "other_id").union(ties))
-    placed = _relabelled(postings.withColumn("component", F.col("doc_id")), known, "component")
-    bridges = _verified(_candidates_across(stage(placed, "placed"), percent), sets, percent)
-    merged = connected_components(bridges.select("component", "other_component").distinct())
-    return _relabelled(known, merged, "component").unionByName(merged)
+    If that means many candidates, the holders of each shingle are indexed in turns, a random few
+    first. What those connect is skipped from then on, so a dense group is one component long before
+    most of its pairs come up. Every holder has its turn, so no link is missed.
+    """
+    postings = postings.withColumn("component", F.col("doc_id"))
+    turn = uniform("doc_id") * F.col("holders")
+    merged, reach = known, 0
+    while reach < math.inf:
+        unfinished = postings.where(F.col("holders") >= reach)
+        postings = stage(relabelled(unfinished, merged, "component"), "postings")
+        is_waiting = F.col("is_indexed") & (turn >= reach)
+        is_cheap = partners_across(postings, is_waiting) <= FEW_PARTNERS
+        reach = math.inf if is_cheap else max(1, reach) * REACH_GROWTH
+        is_due = is_waiting & (turn < reach)
+        candidates = candidates_across(postings, is_due, percent, both_ways=not is_cheap)
+        bridges = verified(candidates, sets, percent).select("component", "other_component")
+        merged = connected_components(bridges.distinct())
+        known = stage(relabelled(known, merged, "component").unionByName(merged), "components")
+    return known
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -201,9 +120,11 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
 
     def build() -> DataFrame:
         sets, members, postings = _prepare(documents, width, percent)
-        components = _components(sets, postings, _same_id_links(members), percent)
+        spokes = verified(hub_candidates(postings, percent), sets, percent).drop("similarity")
+        known = connected_components(spokes.union(_same_id_links(members)))
+        components = _completed(known, sets, postings, percent)
         named = members.toDF("doc_id", "n_shingles", "component_id")
-        return _relabelled(named, components, "component_id").select(*named.columns)
+        return relabelled(named, components, "component_id").select(*named.columns)
 
     return stage_outcome(documents.sparkSession, "similar-groups", build)
 

@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from rostrum.llm import jaccard
+from rostrum.llm import jaccard, prefix_join
 from rostrum.llm.components import connected_components
 from rostrum.llm.jobs import near_copy_groups
 from rostrum.llm.shingles import block_count, cheapest_matches
@@ -53,11 +53,30 @@ def edited_families():
     return [*map(" ".join, texts), *ODD_TEXTS, "", "ONE", "two\twords"]
 
 
+@pytest.fixture
+def pair_counts(monkeypatch) -> list[int]:
+    """For each pass of the join, its candidates and then the pairs whose sets are compared."""
+    counts = []
+
+    def counting(frame, purpose):
+        table = stage(frame, purpose)
+        if purpose == "pairs":
+            counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(prefix_join, "stage", counting)
+    return counts
+
+
 @pytest.mark.parametrize(
-    "width, percent, changes", [(3, 90, NO_BROADCASTS), (5, 80, {}), (1, 100, {})]
+    "width, percent, few_partners, changes",
+    [(3, 90, 64, NO_BROADCASTS), (5, 80, 0, {}), (1, 100, 64, {})],
 )
-def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, width, percent, changes):
-    monkeypatch.setattr(jaccard, "SHARE_ROWS", 10)
+def test_groups_match_a_comparison_of_all_pairs(
+    spark, monkeypatch, width, percent, few_partners, changes
+):
+    monkeypatch.setattr(prefix_join, "SHARE_ROWS", 10)
+    monkeypatch.setattr(jaccard, "FEW_PARTNERS", few_partners)
     texts = edited_families()
     sets = [shingles(text, width) for text in texts]
     wanted = smallest_reachable(len(texts), all_links(sets, percent))
@@ -81,19 +100,24 @@ def test_the_whole_join_has_every_link_between_different_sets(spark):
     assert any(value == 0.75 for *_, value in wanted)
 
 
-def test_a_group_of_near_copies_costs_linearly_many_comparisons(spark, monkeypatch):
+def test_a_group_of_near_copies_costs_linearly_many_comparisons(spark, pair_counts):
     words = prose(1, 300).split()
     texts = [" ".join([*words[: at % 300], f"edit{at}", *words[at % 300 :]]) for at in range(900)]
-    compared, verified = [], jaccard._verified
+    groups = jaccard.similar_groups(documents_of(spark, texts))
+    assert set(rows_of(groups, "component_id")) == {(0,)}
+    assert sum(pair_counts[::2]) < 10 * len(texts)
 
-    def counting(candidates, *rest):
-        compared.append(candidates.select("doc_id", "other_id").distinct().count())
-        return verified(candidates, *rest)
 
-    monkeypatch.setattr(jaccard, "_verified", counting)
-    groups = jaccard.similar_groups(documents_of(spark, texts))
+def test_a_group_without_a_typical_member_is_connected_in_turns(spark, pair_counts):
+    draw, words = random.Random(1), prose(1, 150).split()
+    gaps = [(draw.randrange(150), draw.randrange(20)) for _ in range(4000)]
+    texts = [
+        " ".join([f"own{at}", *words[:start], *words[start + length :]])
+        for at, (start, length) in enumerate(gaps)
+    ]
+    groups = jaccard.similar_groups(documents_of(spark, texts), width=3, percent=90)
     assert set(rows_of(groups, "component_id")) == {(0,)}
-    assert sum(compared) < 10 * len(texts)
+    assert len(pair_counts) > 4 and sum(pair_counts[::2]) < 50 * len(texts)
 
 
 def test_prefixes_grow_while_that_is_cheap():
@@ -102,22 +126,14 @@ def test_prefixes_grow_while_that_is_cheap():
     assert cheapest_matches(np.ones(1000), prefix=100, most=16) == 16
 
 
-def test_further_prefix_matches_spare_comparisons_of_whole_sets(spark, monkeypatch):
+def test_further_prefix_matches_spare_comparisons_of_whole_sets(spark, pair_counts):
     # Every word is in exactly two texts, and every two texts share one word.
     texts = [
         " ".join(f"w{min(one, other)}-{max(one, other)}" for other in range(101) if other != one)
         for one in range(101)
     ]
-    staged = []
-
-    def counting(frame, purpose):
-        table = stage(frame, purpose)
-        staged.append((purpose, table.count()))
-        return table
-
-    monkeypatch.setattr(jaccard, "stage", counting)
     links, _ = jaccard.similar_pairs(documents_of(spark, texts), width=1, percent=80)
-    candidates, compared = [rows for purpose, rows in staged if purpose == "pairs"]
+    candidates, compared = pair_counts
     assert candidates > 100 and compared == links.count() == 0
 
 
