@@ -12,7 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -102,7 +102,7 @@ def _unpacked(runs: pa.ChunkedArray, kind: type) -> np.ndarray:
 def _block_counts(block: pa.Table, width: int, ranges: int) -> pa.Table:
     sets = [shingle_hashes(text, width) for text in block["text"].to_pylist()]
     hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
-    range_of = (((hashes >> 32) * ranges) >> 32).astype(np.int64)
+    range_of = (((hashes >> 32) * ranges) >> 32).astype(np.int32)
     bounds = np.flatnonzero(np.diff(range_of, prepend=-1, append=ranges))
     # Half a hash and a one-byte count are enough: they can blur the order of the shingles, which
     # any order survives, but cannot make a shared shingle look unique.
@@ -147,6 +147,11 @@ def block_count(corpus_bytes: int) -> int:
     return math.ceil(min(corpus_bytes / BLOCK_BYTES, math.sqrt(corpus_bytes) / 2))
 
 
+def _dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Deal groups of like size to the tasks by number, as hashing would give some task several."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
 def ordered_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """One row per document, with `doc_id` and the `size` of its set.
 
@@ -162,16 +167,16 @@ def ordered_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     (total,) = texts.agg(F.sum(F.zeroifnull(F.length("text")) + ROW_BYTES)).first()
     count = max(block_count(total or 0), min(shuffle_partitions(texts.sparkSession), MIN_BLOCKS))
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    blocks = texts.withColumn("block", number).groupBy("block")
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    blocks = _dealt_in_turn(texts.withColumn("block", number), "block")
     sent = blocks.applyInArrow(
         lambda block: _block_counts(block, width, ranges=count),
-        "block long, hash_range long, halves binary, counts binary",
+        "block int, hash_range int, halves binary, counts binary",
     )
-    answers = sent.groupBy("hash_range").applyInArrow(
-        _range_levels, "block long, hash_range long, levels binary"
+    answers = _dealt_in_turn(sent, "hash_range").applyInArrow(
+        _range_levels, "block int, hash_range int, levels binary"
     )
     schema = to_arrow_schema(T.StructType.fromDDL(SET_COLUMNS))
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.cogroup(_dealt_in_turn(answers, "block")).applyInArrow(
         lambda block, levels: _block_sets(block, levels, width, percent, schema), SET_COLUMNS
     )
