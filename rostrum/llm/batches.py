@@ -9,16 +9,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 # Unpacked into Python objects or index arrays, text takes tens of times its size.
 PIECE_BYTES = 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TEXT_TYPES = (pa.string(), pa.binary(), pa.large_string(), pa.large_binary())
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a few pieces at a time, unless the session has a batch size of its own.
+
+    The buffers on both sides lie outside the heap and stay as large as the largest batch.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * PIECE_BYTES)
+
+
 def pieces(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     """Cut columns into runs of whole rows with about `PIECE_BYTES` of text, or one longer row."""
     sizes = np.ones(len(columns[0]), np.int64)
@@ -36,6 +46,7 @@ def batch_function(prepare: Callable[[], Callable], result: str) -> Callable[...
     Each task calls `prepare` once. What that returns is given one Arrow array per argument, and
     gives back an array or a list with one value per row.
     """
+    _prefer_small_batches(SparkSession.active())
     result_type = T.DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -62,6 +73,7 @@ def map_rows(
     frame: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], result: str
 ) -> DataFrame:
     """Stream each partition's rows through a generator that yields rows of DDL schema `result`."""
+    _prefer_small_batches(frame.sparkSession)
     row_type = to_arrow_type(T.DataType.fromDDL(result))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
