@@ -3,7 +3,8 @@
 A source first gives as many complete epochs as fit its target. For the rest, every document draws
 an exponential key divided by its quality weight (Efraimidis and Spirakis, 2006), and documents are
 taken in key order until their sizes add up to what is missing. Keys are sorted without their texts,
-and the outcome is one cut-off key per source.
+and the outcome is one cut-off key per source. Where a very long document at that key leaves the
+source far from its target, the short ones get a cut-off of their own to make up for it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ MIN_QUALITY, MAX_QUALITY = 1e-9, 1e9
 # holds at most about 2% of its source.
 STRETCH_WIDTH = 1 / 16
 BAND_ROWS = 100_000
+# A source that misses its target by more than this share is evened out with short documents.
+TOLERANCE = 0.005
 
 
 @dataclass(frozen=True)
@@ -88,6 +91,10 @@ def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
         level, full_before = max(level, (budget - taken) / open_weight), full
 
 
+def _size_of(is_counted: Column) -> Column:
+    return F.sum(F.when(is_counted, F.col("size")).otherwise(0))
+
+
 def _last_stretches(placed: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per source, the stretch of keys in which the sizes add up to what is `missing`.
 
@@ -111,7 +118,8 @@ def _last_keys(draws: DataFrame, budgets: DataFrame) -> DataFrame:
 
     Keys are first sorted into stretches, whose totals are summed in order. Within a stretch the
     order matters only where the budget ends. That one is cut into bands, which are sorted and
-    summed side by side, so no task holds much of a large source.
+    summed side by side, so no task holds much of a large source. The `shortfall` is the size that
+    is still missing afterwards, and negative if too much is taken.
     """
     place = F.log("key") / STRETCH_WIDTH
     placed = draws.select("origin", "key", "size", F.floor(place).alias("stretch"))
@@ -125,11 +133,32 @@ def _last_keys(draws: DataFrame, budgets: DataFrame) -> DataFrame:
     summed = running_totals(keys, {"reached": F.col("size")}, [F.col("key")], ["origin"], "band")
     is_taken = F.col("reached") - F.col("size") / 2 < F.col("wanted")
     last_key = F.max(F.when(is_taken, F.col("key")).otherwise(F.col("key_before")))
-    return summed.groupBy("origin").agg(last_key.alias("last_key"))
+    shortfall = F.max("wanted") - _size_of(is_taken)
+    return summed.groupBy("origin").agg(last_key.alias("last_key"), shortfall.alias("shortfall"))
+
+
+def _evened_out(draws: DataFrame, plan: DataFrame) -> DataFrame:
+    """Give the sources that are far from their target a `short_size` and a `last_short_key`.
+
+    Their documents that are no larger than the miss are taken up to that key instead, which lies
+    earlier or later in the same order.
+    """
+    miss = F.abs("shortfall")
+    plan = plan.withColumn("short_size", F.when(miss > TOLERANCE * F.col("target"), miss))
+    uneven = plan.where("short_size IS NOT NULL")
+    if uneven.isEmpty():
+        # As constants, these spare `mix_documents` measuring every text a second time.
+        return plan.withColumns(dict.fromkeys(["short_size", "last_short_key"], F.lit(None)))
+    planned = lookup(draws.select("origin", "size", "key"), uneven, ["origin"])
+    short = planned.where("size <= short_size")
+    wanted = _size_of(F.col("key") <= F.col("last_key")) + F.max("shortfall")
+    budgets = short.groupBy("origin").agg(F.least(wanted, F.sum("size")).alias("missing"))
+    keys = _last_keys(short, budgets).select("origin", F.col("last_key").alias("last_short_key"))
+    return stage(plan.join(keys, "origin", "left"), "mix-plan")
 
 
 def _plan(draws: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its size, its target, its complete epochs and the last key of the partial one."""
+    """Per source: its size, its target, its complete epochs and the cut-offs of the partial one."""
     sources = stage(_weighted_sources(draws, recipe), "sources")
     (corpus_size,) = sources.agg(F.zeroifnull(F.sum("source_size"))).first()
     target = _target(sources, recipe.volume * corpus_size, recipe.max_epochs)
@@ -138,11 +167,13 @@ def _plan(draws: DataFrame, recipe: Recipe) -> DataFrame:
     )
     missing = F.col("target") - F.col("epochs") * F.col("source_size")
     last_keys = _last_keys(draws, plan.select("origin", missing.alias("missing")))
-    return stage(plan.join(last_keys, "origin", "left"), "mix-plan")
+    return _evened_out(draws, stage(plan.join(last_keys, "origin", "left"), "mix-plan"))
 
 
 def _copies() -> Column:
-    return F.col("epochs") + F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
+    is_short = F.col("size") <= F.col("short_size")
+    last_key = F.when(is_short, F.col("last_short_key")).otherwise(F.col("last_key"))
+    return F.col("epochs") + F.when(F.col("key") <= last_key, 1).otherwise(0)
 
 
 def mix_ledger(
@@ -153,7 +184,8 @@ def mix_ledger(
     Gives `doc_id`, `size`, its source's `source_size` and `target`, the size `taken` over all its
     `copies`, and `source`. `size` defaults to the words of the text and `quality` to
     `symbol_penalty`. Documents of any length are taken whole, so a source misses its target by at
-    most half a document. Reruns agree, however the rows are partitioned.
+    most half a document. A miss beyond `TOLERANCE` is made up for with shorter documents, as far as
+    the source has them. Reruns agree, however the rows are partitioned.
 
     A null source is a source. A null or empty text, or a null or negative size, has size 0, and a
     quality that is null, NaN or not positive comes last. Rows equal in id (or without one) and text
@@ -174,7 +206,7 @@ def mix_documents(
     """The mix itself: each row, with all its columns unchanged, as often as `mix_ledger` says."""
     drawn = _draws(recipe, size, quality)
     draws = stage(documents.select(*drawn), "draws")
-    rows = documents.select(F.struct("*").alias("row"), *drawn).select("row", "origin", "key")
+    rows = documents.select(F.struct("*").alias("row"), *drawn)
     planned = lookup(rows, _plan(draws, recipe), ["origin"], profile=draws)
     repeats = F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))
     return planned.select("row", repeats).select("row.*")

@@ -43,6 +43,23 @@ def test_the_selection_is_a_prefix_in_key_order_however_rows_are_partitioned(spa
         assert rows_of(mix_ledger(documents.repartition(5), CYCLE)) == ledger
 
 
+@pytest.mark.parametrize(
+    "budget, taken, long_copies",
+    [(900, 900, 0), (2000, 1000, 0), (3500, 4000, 1), (4100, 4100, 1)],
+)
+def test_short_documents_make_up_for_a_long_one_at_the_cut_off(spark, budget, taken, long_copies):
+    documents = documents_of(spark, ["word"] * 1001, sources=[None] * 1001)
+    recipe = Recipe((1,), volume=budget / 5000)
+    keys = dict(documents.select("doc_id", mixing._draws(recipe, None, None)[-1]).collect())
+    in_order = sorted(keys, key=keys.get)
+    long_id = in_order.pop(500)
+    size = F.when(F.col("doc_id") == long_id, 4000).otherwise(1)
+    with settings(spark, NO_BROADCASTS if long_copies else {}):
+        mixed = rows_of(mix_documents(documents, recipe, size), "doc_id")
+    wanted = [long_id] * long_copies + in_order[: taken - 4000 * long_copies]
+    assert [doc_id for (doc_id,) in mixed] == sorted(wanted)
+
+
 def test_better_documents_are_drawn_more_often(spark):
     documents = documents_of(spark, ["word"] * 4000)
     quality = F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)
