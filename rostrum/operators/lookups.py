@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.operators.sizing import fits_broadcast, shuffle_partitions
+from rostrum.operators.sizing import fits_broadcast, looks_small, shuffle_partitions
 
 # A key is hot when it holds this share of the rows, so at most 100 keys are ever treated as hot.
 # Milder skew is left to adaptive execution.
@@ -48,6 +48,8 @@ def lookup(
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    if looks_small(table):
+        table = table.hint("merge")
     is_hot = F.xxhash64(*on).isin(hot_keys(rows if profile is None else profile, on))
     shares = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = _dealt(rows, SALT, shares)

@@ -1,8 +1,11 @@
-"""What is known about a table's size without running a job."""
+"""How large a table is, found without reading a large one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ELEMENT_BYTES = 8
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -10,10 +13,28 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _array_bytes(frame: DataFrame) -> int:
+    arrays = [name for name, kind in frame.dtypes if kind.startswith("array<")]
+    elements = [F.zeroifnull(F.sum(F.array_size(name))) for name in arrays]
+    return ELEMENT_BYTES * sum(frame.agg(*elements).first()) if arrays else 0
+
+
+def looks_small(frame: DataFrame) -> bool:
+    """Whether the planner, left alone, would broadcast `frame`."""
+    return estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether `frame` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    """Whether `frame` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    Arrays that are much alike take far more memory than their files suggest, so those of a table
+    that `looks_small` are measured too.
+    """
+    return looks_small(frame) and _array_bytes(frame) <= _broadcast_limit(frame.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
