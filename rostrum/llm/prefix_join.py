@@ -3,6 +3,9 @@
 Two sets meet on a shared prefix shingle that comes early enough in both. Such a candidate has to
 share as many prefix shingles as the less demanding of the two asks for, and only then are the whole
 sets compared.
+
+The postings of near copies compress so well that their files say little about their size. Joins on
+them therefore ask for a shuffle, instead of leaving the planner to broadcast a side.
 """
 
 from __future__ import annotations
@@ -54,7 +57,7 @@ def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
 def _meet(postings: DataFrame, summary: DataFrame) -> DataFrame:
     """Join postings to their shingle's few summary rows, which are copied to each of its shares."""
     copied = summary.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    return postings.join(copied.drop("shares"), ["shingle", "share"])
+    return postings.hint("merge").join(copied.drop("shares"), ["shingle", "share"])
 
 
 def hub_candidates(postings: DataFrame, percent: int) -> DataFrame:
@@ -96,7 +99,7 @@ def candidates_across(
     )
     probes = stage(fitting.select("doc_id", "size", "component", *cell), "probes")
     return (
-        pair_up(probes, index.drop("shares"), cell)
+        pair_up(probes.hint("merge"), index.drop("shares"), cell)
         .where(_early_enough("other_", percent))
         .where(F.expr("other_size < size OR other_id < doc_id") | both_ways)
         .select("doc_id", "other_id", "component", "other_component")

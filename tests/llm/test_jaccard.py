@@ -120,6 +120,17 @@ def test_a_group_without_a_typical_member_is_connected_in_turns(spark, pair_coun
     assert len(pair_counts) > 4 and sum(pair_counts[::2]) < 50 * len(texts)
 
 
+def test_postings_are_never_broadcast_however_small_their_files(spark):
+    texts = [f"{prose(1)} edit{at}" for at in range(20)]
+    _, _, postings = jaccard._prepare(documents_of(spark, texts), 3, 90)
+    apart = postings.withColumn("component", postings.doc_id)
+    for candidates in (
+        prefix_join.hub_candidates(postings, 90),
+        prefix_join.candidates_across(apart, apart.is_indexed, 90),
+    ):
+        assert "Broadcast" not in candidates._jdf.queryExecution().executedPlan().toString()
+
+
 def test_prefixes_grow_while_that_is_cheap():
     assert cheapest_matches(np.array([1.0] * 10 + [5000.0] * 90), prefix=10, most=16) == 1
     assert cheapest_matches(np.array([1.0] * 13 + [5000.0] * 87), prefix=10, most=16) == 4
