@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-ELEMENT_BYTES = 8
+# What each field or array element takes in memory, besides any content of varying length.
+VALUE_BYTES = 8
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -17,10 +19,29 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _array_bytes(frame: DataFrame) -> int:
-    arrays = [name for name, kind in frame.dtypes if kind.startswith("array<")]
-    elements = [F.zeroifnull(F.sum(F.array_size(name))) for name in arrays]
-    return ELEMENT_BYTES * sum(frame.agg(*elements).first()) if arrays else 0
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes, with all that is nested in it."""
+    content = zero = F.lit(0).cast("long")
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), zero)
+    elif isinstance(kind, T.MapType):
+        keys = _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+        content = keys + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = VALUE_BYTES * F.array_size(value).cast("long")
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(
+            value, zero, lambda total, element: total + _value_bytes(element, kind.elementType)
+        )
+    return VALUE_BYTES + F.coalesce(content, zero)
+
+
+def _measured_bytes(frame: DataFrame) -> int:
+    rows = frame.select(F.struct("*").alias("row"))
+    ((total,),) = rows.agg(F.sum(_value_bytes(F.col("row"), frame.schema))).collect()
+    return total or 0
 
 
 def looks_small(frame: DataFrame) -> bool:
@@ -31,10 +52,10 @@ def looks_small(frame: DataFrame) -> bool:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether `frame` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
-    Arrays that are much alike take far more memory than their files suggest, so those of a table
-    that `looks_small` are measured too.
+    Values that are much alike take far more memory than their files suggest, so a table that
+    `looks_small` is also read and measured.
     """
-    return looks_small(frame) and _array_bytes(frame) <= _broadcast_limit(frame.sparkSession)
+    return looks_small(frame) and _measured_bytes(frame) <= _broadcast_limit(frame.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

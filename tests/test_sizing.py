@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rostrum.operators.lookups import lookup
-from rostrum.operators.sizing import looks_small
+from rostrum.operators.lookups import lookup, narrowed
+from rostrum.operators.sizing import fits_broadcast, looks_small
 from rostrum.sources.scratch import stage
+from tests.support import physical_plan
 
 
 @pytest.mark.parametrize("length, is_broadcast", [(10, True), (1000, False)])
@@ -14,5 +15,25 @@ def test_arrays_that_compress_well_are_measured_before_a_broadcast(spark, length
     table = stage(spark.range(3000).withColumn("values", values), "alike-arrays")
     assert looks_small(table)
     found = lookup(spark.range(3001), table, ["id"], "left")
-    assert ("Broadcast" in found._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert ("Broadcast" in physical_plan(found)) == is_broadcast
     assert found.agg(F.count("*"), F.sum(F.array_size("values"))).first() == (3001, 2999 * length)
+
+
+@pytest.mark.parametrize(
+    "value", ["text", "binary(text)", "struct(id, text)", "array(text, NULL)", "map(1, text)"]
+)
+def test_texts_that_compress_well_are_measured_wherever_they_stand(spark, value):
+    def table(length):
+        texts = spark.range(3000).withColumn("text", F.when(F.col("id") > 0, "x" * length))
+        return stage(texts.select("id", F.expr(value).alias("odd.name")), "alike-texts")
+
+    assert fits_broadcast(table(10))
+    large = table(5000)
+    assert looks_small(large) and not fits_broadcast(large)
+    assert fits_broadcast(large.limit(0))
+
+
+def test_a_key_that_is_repeated_very_often_is_not_broadcast(spark):
+    keys = stage(spark.range(2_000_000).select(F.lit(7).cast("long").alias("id")), "alike-keys")
+    assert looks_small(keys)
+    assert "Broadcast" not in physical_plan(narrowed(spark.range(10), keys))
