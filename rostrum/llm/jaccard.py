@@ -75,9 +75,8 @@ def similar_pairs(
 
 def _same_id_links(members: DataFrame) -> DataFrame:
     """Tie an id that is repeated with different sets to the representative of each."""
-    varies = F.min("representative") < F.max("representative")
-    repeated = members.groupBy("doc_id").agg(varies.alias("varies")).where("varies")
-    return members.join(repeated, "doc_id", "left_semi").select("doc_id", "representative")
+    ties = members.select("doc_id", "representative").distinct()
+    return ties.join(ties.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_semi")
 
 
 def _completed(known: DataFrame, sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:

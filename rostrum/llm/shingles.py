@@ -12,13 +12,14 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from rostrum.operators.sizing import shuffle_partitions
+from rostrum.sources.scratch import stage
 
 BLOCK_BYTES = 2**22
 # Even a small corpus has a block per task, up to this many.
@@ -147,6 +148,26 @@ def block_count(corpus_bytes: int) -> int:
     return math.ceil(min(corpus_bytes / BLOCK_BYTES, math.sqrt(corpus_bytes) / 2))
 
 
+def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with the number of their `block`, and how many blocks there are.
+
+    Rows are dealt by id, unless the rows of one id, or of none, would fill a block. Then they are
+    dealt by position. That can differ from one reading to the next, so the deal is stored.
+    """
+    size = F.sum(F.zeroifnull(F.length("text")) + ROW_BYTES)
+    ids = texts.groupBy("doc_id").agg(size.alias("size"), (F.count("*") > 1).alias("repeats"))
+    repeated_size = F.when(F.col("repeats"), F.col("size"))
+    total, repeated = ids.agg(F.sum("size"), F.max(repeated_size)).fillna(0).first()
+    count = max(block_count(total), min(shuffle_partitions(texts.sparkSession), MIN_BLOCKS))
+
+    def dealt_by(key: Column) -> DataFrame:
+        return texts.withColumn("block", F.pmod(F.xxhash64(key), F.lit(count)).cast("int"))
+
+    if repeated * count > total:
+        return stage(dealt_by(F.monotonically_increasing_id()), "blocks"), count
+    return dealt_by(F.col("doc_id")), count
+
+
 def _dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
     """Deal groups of like size to the tasks by number, as hashing would give some task several."""
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
@@ -165,10 +186,8 @@ def ordered_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     - `typicality`, which among near copies is highest for the one with least added or missing.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    (total,) = texts.agg(F.sum(F.zeroifnull(F.length("text")) + ROW_BYTES)).first()
-    count = max(block_count(total or 0), min(shuffle_partitions(texts.sparkSession), MIN_BLOCKS))
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    blocks = _dealt_in_turn(texts.withColumn("block", number), "block")
+    numbered, count = _in_blocks(texts)
+    blocks = _dealt_in_turn(numbered, "block")
     sent = blocks.applyInArrow(
         lambda block: _block_counts(block, width, ranges=count),
         "block int, hash_range int, halves binary, counts binary",

@@ -6,11 +6,12 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rostrum.llm import jaccard, prefix_join
 from rostrum.llm.components import connected_components
 from rostrum.llm.jobs import near_copy_groups
-from rostrum.llm.shingles import block_count, cheapest_matches
+from rostrum.llm.shingles import block_count, cheapest_matches, ordered_sets
 from rostrum.operators.reshaping import small_table
 from rostrum.plans.statements import statement_for
 from rostrum.sources.scratch import stage
@@ -162,6 +163,18 @@ def test_repeated_ids_null_ids_and_empty_tables(spark):
     assert jaccard.similar_groups(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_much_repeated_row_is_spread_over_all_tasks(spark, doc_id):
+    text, repeats = prose(1, 500), 2000
+    texts = [*[text] * repeats, f"{text} more", prose(2)]
+    documents = documents_of(spark, texts, ids=[*[doc_id] * repeats, 8, 9])
+    tasks = ordered_sets(documents, 5, 80).groupBy(F.spark_partition_id()).count()
+    assert max(rows_of(tasks, "count")) < (repeats / 4,)
+    assert rows_of(jaccard.similar_groups(documents), "doc_id", "component_id") == [
+        *[(doc_id, doc_id)] * repeats, (8, doc_id or 8), (9, 9),
+    ]
+
+
 def test_components_of_long_chains(spark):
     order = random.Random(1).sample(range(120), 120)
     links = [(one, other) for at, (one, other) in enumerate(zip(order, order[1:])) if at % 40 != 39]
