@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.search import constant_array, range_number
-from rostrum.llm.columns import uniform, unused_name
+from rostrum.llm.columns import uniform, unused_name, with_fields
+from rostrum.operators.ranking import running_totals
 from rostrum.sources.scratch import scratch_scope, stage
 
 ID_BITS = 23
@@ -115,6 +116,19 @@ def _place(ranges: Sequence[Row], shards: int, limit: float) -> dict[int, int]:
     return shard_of
 
 
+def _assign_copies(described: DataFrame, tied: Sequence[int], shards: int, seed: int) -> DataFrame:
+    """Shard each packed `row`, after numbering those of the `tied` keys to tell them apart."""
+    is_tied = F.col("key").isin(list(tied))
+    copies = stage(described.where(is_tied).withColumn("task", F.spark_partition_id()), "ties")
+    numbered = running_totals(copies, {"copy": F.lit(1)}, [F.col("size")], ["key"], "task")
+    others = described.where(~is_tied).withColumn("copy", F.lit(0))
+    apart = others.union(stage(numbered.select(*others.columns), "numbered-ties"))
+    placed = assign_shards(apart, shards, apart.size, apart.group, F.struct("id", "copy"), seed)
+    place = unused_name()
+    unpacked = placed.select("row.*", F.struct("shard", "slot").alias(place))
+    return with_fields(unpacked, F.col(place)).drop(place)
+
+
 def assign_shards(
     records: DataFrame, shards: int, size: Column, group: Column, record_id: Column, seed: int = 1
 ) -> DataFrame:
@@ -125,8 +139,10 @@ def assign_shards(
     however the rows are partitioned. `records` is read twice and shuffled once.
 
     A null group or id is a value like any other, and a size that is null or below 1 counts as 1.
-    Rows that tie in group and id share a shard and take neighbouring slots in any order. An empty
-    table stays empty. Other columns pass through, unless a result column takes their name.
+    Rows that tie in group and id take neighbouring slots in any order. If they would overfill a
+    range, they are first numbered in any order and placed like rows with ids of their own, which
+    takes two more readings. An empty table stays empty. Other columns pass through, unless a result
+    column takes their name.
     """
     if not 1 <= shards <= MAX_RANGES:
         raise ValueError(f"shards must be between 1 and {MAX_RANGES}, not {shards}")
@@ -138,6 +154,9 @@ def assign_shards(
             F.sum(F.greatest(size.cast("long"), F.lit(1))).alias("size"), F.count("*").alias("rows")
         )
         splitters, ranges, limit = _split(stage(sizes, "shard-keys"), shards)
+    if tied := [one.low for one in ranges if one.size > limit and one.rows > 1]:
+        parts = {"row": F.struct("*"), "key": key, "size": size, "group": group, "id": record_id}
+        return _assign_copies(records.select(*parts.values()).toDF(*parts), tied, shards, seed)
 
     shard_of = _place(ranges, shards, limit)
     first_slot, filled = {}, Counter()

@@ -3,6 +3,7 @@
 import random
 import re
 import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,3 +64,21 @@ def test_shards_are_written_in_slot_order_whatever_the_column_names(spark, tmp_p
     assert all(file.equals(file.sort_by("slot")) for file in files)
     assert all(file["key"][0].as_py() == "own" for file in files)
     assert shard(records.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("repeated_id", [-1, None])
+def test_a_row_that_is_a_third_of_the_table_leaves_the_shards_even(spark, repeated_id):
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(repeated_id)
+    records = with_clashes(spark.range(9000).select(doc_id.alias("doc_id")), "row key copy slot")
+
+    def placed(rows):
+        sharded = assign_shards(rows, 8, F.lit(1), rows.doc_id, rows.doc_id)
+        assert sharded.columns == [*records.columns, "shard"]
+        return rows_of(sharded, "shard", "slot", "doc_id", "copy")
+
+    found = placed(records)
+    assert Counter(row[2:] for row in found) == Counter(rows_of(records, "doc_id", "copy"))
+    for number in range(8):
+        slots = [slot for shard, slot, *_ in found if shard == number]
+        assert slots == list(range(len(slots))) and len(slots) == pytest.approx(9000 / 8, rel=0.02)
+    assert placed(records.repartition(5)) == found
