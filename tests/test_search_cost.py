@@ -10,6 +10,7 @@ from rostrum.functions.splits import Split
 from rostrum.models.families import Forest, LinearSvm, Logistic
 from rostrum.models.tuning import cross_validate
 from rostrum.operators.features import FeatureLayout
+from rostrum.operators.metrics import class_weighted_metrics
 from rostrum.plans.modelling.experiment import Experiment
 
 PARTITIONS = 9
@@ -52,3 +53,9 @@ def test_linear_fits_merge_small_tasks_and_forests_keep_theirs(examples, family,
 def test_merged_tasks_grow_in_number_with_the_rows(examples):
     large = replace(examples, part_rows={0: 7_000_000}, partitions=38)
     assert large.in_fewer_tasks().partitions == 14
+
+
+def test_a_forest_is_sent_to_few_tasks_for_scoring(examples):
+    with patch("rostrum.models.tuning.class_weighted_metrics", wraps=class_weighted_metrics) as spy:
+        cross_validate(examples, Forest({"max_depth": [1], "trees": [2]}))
+    assert [call.args[0].rdd.getNumPartitions() for call in spy.call_args_list] == [4, 4]
