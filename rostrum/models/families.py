@@ -9,12 +9,17 @@ from itertools import product
 import numpy as np
 from pyspark.ml import Model
 from pyspark.ml import classification as mllib
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 Setting = Mapping[str, float]
 Grid = Mapping[str, Sequence[float]]
 
+# A logistic coefficient leaves zero only if its standardised slot's covariance with the 0/1 label
+# exceeds the L1 penalty. Whatever the rows, that covariance is below one half.
+PROHIBITIVE_L1_PENALTY = 0.5
+
 
 class Family(ABC):
     """A kind of binary classifier. It predicts the positive class when `score > threshold`."""
@@ -72,6 +77,24 @@ class Logistic(Family):
         examples = examples.withMetadata("label", {})
         return mllib.LogisticRegression(regParam=penalty, elasticNetParam=l1_share).fit(examples)
 
+    def sharing_key(self, setting: Setting) -> Hashable:
+        return "intercept" if self._has_only_intercept(setting) else super().sharing_key(setting)
+
+    def fit_together(
+        self, examples: DataFrame, settings: Mapping[str, Setting]
+    ) -> dict[str, Model]:
+        """Settings that leave only the intercept all give one model, which class sizes decide."""
+        if not all(map(self._has_only_intercept, settings.values())):
+            return super().fit_together(examples, settings)
+        zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(examples.first().features)))
+        classes = examples.groupBy("label").count().withMetadata("label", {})
+        learner = mllib.LogisticRegression(weightCol="count")
+        return dict.fromkeys(settings, learner.fit(classes.withColumn("features", zeros)))
+
+    @staticmethod
+    def _has_only_intercept(setting: Setting) -> bool:
+        return setting["penalty"] * setting["l1_share"] >= PROHIBITIVE_L1_PENALTY
+
 
 class LinearSvm(Family):
     """A hinge-loss linear classifier with an intercept and an L2 penalty on standardised slots."""

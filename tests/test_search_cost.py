@@ -4,6 +4,7 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rostrum.functions.splits import Split
@@ -59,3 +60,25 @@ def test_a_forest_is_sent_to_few_tasks_for_scoring(examples):
     with patch("rostrum.models.tuning.class_weighted_metrics", wraps=class_weighted_metrics) as spy:
         cross_validate(examples, Forest({"max_depth": [1], "trees": [2]}))
     assert [call.args[0].rdd.getNumPartitions() for call in spy.call_args_list] == [4, 4]
+
+
+@pytest.mark.parametrize("label", ["label", "1 - label", "0D", "1D"])
+def test_settings_that_leave_only_an_intercept_are_fitted_from_class_sizes(examples, label):
+    examples = replace(examples, frame=examples.frame.withColumn("label", F.expr(label)))
+    family = Logistic({"penalty": [1.0], "l1_share": [0.4, 0.5, 1.0]})
+    with patch.object(family, "fit", wraps=family.fit) as fit:
+        trials = cross_validate(examples, family)
+    assert [call.kwargs["l1_share"] for call in fit.call_args_list] == [0.4, 0.4]
+    for trial in trials[1:]:
+        assert list(trial.fold_scores) == separate_scores(examples, family, trial.setting)
+
+
+@pytest.mark.parametrize("positives", [20, 50, 51])
+def test_not_even_a_copy_of_the_label_outweighs_a_prohibitive_penalty(spark, positives):
+    rows = spark.range(100).select((F.col("id") < positives).cast("double").alias("label"))
+    rows = rows.withColumn("features", array_to_vector(F.array("label")))
+    setting = {"penalty": 1.0, "l1_share": 0.5}
+    shared = Logistic().fit_together(rows, {"only": setting})["only"]
+    separate = Logistic().fit(rows, **setting)
+    assert list(shared.coefficients.toArray()) == list(separate.coefficients.toArray()) == [0]
+    assert shared.intercept == pytest.approx(separate.intercept, abs=1e-12)
