@@ -71,10 +71,10 @@ def training_examples(
     a lost executor's rows are read back instead of being encoded again.
     """
     frame = frame.withColumn("_part", F.lit(0) if part is None else part)
-    part_rows = dict(sorted(frame.groupBy("_part").count().collect()))
-    if not part_rows:
+    rows = frame.count()
+    if not rows:
         raise ValueError("there are no usable rows to train on")
-    partitions = partitions_for(sum(part_rows.values()))
+    partitions = partitions_for(rows)
     # The key alone will not do: a table that keeps corrections has it more than once.
     identity = [roles.key, roles.label, *roles.numerics, *roles.categories]
     label = roles.is_positive().cast("double").alias("label", metadata=nominal(2))
@@ -87,6 +87,8 @@ def training_examples(
     )
     with checkpointed(encoded) as stored:
         try:
-            yield Examples(stored.persist(), layout, part_rows, partitions)
+            # Counting here works out no part twice, and fills the cache before fits race to do so.
+            part_rows = dict(sorted(stored.persist().groupBy("part").count().collect()))
+            yield Examples(stored, layout, part_rows, partitions)
         finally:
             stored.unpersist()

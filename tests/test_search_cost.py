@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rostrum.functions.splits import Split
+from rostrum.models.examples import training_examples
 from rostrum.models.families import Forest, LinearSvm, Logistic
 from rostrum.models.tuning import cross_validate
 from rostrum.operators.features import FeatureLayout
@@ -82,3 +83,16 @@ def test_not_even_a_copy_of_the_label_outweighs_a_prohibitive_penalty(spark, pos
     separate = Logistic().fit(rows, **setting)
     assert list(shared.coefficients.toArray()) == list(separate.coefficients.toArray()) == [0]
     assert shared.intercept == pytest.approx(separate.intercept, abs=1e-12)
+
+
+def test_the_part_of_each_row_is_worked_out_once(spark, experiment, examples):
+    calls = spark.sparkContext.accumulator(0)
+
+    def parity(key):
+        calls.add(1)
+        return key % 2
+
+    part = F.udf(parity, "int")(experiment.roles.key)
+    with training_examples(experiment.training, experiment.roles, examples.layout, part) as dealt:
+        assert calls.value == dealt.rows == experiment.training.count()
+        assert dealt.part_rows == dict(experiment.training.groupBy(part).count().collect())
