@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from rostrum.concurrency import run_together
 from rostrum.functions.splits import Split
 from rostrum.models.examples import training_examples
 from rostrum.models.families import Forest, LinearSvm, Logistic
@@ -96,3 +97,12 @@ def test_the_part_of_each_row_is_worked_out_once(spark, experiment, examples):
     with training_examples(experiment.training, experiment.roles, examples.layout, part) as dealt:
         assert calls.value == dealt.rows == experiment.training.count()
         assert dealt.part_rows == dict(experiment.training.groupBy(part).count().collect())
+
+
+@pytest.mark.parametrize("family, at_once", [(SVM, 8), (FOREST, 2)])
+def test_fewer_forests_than_linear_fits_share_the_cache(spark, examples, family, at_once):
+    cores = spark.sparkContext.defaultParallelism
+    large = replace(examples, part_rows=dict.fromkeys([0, 1], 50_000 * cores), partitions=cores)
+    with patch("rostrum.models.examples.run_together", wraps=run_together) as spy:
+        cross_validate(large, family)
+    assert min(spy.call_args.kwargs["at_most"], 8) == at_once
