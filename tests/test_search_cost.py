@@ -106,3 +106,12 @@ def test_fewer_forests_than_linear_fits_share_the_cache(spark, examples, family,
     with patch("rostrum.models.examples.run_together", wraps=run_together) as spy:
         cross_validate(large, family)
     assert min(spy.call_args.kwargs["at_most"], 8) == at_once
+
+
+def test_a_forest_that_fills_the_cache_is_grown_alone(spark, examples):
+    cores = spark.sparkContext.defaultParallelism
+    large = replace(examples, part_rows=dict.fromkeys([0, 1], 300_000 * cores))
+    with patch("rostrum.models.examples.run_together", wraps=run_together) as spy:
+        (trial,) = cross_validate(large, FOREST)
+    assert spy.call_args.kwargs["at_most"] == 1
+    assert list(trial.fold_scores) == separate_scores(examples, FOREST, trial.setting)
