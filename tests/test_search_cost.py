@@ -4,6 +4,7 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -115,3 +116,21 @@ def test_a_forest_that_fills_the_cache_is_grown_alone(spark, examples):
         (trial,) = cross_validate(large, FOREST)
     assert spy.call_args.kwargs["at_most"] == 1
     assert list(trial.fold_scores) == separate_scores(examples, FOREST, trial.setting)
+
+
+@pytest.mark.parametrize(
+    "rows, cores, tasks",
+    [
+        pytest.param(7_000_000, 4, 4, id="few_cores_get_few_tasks"),
+        pytest.param(7_000_000, 7, 7, id="more_cores_get_more_tasks"),
+        pytest.param(2_500_000, 200, 5, id="no_task_is_tiny"),
+        pytest.param(19_000_000, 4, 8, id="no_task_outgrows_the_cache"),
+    ],
+)
+def test_solver_tasks_follow_the_cores_and_stay_bounded(examples, rows, cores, tasks):
+    large = replace(examples, part_rows=dict.fromkeys([0, 1], rows // 2))
+    with patch.object(SparkContext, "defaultParallelism", cores):
+        with patch.object(SVM, "fit", wraps=SVM.fit) as fit:
+            (trial,) = cross_validate(large, SVM)
+    assert [call.args[0].rdd.getNumPartitions() for call in fit.call_args_list] == [tasks] * 2
+    assert list(trial.fold_scores) == separate_scores(examples, SVM, trial.setting)
