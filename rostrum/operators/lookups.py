@@ -13,7 +13,9 @@ from rostrum.operators.sizing import fits_broadcast, looks_small, shuffle_partit
 # A key is hot when it holds this share of the rows, so at most 100 keys are ever treated as hot.
 # Milder skew is left to adaptive execution.
 HOT_SHARE = 0.01
-SALT, OTHER_SALT = "_salt", "_other_salt"
+# The smallest share that `freqItems` can look for.
+LEAST_SHARE = 1e-4
+SALT, OTHER_SALT, TASK = "_salt", "_other_salt", "_task"
 
 
 def _dealt(rows: DataFrame, salt: str, shares: Column) -> DataFrame:
@@ -30,19 +32,64 @@ def _copied(rows: DataFrame, salt: str, shares: Column) -> DataFrame:
     return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
 
 
+class Placement:
+    """One shuffle for the joins and windows on some `keys` and those on their `lead` column alone.
+
+    Rows go to the task of their lead value. A lead value that is heavy in `profile` is spread by
+    the whole key, and a heavy key row by row. The task's number is in the column `TASK`, and Spark
+    leaves the rows where they are as long as that is among the columns joined or grouped on.
+    """
+
+    def __init__(self, profile: DataFrame, lead: str, keys: Sequence[str]) -> None:
+        self.lead, self.keys = lead, keys
+        # A task sorts the sides of up to two joins at once, so it gets half as many rows.
+        self.tasks = 2 * shuffle_partitions(profile.sparkSession)
+        self.heavy_leads = heavy_keys(profile, [lead])
+        self.heavy_keys = heavy_keys(profile, keys) if self.heavy_leads else []
+
+    def columns(self, on: Sequence[str]) -> list[str]:
+        """`on` with the task, ordered so that one sort serves the whole key and its lead."""
+        return list(dict.fromkeys([self.lead, TASK, *on]))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Send each row to one task."""
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        return self._send(rows, F.coalesce(self._only_task(self.keys), F.pmod(draw, self.tasks)))
+
+    def copy(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Send each row to every task that can hold a dealt row with its values of `on`."""
+        task = self._only_task(on)
+        first, last = F.coalesce(task, F.lit(0)), F.coalesce(task, F.lit(self.tasks - 1))
+        return self._send(table, F.explode(F.sequence(first, last)))
+
+    def _only_task(self, on: Sequence[str]) -> Column:
+        """The task that holds all dealt rows with a row's values of `on`, or null if none does."""
+        lead, key = F.xxhash64(self.lead), F.xxhash64(*self.keys)
+        draw = F.when(~lead.isin(self.heavy_leads), lead)
+        if set(self.keys) <= set(on):
+            draw = draw.when(~key.isin(self.heavy_keys), key)
+        return F.pmod(draw, self.tasks)
+
+    def _send(self, rows: DataFrame, task: Column) -> DataFrame:
+        numbered = rows.withColumn(TASK, task).withColumn(TASK, F.col(TASK).cast("int"))
+        return numbered.repartitionById(self.tasks, TASK)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     profile: DataFrame | None = None,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` in which each of them finds one row, or at most a few.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, with the hot keys
     of `rows` spread over all tasks. Those keys are found in one narrow pass over `profile`, which
     should be a cheap table with like key frequencies and defaults to `rows` itself. Rows are spread
-    by all their columns, so drop those that are not needed first.
+    by all their columns, so drop those that are not needed first. Rows that a `placement` has dealt
+    stay where they are, and only the table is shuffled; `on` must then include its lead column.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -50,6 +97,8 @@ def lookup(
         return rows.join(F.broadcast(table), list(on), how)
     if looks_small(table):
         table = table.hint("merge")
+    if placement is not None:
+        return rows.join(placement.copy(table, on), placement.columns(on), how)
     is_hot = F.xxhash64(*on).isin(hot_keys(rows if profile is None else profile, on))
     shares = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = _dealt(rows, SALT, shares)
@@ -81,10 +130,24 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of all keys, null ones included, that hold `HOT_SHARE` of the rows.
+def hot_keys(rows: DataFrame, on: Sequence[str], share: float = HOT_SHARE) -> list[int]:
+    """Hashes of all keys, null ones included, that hold a `share` of the rows.
 
     A few other keys may be listed too, which does no harm.
     """
     hashes = rows.select(F.xxhash64(*on).alias("key"))
-    return sorted(hashes.freqItems(["key"], HOT_SHARE).first()[0])
+    return sorted(hashes.freqItems(["key"], share).first()[0])
+
+
+def heavy_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """Hashes of just those keys that are hot, or that would fill a shuffle partition alone.
+
+    This is for shuffles that adaptive execution cannot split. A second narrow pass counts what
+    `hot_keys` lists, so that evenly spread rows have no heavy key and pay for none.
+    """
+    share = max(LEAST_SHARE, min(HOT_SHARE, 1 / shuffle_partitions(rows.sparkSession)))
+    key = F.xxhash64(*on)
+    listed = F.when(key.isin(hot_keys(rows, on, share)), key).alias("key")
+    counts = dict(rows.groupBy(listed).count().collect())
+    least = share * sum(counts.values())
+    return sorted(one for one, count in counts.items() if one is not None and count >= least)

@@ -18,3 +18,15 @@ def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
     aged = frame.withColumn("_age", F.row_number().over(newest_first))
     return aged.where(F.col("_age") == 1).drop("_age")
+
+
+def thinned(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: Sequence[int]
+) -> DataFrame:
+    """Reduce only the keys with the `heavy` hashes to their latest rows, and shuffle no others.
+
+    `latest` adds no shuffle where each key's rows already lie together, but then it reduces nothing
+    in the map tasks either. This takes the place of that step, ahead of such a shuffle.
+    """
+    is_heavy = F.xxhash64(*keys).isin(*heavy)
+    return frame.where(~is_heavy).union(latest(frame.where(is_heavy), keys, order))

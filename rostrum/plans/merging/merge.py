@@ -7,9 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.operators.lookups import lookup
+from rostrum.operators.lookups import TASK, Placement, lookup
 from rostrum.operators.ranking import number_rows
-from rostrum.operators.versions import latest
+from rostrum.operators.sizing import fits_broadcast
+from rostrum.operators.versions import latest, thinned
 from rostrum.plans.entries import ENTRANT, KEY, VERSION, current_entries, is_podium
 from rostrum.sources.schemas import WIDE_COLUMNS
 from rostrum.sources.scratch import scratch_path
@@ -27,7 +28,11 @@ LOOKUP_KEYS = {
 
 # The tables that grow with the results come first and the narrowest of them leads, so that rows
 # are still short whenever they have to be shuffled.
-JOIN_ORDER = ("qualifying", "drivers", "races", "circuits", "constructors", "finish_statuses")
+GROWING = ("qualifying", "drivers", "races")
+JOIN_ORDER = (*GROWING, "circuits", "constructors", "finish_statuses")
+
+# Of an entrant's qualifying records, the one that is greatest in these columns counts.
+RECENCY = (VERSION, "qualify_id")
 
 
 def found_in(table: str) -> Column:
@@ -52,18 +57,49 @@ def widen_results(
     needed = {*columns, *(key for name in tables for key in LOOKUP_KEYS[name])}
     results = results.select(*[name for name in results.columns if name in {KEY, *needed}])
     profiles = dict.fromkeys(tables, delivered)
+    pending, taken = {}, set(results.columns)
     for name in sorted(tables, key=JOIN_ORDER.index):
         table, keys = read_table(results.sparkSession, source, name), LOOKUP_KEYS[name]
+        fresh = [one for one in table.columns if one in needed and one not in taken]
+        taken.update(fresh)
         if name == "qualifying":
-            table = latest(table.dropna(subset=keys), keys, [VERSION, "qualify_id"]).drop(VERSION)
-        fresh = [one for one in table.columns if one in needed and one not in results.columns]
-        table = table.select(*keys, *fresh, F.lit(True).alias(f"_in_{name}"))
-        results = lookup(results, table, keys, how, profiles[name])
+            table, fresh = table.dropna(subset=keys), dict.fromkeys([*fresh, *RECENCY])
+        pending[name] = table = table.select(*keys, *fresh, F.lit(True).alias(f"_in_{name}"))
         if name == "races":
             profiles["circuits"] = lookup(delivered.select(KEY, *keys), table, keys, "left")
+
+    must_find_all = how == "inner" and set(GROWING) <= set(tables)
+    if must_find_all and not any(fits_broadcast(pending[name]) for name in ("qualifying", "races")):
+        results = _join_growing(results, delivered, *map(pending.pop, GROWING))
+    for name, table in pending.items():
+        if name == "qualifying":
+            table = latest(table, ENTRANT, RECENCY).drop(VERSION, *set(RECENCY) - needed)
+        results = lookup(results, table, LOOKUP_KEYS[name], how, profiles[name])
     return results
 
 
+def _join_growing(
+    results: DataFrame,
+    delivered: DataFrame,
+    qualifying: DataFrame,
+    drivers: DataFrame,
+    races: DataFrame,
+) -> DataFrame:
+    """The results that find a row in all three tables, without shuffling a widened result.
+
+    A qualifying record has its result's race, so it fetches that race in the shuffle that finds the
+    latest records. Results then meet both their record and their driver in one shuffle by driver.
+    """
+    by_race = Placement(qualifying, "race_id", ENTRANT)
+    versions = by_race.deal(thinned(qualifying, ENTRANT, RECENCY, by_race.heavy_keys))
+    records = latest(versions, by_race.columns(ENTRANT), RECENCY).drop(VERSION)
+    records = lookup(records, races, LOOKUP_KEYS["races"], placement=by_race)
+
+    by_driver = Placement(delivered, "driver_id", ENTRANT)
+    results = lookup(by_driver.deal(results), records, ENTRANT, placement=by_driver)
+    return lookup(results, drivers, LOOKUP_KEYS["drivers"], placement=by_driver).drop(TASK)
+
+
 def _widen_current_results(
     spark: SparkSession, source: Source, columns: Collection[str], how: str
 ) -> DataFrame:
