feature_drift: bin numbers with code that the JVM can compile

Symptom: Counting the bins of eight features took 488 CPU seconds per GB.
Evidence: The counting stage alone used 30 s of JVM CPU. Each of a column's nine decile comparisons repeated the test for a finite number, which made the generated method too long for the JVM to compile, so it ran interpreted.
Fix: Test each number once, then take the first decile that is not below it and give that bin's label directly, with no sum and no cast to text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1189 -> 310 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 50 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6051 -> 929 s, shuffle 3.80 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 161 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1186 -> 324 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.numbers import finite, is_finite
+from rostrum.functions.numbers import finite
 from rostrum.operators.lookups import lookup
 from rostrum.operators.quantiles import order_statistics
 from rostrum.operators.reshaping import category_rows, small_table
@@ -19,16 +21,23 @@ def _decile_positions(count: int, _missing: int) -> list[int]:
     return [-(-tenths * count // 10) for tenths in range(1, 10)]
 
 
+def _decile_bin(number: Column, deciles: Sequence[float]) -> Column:
+    """How many of the ascending `deciles` lie below a number, as text; null for a null."""
+    found = F.when(number.isNull(), None)
+    for below, decile in enumerate(deciles):
+        found = found.when(number <= decile, str(below))
+    return found.otherwise(str(len(deciles)))
+
+
 def _bin_counts(archive: DataFrame, new: DataFrame, roles: Roles) -> DataFrame:
     """The rows of either side in each `column_name` and bin, whose `category` is null for gaps."""
     deciles = order_statistics(archive, roles.numerics, _decile_positions)
-
-    def decile_bin(name: str) -> Column:
-        below = [(finite(name) > decile).cast("int") for decile in deciles[name].values]
-        return F.when(is_finite(name), sum(below, F.lit(0))).cast("string").alias(name)
-
+    # Each number is tested for being finite once. With that test in every comparison, the code that
+    # Spark generates is too long for the JVM to compile.
+    numbers = [finite(name).alias(name) for name in roles.numerics]
+    bins = {name: _decile_bin(F.col(name), deciles[name].values) for name in roles.numerics}
     archive_bins, new_bins = (
-        rows.select(F.lit(side).alias("_side"), *roles.categories, *map(decile_bin, roles.numerics))
+        rows.select(F.lit(side).alias("_side"), *roles.categories, *numbers).withColumns(bins)
         for side, rows in zip(SIDES, (archive, new))
     )
     cells = category_rows(archive_bins.union(new_bins), roles.features, keep=["_side"])
