@@ -8,22 +8,27 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostrum.functions.search import range_number
-from rostrum.operators.versions import latest
-from rostrum.sources.scratch import stage
+from rostrum.operators.lookups import heavy_keys
+from rostrum.operators.sizing import shuffle_partitions
+from rostrum.operators.versions import latest, thinned
+from rostrum.sources.scratch import kept_on_disk, stage
 from rostrum.sources.snapshots import current_snapshot, new_snapshot
 from rostrum.sources.tables import read_parquet
 
 _PARTITION = "part"
+_TOMBSTONE = "_tombstone"
 
 # A correction rewrites the file that holds it, so this bounds what one row can cost.
 MAX_FILE_ROWS = 1_000_000
 # Files with fewer rows are merged once this many deliveries have left some.
 SMALL_FILE_ROWS, DELIVERIES_PER_MERGE = 100_000, 16
+# With more rows per key, shuffling them all once can cost more than shuffling the latest twice.
+FEW_VERSIONS = 1.5
 
 
 class FileNote(NamedTuple):
@@ -36,12 +41,16 @@ class FileNote(NamedTuple):
 
 @dataclass(frozen=True)
 class Changes:
-    """What a delivery does to a table: the rows it adds, and the stored rows that they replace."""
+    """What a delivery does to a table: the rows it adds, and the stored rows that they replace.
+
+    With `in_ranges`, the added rows are the whole table and already lie as its files will.
+    """
 
     added: DataFrame
     replaced: DataFrame
     stale_files: list[str]
     is_empty: bool = False
+    in_ranges: bool = False
 
 
 @dataclass(frozen=True)
@@ -83,25 +92,32 @@ class KeyedTable:
 
         Applying the same rows again changes nothing; naming the delivery also saves reading them.
         """
-        if delivery not in self.deliveries():
+        if delivery in self.deliveries():
+            return
+        if self.files():
             self.apply(self.changes(rows), delivery)
+        else:
+            with kept_on_disk(rows.select(self.schema.names)) as first:
+                self.apply(self.changes(first, in_ranges=True), delivery)
 
     def load(self, rows: DataFrame) -> None:
         """Make rows whose keys are known to be distinct the whole table."""
-        self._commit(rows.select(self.schema.names), kept={}, delivery=None)
+        self._commit(self._in_ranges(rows.select(self.schema.names)), kept={}, delivery=None)
 
-    def changes(self, rows: DataFrame) -> Changes:
+    def changes(self, rows: DataFrame, in_ranges: bool = False) -> Changes:
         """Compare a delivery with the stored keys and versions, without changing the table.
 
         Only the files that can hold one of its keys are opened, and a delivery that is small enough
         to broadcast shuffles none of them. Keys are distinct on both sides, so no join has a hot
-        key.
+        key. For an empty table, `in_ranges` spares `apply` its shuffle but reads `rows` repeatedly.
         """
         key, version = self.key, self.version
-        incoming = latest(rows.select(self.schema.names), [key], [version])
+        rows = rows.select(self.schema.names)
+        incoming = latest(rows, [key], [version])
         files = self.files()
         if not files:
-            return Changes(incoming, self._read([]), [])
+            added = self._latest_in_ranges(rows) if in_ranges else incoming
+            return Changes(added, self._read([]), [], in_ranges=in_ranges)
         incoming = stage(incoming, "delivery")
         hit = self._files_hit(incoming, files)
         if not hit:
@@ -123,11 +139,50 @@ class KeyedTable:
         """Store changes that were worked out against the table as it is now."""
         if changes.is_empty:
             return
+        if changes.in_ranges:
+            self._commit(changes.added, {}, delivery)
+            return
         files = self.files()
         rewritten = {*changes.stale_files, *self._small_files(files, changes.stale_files)}
         carried = self._read(rewritten).join(changes.added, self.key, "left_anti")
         kept = {name: note for name, note in files.items() if name not in rewritten}
-        self._commit(changes.added.unionByName(carried), kept, delivery)
+        self._commit(self._in_ranges(changes.added.unionByName(carried)), kept, delivery)
+
+    @property
+    def _layout(self) -> list[str]:
+        return [self.key] if self.partition_by is None else [self.partition_by, self.key]
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        # Ranges of keys gather the corrections of one period in few files, and they split a
+        # partition value that holds many rows.
+        return rows.repartitionByRange(*self._layout)
+
+    def _latest_in_ranges(self, delivered: DataFrame) -> DataFrame:
+        """Each key's latest row, picked in the shuffle and sort that lay out the files."""
+        key, version = self.key, self.version
+        versions = thinned(delivered, [key], [version], heavy_keys(delivered, [key]))
+        rows, keys = versions.agg(F.count("*"), F.approx_count_distinct(key)).first()
+        if rows > FEW_VERSIONS * keys:
+            return self._in_ranges(latest(delivered, [key], [version]))
+        if self.partition_by is None:
+            return latest(self._in_ranges(versions), [key], [version])
+        marked = versions.unionByName(self._tombstones(versions), allowMissingColumns=True)
+        newest = latest(self._in_ranges(marked), self._layout, [_TOMBSTONE, version])
+        return newest.where(F.isnull(_TOMBSTONE)).drop(_TOMBSTONE)
+
+    def _tombstones(self, versions: DataFrame) -> DataFrame:
+        """Rows that outrank a key's versions in every partition but that of its latest one.
+
+        Versions in different partitions never meet in a range, so they are compared here, in a
+        shuffle of three columns.
+        """
+        newest_first = Window.partitionBy(self.key).orderBy(F.desc(self.version))
+        stays = F.first(self.partition_by).over(newest_first).eqNullSafe(F.col(self.partition_by))
+        # These rows compress so well that adaptive execution would put too many in one task.
+        tasks = shuffle_partitions(self.spark)
+        by_key = versions.select(*self._layout, self.version).repartition(tasks, self.key)
+        flagged = by_key.select(*self._layout, (~stays).alias(_TOMBSTONE))
+        return stage(flagged.where(_TOMBSTONE), "tombstones")
 
     def _files_hit(self, incoming: DataFrame, files: dict[str, FileNote]) -> list[str]:
         """The files whose key range holds an incoming key. Up to two rows a file are collected."""
@@ -169,12 +224,10 @@ class KeyedTable:
         return read_parquet(self.spark, [f"{self.folder}/{name}" for name in files], self.schema)
 
     def _write(self, rows: DataFrame, path: str) -> dict[str, FileNote]:
-        # Ranges of keys gather the corrections of one period in few files, and they split a
-        # partition value that holds many rows.
+        """Write rows that lie in their ranges."""
         partitions = [] if self.partition_by is None else [_PARTITION]
         rows = rows.withColumns({name: F.col(self.partition_by) for name in partitions})
-        order = [*partitions, self.key]
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered = rows.sortWithinPartitions(*partitions, self.key)
         writer = ordered.write.option("maxRecordsPerFile", MAX_FILE_ROWS)
         writer.parquet(path, partitionBy=partitions)
         return self._describe(read_parquet(self.spark, [path], self.schema))

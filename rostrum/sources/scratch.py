@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.sources import filesystem
@@ -73,6 +74,18 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def kept_on_disk(frame: DataFrame) -> Iterator[DataFrame]:
+    """`frame` computed once and kept on the executors' disks until the block ends.
+
+    It keeps its lineage, so the part of a lost executor is computed again.
+    """
+    try:
+        yield frame.persist(StorageLevel.DISK_ONLY)
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
     """`frame` cut from its lineage, with its partitions and row order, until the block ends."""
